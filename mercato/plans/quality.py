@@ -27,13 +27,13 @@ def quarantine(z_log: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
 
 # event time of each table for the late-row check
 EVENT_TIME = {
-    "user_info": F.coalesce("operate_time", "create_time"),
-    "order_info": F.col("create_time"),
-    "order_detail": F.col("create_time"),
-    "payment_info": F.coalesce("callback_time", "create_time"),
-    "order_status_log": F.col("create_time"),
-    "favor_info": F.col("create_time"),
-    "coupon_use": F.coalesce("used_time", "get_time"),
+    "user_info": ("operate_time", "create_time"),
+    "order_info": ("create_time",),
+    "order_detail": ("create_time",),
+    "payment_info": ("callback_time", "create_time"),
+    "order_status_log": ("create_time",),
+    "favor_info": ("create_time",),
+    "coupon_use": ("used_time", "get_time"),
 }
 
 CHECKED_TABLES = (
@@ -56,7 +56,7 @@ def table_checks(name: str, table: DataFrame, as_of) -> DataFrame:
         day = day.withColumn("_ts", F.from_json(F.col("log"), "ts BIGINT")["ts"])
         event_day = F.to_date(local_time_from_epoch_ms("_ts"))
     elif name in EVENT_TIME:
-        event_day = F.to_date(EVENT_TIME[name])
+        event_day = F.to_date(F.coalesce(*[F.col(c) for c in EVENT_TIME[name]]))
     else:
         event_day = None
     groups = day.groupBy(*columns).agg(
