@@ -343,3 +343,178 @@ def order_split_reconciliation(spark: SparkSession, root: str, as_of=None) -> Da
 
     src, d = _ctx(spark, root, as_of)
     return quality.order_split_reconciliation(src.order_info, src.order_detail, d)
+
+
+# ---------------------------------------------------------------- storage
+
+
+def _warehouse(spark: SparkSession, root: str):
+    from mercato.plans.pipeline import Warehouse
+
+    return Warehouse(spark, root)
+
+
+def io_partition_scan(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Order lines loaded in the last seven days [D-6, D], repeats kept."""
+    from mercato.sources.tables import partition_scan
+
+    src, d = _ctx(spark, root, as_of)
+    return partition_scan(src.order_detail, (shift(d, -6), d))
+
+
+def io_partition_readback(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Load check: the first five order lines of load day D by id."""
+    from mercato.sources.storage import readback
+
+    src, d = _ctx(spark, root, as_of)
+    return readback(src.order_detail, d)
+
+
+def io_partition_write(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Write day D's order lines as partition D of a warehouse table (twice, as a rerun would), then read it back."""
+    from mercato.sources.storage import read_partition, write_partition
+    from mercato.sources.tables import loaded_on
+
+    src, d = _ctx(spark, root, as_of)
+    target = _warehouse(spark, root).path("io_partition_write")
+    rows = loaded_on(src.order_detail, d)
+    write_partition(rows, target, d)
+    write_partition(rows, target, d)
+    return read_partition(spark, target, d).select(*src.order_detail.columns)
+
+
+def io_report_history(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """History of the new-buyer report after runs for D-2, D-1 and D, with D-1 run a second time."""
+    from mercato.sources.storage import read_table, replace_report_day
+
+    src, d = _ctx(spark, root, as_of)
+    target = _warehouse(spark, root).path("io_report_history")
+    run_days = [shift(d, -2), shift(d, -1), d, shift(d, -1)]
+    for day in run_days:
+        report = reports.new_order_user_stats(summaries.user_order_td(_lines(src, day)), day)
+        replace_report_day(report.drop("dt"), target, day, column="dt")
+    from pyspark.sql import functions as F
+
+    history = read_table(spark, target).where(F.col("dt").isin(sorted(set(run_days))))
+    return history.select("dt", "recent_days", "new_order_user_count")
+
+
+# ---------------------------------------------------------------- runs
+
+
+def warehouse_daily_run(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Every warehouse table for D in dependency order; returns the run manifest."""
+    from mercato.plans.pipeline import daily_run
+
+    src, d = _ctx(spark, root, as_of)
+    return daily_run(spark, root, d)
+
+
+def warehouse_backfill(spark: SparkSession, root: str, as_of=None, days: int = 2) -> DataFrame:
+    """The daily run for each of the ``days`` days ending D, oldest first; returns their manifests."""
+    from mercato.plans.pipeline import backfill
+
+    src, d = _ctx(spark, root, as_of)
+    return backfill(spark, root, shift(d, -(days - 1)), d)
+
+
+def orders_to_brand_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    from mercato.plans import pipeline
+
+    src, d = _ctx(spark, root, as_of)
+    return pipeline.orders_to_brand_report(spark, root, d)
+
+
+def log_to_channel_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    from mercato.plans import pipeline
+
+    src, d = _ctx(spark, root, as_of)
+    return pipeline.log_to_channel_report(spark, root, d)
+
+
+def users_to_lifecycle_reports(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    from mercato.plans import pipeline
+
+    src, d = _ctx(spark, root, as_of)
+    return pipeline.users_to_lifecycle_reports(spark, root, d)
+
+
+# ---------------------------------------------------------------- quality
+
+
+def log_ingest_quarantine(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Log lines of load day D that cannot be used, with the reason."""
+    from mercato.plans import quality
+
+    src, d = _ctx(spark, root, as_of)
+    return quality.quarantine(src.z_log, d)[1]
+
+
+def ods_quality_checks(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Row, null-key, repeated-row, repeated-key and late-row counts of every daily source table on D."""
+    from mercato.plans import quality
+
+    src, d = _ctx(spark, root, as_of)
+    return quality.ods_quality_checks({n: src[n] for n in quality.CHECKED_TABLES}, d)
+
+
+# ---------------------------------------------------------------- incremental and merge variants
+
+
+def dwd_trade_trade_flow_acc_merge(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Order milestones for D by folding day D into the snapshot table for D-1; returns the whole table."""
+    from mercato.plans import pipeline
+
+    src, d = _ctx(spark, root, as_of)
+    wh = _warehouse(spark, root)
+    table = wh.path("dwd_trade_trade_flow_acc_merge")
+    previous = facts.trade_flow_facts(src.order_info, src.payment_info, src.order_status_log, shift(d, -1))
+    from mercato.sources.storage import write_table
+
+    write_table(previous, table, partition_by="ds")
+    return pipeline.merge_trade_flow(spark, wh, table, d)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_paths(spark: SparkSession, root: str, name: str):
+    wh = _warehouse(spark, root)
+    return wh.path(f"{name}"), wh.path(f"_checkpoints/{name}")
+
+
+def page_view_stream(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Page views of the whole log, parsed by a restartable stream; returns the page-view table."""
+    from mercato.sources.storage import read_table
+    from mercato.sources.tables import table_path
+    from mercato.streaming import streams
+
+    sink, checkpoint = _stream_paths(spark, root, "page_view_stream")
+    streams.page_view_stream(spark, table_path(root, "z_log"), sink, checkpoint)
+    return read_table(spark, sink).select(*clicklog.PAGE_VIEW_COLUMNS)
+
+
+def session_stats_stream(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Per-day session totals kept current from the page-view stream; returns the totals table."""
+    from mercato.sources.storage import read_table
+    from mercato.streaming import streams
+
+    page_view_stream(spark, root)
+    views, _ = _stream_paths(spark, root, "page_view_stream")
+    sink, checkpoint = _stream_paths(spark, root, "session_stats_stream")
+    streams.session_stats_stream(spark, views, sink, checkpoint)
+    from mercato.plans.summaries import SESSION_KEY
+
+    return read_table(spark, sink).select("date_id", *SESSION_KEY, "during_time", "page_count")
+
+
+def order_revenue_stream(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Daily order counts and revenue per province kept current as order lines stream in."""
+    from mercato.sources.storage import read_table
+    from mercato.sources.tables import table_path
+    from mercato.streaming import streams
+
+    src = Sources(spark, root)
+    sink, checkpoint = _stream_paths(spark, root, "order_revenue_stream")
+    streams.order_revenue_stream(spark, table_path(root, "order_detail"), src.order_info, sink, checkpoint)
+    return read_table(spark, sink).select("date_id", "province_id", "order_count", "order_total_amount")
