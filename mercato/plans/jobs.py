@@ -518,3 +518,26 @@ def order_revenue_stream(spark: SparkSession, root: str, as_of=None) -> DataFram
     sink, checkpoint = _stream_paths(spark, root, "order_revenue_stream")
     streams.order_revenue_stream(spark, table_path(root, "order_detail"), src.order_info, sink, checkpoint)
     return read_table(spark, sink).select("date_id", "province_id", "order_count", "order_total_amount")
+
+
+# ---------------------------------------------------------------- approximate reports
+
+
+def approx_channel_devices(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Estimated distinct devices per channel over the last 1, 7 and 30 days."""
+    src, d = _ctx(spark, root, as_of)
+    return reports.approx_channel_devices(session_days(_views_until(src, d), d), d)
+
+
+def approx_order_to_pay_quantiles(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of order-to-payment seconds per payment day up to D."""
+    src, d = _ctx(spark, root, as_of)
+    flow = facts.trade_flow_facts(src.order_info, src.payment_info, src.order_status_log, d)
+    return reports.approx_order_to_pay_quantiles(flow)
+
+
+def approx_category_buyers_30d(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Exact order lines and estimated distinct buyers per three-level category over the last 30 days."""
+    src, d = _ctx(spark, root, as_of)
+    nd = summaries.user_sku_order_nd(_lines(src, d, shift(d, -29), d), src.sku_info, d)
+    return reports.approx_category_buyers(nd)

@@ -306,7 +306,8 @@ def orders_to_brand_report(spark: SparkSession, root: str, day, target: str | No
     for d in _days(shift(day, -29), day):
         run_jobs(wh, d, ["dwd_trade_order_detail_inc", "dws_trade_user_sku_order_1d", "dws_trade_user_sku_order_nd"])
     run_jobs(wh, day, ["ads_order_stats_by_tm"])
-    return wh.read("ads_order_stats_by_tm").where(F.col("dt") == day_lit(day))
+    out = wh.read("ads_order_stats_by_tm").where(F.col("dt") == day_lit(day))
+    return out.select("dt", "recent_days", "tm_id", "tm_name", "order_count", "order_user_count")
 
 
 def log_to_channel_report(spark: SparkSession, root: str, day, target: str | None = None) -> DataFrame:

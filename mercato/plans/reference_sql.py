@@ -455,24 +455,37 @@ SELECT CAST(l.create_time AS DATE) AS date_id, h.province_id, count(DISTINCT l.o
 FROM l JOIN h ON h.id = l.order_id GROUP BY ALL"""
 
 
-def render(sql: str, as_of) -> str:
-    """Substitute the as-of day into one of the statements above."""
+# The default as-of day: the latest day for which every daily source table has a load.
+LATEST_COMMON_LOAD_DAY = "(SELECT min(d) FROM (" + " UNION ALL ".join(
+    f"SELECT max(ds) AS d FROM {t}" for t in
+    ("user_info", "order_info", "order_detail", "payment_info", "order_status_log", "cart_info", "favor_info",
+     "coupon_use", "z_log")
+) + "))"
+
+
+def day_sql(as_of, offset: int = 0) -> str:
+    """A SQL date for ``as_of`` (a date, an ISO string, or a SQL date expression in parentheses) plus ``offset`` days."""
+    if isinstance(as_of, str) and as_of.startswith("("):
+        return f"({as_of} + {offset})" if offset else as_of
     day = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
-    return sql.replace(":as_of", f"DATE '{day.isoformat()}'")
+    return f"DATE '{(day + dt.timedelta(days=offset)).isoformat()}'"
+
+
+def render(sql: str, as_of, offset: int = 0) -> str:
+    """Substitute the as-of day (shifted by ``offset`` days) into one of the statements above."""
+    return sql.replace(":as_of", day_sql(as_of, offset))
 
 
 def user_change(as_of) -> str:
     """The churn / return report needs the login summary at D and at D-1."""
-    day = as_of if isinstance(as_of, dt.date) else dt.date.fromisoformat(str(as_of))
-    before = day - dt.timedelta(days=1)
-    now_sql = render(with_(LOGIN_TD) + "SELECT * FROM login_td", day)
-    before_sql = render(with_(LOGIN_TD) + "SELECT * FROM login_td", before)
-    return render(ADS_USER_CHANGE, day).replace("SELECT * FROM login_td_now", now_sql).replace(
+    now_sql = render(with_(LOGIN_TD) + "SELECT * FROM login_td", as_of)
+    before_sql = render(with_(LOGIN_TD) + "SELECT * FROM login_td", as_of, -1)
+    return render(ADS_USER_CHANGE, as_of).replace("SELECT * FROM login_td_now", now_sql).replace(
         "SELECT * FROM login_td_before", before_sql
     )
 
 
-def report_history(days) -> str:
-    """Stored history of the new-buyer report after running it for each of ``days``."""
-    parts = [render(ADS_NEW_ORDER_USER_STATS, d) for d in sorted(set(days))]
+def report_history(as_of, offsets=(-2, -1, 0)) -> str:
+    """Stored history of the new-buyer report after running it for D plus each of ``offsets`` days."""
+    parts = [render(ADS_NEW_ORDER_USER_STATS, as_of, o) for o in sorted(set(offsets))]
     return "\nUNION ALL\n".join(f"SELECT * FROM ({p})" for p in parts)

@@ -249,3 +249,49 @@ def longest_order_streak(lines: DataFrame, as_of, days: int = 30) -> DataFrame:
     )
     return best.select("user_id", F.col("_best.run_length").alias("longest_streak"), F.col("_best.run_end").alias("streak_end"),
                        "order_days")
+
+
+# ---------------------------------------------------------------- approximate reports
+#
+# Dashboard variants of the exact reports. HyperLogLog++ distinct counts and
+# Greenwald-Khanna quantiles keep a fixed-size buffer per group, merged
+# map-side, so no task ever holds a group's raw values.
+
+APPROX_RSD = 0.01
+QUANTILE_ACCURACY = 10000
+
+
+def approx_channel_devices(session_days: DataFrame, as_of, rsd: float = APPROX_RSD) -> DataFrame:
+    """Estimated distinct devices per channel and 1 / 7 / 30-day window, over the same session rows
+    as :func:`traffic_stats_by_channel`."""
+    rows = expand_windows(session_days, "date_id", as_of)
+    agg = rows.groupBy("recent_days", "channel").agg(F.approx_count_distinct("mid_id", rsd).alias("approx_uv_count"))
+    return _dt(agg.select(F.col("recent_days").cast("int"), "channel", F.col("approx_uv_count").cast("long")), as_of)
+
+
+def approx_order_to_pay_quantiles(trade_flow: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Per payment day: paid orders (exact) and approximate 50th / 90th / 99th percentile of whole seconds
+    from order to payment. Each percentile is one of the day's observed values, with a rank error of at
+    most ``1 / accuracy`` of the day's orders."""
+    paid = trade_flow.where(F.col("payment_time").isNotNull())
+    secs = (epoch_seconds("payment_time") - epoch_seconds("order_time")).cast("long")
+    agg = paid.groupBy("payment_date_id").agg(
+        F.count(F.lit(1)).alias("paid_order_count"),
+        F.percentile_approx(secs, [0.5, 0.9, 0.99], accuracy).alias("_q"),
+    )
+    return agg.select(
+        "payment_date_id", "paid_order_count",
+        *[F.col("_q")[i].cast("long").alias(name) for i, name in enumerate(("p50_sec", "p90_sec", "p99_sec"))],
+    )
+
+
+def approx_category_buyers(sku_nd: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
+    """Per three-level category over the trailing 30 days: exact order lines, estimated distinct buyers.
+
+    Reads the user-SKU trailing summary, which already folds each user's lines
+    of a SKU into one row."""
+    rows = sku_nd.where(F.col("order_count_30d") > 0)
+    return rows.groupBy(*CATEGORY).agg(
+        F.sum("order_count_30d").cast("long").alias("order_count"),
+        F.approx_count_distinct("user_id", rsd).cast("long").alias("approx_user_count"),
+    )

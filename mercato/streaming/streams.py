@@ -20,13 +20,29 @@ from mercato.plans.summaries import SESSION_KEY
 
 
 def _stream(spark: SparkSession, path: str, max_files: int | None = None) -> DataFrame:
+    """A parquet table as a file stream.
+
+    A table stored as a folder is watched as that folder. A table stored as a
+    single file is watched through its parent folder, restricted to files of
+    that name, because Spark's file stream source needs a folder.
+    """
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
+    if _is_file(spark, path):
+        parent, name = os.path.split(path.rstrip("/"))
+        return reader.option("pathGlobFilter", name).parquet(parent)
     return reader.parquet(path)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception():
