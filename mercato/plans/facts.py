@@ -173,10 +173,12 @@ def trade_flow_merge(
     loaded on ``as_of`` can change. Their milestones are recomputed from the
     payment and status rows of just those orders (a semi-join on a set that
     is small next to all orders), so finished partitions are never read or
-    rewritten. Returns ``(finished_today, still_open)``.
+    rewritten. Rows already in partition ``as_of`` (from an earlier run of the
+    same day) count as open, which makes a rerun rewrite the same rows.
+    Returns ``(finished_today, still_open)``.
     """
     as_of = as_date(as_of)
-    open_prev = previous.where(F.col("ds") == F.lit(OPEN_END))
+    open_prev = previous.where(F.col("ds").isin(F.lit(OPEN_END), F.lit(as_of)))
     todays = _flow_orders(loaded_on(order_info, as_of))
     known = previous.select("order_id").join(todays.select("order_id"), "order_id", "left_semi")
     new_orders = todays.join(known, "order_id", "left_anti")

@@ -352,3 +352,32 @@ def users_to_lifecycle_reports(spark: SparkSession, root: str, day, target: str
         long(retention, "ads_user_retention", F.col("create_date").cast("string"),
              ["retention_count", "new_user_count", "retention_rate"])).unionByName(
         long(stats, "ads_user_stats", F.col("recent_days").cast("string"), ["new_user_count", "active_user_count"]))
+
+
+def merge_trade_flow(spark: SparkSession, wh: Warehouse, table: str, day) -> DataFrame:
+    """Fold ``day`` into the order-milestone table at ``table`` (partitioned by finish day ``ds``).
+
+    Reads the table as it stands (the snapshot for the day before), writes
+    partition ``day`` (orders finished that day) and rewrites the open
+    partition 9999-12-31. An open order whose finish was logged late, on an
+    earlier day, belongs to that day's partition, as in a full rebuild; such
+    a partition is rewritten as its old rows plus those orders (replacing any
+    copy from an interrupted run), and every other partition is untouched.
+    Results are checkpointed before the table is overwritten, since they are
+    computed from it. Returns the whole table after the update.
+    """
+    day = as_date(day)
+    previous = read_table(spark, table)
+    finished, still_open = facts.trade_flow_merge(previous, wh.src.order_info, wh.src.payment_info,
+                                                  wh.src.order_status_log, day)
+    finished = finished.checkpoint(eager=True)
+    still_open = still_open.checkpoint(eager=True)
+    late_days = sorted(r[0] for r in finished.where(F.col("ds") != day_lit(day)).select("ds").distinct().collect())
+    for late in late_days:
+        fresh = finished.where(F.col("ds") == day_lit(late))
+        old = previous.where(F.col("ds") == day_lit(late)).join(fresh.select("order_id"), "order_id", "left_anti")
+        merged = old.unionByName(fresh).checkpoint(eager=True)
+        write_partition(merged, table, late, column="ds")
+    write_partition(finished.where(F.col("ds") == day_lit(day)), table, day, column="ds")
+    write_partition(still_open, table, facts.OPEN_END, column="ds")
+    return read_table(spark, table).select(*facts.FLOW_COLUMNS)
