@@ -68,19 +68,31 @@ def page_view_stream(spark: SparkSession, log_path: str, sink: str, checkpoint:
 
 
 def _rewrite_days(spark: SparkSession, updates: DataFrame, table: str, keys: list[str], day: str = "date_id") -> None:
-    """Replace rows of ``table`` with equal ``keys`` by ``updates``, rewriting only the days present in them."""
+    """Replace rows of ``table`` with equal ``keys`` by ``updates``, rewriting only the days present in them.
+
+    One dynamic partition overwrite per call: the touched days' old rows minus
+    the updated keys, plus the updates, replace exactly those day folders.
+    """
     updates = updates.checkpoint(eager=True)
-    days = [r[0] for r in updates.select(day).distinct().collect()]
-    for d in days:
-        fresh = updates.where(F.col(day) == F.lit(d)).drop(day)
-        target = os.path.join(table, f"{day}={d.isoformat()}")
-        if table_exists(spark, os.path.join(target, "_SUCCESS")):
-            old = spark.read.parquet(target)
-            cond = [old[k].eqNullSafe(fresh[k]) for k in keys if k != day]
-            merged = old.join(fresh, cond, "left_anti").unionByName(fresh).checkpoint(eager=True)
-        else:
-            merged = fresh
-        merged.write.mode("overwrite").parquet(target)
+    if _has_rows_folder(spark, table):
+        days = [r[0] for r in updates.select(day).distinct().collect()]
+        old = read_table(spark, table).where(F.col(day).isin(days))
+        cond = [old[k].eqNullSafe(updates[k]) for k in keys]
+        merged = old.join(updates, cond, "left_anti").unionByName(updates).checkpoint(eager=True)
+    else:
+        merged = updates
+    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(table))
+
+
+def _has_rows_folder(spark: SparkSession, table: str) -> bool:
+    """The table folder exists and holds at least one partition folder (a dynamic overwrite leaves no
+    ``_SUCCESS`` marker at the table root)."""
+    if not table_exists(spark, table):
+        return False
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return any(st.isDirectory() and "=" in st.getPath().getName() for st in fs.listStatus(path))
 
 
 def session_stats_stream(spark: SparkSession, page_view_table: str, sink: str, checkpoint: str) -> None:
