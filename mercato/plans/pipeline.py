@@ -16,7 +16,7 @@ import os
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.errors import AnalysisException
@@ -95,6 +95,15 @@ class Warehouse:
         folder = os.path.join(self.path("_manifest"), f"ds={as_date(day).isoformat()}", f"table_name={name}")
         entry.coalesce(1).write.mode("overwrite").parquet(folder)
 
+    def record_many(self, entries: list[tuple]) -> None:
+        """Manifest entries ``(day, job, count)`` in one write; each lands in its own folder as with :meth:`record`."""
+        if not entries:
+            return
+        rows = [(as_date(d), n, int(c)) for d, n, c in entries]
+        df = self.spark.createDataFrame(rows, "ds date, table_name string, row_count long")
+        (df.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("ds", "table_name").parquet(self.path("_manifest")))
+
     def manifest(self, days: Iterable) -> DataFrame:
         wanted = [as_date(d) for d in days]
         m = read_table(self.spark, self.path("_manifest"))
@@ -220,29 +229,37 @@ JOBS: list[Job] = [
 
 JOBS_BY_NAME = {j.name: j for j in JOBS}
 
+# Jobs the report chains run besides the warehouse layers.
+EXTRA_JOBS: dict[str, Job] = {
+    "log_ingest_quarantine": Job("log_ingest_quarantine", lambda r: quality.quarantine(r.src.z_log, r.d)[1], "day"),
+}
+
 
 def _write(wh: Warehouse, job: Job, df: DataFrame, day) -> int:
+    """Write one job's output for ``day`` by its layout; returns the number of rows written.
+
+    The count is an observed metric of the write itself, so it costs no
+    second pass over the data.
+    """
     path = wh.path(job.name)
     partition_cols = {"facts": ["ds", "date_id"], "day": ["ds"], "report": ["dt"], "flow": []}.get(job.layout, [])
     schema = T.StructType([f for f in df.schema.fields if f.name not in partition_cols])
     for c in partition_cols:
-        if c == "dt":
-            schema = schema.add(c, T.DateType())
-        elif c in ("ds", "date_id"):
-            schema = schema.add(c, T.DateType())
+        schema = schema.add(c, T.DateType())
     wh.schemas[job.name] = schema
+    if job.layout == "report":
+        df = df.drop("dt").distinct()
+    observed = Observation(f"{job.name}_rows")
+    df = df.observe(observed, F.count(F.lit(1)).alias("rows"))
     if job.layout == "table":
         write_table(df, path)
-        return wh.read(job.name).count()
-    if job.layout == "flow":
+    elif job.layout == "flow":
         write_table(df, path, partition_by="ds")
-        return wh.read(job.name).count()
-    if job.layout == "report":
-        replace_report_day(df.drop("dt"), path, day, column="dt")
-        return wh.read(job.name).where(F.col("dt") == day_lit(day)).count()
-    sub = "date_id" if job.layout == "facts" else None
-    write_partition(df, path, day, sub_partition=sub)
-    return wh.read(job.name).where(F.col("ds") == day_lit(day)).count()
+    elif job.layout == "report":
+        write_partition(df, path, day, column="dt")
+    else:
+        write_partition(df, path, day, sub_partition="date_id" if job.layout == "facts" else None)
+    return int(observed.get["rows"])
 
 
 def _remember_schema(wh: Warehouse, job: Job, run: Run) -> None:
@@ -257,7 +274,7 @@ def _remember_schema(wh: Warehouse, job: Job, run: Run) -> None:
 def run_jobs(wh: Warehouse, day, names: Iterable[str] | None = None) -> dict[str, int]:
     """Run the named jobs (default: all) for ``day`` in dependency order; skip those already recorded."""
     wanted = set(names) if names is not None else set(JOBS_BY_NAME)
-    order = [j for j in JOBS if j.name in wanted]
+    order = [EXTRA_JOBS[n] for n in EXTRA_JOBS if n in wanted] + [j for j in JOBS if j.name in wanted]
     done = wh.completed(day)
     run = Run(wh, day)
     for job in order:
@@ -299,33 +316,76 @@ def _days(first, last):
         d = shift(d, 1)
 
 
+def _each_day(spark: SparkSession, days: Iterable, work: Callable) -> None:
+    """Run ``work(day)`` for independent days on a small pool of driver threads.
+
+    Each day is its own set of Spark jobs; running a few at once keeps the
+    executors busy while one day's small stages finish. The pool size is
+    ``mercato.parallel.days`` (default 4). The first failure is raised after
+    the running days end; finished days stay recorded, so a rerun resumes.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    workers = max(1, int(spark.conf.get("mercato.parallel.days", "4")))
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        for future in [pool.submit(work, d) for d in days]:
+            future.result()
+
+
 def orders_to_brand_report(spark: SparkSession, root: str, day, target: str | None = None) -> DataFrame:
-    """SKU dimension, then order-line facts and user-SKU summaries for each day of [D-29, D], then the brand report."""
+    """SKU dimension, then order-line facts and user-SKU summaries for each day of [D-29, D], then the brand report.
+
+    The per-day tables of different days are independent (each day reads the
+    sources as loaded by then), so the days build concurrently.
+    """
     wh = Warehouse(spark, root, target)
     run_jobs(wh, day, ["dim_sku_full"])
-    for d in _days(shift(day, -29), day):
-        run_jobs(wh, d, ["dwd_trade_order_detail_inc", "dws_trade_user_sku_order_1d", "dws_trade_user_sku_order_nd"])
+    names = ["dwd_trade_order_detail_inc", "dws_trade_user_sku_order_1d", "dws_trade_user_sku_order_nd"]
+    _each_day(spark, _days(shift(day, -29), day), lambda d: run_jobs(wh, d, names))
     run_jobs(wh, day, ["ads_order_stats_by_tm"])
     out = wh.read("ads_order_stats_by_tm").where(F.col("dt") == day_lit(day))
     return out.select("dt", "recent_days", "tm_id", "tm_name", "order_count", "order_user_count")
 
 
+def _session_summaries(wh: Warehouse, day, days: list) -> None:
+    """Session summaries of every day in ``days`` (each as of its own day) in one pass over the
+    page views loaded by ``day``, written with one dynamic partition overwrite and recorded together."""
+    if not days:
+        return
+    run = Run(wh, day)
+    wanted = [as_date(d) for d in days]
+    views = run.views().where(F.col("date_id").isin(wanted) & (F.col("ds") <= F.col("date_id")))
+    rows = summaries.session_1d(views, "date_id").withColumnRenamed("date_id", "ds")
+    table = wh.path("dws_traffic_session_page_view_1d")
+    wh.schemas["dws_traffic_session_page_view_1d"] = T.StructType(
+        [f for f in rows.schema.fields if f.name != "ds"]).add("ds", T.DateType())
+    per_day = rows.checkpoint(eager=True)
+    counts = {r["ds"]: r["n"] for r in per_day.groupBy("ds").agg(F.count(F.lit(1)).alias("n")).collect()}
+    present = [d for d in wanted if counts.get(d)]
+    (per_day.where(F.col("ds").isin(present)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("ds").parquet(table))
+    for d in wanted:
+        if not counts.get(d):
+            write_partition(per_day.where(F.lit(False)), table, d)
+    wh.record_many([(d, "dws_traffic_session_page_view_1d", counts.get(d, 0)) for d in wanted])
+
+
 def log_to_channel_report(spark: SparkSession, root: str, day, target: str | None = None) -> DataFrame:
-    """Quarantine and page views for each load day of [D-29, D], session summaries per day, then the channel report."""
+    """Quarantine and page views for each load day of [D-29, D], session summaries per day, then the channel report.
+
+    Load days build concurrently; the 30 days of session summaries are one
+    aggregate over the parsed log, split by day on write.
+    """
     wh = Warehouse(spark, root, target)
-    for d in _days(shift(day, -29), day):
-        done = wh.completed(d)
-        if "log_ingest_quarantine" not in done:
-            _, bad = quality.quarantine(wh.src.z_log, d)
-            write_partition(bad.drop("ds"), wh.path("log_ingest_quarantine"), d)
-            wh.record(d, "log_ingest_quarantine", wh.read("log_ingest_quarantine").where(F.col("ds") == day_lit(d)).count())
-        run_jobs(wh, d, ["dwd_traffic_page_view_inc", "dws_traffic_session_page_view_1d"])
+    days = list(_days(shift(day, -29), day))
+    _each_day(spark, days, lambda d: run_jobs(wh, d, ["log_ingest_quarantine", "dwd_traffic_page_view_inc"]))
+    missing = [d for d in days if "dws_traffic_session_page_view_1d" not in wh.completed(d)]
+    _session_summaries(wh, day, missing)
     if "ads_traffic_stats_by_channel" not in wh.completed(day):
         sessions = wh.read("dws_traffic_session_page_view_1d").where(in_window("ds", day, 30)).withColumnRenamed("ds", "date_id")
         report = reports.traffic_stats_by_channel(sessions, day)
-        replace_report_day(report.drop("dt"), wh.path("ads_traffic_stats_by_channel"), day, column="dt")
-        wh.record(day, "ads_traffic_stats_by_channel",
-                  wh.read("ads_traffic_stats_by_channel").where(F.col("dt") == day_lit(day)).count())
+        job = Job("ads_traffic_stats_by_channel", lambda r: report, "report")
+        wh.record(day, job.name, _write(wh, job, report, day))
     out = wh.read("ads_traffic_stats_by_channel").where(F.col("dt") == day_lit(day))
     return out.select("dt", "recent_days", "channel", "uv_count", "avg_duration_sec", "avg_page_count", "sv_count",
                       "bounce_rate")
