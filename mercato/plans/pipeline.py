@@ -104,12 +104,31 @@ class Warehouse:
         (df.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("ds", "table_name").parquet(self.path("_manifest")))
 
+    def recorded_days(self, name: str, until) -> list:
+        """Days up to ``until`` for which job ``name`` is recorded as completed."""
+        manifest = self.path("_manifest")
+        if not partition_exists_any(self.spark, manifest):
+            return []
+        m = read_table(self.spark, manifest)
+        rows = m.where((F.col("table_name") == name) & (F.col("ds") <= day_lit(until))).select("ds").distinct()
+        return sorted(r[0] for r in rows.collect())
+
     def manifest(self, days: Iterable) -> DataFrame:
         wanted = [as_date(d) for d in days]
         m = read_table(self.spark, self.path("_manifest"))
         return m.where(F.col("ds").isin(wanted)).select("table_name", "ds", "row_count")
 
 
+def partition_exists_any(spark: SparkSession, table: str) -> bool:
+    """The table folder exists and holds at least one partition folder."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(table)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return False
+    return any(st.isDirectory() and "=" in st.getPath().getName() for st in fs.listStatus(path))
+
+
 class Run:
     """One as-of day: shared inputs for the jobs, built once and checkpointed."""
 
@@ -127,9 +146,24 @@ class Run:
         return self._lines30
 
     def views(self) -> DataFrame:
-        """Page views of every load day by D, from the page-view table when it covers them."""
+        """Page views of every load day by D, with their load day ``ds``.
+
+        Load days whose page-view facts are already written (recorded in the
+        manifest) are read from that table, which is columnar and partitioned
+        by load and business day; only the other load days are parsed from
+        the raw JSON log. So a warehouse kept day by day parses each log line
+        once, instead of re-parsing its whole history for every lifetime
+        summary.
+        """
         if self._views is None:
-            self._views = clicklog.page_views(loaded_until(self.src.z_log, self.d))
+            raw = loaded_until(self.src.z_log, self.d)
+            built = self.wh.recorded_days("dwd_traffic_page_view_inc", self.d)
+            if not built:
+                self._views = clicklog.page_views(raw)
+            else:
+                parsed = clicklog.page_views(raw.where(~F.col("ds").isin(built)))
+                stored = self.wh.read("dwd_traffic_page_view_inc").where(F.col("ds").isin(built))
+                self._views = stored.select(*parsed.columns).unionByName(parsed)
         return self._views
 
     def day(self, name: str, day=None, column: str = "ds") -> DataFrame:

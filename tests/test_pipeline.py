@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from mercato.plans import jobs, pipeline
@@ -47,11 +49,23 @@ def test_report_chains_equal_direct_reports(spark, scratch):
     assert spark_rows(pipeline.orders_to_brand_report(spark, root, day, target)) == brand
 
 
-def test_backfill_days_see_only_their_loads(spark, scratch):
-    root = data_dir("sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_backfill_days_see_only_their_loads(spark, scratch, scale):
+    root = data_dir(scale)
     last = jobs.resolve_day(spark, root)
     first = last - dt.timedelta(days=1)
     manifest = _manifest(pipeline.backfill(spark, root, first, last, os.path.join(scratch, "wh")))
     counts = {(n, d): c for n, d, c in manifest}
     for name in ("dwd_trade_order_detail_inc", "dws_trade_user_order_td", "ads_user_stats"):
         assert counts[(name, first)] == getattr(jobs, name)(spark, root, first).count()
+    # the second day reads the first day's stored page views instead of parsing them again
+    target = os.path.join(scratch, "wh")
+    for name in ("dws_user_user_login_td", "dwd_user_register_inc", "dws_traffic_session_page_view_1d"):
+        direct = getattr(jobs, name)(spark, root, last)
+        try:
+            stored = read_table(spark, os.path.join(target, name)).where(F.col("ds") == last).drop("ds")
+            a = spark_rows(stored.select(*direct.columns))
+        except AnalysisException:
+            a = []  # every written day of the table is empty, so there is no file to read a schema from
+        b = spark_rows(direct)
+        assert a == b, diff(a, b)
