@@ -455,6 +455,36 @@ SELECT CAST(l.create_time AS DATE) AS date_id, h.province_id, count(DISTINCT l.o
 FROM l JOIN h ON h.id = l.order_id GROUP BY ALL"""
 
 
+def _table_checks(table: str, key: str, event_day: str | None) -> str:
+    checks = [("rows", "count(*)"), ("null_key", f"count(*) FILTER (WHERE {key} IS NULL)"),
+              ("repeated_row", f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table} WHERE ds = :as_of))"),
+              ("repeated_key", f"count({key}) - count(DISTINCT {key})")]
+    if event_day:
+        checks.append(("late_row", f"count(*) FILTER (WHERE {event_day} < :as_of)"))
+    cols = ", ".join(f"CAST({expr} AS BIGINT) AS {name}" for name, expr in checks)
+    unpivot = " UNION ALL ".join(f"SELECT '{table}' AS table_name, '{n}' AS check_name, {n} AS bad_rows FROM c_{table}"
+                                 for n, _ in checks)
+    return f"c_{table} AS (SELECT {cols} FROM {table} WHERE ds = :as_of)", unpivot
+
+
+# Event day of each daily table for the late-row check; cart snapshots have none.
+_LOG_TS = ("CASE WHEN json_valid(log) AND json_type(CAST(log AS JSON), '$.ts') IN ('BIGINT', 'UBIGINT') "
+           "THEN CAST(epoch_ms(CAST(json_extract(CAST(log AS JSON), '$.ts') AS BIGINT)) + INTERVAL 8 HOUR AS DATE) END")
+_CHECKED = [
+    ("user_info", "id", "CAST(coalesce(operate_time, create_time) AS DATE)"),
+    ("order_info", "id", "CAST(create_time AS DATE)"),
+    ("order_detail", "id", "CAST(create_time AS DATE)"),
+    ("payment_info", "id", "CAST(coalesce(callback_time, create_time) AS DATE)"),
+    ("order_status_log", "id", "CAST(create_time AS DATE)"),
+    ("cart_info", "id", None),
+    ("favor_info", "id", "CAST(create_time AS DATE)"),
+    ("coupon_use", "id", "CAST(coalesce(used_time, get_time) AS DATE)"),
+    ("z_log", "log", _LOG_TS),
+]
+_PARTS = [_table_checks(*t) for t in _CHECKED]
+ODS_QUALITY_CHECKS = "WITH " + ",\n".join(p[0] for p in _PARTS) + "\n" + "\nUNION ALL\n".join(p[1] for p in _PARTS)
+
+
 # The default as-of day: the latest day for which every daily source table has a load.
 LATEST_COMMON_LOAD_DAY = "(SELECT min(d) FROM (" + " UNION ALL ".join(
     f"SELECT max(ds) AS d FROM {t}" for t in

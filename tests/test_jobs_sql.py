@@ -64,6 +64,7 @@ CASES = {
     "order_split_reconciliation": R.ORDER_SPLIT_RECONCILIATION,
     "user_longest_order_streak": R.USER_LONGEST_ORDER_STREAK,
     "log_ingest_quarantine": R.LOG_INGEST_QUARANTINE,
+    "ods_quality_checks": R.ODS_QUALITY_CHECKS,
 }
 
 # The default as-of day, and an earlier day whose late rows arrive only after it.
