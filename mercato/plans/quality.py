@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.functions.dates import day_lit, local_time_from_epoch_ms, on_day
+from mercato.operators.combine import side_by_side
 from mercato.operators.dedup import one_per_key
 from mercato.sources import clicklog
 from mercato.sources.tables import loaded_on, loaded_until
@@ -73,7 +74,7 @@ def table_checks(name: str, table: DataFrame, as_of) -> DataFrame:
         (F.coalesce(F.sum("_n"), F.lit(0)) - F.count(F.lit(1))).cast("long").alias("repeated_key")
     )
     checks = ["rows", "null_key", "repeated_row", "repeated_key"] + (["late_row"] if event_day is not None else [])
-    both = rows.crossJoin(keys)  # two single-row aggregates
+    both = side_by_side(rows, keys)
     stack = F.explode(F.array(*[F.struct(F.lit(c).alias("check_name"), F.col(c).alias("bad_rows")) for c in checks]))
     return both.select(F.lit(name).alias("table_name"), stack.alias("_c")).select("table_name", "_c.check_name", "_c.bad_rows")
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.dates import day_lit, epoch_seconds, minute_bucket, shift
 from mercato.functions.ratios import rounded_rate, truncated_div
+from mercato.operators.combine import side_by_side
 from mercato.operators.ranking import top_k_with_ties
 from mercato.operators.sequences import number_and_next
 from mercato.operators.streaks import day_runs
@@ -198,9 +199,7 @@ def user_action(page_visitors: DataFrame, cart_adds_1d: DataFrame, orders_1d: Da
     carts = cart_adds_1d.agg(F.count(F.lit(1)).alias("cart_count"))
     orders = orders_1d.agg(F.count(F.lit(1)).alias("order_count"))
     pays = payments_1d.agg(F.count(F.lit(1)).alias("payment_count"))
-    # each side is a single-row global aggregate, so the cross product is one row
-    funnel = visits.crossJoin(carts).crossJoin(orders).crossJoin(pays)
-    return _dt(funnel, as_of)
+    return _dt(side_by_side(visits, carts, orders, pays), as_of)
 
 
 def user_change(login_td: DataFrame, login_td_before: DataFrame, as_of) -> DataFrame:
@@ -209,8 +208,7 @@ def user_change(login_td: DataFrame, login_td_before: DataFrame, as_of) -> DataF
     today = login_td.where(F.col("login_date_last") == day_lit(as_of)).select("user_id")
     before = login_td_before.where(F.col("login_date_last") <= day_lit(shift(as_of, -8))).select("user_id")
     back = today.join(before, "user_id", "inner").agg(F.count(F.lit(1)).alias("user_back_count"))
-    # both sides are single-row global aggregates
-    return _dt(churn.crossJoin(back), as_of)
+    return _dt(side_by_side(churn, back), as_of)
 
 
 def user_retention(login_td: DataFrame, as_of, days: int = 7) -> DataFrame:

@@ -69,3 +69,12 @@ def test_expand_windows(spark):
     got = sorted(((as_of - r["d"]).days, r["recent_days"]) for r in out)
     want = sorted((k, n) for (d,) in rows for n in (1, 7, 30) if (k := (as_of - d).days) < n)
     assert got == want
+
+
+def test_side_by_side(spark):
+    from mercato.operators.combine import side_by_side
+
+    a = spark.createDataFrame([(1, 2), (3, None)], "x int, y int").agg(F.count("y").alias("n"), F.sum("x").alias("s"))
+    b = spark.createDataFrame([], "z int").agg(F.count("z").alias("empty"), F.sum("z").alias("none"))
+    row = side_by_side(a, b).collect()
+    assert [tuple(r) for r in row] == [(1, 4, 0, None)]
