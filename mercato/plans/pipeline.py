@@ -180,6 +180,24 @@ def _login_td(r: Run, day) -> DataFrame:
     return summaries.user_login_td(r.src.user_info, _logins_all(r), day)
 
 
+def _login_td_today(r: Run) -> DataFrame:
+    """Lifetime login summary for D: from the stored table for D-1 plus day D's users and logins when that
+    table exists, else from all logins."""
+    prev = shift(r.d, -1)
+    if r.wh.has_partition("dws_user_user_login_td", prev):
+        previous = r.day("dws_user_user_login_td", prev)
+        return summaries.user_login_td_incremental(previous, r.src.user_info, _logins_all(r), r.d)
+    return _login_td(r, r.d)
+
+
+def _login_td_before(r: Run) -> DataFrame:
+    """Lifetime login summary for D-1, read from its stored partition when there is one."""
+    prev = shift(r.d, -1)
+    if r.wh.has_partition("dws_user_user_login_td", prev):
+        return r.day("dws_user_user_login_td", prev)
+    return _login_td(r, prev)
+
+
 def _user_order_td(r: Run) -> DataFrame:
     prev = shift(r.d, -1)
     if r.wh.has_partition("dws_trade_user_order_td", prev):
@@ -223,7 +241,7 @@ JOBS: list[Job] = [
     Job("dws_trade_user_sku_order_nd", lambda r: summaries.user_sku_order_nd(r.lines30(), r.src.sku_info, r.d), "day"),
     Job("dws_traffic_page_visitor_page_view_1d", lambda r: summaries.page_visitor_1d(summaries.views_of_day(r.views(), r.d)), "day"),
     Job("dws_traffic_session_page_view_1d", lambda r: summaries.session_1d(summaries.views_of_day(r.views(), r.d)), "day"),
-    Job("dws_user_user_login_td", lambda r: _login_td(r, r.d), "day"),
+    Job("dws_user_user_login_td", _login_td_today, "day"),
     Job("ads_coupon_stats", lambda r: reports.coupon_stats(summaries.coupon_redemptions(r.src.coupon_use, r.d), r.d), "report"),
     Job("ads_new_order_user_stats", lambda r: reports.new_order_user_stats(r.day("dws_trade_user_order_td"), r.d), "report",
         ("dws_trade_user_order_td",)),
@@ -253,7 +271,7 @@ JOBS: list[Job] = [
         r.day("dws_trade_user_payment_1d"), r.d), "report",
         ("dws_traffic_page_visitor_page_view_1d", "dws_trade_user_cart_add_1d", "dws_trade_user_order_1d",
          "dws_trade_user_payment_1d")),
-    Job("ads_user_change", lambda r: reports.user_change(r.day("dws_user_user_login_td"), _login_td(r, shift(r.d, -1)), r.d),
+    Job("ads_user_change", lambda r: reports.user_change(r.day("dws_user_user_login_td"), _login_td_before(r), r.d),
         "report", ("dws_user_user_login_td",)),
     Job("ads_user_retention", lambda r: reports.user_retention(r.day("dws_user_user_login_td"), r.d), "report",
         ("dws_user_user_login_td",)),

@@ -58,9 +58,9 @@ def test_backfill_days_see_only_their_loads(spark, scratch, scale):
     counts = {(n, d): c for n, d, c in manifest}
     for name in ("dwd_trade_order_detail_inc", "dws_trade_user_order_td", "ads_user_stats"):
         assert counts[(name, first)] == getattr(jobs, name)(spark, root, first).count()
-    # the second day reads the first day's stored page views instead of parsing them again
+    # the second day reads the first day's stored page views and lifetime tables instead of recomputing them
     target = os.path.join(scratch, "wh")
-    for name in ("dws_user_user_login_td", "dwd_user_register_inc", "dws_traffic_session_page_view_1d"):
+    for name in ("dws_user_user_login_td", "dwd_user_register_inc", "dws_traffic_session_page_view_1d", "dws_trade_user_order_td"):
         direct = getattr(jobs, name)(spark, root, last)
         try:
             stored = read_table(spark, os.path.join(target, name)).where(F.col("ds") == last).drop("ds")
@@ -69,3 +69,7 @@ def test_backfill_days_see_only_their_loads(spark, scratch, scale):
             a = []  # every written day of the table is empty, so there is no file to read a schema from
         b = spark_rows(direct)
         assert a == b, diff(a, b)
+    change = read_table(spark, os.path.join(target, "ads_user_change")).where(F.col("dt") == last)
+    direct = jobs.ads_user_change(spark, root, last)
+    a, b = spark_rows(change.select(*direct.columns)), spark_rows(direct)
+    assert a == b, diff(a, b)
