@@ -28,21 +28,24 @@ def local_session(cores: str = "*", shuffle_partitions: int = 8, app: str = "mer
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and warehouse tables.
+    """The folder that the driver and all executors share, for checkpoints and stored tables.
 
-    Uses the cluster's checkpoint directory (``spark.checkpoint.dir`` or the
-    context's checkpoint dir). Only when none is configured, as in a local
-    run, a fresh folder is made and registered as the checkpoint directory.
+    This is ``spark.checkpoint.dir`` itself, so what is stored there is found again by the
+    next process. Where it is unset, a local session gets a new temporary folder; a session
+    on a cluster must configure one, as its machines share no temporary folder.
     """
     sc = spark.sparkContext
+    folder = sc.getConf().get("spark.checkpoint.dir", None)
     current = sc.getCheckpointDir()
-    if current:
+    if not folder and current:
         return current
-    conf = sc.getConf().get("spark.checkpoint.dir", None)
-    if not conf:
-        conf = tempfile.mkdtemp(prefix="mercato-")
-    sc.setCheckpointDir(conf)
-    return sc.getCheckpointDir() or conf
+    if not folder:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        folder = tempfile.mkdtemp(prefix="mercato-")
+    if not current:
+        sc.setCheckpointDir(folder)
+    return folder if sc.getConf().get("spark.checkpoint.dir", None) else sc.getCheckpointDir()
 
 
 def warehouse_dir(spark: SparkSession, name: str = "warehouse") -> str:
