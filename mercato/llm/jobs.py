@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mercato.llm import quality
+from mercato.llm import jaccard_join, quality
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -22,3 +22,8 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
     model = quality.fit(docs, table(spark, root, "labels").where(~held_out))
     return quality.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of 0.75 or more of their five-word shingles."""
+    return jaccard_join.near_duplicates(table(spark, root, "documents"))
