@@ -5,7 +5,7 @@ Two documents whose sets overlap enough must share one of their first shingles i
 frequent ones last, which splits the search into many small ones:
 
 1. In every group each document is paired with the group's smallest id. This joins large groups of near
-   copies with as many comparisons as they have members.
+   copies with as many comparisons as they have members. Groups with the same smallest id become one.
 2. Where a group still holds documents that are not joined, an R-tree finds the other pairs. Shingles are
    hashed to counters, the counters are a point, and the sum of the smaller of two points' coordinates
    bounds the overlap from above; a box's largest coordinates bound it for all points inside.
@@ -27,8 +27,9 @@ from mercato.llm.words import map_texts, mix, slices, words
 
 COUNTERS = 1 << 20
 BLOCK = 1 << 14
-DIMENSIONS = 64
+DIMENSIONS = 256
 MEMBERS = 2000
+FULL = 65535  # a count of this or more, which bounds nothing
 
 
 # ------------------------------------------------------------------ sets
@@ -116,7 +117,7 @@ def _first_shingles(docs: DataFrame, late: np.ndarray, k: int, percent: int) ->
 
 
 def _with_pivot(rows: DataFrame) -> DataFrame:
-    """Rows that share their key with another, with the smallest id of the key's group and its size."""
+    """(doc_id, n, pivot, pivot_n) of rows that share their key with another; the pivot is the key's smallest id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None  # the last row, whose successor isn't known yet, and whether its predecessor has its key
@@ -136,13 +137,13 @@ def _with_pivot(rows: DataFrame) -> DataFrame:
                     np.concatenate([[x], y]).astype(y.dtype) for x, y in zip(held, (key, doc, n, pivot, pivot_n, after)))
             shared = after[:-1] | after[1:]
             held = tuple(x[-1] for x in (key, doc, n, pivot, pivot_n, after))
-            yield pa.record_batch([pa.array(x[:-1][shared]) for x in (key, doc, n, pivot, pivot_n)], names)
+            yield pa.record_batch([pa.array(x[:-1][shared]) for x in (doc, n, pivot, pivot_n)], names)
         if held is not None and held[5]:
-            yield pa.record_batch([pa.array([x]) for x in held[:5]], names)
+            yield pa.record_batch([pa.array([x]) for x in held[1:5]], names)
 
-    names = ["key", "doc_id", "n", "pivot", "pivot_n"]
+    names = ["doc_id", "n", "pivot", "pivot_n"]
     return rows.repartition("key").sortWithinPartitions("key", "doc_id", "n").mapInArrow(
-        run, "key long, doc_id long, n int, pivot long, pivot_n int")
+        run, "doc_id long, n int, pivot long, pivot_n int").distinct()
 
 
 class CountTree:
@@ -188,22 +189,24 @@ def _count_vectors(docs: DataFrame, k: int) -> DataFrame:
     def count(part: pa.RecordBatch) -> pa.RecordBatch:
         keys, owner, n = shingle_sets(part["text"], k)
         groups = (mix(keys) & np.uint64(DIMENSIONS - 1)).astype(np.int64)
-        vectors = np.bincount(owner * DIMENSIONS + groups, minlength=len(n) * DIMENSIONS).astype(np.int32).reshape(-1, DIMENSIONS)
+        vectors = np.bincount(owner * DIMENSIONS + groups, minlength=len(n) * DIMENSIONS)
+        vectors = np.minimum(vectors, FULL).astype(np.uint16).reshape(-1, DIMENSIONS)
         return pa.record_batch([part["doc_id"].cast(pa.int64()), pa.array([v.tobytes() for v in vectors], pa.binary())], ["doc_id", "counts"])
 
     return map_texts(docs, count, "doc_id long, counts binary")
 
 
 def _search_groups(members: DataFrame, percent: int) -> DataFrame:
-    """Candidate pairs within each (key, part): ``members`` has key, part, side, doc_id, label, n, counts."""
+    """Candidate pairs within each (pivot, part): ``members`` has pivot, part, side, doc_id, label, n, counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(0, np.int64)
-        for group in _groups(batches, ["key", "part"]):
+        for group in _groups(batches, ["pivot", "part"]):
             ids, labels, sizes, side = (group[c].to_numpy() for c in ("doc_id", "label", "n", "side"))
             if (labels == labels[0]).all():
                 continue
-            counts = np.frombuffer(b"".join(group["counts"].to_pylist()), np.int32).reshape(-1, DIMENSIONS)
+            counts = np.frombuffer(b"".join(group["counts"].to_pylist()), np.uint16).reshape(-1, DIMENSIONS).astype(np.int32)
+            counts[counts == FULL] = np.iinfo(np.int32).max
             sizes = sizes.astype(np.int64)
             points = np.flatnonzero(side == side.max())
             asks = np.flatnonzero(side == side.min())
@@ -215,7 +218,7 @@ def _search_groups(members: DataFrame, percent: int) -> DataFrame:
                 pairs = np.unique(np.stack([a, b], 1), axis=0)
                 yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
-    return (members.repartition("key", "part").sortWithinPartitions("key", "part")
+    return (members.repartition("pivot", "part").sortWithinPartitions("pivot", "part")
             .mapInArrow(run, "a long, b long").distinct())
 
 
@@ -304,24 +307,22 @@ def join_groups(docs: DataFrame, scratch: Scratch, k: int = 5, percent: int = 75
                         ["n", "sig_a", "sig_b"]).where("doc_id <> b").select(F.col("doc_id").alias("a"), "b").distinct())
     copies = scratch.keep(copies, "copies")
 
-    grouped = scratch.keep(_with_pivot(_first_shingles(known, late, k, percent)), "groups")
-    grouped = grouped.join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti")
+    grouped = _with_pivot(_first_shingles(known, late, k, percent))
+    grouped = scratch.keep(grouped.join(copies.select(F.col("a").alias("doc_id")), "doc_id", "left_anti"), "groups")
     close = f"doc_id <> pivot and 100 * least(n, pivot_n) >= {percent} * greatest(n, pivot_n)"
-    starred = scratch.keep(grouped.where(close).select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct(), "star-pairs")
+    starred = grouped.where(close).select(F.col("doc_id").alias("a"), F.col("pivot").alias("b")).distinct()
     star = scratch.keep(verify(known, starred, k, percent), "star-links")
 
-    label = star.groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("label"))
-    heads = star.select(F.col("b").alias("doc_id"), F.col("b").alias("label")).distinct()
-    label = label.union(heads).groupBy("doc_id").agg(F.min("label").alias("label"))
-    labelled = grouped.join(label, "doc_id", "left").select("key", "doc_id", "n", F.coalesce("label", "doc_id").alias("label"))
-    mixed = (labelled.groupBy("key").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("rows"))
-             .where("low <> high").select("key", F.ceil(F.col("rows") / MEMBERS).cast("int").alias("parts")))
-    open_rows = scratch.keep(labelled.join(mixed, "key"), "open")
+    label = star.union(star.select("b", "b")).groupBy(F.col("a").alias("doc_id")).agg(F.min("b").alias("label"))
+    labelled = grouped.join(label, "doc_id", "left").select("pivot", "doc_id", "n", F.coalesce("label", "doc_id").alias("label"))
+    mixed = (labelled.groupBy("pivot").agg(F.min("label").alias("low"), F.max("label").alias("high"), F.count("*").alias("rows"))
+             .where("low <> high").select("pivot", F.ceil(F.col("rows") / MEMBERS).cast("int").alias("parts")))
+    open_rows = scratch.keep(labelled.join(mixed, "pivot"), "open")
     vectors = _count_vectors(maybe_in(known, open_rows.select("doc_id")), k)
     own = F.pmod(F.xxhash64("doc_id"), "parts").cast("int")
     members = (open_rows.join(vectors, "doc_id").withColumn("own", own)
                .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-               .select("key", (F.least("own", "other") * F.col("parts") + F.greatest("own", "other")).alias("part"),
+               .select("pivot", (F.least("own", "other") * F.col("parts") + F.greatest("own", "other")).alias("part"),
                        F.col("own").alias("side"), "doc_id", "label", "n", "counts"))
     rest = scratch.keep(_search_groups(members, percent), "tree-pairs")
     rest = scratch.keep(verify(known, rest, k, percent), "tree-links")
