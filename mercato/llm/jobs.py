@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from mercato.llm import jaccard_join, quality
+from mercato.llm import jaccard_join, quality, substring_dedup
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -27,3 +31,15 @@ def quality_scores(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents linked by a Jaccard similarity of 0.75 or more of their five-word shingles."""
     return jaccard_join.near_duplicates(table(spark, root, "documents"))
+
+
+def repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without the 100-byte strings that also start earlier in the corpus."""
+    def digest(raw: bytes, repeated: np.ndarray) -> tuple:
+        spans = int(repeated[:1].sum() + (repeated[1:] & ~repeated[:-1]).sum())
+        kept = np.frombuffer(raw, np.uint8)[~repeated].tobytes()
+        return len(raw), int(repeated.sum()), spans, hashlib.sha256(kept).hexdigest()
+
+    schema = (T.StructType().add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept_sha256", "string"))
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    return substring_dedup.map_repeats(docs, digest, schema).drop("text")

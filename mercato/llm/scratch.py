@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,14 @@ class Scratch:
 
 
 def maybe_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id may be among ``ids`` (one bigint column): no member is lost, few others stay.
+    """The rows of :func:`split_by` that may be members."""
+    return split_by(docs, ids)[0]
+
+
+def split_by(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows of ``docs`` whose doc_id may be among ``ids`` (one bigint column), and the rows that surely aren't.
+
+    No member is lost from the first part, and few others are in it.
 
     The ids set bits in a bitmap of fixed size, so what is broadcast never exceeds 4 MB. Used to keep
     texts out of a shuffle that the exact join after it would drop.
@@ -50,15 +58,16 @@ def maybe_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
         bits[block] = np.frombuffer(found, np.uint8)
     shared = docs.sparkSession.sparkContext.broadcast(bits.reshape(-1))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[pa.RecordBatch], member: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             # bucket 1 holds slots 1 to 32768, bucket 0 slot 0
             at = batch["_slot"].to_numpy(zero_copy_only=False)
             place = np.where(at > 0, at - 1 + width, 0)
             hit = shared.value[place >> 3] >> (place & 7).astype(np.uint8) & 1
-            out = batch.filter(pa.array(hit.astype(bool))).drop_columns(["_slot"])
+            out = batch.filter(pa.array(hit.astype(bool) == member)).drop_columns(["_slot"])
             if out.num_rows:
                 yield out
 
     own = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    return docs.withColumn("_slot", own).mapInArrow(run, docs.schema)
+    slotted = docs.withColumn("_slot", own)
+    return tuple(slotted.mapInArrow(partial(run, member=m), docs.schema) for m in (True, False))
