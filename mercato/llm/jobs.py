@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import os
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.llm import jaccard_join, quality, substring_dedup
+from mercato.llm import jaccard_join, packing, quality, substring_dedup
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -43,3 +44,14 @@ def repeated_substrings(spark: SparkSession, root: str) -> DataFrame:
     schema = (T.StructType().add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept_sha256", "string"))
     docs = table(spark, root, "documents").select("doc_id", "text")
     return substring_dedup.map_repeats(docs, digest, schema).drop("text")
+
+
+def word_tokenizer() -> str:
+    """The lower-casing word tokenizer in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        return file.read()
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Places of all documents' tokens in training sequences of 4096."""
+    return packing.pack(table(spark, root, "documents"), word_tokenizer())
