@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from mercato.llm.components import components
-from mercato.llm.scratch import Scratch, maybe_in
+from mercato.llm.scratch import Scratch, maybe_in, split_by
 from mercato.llm.words import map_texts, mix, slices, words
 
 COUNTERS = 1 << 20
@@ -336,3 +336,16 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 75) -> DataFrame
         return (sizes.join(found, sizes.doc_id == found.id, "left")
                 .select("doc_id", F.col("n").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"))
                 .checkpoint())
+
+
+def one_of_each(docs: DataFrame, k: int = 5, percent: int = 75) -> DataFrame:
+    """``docs`` with one row of each group of near duplicates, the one with the smallest doc_id.
+
+    Of rows that share a doc_id one stays as well. Rows with a null doc_id all stay.
+    """
+    groups = near_duplicates(docs, k, percent).where("doc_id is not null")
+    losers = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_id")).distinct()
+    repeated = groups.groupBy(F.col("doc_id").alias("_id")).count().where("count > 1").select("_id")
+    touched, rest = split_by(docs, losers.union(repeated))
+    left = touched.join(losers, F.col("doc_id") == F.col("_id"), "left_anti")
+    return rest.union(left.where("doc_id is null")).union(left.where("doc_id is not null").dropDuplicates(["doc_id"]))

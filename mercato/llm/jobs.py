@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.llm import jaccard_join, packing, quality, substring_dedup
+from mercato.llm import decontamination, jaccard_join, packing, quality, substring_dedup
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -55,3 +55,8 @@ def word_tokenizer() -> str:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Places of all documents' tokens in training sequences of 4096."""
     return packing.pack(table(spark, root, "documents"), word_tokenizer())
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Benchmark items that stand in documents, word for word or nearly so, with their place."""
+    return decontamination.find_items(table(spark, root, "documents"), table(spark, root, "benchmark"))
