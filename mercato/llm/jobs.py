@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.llm import decontamination, jaccard_join, packing, quality, substring_dedup
+from mercato.llm import decontamination, fingerprints, jaccard_join, packing, quality, substring_dedup, url_rules
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -60,3 +60,17 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark items that stand in documents, word for word or nearly so, with their place."""
     return decontamination.find_items(table(spark, root, "documents"), table(spark, root, "benchmark"))
+
+
+#: Hosts with the start of a path, and the verdict on their pages.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block every page by its URL."""
+    return url_rules.judge(table(spark, root, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def text_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of all documents, compared with their edited texts and with the next document."""
+    return fingerprints.compare_edited(table(spark, root, "documents"))
