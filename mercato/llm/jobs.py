@@ -10,7 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.llm import decontamination, fingerprints, jaccard_join, packing, quality, substring_dedup, url_rules
+from mercato.llm import (
+    decontamination,
+    fingerprints,
+    jaccard_join,
+    license_scan,
+    line_dedup,
+    packing,
+    quality,
+    substring_dedup,
+    url_rules,
+)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -74,3 +84,13 @@ def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def text_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of all documents, compared with their edited texts and with the next document."""
     return fingerprints.compare_edited(table(spark, root, "documents"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """License notices in all documents, with their place and how much of the notice is there."""
+    return license_scan.find_notices(table(spark, root, "documents"), license_scan.NOTICES)
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """All documents without the lines that also stand earlier, and where those lines stood."""
+    return line_dedup.remove_repeated_lines(table(spark, root, "documents").select("doc_id", "text"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from mercato.session import shared_dir
 
 FILTER_BITS = 1 << 25
+NULL_ID = -(2**63)
 
 
 class Scratch:
@@ -71,3 +72,23 @@ def split_by(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     own = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
     slotted = docs.withColumn("_slot", own)
     return tuple(slotted.mapInArrow(partial(run, member=m), docs.schema) for m in (True, False))
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """(_id, _copy, text): _id is doc_id or the smallest number for null, _copy tells apart texts that share one."""
+    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("_id"),
+                       F.xxhash64("text").alias("_copy"), "text")
+
+
+def attach(docs: DataFrame, found: DataFrame, column: str) -> DataFrame:
+    """``docs`` with ``column`` of ``found``, which has at most one row per key of :func:`keyed`; null for other rows.
+
+    Only texts that may have a match are shuffled.
+    """
+    names = docs.columns
+    own = docs.withColumnRenamed("doc_id", "_doc").withColumn("doc_id", F.coalesce(F.col("_doc").cast("long"), F.lit(NULL_ID)))
+    hit, rest = split_by(own, found.select("_id"))
+    hit = hit.withColumn("_hash", F.xxhash64("text")).join(
+        found.select("_id", "_copy", column), (F.col("doc_id") == F.col("_id")) & (F.col("_hash") == F.col("_copy")), "left")
+    rest = rest.withColumn(column, F.lit(None).cast(found.schema[column].dataType))
+    return hit.select(*own.columns, column).union(rest).drop("doc_id").withColumnRenamed("_doc", "doc_id").select(*names, column)

@@ -25,12 +25,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from mercato.llm.scratch import Scratch, split_by
+from mercato.llm.scratch import Scratch, attach, keyed, split_by
 from mercato.llm.words import map_texts, mix, text_bytes
 
 DEPTH = 32
 PLACE_BITS = np.uint64(28)
-NULL_ID = -(2**63)
 
 
 def _refine(bucket: np.ndarray, offset: int) -> np.ndarray:
@@ -134,11 +133,6 @@ def _flagged(batch: pa.RecordBatch, flags: np.ndarray) -> pa.RecordBatch:
     return batch.append_column("open", pa.array(flags))
 
 
-def _keyed(docs: DataFrame) -> DataFrame:
-    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)).alias("_id"),
-                       F.xxhash64("text").alias("_copy"), "text")
-
-
 def repeated_starts(docs: DataFrame, length: int = 100) -> DataFrame:
     """(_id, _copy, ranges): where strings of ``length`` bytes start that also start earlier, as [start, count].
 
@@ -168,13 +162,13 @@ def repeated_starts(docs: DataFrame, length: int = 100) -> DataFrame:
                                 asked.field("anchor").take(pa.array(each)), pa.array(full[at[row.to_numpy()] + start].view(np.int64))],
                                ["_id", "_copy", "start", "anchor", "content"])
 
-    keyed = _keyed(docs)
+    keys = keyed(docs)
     with Scratch(docs.sparkSession) as scratch:
-        runs = map_texts(keyed, stretch, "_id long, _copy long, start int, count int, anchor long, content long")
+        runs = map_texts(keys, stretch, "_id long, _copy long, start int, count int, anchor long, content long")
         runs = scratch.keep(_mark_repeats(runs, "anchor", "content").drop("content"), "stretches")
         asked = runs.where("open").groupBy("_id", "_copy").agg(F.collect_list(F.struct("start", "count", "anchor")).alias("asked"))
         asked = scratch.keep(asked, "asked")
-        texts = split_by(keyed.withColumnRenamed("_id", "doc_id"), asked.select("_id"))[0].withColumnRenamed("doc_id", "_id")
+        texts = split_by(keys.withColumnRenamed("_id", "doc_id"), asked.select("_id"))[0].withColumnRenamed("doc_id", "_id")
         starts = map_texts(texts.dropDuplicates(["_id", "_copy"]).join(asked, ["_id", "_copy"]), compare,
                            "_id long, _copy long, start int, anchor long, content long")
         single = _mark_repeats(starts, "content", "anchor").where("not open").select("_id", "_copy", "start", F.lit(1).alias("count"))
@@ -207,14 +201,7 @@ def map_repeats(docs: DataFrame, compute: Callable[[bytes, np.ndarray], tuple],
         return pa.record_batch(columns, [f.name for f in rest] + names)
 
     out = to_arrow_schema(schema)
-    kind = "array<struct<start:int,count:int>>"
-    own = docs.withColumn("_key", F.coalesce(F.col("doc_id").cast("long"), F.lit(NULL_ID)))
-    hit, clean = split_by(own.withColumnRenamed("doc_id", "_doc").withColumnRenamed("_key", "doc_id"), ranges.select("_id"))
-    hit, clean = (x.withColumnRenamed("doc_id", "_key").withColumnRenamed("_doc", "doc_id") for x in (hit, clean))
-    joined = hit.withColumn("_hash", F.xxhash64("text")).join(
-        ranges.withColumnRenamed("ranges", "_ranges"), (F.col("_key") == F.col("_id")) & (F.col("_hash") == F.col("_copy")), "left")
-    columns = docs.columns
-    both = joined.select(*columns, "_ranges").union(clean.select(*columns, F.lit(None).cast(kind).alias("_ranges")))
+    both = attach(docs, ranges.withColumnRenamed("ranges", "_ranges"), "_ranges")
     return map_texts(both, run, T.StructType([*rest, *schema]))
 
 
