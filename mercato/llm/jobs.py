@@ -14,6 +14,7 @@ from mercato.llm import (
     decontamination,
     fingerprints,
     jaccard_join,
+    language_model,
     license_scan,
     line_dedup,
     packing,
@@ -21,6 +22,7 @@ from mercato.llm import (
     substring_dedup,
     url_rules,
 )
+from mercato.llm.scratch import Scratch
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -94,3 +96,17 @@ def license_notices(spark: SparkSession, root: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """All documents without the lines that also stand earlier, and where those lines stood."""
     return line_dedup.remove_repeated_lines(table(spark, root, "documents").select("doc_id", "text"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document under a model of nine tenths of them.
+
+    Documents whose id has a CRC-32 divisible by 10 are held out of training.
+    """
+    docs = table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 10 == 0, F.lit(False))
+    with Scratch(spark) as scratch:
+        model = language_model.train(docs.where(~held_out), scratch)
+        return language_model.score(docs, model).select(
+            "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+            "base_score", "score").checkpoint()
