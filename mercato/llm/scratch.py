@@ -15,6 +15,7 @@ from mercato.session import shared_dir
 
 FILTER_BITS = 1 << 25
 NULL_ID = -(2**63)
+WIDTH = 32768  # bits of one block of Spark's bitmap functions
 
 
 class Scratch:
@@ -42,35 +43,40 @@ def maybe_in(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return split_by(docs, ids)[0]
 
 
+def bitmap(slots: DataFrame) -> np.ndarray:
+    """Bits set for one bigint column of places from 0 to FILTER_BITS; of fixed size whatever the input."""
+    slots = slots.toDF("slot")
+    blocks = (slots.groupBy(F.expr("bitmap_bucket_number(slot)").alias("block"))
+              .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("bits")).toArrow())
+    bits = np.zeros((FILTER_BITS // WIDTH + 2, WIDTH // 8), np.uint8)
+    for block, found in zip(blocks["block"].to_pylist(), blocks["bits"].to_pylist()):
+        bits[block] = np.frombuffer(found, np.uint8)
+    return bits.reshape(-1)
+
+
+def is_set(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """Which slots have their bit set. Block 0 holds slot 0 alone, block 1 slots 1 to WIDTH, and so on."""
+    place = np.where(slots > 0, slots - 1 + WIDTH, 0)
+    return (bits[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
+
+
 def split_by(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Rows of ``docs`` whose doc_id may be among ``ids`` (one bigint column), and the rows that surely aren't.
 
-    No member is lost from the first part, and few others are in it.
-
-    The ids set bits in a bitmap of fixed size, so what is broadcast never exceeds 4 MB. Used to keep
-    texts out of a shuffle that the exact join after it would drop.
+    No member is lost from the first part, and few others are in it. The ids set bits in a bitmap of fixed size, so
+    what is broadcast never exceeds 4 MB. Used to keep texts out of a shuffle that the exact join after it would drop.
     """
-    slot = F.pmod(F.xxhash64(F.col(ids.columns[0])), F.lit(FILTER_BITS))
-    blocks = (ids.select(slot.alias("slot")).groupBy(F.expr("bitmap_bucket_number(slot)").alias("block"))
-              .agg(F.expr("bitmap_construct_agg(bitmap_bit_position(slot))").alias("bits")).toArrow())
-    width = 32768
-    bits = np.zeros((FILTER_BITS // width + 2, width // 8), np.uint8)
-    for block, found in zip(blocks["block"].to_pylist(), blocks["bits"].to_pylist()):
-        bits[block] = np.frombuffer(found, np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(bits.reshape(-1))
+    bits = bitmap(ids.select(F.pmod(F.xxhash64(F.col(ids.columns[0])), F.lit(FILTER_BITS))))
+    shared = docs.sparkSession.sparkContext.broadcast(bits)
 
     def run(batches: Iterator[pa.RecordBatch], member: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            # bucket 1 holds slots 1 to 32768, bucket 0 slot 0
-            at = batch["_slot"].to_numpy(zero_copy_only=False)
-            place = np.where(at > 0, at - 1 + width, 0)
-            hit = shared.value[place >> 3] >> (place & 7).astype(np.uint8) & 1
-            out = batch.filter(pa.array(hit.astype(bool) == member)).drop_columns(["_slot"])
+            hit = is_set(shared.value, batch["_slot"].to_numpy(zero_copy_only=False))
+            out = batch.filter(pa.array(hit == member)).drop_columns(["_slot"])
             if out.num_rows:
                 yield out
 
-    own = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    slotted = docs.withColumn("_slot", own)
+    slotted = docs.withColumn("_slot", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)))
     return tuple(slotted.mapInArrow(partial(run, member=m), docs.schema) for m in (True, False))
 
 

@@ -10,25 +10,31 @@ identifier of depth 32 in it, so equal strings have equal anchors, and consecuti
 
 1. Stretches of starts with one anchor are dealt out by it. A stretch equal to an earlier one is repeated
    as a whole, and one that shares its anchor with no other text is unique.
-2. Only starts of the other stretches, at the edges of repeated passages, are compared one by one, by their
-   identifiers of full depth.
+2. The first of each of the other stretches, at the edges of repeated passages, are cut into blocks of eight
+   starts, which are compared in the same way by the bytes that all eight strings share.
+3. What is left open then is compared start by start, by the identifiers of full depth.
+
+Between these steps only a bitmap of the open stretches goes back to the texts, which stay where they are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from mercato.llm.scratch import Scratch, attach, keyed, split_by
+from mercato.llm.scratch import FILTER_BITS, Scratch, attach, bitmap, is_set, keyed
 from mercato.llm.words import map_texts, mix, text_bytes
 
 DEPTH = 32
+BLOCKS = (8, 1)
 PLACE_BITS = np.uint64(28)
 
 
@@ -37,24 +43,28 @@ def _refine(bucket: np.ndarray, offset: int) -> np.ndarray:
     return mix(bucket[:-offset] * np.uint64(0x9E3779B97F4A7C15) + bucket[offset:])
 
 
-def buckets(raw: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Identifiers of depth 32 and of depth ``length`` at every start that has as many bytes after it."""
-    bucket, depth = mix(raw.astype(np.uint64) + np.uint64(1)), 1
-    while depth < DEPTH:
-        bucket, depth = _refine(bucket, depth), 2 * depth
-    anchor = bucket
-    while 2 * depth <= length:
-        bucket, depth = _refine(bucket, depth), 2 * depth
-    return anchor, _refine(bucket, length - depth) if length > depth else bucket
+def buckets(raw: np.ndarray, depths: list[int]) -> list[np.ndarray]:
+    """Bucket identifiers of the given depths, each at least 1, at every start with as many bytes after it."""
+    found, bucket, depth = {}, mix(raw.astype(np.uint64) + np.uint64(1)), 1
+    for d in sorted(depths):
+        while 2 * depth <= d:
+            bucket, depth = _refine(bucket, depth), 2 * depth
+        found[d] = _refine(bucket, d - depth) if d > depth else bucket
+    return [found[d] for d in depths]
+
 
+def _stretches(texts: pa.Array, length: int, cuts: list[tuple[int, Callable]] = ()) -> dict[str, np.ndarray]:
+    """Runs of starts whose strings of ``length`` bytes have the same anchor.
 
-def _stretches(texts: pa.Array, length: int) -> dict[str, np.ndarray]:
-    """Runs of starts whose strings of ``length`` bytes have the same anchor."""
+    Each of ``cuts`` is a number of starts and a function of (row, start) that picks runs. Those are cut into blocks of
+    as many starts, counted from the anchor, and ``anchor`` is then the identifier of the bytes that all strings of a
+    whole block share.
+    """
     raw, at = text_bytes(texts)
     n = len(raw) - length + 1
     if n < 1:
         return {k: np.zeros(0, np.int64) for k in ("row", "start", "count", "anchor", "content")}
-    anchor, full = buckets(raw, length)
+    anchor, core, full = buckets(raw, [DEPTH, length - (cuts[-1][0] if cuts else 1) + 1, length])
     low = (anchor >> PLACE_BITS << PLACE_BITS) | np.arange(len(anchor), dtype=np.uint64)
     width, span = length - DEPTH + 1, 1
     while 2 * span <= width:
@@ -69,9 +79,28 @@ def _stretches(texts: pa.Array, length: int) -> dict[str, np.ndarray]:
     first = np.flatnonzero(new)
     last = np.append(first[1:], n) - 1
     first, last = first[good[first]], last[good[first]]
+    key = anchor[place[first]]
+    for block, chosen in cuts:
+        picked = chosen(row[first], first - at[row[first]])
+        first, last = first[picked], last[picked]
+        count = last - first + 1
+        each = np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())
+        part = (place[each] - each) // block
+        new = np.ones(len(each), bool)
+        new[1:] = (part[1:] != part[:-1]) | (np.diff(each) != 1) | (place[each[1:]] != place[each[:-1]])
+        begin = np.flatnonzero(new)
+        first, last = each[begin], each[np.append(begin[1:], len(each))[: len(begin)] - 1]
+    if cuts:
+        key = core[place[first] - (place[first] - first) // block * block]
     content = mix(full[first] * np.uint64(0xD1342543DE82EF95) + full[last]) ^ mix(((last - first) * 256 + place[first] - first).astype(np.uint64))
     return {"row": row[first], "start": first - at[row[first]], "count": last - first + 1,
-            "anchor": anchor[place[first]].view(np.int64), "content": content.view(np.int64)}
+            "anchor": key.view(np.int64), "content": content.view(np.int64)}
+
+
+def _slot(ids: np.ndarray, copies: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The place in a bitmap of a stretch or block."""
+    key = mix(ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + copies.view(np.uint64)) + starts.astype(np.uint64)
+    return (mix(key) % np.uint64(FILTER_BITS)).astype(np.int64)
 
 
 def _mark_repeats(rows: DataFrame, whole: str, part: str) -> DataFrame:
@@ -125,12 +154,14 @@ def _mark_repeats(rows: DataFrame, whole: str, part: str) -> DataFrame:
                 held = batch.slice(pending[0], 1)
             keys = (a[-1], b[-1])
 
-    schema = T.StructType([*rows.schema.fields, T.StructField("open", T.BooleanType())])
+    schema = "_id long, _copy long, start int, count int, open boolean, slot long"
     return rows.repartition(whole).sortWithinPartitions(whole, part, "_id", "_copy", "start").mapInArrow(run, schema)
 
 
 def _flagged(batch: pa.RecordBatch, flags: np.ndarray) -> pa.RecordBatch:
-    return batch.append_column("open", pa.array(flags))
+    names = ["_id", "_copy", "start", "count"]
+    slots = _slot(*(batch[n].to_numpy() for n in names[:3]))
+    return pa.record_batch([*(batch[n] for n in names), pa.array(flags), pa.array(slots)], [*names, "open", "slot"])
 
 
 def repeated_starts(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -142,38 +173,32 @@ def repeated_starts(docs: DataFrame, length: int = 100) -> DataFrame:
     if length < DEPTH:
         raise ValueError(f"length must be {DEPTH} or more")
 
-    def stretch(part: pa.RecordBatch) -> pa.RecordBatch:
-        found = _stretches(part["text"], length)
-        row = pa.array(found["row"])
-        return pa.record_batch([part["_id"].take(row), part["_copy"].take(row), pa.array(found["start"].astype(np.int32)),
-                                pa.array(found["count"].astype(np.int32)), pa.array(found["anchor"]), pa.array(found["content"])],
-                               ["_id", "_copy", "start", "count", "anchor", "content"])
-
-    def compare(part: pa.RecordBatch) -> pa.RecordBatch:
-        raw, at = text_bytes(part["text"])
-        _, full = buckets(raw, length)
-        row = np.repeat(np.arange(part.num_rows), [len(x) for x in part["asked"].to_pylist()])
-        asked = part["asked"].flatten()
-        start, count = (asked.field(c).to_numpy() for c in ("start", "count"))
-        each = np.repeat(np.arange(len(row)), count)
-        start = start[each] + np.arange(len(each)) - (np.cumsum(count) - count)[each]
-        row = pa.array(row[each])
-        return pa.record_batch([part["_id"].take(row), part["_copy"].take(row), pa.array(start.astype(np.int32)),
-                                asked.field("anchor").take(pa.array(each)), pa.array(full[at[row.to_numpy()] + start].view(np.int64))],
-                               ["_id", "_copy", "start", "anchor", "content"])
-
     keys = keyed(docs)
+    schema = "_id long, _copy long, start int, count int, anchor long, content long"
+
+    def stretches(cuts: list[tuple[int, Broadcast]]) -> DataFrame:
+        def cut(part: pa.RecordBatch) -> pa.RecordBatch:
+            ids, copies = part["_id"].to_numpy(), part["_copy"].to_numpy()
+
+            def among(bits: Broadcast) -> Callable:
+                return lambda row, start: is_set(bits.value, _slot(ids[row], copies[row], start))
+
+            found = _stretches(part["text"], length, [(size, among(bits)) for size, bits in cuts])
+            row = pa.array(found["row"])
+            return pa.record_batch([part["_id"].take(row), part["_copy"].take(row), pa.array(found["start"].astype(np.int32)),
+                                    pa.array(found["count"].astype(np.int32)), pa.array(found["anchor"]), pa.array(found["content"])],
+                                   ["_id", "_copy", "start", "count", "anchor", "content"])
+
+        return map_texts(keys, cut, schema)
+
     with Scratch(docs.sparkSession) as scratch:
-        runs = map_texts(keys, stretch, "_id long, _copy long, start int, count int, anchor long, content long")
-        runs = scratch.keep(_mark_repeats(runs, "anchor", "content").drop("content"), "stretches")
-        asked = runs.where("open").groupBy("_id", "_copy").agg(F.collect_list(F.struct("start", "count", "anchor")).alias("asked"))
-        asked = scratch.keep(asked, "asked")
-        texts = split_by(keys.withColumnRenamed("_id", "doc_id"), asked.select("_id"))[0].withColumnRenamed("doc_id", "_id")
-        starts = map_texts(texts.dropDuplicates(["_id", "_copy"]).join(asked, ["_id", "_copy"]), compare,
-                           "_id long, _copy long, start int, anchor long, content long")
-        single = _mark_repeats(starts, "content", "anchor").where("not open").select("_id", "_copy", "start", F.lit(1).alias("count"))
-        whole = runs.where("not open").select("_id", "_copy", "start", "count")
-        return whole.union(single).groupBy("_id", "_copy").agg(F.collect_list(F.struct("start", "count")).alias("ranges")).checkpoint()
+        found, cuts = [], []
+        for size in (*BLOCKS, None):
+            marked = scratch.keep(_mark_repeats(stretches(cuts), "anchor", "content"), f"step-{len(cuts)}")
+            found.append(marked.where("not open").select("_id", "_copy", "start", "count"))
+            if size:
+                cuts = [*cuts, (size, docs.sparkSession.sparkContext.broadcast(bitmap(marked.where("open").select("slot"))))]
+        return reduce(DataFrame.union, found).groupBy("_id", "_copy").agg(F.collect_list(F.struct("start", "count")).alias("ranges")).checkpoint()
 
 
 def map_repeats(docs: DataFrame, compute: Callable[[bytes, np.ndarray], tuple], schema: T.StructType, length: int = 100) -> DataFrame:
