@@ -27,9 +27,9 @@ from mercato.llm.words import map_texts, mix, slices, words
 
 COUNTERS = 1 << 20
 BLOCK = 1 << 14
-DIMENSIONS = 256
+DIMENSIONS = 256  # of the vector of a set of up to four times as many shingles; larger sets have four times as many, and so on
 MEMBERS = 2000
-FULL = 65535  # a count of this or more, which bounds nothing
+FULL = 255  # a count of this or more, which bounds nothing
 
 
 # ------------------------------------------------------------------ sets
@@ -185,38 +185,57 @@ class CountTree:
         return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
 
 
+def _level(n: np.ndarray) -> np.ndarray:
+    """How often the smallest number of dimensions is taken fourfold for sets of n shingles."""
+    return np.searchsorted(4 * DIMENSIONS * 4 ** np.arange(12), n)
+
+
 def _count_vectors(docs: DataFrame, k: int) -> DataFrame:
     def count(part: pa.RecordBatch) -> pa.RecordBatch:
-        keys, owner, n = shingle_sets(part["text"], k)
-        groups = (mix(keys) & np.uint64(DIMENSIONS - 1)).astype(np.int64)
-        vectors = np.bincount(owner * DIMENSIONS + groups, minlength=len(n) * DIMENSIONS)
-        vectors = np.minimum(vectors, FULL).astype(np.uint16).reshape(-1, DIMENSIONS)
-        return pa.record_batch([part["doc_id"].cast(pa.int64()), pa.array([v.tobytes() for v in vectors], pa.binary())], ["doc_id", "counts"])
+        keys, _, n = shingle_sets(part["text"], k)
+        groups = mix(keys).view(np.int64)
+        ends = np.cumsum(n)
+        vectors = []
+        for start, end, level in zip(ends - n, ends, _level(n)):
+            size = DIMENSIONS * 4 ** int(level)
+            vectors.append(np.minimum(np.bincount(groups[start:end] & (size - 1), minlength=size), FULL).astype(np.uint8).tobytes())
+        return pa.record_batch([part["doc_id"].cast(pa.int64()), pa.array(vectors, pa.binary())], ["doc_id", "counts"])
 
     return map_texts(docs, count, "doc_id long, counts binary")
 
 
+def _fold(vector: bytes, size: int) -> np.ndarray:
+    """Counts of a vector in ``size`` groups; a full count bounds nothing, and neither does a sum with one."""
+    counts = np.frombuffer(vector, np.uint8).astype(np.int32)
+    counts[counts == FULL] = 1 << 24
+    return np.minimum(counts.reshape(-1, size).sum(0), 1 << 24)
+
+
 def _search_groups(members: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs within each (pivot, part): ``members`` has pivot, part, side, doc_id, label, n, counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(0, np.int64)
         for group in _groups(batches, ["pivot", "part"]):
             ids, labels, sizes, side = (group[c].to_numpy() for c in ("doc_id", "label", "n", "side"))
             if (labels == labels[0]).all():
                 continue
-            counts = np.frombuffer(b"".join(group["counts"].to_pylist()), np.uint16).reshape(-1, DIMENSIONS).astype(np.int32)
-            counts[counts == FULL] = np.iinfo(np.int32).max
-            sizes = sizes.astype(np.int64)
-            points = np.flatnonzero(side == side.max())
-            asks = np.flatnonzero(side == side.min())
-            q, p = CountTree(counts[points], sizes[points]).search(counts[asks], sizes[asks], percent)
-            q, p = asks[q], points[p]
-            other = labels[q] != labels[p]
-            a, b = np.maximum(ids[q], ids[p])[other], np.minimum(ids[q], ids[p])[other]
-            if len(a):
-                pairs = np.unique(np.stack([a, b], 1), axis=0)
-                yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
+            sizes, vectors = sizes.astype(np.int64), group["counts"].to_pylist()
+            levels = np.array([len(v) for v in vectors])
+            for size in np.unique(levels):
+                # sets with vectors of this size, and those with finer ones that they may link with
+                own = levels == size
+                near = np.flatnonzero(own | (levels > size) & (percent * sizes <= 100 * sizes[own].max()))
+                counts = np.stack([_fold(vectors[i], int(size)) for i in near])
+                asks, points = side[near] == side.min(), side[near] == side.max()
+                if not (asks.any() and points.any()):
+                    continue
+                q, p = CountTree(counts[points], sizes[near][points]).search(counts[asks], sizes[near][asks], percent)
+                q, p = near[asks][q], near[points][p]
+                other = (labels[q] != labels[p]) & (own[q] | own[p])
+                a, b = np.maximum(ids[q], ids[p])[other], np.minimum(ids[q], ids[p])[other]
+                if len(a):
+                    pairs = np.unique(np.stack([a, b], 1), axis=0)
+                    yield pa.record_batch([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], ["a", "b"])
 
     return (members.repartition("pivot", "part").sortWithinPartitions("pivot", "part")
             .mapInArrow(run, "a long, b long").distinct())

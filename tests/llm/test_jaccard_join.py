@@ -55,6 +55,13 @@ def test_equals_all_pairs(corpus, prose):
     assert found(corpus(rows)) == all_pairs(rows)
 
 
+def test_large_sets_of_all_sizes(corpus, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "DIMENSIONS", 4)
+    words = [f"w{i}" for i in range(3000)]
+    rows = [(i, " ".join(words[i % 3 : int(12 * 1.13**i)])) for i in range(45)]
+    assert found(corpus(rows)) == all_pairs(rows)
+
+
 def test_chain_of_near_copies_is_one_group(corpus):
     words = [f"w{i}" for i in range(400)]
     rows = [(i, " ".join(words[12 * i : 12 * i + 130])) for i in range(20)]
