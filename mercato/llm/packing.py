@@ -60,7 +60,7 @@ class WordTokens:
             at = len(self.pool) + np.cumsum(sizes) - sizes
             self.pool = np.concatenate([self.pool, np.array([t for i in ids for t in i], np.uint32)])
             known = np.concatenate([self.known, kinds[new]])
-            order = np.argsort(known)
+            order = np.argsort(known, kind="stable")  # merges two sorted runs
             self.known, self.at = known[order], np.concatenate([self.at, at])[order]
             self.sizes = np.concatenate([self.sizes, sizes])[order]
         place = np.searchsorted(self.known, kinds)[each]
