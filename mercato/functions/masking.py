@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 # Mobile numbers: 11 ASCII digits whose first three are one of these prefixes:
 # 130-139, 140, 141, 144-149, 150-153, 155-159, 162, 165-167, 170-178, 180-189, 190-193, 195-199.
-MOBILE_PATTERN = r"^1(3[0-9]|4[014-9]|5[0-35-9]|6[25-7]|7[0-8]|8[0-9]|9[0-35-9])[0-9]{8}$"
+MOBILE_PATTERN = r"^1(3[0-9]|4[014-9]|5[0-35-9]|6[25-7]|7[0-8]|8[0-9]|9[0-35-9])[0-9]{8}\z"
 
 # E-mail: one or more letters, digits, '_' or '-', then '@', then two or more such labels joined by dots.
-EMAIL_PATTERN = r"^[A-Za-z0-9_-]+@[A-Za-z0-9_-]+(\.[A-Za-z0-9_-]+)+$"
+EMAIL_PATTERN = r"^[A-Za-z0-9_-]+@[A-Za-z0-9_-]+(\.[A-Za-z0-9_-]+)+\z"
 
 
 def _c(x) -> Column:

@@ -29,7 +29,7 @@ from mercato.sources import clicklog
 from mercato.sources.storage import (
     partition_exists,
     read_table,
-    replace_report_day,
+    table_exists,
     write_partition,
     write_table,
 )
@@ -56,7 +56,9 @@ class Warehouse:
         self.spark = spark
         self.src = Sources(spark, root)
         if target is None:
-            tag = hashlib.sha1(os.path.abspath(root).encode()).hexdigest()[:12]
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
+            source = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+            tag = hashlib.sha1(source.encode()).hexdigest()[:12]
             target = os.path.join(warehouse_dir(spark), tag)
         self.target = target
         self.schemas: dict[str, T.StructType] = {}
@@ -70,7 +72,7 @@ class Warehouse:
             return read_table(self.spark, self.path(name))
         except AnalysisException:
             schema = self.schemas.get(name)
-            if schema is None:
+            if schema is None or not table_exists(self.spark, self.path(name)):
                 raise
             return self.spark.createDataFrame([], schema)
 
@@ -82,11 +84,10 @@ class Warehouse:
     def completed(self, day) -> dict[str, int]:
         """Jobs already recorded for ``day`` with their row counts."""
         manifest = self.path("_manifest")
-        if not partition_exists(self.spark, manifest, day):
+        folder = os.path.join(manifest, f"ds={as_date(day).isoformat()}")
+        if not table_exists(self.spark, folder):
             return {}
-        rows = self.spark.read.option("basePath", manifest).parquet(
-            os.path.join(manifest, f"ds={as_date(day).isoformat()}")
-        )
+        rows = self.spark.read.schema(MANIFEST_SCHEMA).option("basePath", manifest).parquet(folder)
         return {r["table_name"]: r["row_count"] for r in rows.select("table_name", "row_count").collect()}
 
     def record(self, day, name: str, count: int) -> None:

@@ -67,7 +67,7 @@ PAGE_VIEW_SCHEMA = T.StructType(
 
 def parse(log: DataFrame) -> DataFrame:
     """Add ``j``, the log line parsed with :data:`LOG_SCHEMA` (fields of the wrong type become null)."""
-    return log.withColumn("j", F.from_json(F.col("log"), LOG_SCHEMA))
+    return log.withColumn("j", F.from_json(F.col("log"), LOG_SCHEMA, {"allowSingleQuotes": "false"}))
 
 
 def is_object() -> Column:

@@ -4,12 +4,11 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
-import re
 
 from pyspark.sql import functions as F
 
 from mercato.functions.dates import epoch_seconds, local_time_from_epoch_ms, on_day
-from mercato.functions.masking import EMAIL_PATTERN, MOBILE_PATTERN, mask_email, mask_name, mask_phone
+from mercato.functions.masking import mask_email, mask_name, mask_phone
 from mercato.functions.ratios import rounded_rate, truncated_div
 from mercato.functions.text import SPEND_REDUCE, fill
 
@@ -25,10 +24,8 @@ def test_masking(spark):
     ]
     df = spark.createDataFrame(rows, "name string, phone string, email string")
     out = df.select(mask_name("name").alias("n"), mask_phone("phone").alias("p"), mask_email("email").alias("e")).collect()
-    for (name, phone, email), r in zip(rows, out):
-        assert r["n"] == (None if name is None else name[:1] + "*")
-        assert r["p"] == (phone[:3] + "*" if phone and re.match(MOBILE_PATTERN, phone) else None)
-        assert r["e"] == ("*@" + email.split("@")[1] if email and re.match(EMAIL_PATTERN, email) else None)
+    assert [tuple(r) for r in out] == [
+        ("A*", "139*", "*@mail.example.com"), ("张*", None, None), (None, None, None), ("x*", None, "*@EXAMPLE.COM"), ("*", None, None)]
 
 
 def test_rounded_rate_and_truncated_div(spark):
@@ -69,3 +66,10 @@ def test_fill_template(spark):
     df = spark.createDataFrame([(100, 10), (None, 5)], "a int, b int")
     out = [r[0] for r in df.select(fill(SPEND_REDUCE, "a", F.col("b"))).collect()]
     assert out == [SPEND_REDUCE.format(100, 10), None]
+
+
+def test_masks_refuse_a_line_break_after_the_value(spark):
+    # phone numbers and addresses made up for the test
+    rows = [("13912345678", "ab@cd.ef"), ("13912345678\n", "ab@cd.ef\n")]
+    df = spark.createDataFrame(rows, "p string, e string").select(mask_phone("p"), mask_email("e"))
+    assert [tuple(r) for r in df.collect()] == [("139*", "*@cd.ef"), (None, None)]

@@ -73,3 +73,16 @@ def test_backfill_days_see_only_their_loads(spark, scratch, scale):
     direct = jobs.ads_user_change(spark, root, last)
     a, b = spark_rows(change.select(*direct.columns)), spark_rows(direct)
     assert a == b, diff(a, b)
+
+
+def test_finished_jobs_are_found_again_and_a_missing_table_raises(spark, tables_dir, scratch):
+    root = os.path.join(tables_dir, "sf0.001")
+    first = pipeline.Warehouse(spark, root, scratch)
+    assert first.completed("2025-06-30") == {}
+    first.record("2025-06-30", "dim_province_full", 34)
+    first.record("2025-06-30", "dim_sku_full", 7)
+    again = pipeline.Warehouse(spark, root, scratch)
+    assert again.completed("2025-06-30") == {"dim_province_full": 34, "dim_sku_full": 7}
+    again.schemas["lost"] = pipeline.MANIFEST_SCHEMA
+    with pytest.raises(AnalysisException):
+        again.read("lost")
