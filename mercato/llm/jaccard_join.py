@@ -29,6 +29,7 @@ COUNTERS = 1 << 20
 BLOCK = 1 << 14
 DIMENSIONS = 256  # of the vector of a set of up to four times as many shingles; larger sets have four times as many, and so on
 MEMBERS = 2000
+COMPARED = 1 << 21  # coordinates compared at once, so that memory doesn't follow the vectors' length
 FULL = 255  # a count of this or more, which bounds nothing
 
 
@@ -162,7 +163,8 @@ class CountTree:
         """Pairs (query, point) whose bound on the overlap allows a Jaccard similarity of ``percent``."""
         root = len(self.levels[-1][0])
         found: list[tuple[np.ndarray, np.ndarray]] = []
-        step = max(1, 65536 // root)
+        room = max(self.fan, COMPARED // counts.shape[1])
+        step = max(1, room // root)
         for at in range(0, len(sizes), step):
             ask = np.arange(at, min(at + step, len(sizes)))
             work = [(len(self.levels) - 1, np.repeat(ask, root), np.tile(np.arange(root), len(ask)))]
@@ -177,9 +179,10 @@ class CountTree:
                 if level == 0:
                     found.append((q, self.order[node]))
                     continue
-                for a in range(0, len(q), 4096):
-                    child = (node[a : a + 4096, None] * self.fan + np.arange(self.fan)).reshape(-1)
-                    asker = np.repeat(q[a : a + 4096], self.fan)
+                block = room // self.fan
+                for a in range(0, len(q), block):
+                    child = (node[a : a + block, None] * self.fan + np.arange(self.fan)).reshape(-1)
+                    asker = np.repeat(q[a : a + block], self.fan)
                     real = child < len(self.levels[level - 1][0])
                     work.append((level - 1, asker[real], child[real]))
         return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 2

@@ -76,7 +76,7 @@ def split_by(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
             if out.num_rows:
                 yield out
 
-    slotted = docs.withColumn("_slot", F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS)))
+    slotted = docs.withColumn("_slot", F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(FILTER_BITS)))
     return tuple(slotted.mapInArrow(partial(run, member=m), docs.schema) for m in (True, False))
 
 
