@@ -16,19 +16,27 @@ from mercato.session import shared_dir
 FILTER_BITS = 1 << 25
 NULL_ID = -(2**63)
 WIDTH = 32768  # bits of one block of Spark's bitmap functions
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = str(4 << 20)
 
 
 class Scratch:
-    """A new folder for the intermediate tables of one run; ``with`` removes it at the end."""
+    """A new folder for the intermediate tables of one run; ``with`` removes it at the end.
+
+    Until then Arrow batches are kept to a few megabytes: by default they hold 10,000 rows, however long the texts are.
+    """
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self.folder = f"{shared_dir(spark).rstrip('/')}/tables-{uuid.uuid4().hex}"
 
     def __enter__(self) -> Scratch:
+        self.batch_bytes = self.spark.conf.get(BATCH_SETTING)
+        self.spark.conf.set(BATCH_SETTING, BATCH_BYTES)
         return self
 
     def __exit__(self, *error) -> None:
+        self.spark.conf.set(BATCH_SETTING, self.batch_bytes)
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folder)
         path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
