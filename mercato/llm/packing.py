@@ -97,7 +97,7 @@ def cut(docs: DataFrame, tokenizer: str, window: int = 4096, end: int = 2) -> Da
                                ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
 
     return map_texts(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), run,
-                     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
+                     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long", limit=1 << 20)
 
 
 # ------------------------------------------------------------------ plan

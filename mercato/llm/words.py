@@ -2,7 +2,7 @@
 
 A word is a run of bytes other than space and tab, line feed, vertical tab, form
 feed and carriage return; A-Z count as a-z. Null texts have no words. Work runs
-over slices of a few megabytes so that memory does not follow the batch size.
+over small slices so that memory does not follow the batch size.
 """
 
 from __future__ import annotations
@@ -15,8 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-SLICE_BYTES = 1 << 20
-SLICE_ROWS = 2048
+SLICE_BYTES = 1 << 18
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _STEP = np.uint64(0xD1342543DE82EF95)
 
@@ -28,23 +27,27 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES, rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch of at most ``rows`` texts and about ``limit`` bytes; one longer text is a part by itself."""
+def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch of about ``limit`` bytes and at most a text per 512 of them; one longer text is a part by itself.
+
+    Memory that the parts no longer use goes back to the system at the end, as idle workers would keep it.
+    """
     if not batch.num_rows:
         return
     sizes = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(sizes, dtype=np.int64) // limit
-    cuts = np.union1d(np.flatnonzero(np.diff(part)) + 1, np.arange(0, batch.num_rows, rows))
+    cuts = np.union1d(np.flatnonzero(np.diff(part)) + 1, np.arange(0, batch.num_rows, limit // 512))
     for a, b in zip(np.union1d(cuts, [0]), [*cuts[cuts > 0], batch.num_rows]):
         yield batch.slice(a, b - a)
+    pa.default_memory_pool().release_unused()
 
 
-def map_texts(docs: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
+def map_texts(docs: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, limit: int = SLICE_BYTES) -> DataFrame:
     """Apply ``compute`` to slices of ``docs``, which has a ``text`` column; its rows have the given schema."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=limit):
                 out = compute(part)
                 if out.num_rows:
                     yield out
