@@ -38,9 +38,14 @@ def _line_measures(lines: DataFrame) -> DataFrame:
     )
 
 
-def order_headers(order_info: DataFrame, as_of) -> DataFrame:
-    """Orders loaded by ``as_of``, one per id: order_id, user_id, province_id."""
+def order_headers(order_info: DataFrame, as_of, needed: DataFrame | None = None) -> DataFrame:
+    """Orders loaded by ``as_of``, one per id: order_id, user_id, province_id.
+
+    With ``needed`` (a table with order_id) other orders are dropped before copies are looked for.
+    """
     headers = loaded_until(order_info, as_of).select(F.col("id").alias("order_id"), "user_id", "province_id")
+    if needed is not None:
+        headers = headers.join(needed.select("order_id"), "order_id", "left_semi")
     return one_per_key(headers, ["order_id"])
 
 
@@ -59,15 +64,16 @@ def order_lines(order_detail: DataFrame, order_info: DataFrame, as_of, first_day
             lines = lines.where(F.col("create_time") >= day_start(lo))
         if hi is not None:
             lines = lines.where(F.col("create_time") < day_start(shift(hi, 1)))
+    needed = None if first_day is None else lines
     lines = one_per_key(lines.drop("ds"), ["id"])
-    joined = lines.join(order_headers(order_info, as_of), "order_id", "inner")
+    joined = lines.join(order_headers(order_info, as_of, needed), "order_id", "inner")
     return _line_measures(joined).select(*LINE_COLUMNS)
 
 
 def order_detail_facts(order_detail: DataFrame, order_info: DataFrame, as_of) -> DataFrame:
     """Order lines loaded on ``as_of`` with the order's user and province (null when the order is not loaded yet)."""
-    lines = one_per_key(loaded_on(order_detail, as_of).drop("ds"), ["id"])
-    joined = lines.join(order_headers(order_info, as_of), "order_id", "left")
+    loaded = loaded_on(order_detail, as_of).drop("ds")
+    joined = one_per_key(loaded, ["id"]).join(order_headers(order_info, as_of, loaded), "order_id", "left")
     return _line_measures(joined).select(*LINE_COLUMNS)
 
 
@@ -94,7 +100,7 @@ def payment_detail_facts(
     )
     lines = one_per_key(loaded_until(order_detail, as_of).drop("ds"), ["id"])
     paid_lines = lines.join(pays, "order_id", "inner")
-    provinces = order_headers(order_info, as_of).select("order_id", "province_id")
+    provinces = order_headers(order_info, as_of, pays).select("order_id", "province_id")
     types = base_dic.where(F.col("parent_code") == PAYMENT_TYPE_GROUP).select(
         F.col("dic_code").alias("payment_type_code"), F.col("dic_name").alias("payment_type_name")
     )
