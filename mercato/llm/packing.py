@@ -26,7 +26,8 @@ from tokenizers import Tokenizer
 from mercato.llm.scratch import Scratch
 from mercato.llm.words import map_texts, words
 
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 500_000
+ENCODED_WORDS = 4096  # encoded at once: the tokenizer's own results take far more memory than the ids in them
 
 
 # ------------------------------------------------------------------ tokens
@@ -38,7 +39,7 @@ class WordTokens:
     """
 
     def __init__(self, model: str):
-        self.encode = Tokenizer.from_str(model).encode_batch
+        self.encode = Tokenizer.from_str(model).encode_batch_fast
         self.forget()
 
     def forget(self) -> None:
@@ -55,7 +56,8 @@ class WordTokens:
         if new.any():
             raw = found.raw.tobytes()
             spelt = [raw[found.starts[i] : found.ends[i]].decode() for i in first[new]]
-            ids = [e.ids for e in self.encode(spelt, add_special_tokens=False)]
+            ids = [e.ids for i in range(0, len(spelt), ENCODED_WORDS)
+                   for e in self.encode(spelt[i : i + ENCODED_WORDS], add_special_tokens=False)]
             sizes = np.array([len(i) for i in ids])
             at = len(self.pool) + np.cumsum(sizes) - sizes
             self.pool = np.concatenate([self.pool, np.array([t for i in ids for t in i], np.uint32)])
@@ -97,7 +99,7 @@ def cut(docs: DataFrame, tokenizer: str, window: int = 4096, end: int = 2) -> Da
                                ["doc_id", "start", "length", "ids_crc32", "doc_tokens"])
 
     return map_texts(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), run,
-                     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long", limit=1 << 20)
+                     "doc_id long, start long, length long, ids_crc32 long, doc_tokens long")
 
 
 # ------------------------------------------------------------------ plan

@@ -7,6 +7,7 @@ over small slices so that memory does not follow the batch size.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -27,10 +28,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def release_memory() -> None:
+    """Give memory that nothing uses any more back to the system; idle workers would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
+
+
 def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Parts of a batch of about ``limit`` bytes and at most a text per 512 of them; one longer text is a part by itself.
 
-    Memory that the parts no longer use goes back to the system at the end, as idle workers would keep it.
+    Memory that the parts no longer use is released at the end.
     """
     if not batch.num_rows:
         return
@@ -39,7 +48,7 @@ def slices(batch: pa.RecordBatch, column: str = "text", limit: int = SLICE_BYTES
     cuts = np.union1d(np.flatnonzero(np.diff(part)) + 1, np.arange(0, batch.num_rows, limit // 512))
     for a, b in zip(np.union1d(cuts, [0]), [*cuts[cuts > 0], batch.num_rows]):
         yield batch.slice(a, b - a)
-    pa.default_memory_pool().release_unused()
+    release_memory()
 
 
 def map_texts(docs: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, limit: int = SLICE_BYTES) -> DataFrame:
