@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from mercato.functions.dates import OPEN_END, as_date, day_lit
 from mercato.functions.masking import mask_email, mask_name, mask_phone
 from mercato.functions.text import CASH_REDUCE, FLAT_DISCOUNT, MULTI_ITEM_DISCOUNT, SPEND_REDUCE, fill
-from mercato.operators.dedup import last_per_key
+from mercato.operators.dedup import last_per_key, one_per_key
 from mercato.sources.tables import loaded_until
 
 USER_COLUMNS = [
@@ -102,14 +102,14 @@ def user_zip_merged(user_info: DataFrame, first_day, as_of) -> DataFrame:
     return mask_users(versions).select(*USER_COLUMNS, "start_date", "end_date")
 
 
-def activity_dim(activity_rule: DataFrame, activity_info: DataFrame, base_dic: DataFrame) -> DataFrame:
-    """Promotion rules with activity name, type name (dictionary group 31) and benefit text."""
-    types = base_dic.where(F.col("parent_code") == "31").select(
-        F.col("dic_code").alias("activity_type"), F.col("dic_name").alias("activity_type_name")
-    )
-    info = activity_info.select(
-        F.col("id").alias("activity_id"), "activity_name", "activity_desc", "start_time", "end_time", "create_time"
-    )
+def _names(base_dic: DataFrame, group: str, code: str) -> DataFrame:
+    """Codes of one dictionary group as column ``code``, each once, with their names."""
+    entries = base_dic.where(F.col("parent_code") == group)
+    return one_per_key(entries.select(F.col("dic_code").alias(code), F.col("dic_name").alias(f"{code}_name")), [code])
+
+
+def activity_dim(activity_rule: DataFrame, base_dic: DataFrame) -> DataFrame:
+    """Promotion rules with their activity, type name (dictionary group 31) and benefit text."""
     t = F.col("activity_type")
     benefit = (
         F.when(t == "3101", fill(SPEND_REDUCE, "condition_amount", "benefit_amount"))
@@ -117,8 +117,7 @@ def activity_dim(activity_rule: DataFrame, activity_info: DataFrame, base_dic: D
         .when(t == "3103", fill(FLAT_DISCOUNT, "benefit_discount"))
     )
     return (
-        activity_rule.join(info, "activity_id", "left")
-        .join(types, "activity_type", "left")
+        activity_rule.join(_names(base_dic, "31", "activity_type"), "activity_type", "left")
         .select(
             F.col("id").alias("activity_rule_id"), "activity_id", "activity_name", "activity_type", "activity_type_name",
             "activity_desc", "start_time", "end_time", "create_time", "condition_amount", "condition_num",
@@ -129,12 +128,6 @@ def activity_dim(activity_rule: DataFrame, activity_info: DataFrame, base_dic: D
 
 def coupon_dim(coupon_info: DataFrame, base_dic: DataFrame) -> DataFrame:
     """Coupons with type name (group 32), range name (group 33) and benefit text."""
-    types = base_dic.where(F.col("parent_code") == "32").select(
-        F.col("dic_code").alias("coupon_type"), F.col("dic_name").alias("coupon_type_name")
-    )
-    ranges = base_dic.where(F.col("parent_code") == "33").select(
-        F.col("dic_code").alias("range_type"), F.col("dic_name").alias("range_type_name")
-    )
     t = F.col("coupon_type")
     benefit = (
         F.when(t == "3201", fill(SPEND_REDUCE, "condition_amount", "benefit_amount"))
@@ -142,8 +135,8 @@ def coupon_dim(coupon_info: DataFrame, base_dic: DataFrame) -> DataFrame:
         .when(t == "3203", fill(CASH_REDUCE, "benefit_amount"))
     )
     return (
-        coupon_info.join(types, "coupon_type", "left")
-        .join(ranges, "range_type", "left")
+        coupon_info.join(_names(base_dic, "32", "coupon_type"), "coupon_type", "left")
+        .join(_names(base_dic, "33", "range_type"), "range_type", "left")
         .select(
             "id", "coupon_name", "coupon_type", "coupon_type_name", "condition_amount", "condition_num", "activity_id",
             "benefit_amount", "benefit_discount", benefit.alias("benefit_rule"), "create_time", "range_type",

@@ -170,37 +170,34 @@ def trade_flow_facts(order_info: DataFrame, payment_info: DataFrame, order_statu
     return _flow_rows(orders, _flow_payments(payment_info, as_of), _flow_finishes(order_status_log, as_of), as_of)
 
 
-def trade_flow_merge(
+def orders_changed_on(
     previous: DataFrame, order_info: DataFrame, payment_info: DataFrame, order_status_log: DataFrame, as_of
-) -> tuple[DataFrame, DataFrame]:
-    """Fold day ``as_of`` into yesterday's order-milestone snapshot.
-
-    Only open orders from ``previous`` (partition 9999-12-31) and orders first
-    loaded on ``as_of`` can change. Their milestones are recomputed from the
-    payment and status rows of just those orders (a semi-join on a set that
-    is small next to all orders), so finished partitions are never read or
-    rewritten. Rows already in partition ``as_of`` (from an earlier run of the
-    same day) count as open, which makes a rerun rewrite the same rows.
-    Returns ``(finished_today, still_open)``.
+) -> DataFrame:
+    """Ids of all orders whose milestones as of ``as_of`` may differ from ``previous``, the snapshot of the day before.
+
+    These are the orders still open, and those with an order, payment or status row that was loaded or takes effect on
+    ``as_of``, finished or not. Orders in partition ``as_of`` count too, which makes a rerun rewrite the same rows.
     """
-    as_of = as_date(as_of)
-    open_prev = previous.where(F.col("ds").isin(F.lit(OPEN_END), F.lit(as_of)))
-    todays = _flow_orders(loaded_on(order_info, as_of))
-    known = previous.select("order_id").join(todays.select("order_id"), "order_id", "left_semi")
-    new_orders = todays.join(known, "order_id", "left_anti")
-    reopened = open_prev.select(
-        "order_id", "user_id", "province_id", F.col("order_time").alias("create_time"),
-        F.col("order_original_amount").alias("original_total_amount"),
-        F.col("order_activity_amount").alias("activity_reduce_amount"),
-        F.col("order_coupon_amount").alias("coupon_reduce_amount"),
-        F.col("order_total_amount").alias("total_amount"),
+    today = F.col("ds") == day_lit(as_of)
+    return (
+        previous.where(F.col("ds").isin(F.lit(OPEN_END), day_lit(as_of))).select("order_id")
+        .union(order_info.where(today).select("id"))
+        .union(payment_info.where(today | on_day("callback_time", as_of)).select("order_id"))
+        .union(order_status_log.where(today | on_day("create_time", as_of)).select("order_id"))
+        .distinct()
     )
-    affected = reopened.unionByName(new_orders)
-    ids = affected.select("order_id")
-    payments = _flow_payments(payment_info.join(ids, "order_id", "left_semi"), as_of)
-    finishes = _flow_finishes(order_status_log.join(ids, "order_id", "left_semi"), as_of)
-    rows = _flow_rows(affected, payments, finishes, as_of)
-    return rows.where(F.col("ds") != F.lit(OPEN_END)), rows.where(F.col("ds") == F.lit(OPEN_END))
+
+
+def of_orders(rows: DataFrame, ids: DataFrame, column: str = "order_id", how: str = "left_semi") -> DataFrame:
+    """Rows whose order is among ``ids`` (with ``left_anti``: is not); a null id equals a null id."""
+    return rows.join(ids.select(F.col("order_id").alias("_wanted")), F.col(column).eqNullSafe(F.col("_wanted")), how)
+
+
+def trade_flow_of(
+    ids: DataFrame, order_info: DataFrame, payment_info: DataFrame, order_status_log: DataFrame, as_of
+) -> DataFrame:
+    """The rows of :func:`trade_flow_facts` for some orders; others are dropped before anything is grouped."""
+    return trade_flow_facts(of_orders(order_info, ids, "id"), of_orders(payment_info, ids), of_orders(order_status_log, ids), as_of)
 
 
 def page_view_facts(z_log: DataFrame, as_of) -> DataFrame:

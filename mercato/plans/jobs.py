@@ -1,8 +1,8 @@
 """Every warehouse table as a job of (spark, root, as_of): read the source tables
 under ``root``, compute the table for as-of day D, return the DataFrame.
 
-These jobs compute from the raw tables, so each one stands alone. The daily
-run in :mod:`mercato.plans.pipeline` chains the same functions but feeds them
+These jobs compute from the raw tables, so each one stands alone, and write
+their table for D into the warehouse (see :func:`stored`). The daily run in :mod:`mercato.plans.pipeline` chains the same functions but feeds them
 the tables already written for earlier layers and days.
 
 When ``as_of`` is omitted, D is the latest day for which every daily source
@@ -11,24 +11,34 @@ table has a load.
 
 from __future__ import annotations
 
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.functions.dates import as_date, shift
-from mercato.plans import dimensions, facts, reports, summaries
+from mercato.plans import dimensions, facts, pipeline, reports, summaries
 from mercato.sources import clicklog
 from mercato.sources.tables import Sources, latest_common_load_day, loaded_until
 
-_DAY_CACHE: dict[tuple[int, str], object] = {}
-
 
 def resolve_day(spark: SparkSession, root: str, as_of=None):
     """``as_of`` as a date; by default the latest day every daily source table has loaded."""
-    if as_of is not None:
-        return as_date(as_of)
-    key = (id(spark), root)
-    if key not in _DAY_CACHE:
-        _DAY_CACHE[key] = latest_common_load_day(spark, root)
-    return _DAY_CACHE[key]
+    return latest_common_load_day(spark, root) if as_of is None else as_date(as_of)
+
+
+def stored(build):
+    """A job that writes its table for day D into the warehouse and returns the rows as they are stored.
+
+    Dimensions and order milestones replace the whole table, reports their rows for D, all others partition D.
+    """
+    job = {**pipeline.JOBS_BY_NAME, **pipeline.EXTRA_JOBS}[build.__name__]
+
+    @wraps(build)
+    def run(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+        d = resolve_day(spark, root, as_of)
+        return pipeline.Warehouse(spark, root).publish(job, build(spark, root, d), d)
+
+    return run
 
 
 def _ctx(spark, root, as_of):
@@ -46,16 +56,45 @@ def _views_until(src: Sources, d) -> DataFrame:
 # ---------------------------------------------------------------- dimensions
 
 
+@stored
 def dim_province_full(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Province dimension with codes and region."""
     return dimensions.province_dim(Sources(spark, root).base_province)
 
 
+@stored
 def dim_sku_full(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """SKU dimension with product, categories, brand and attribute sets."""
     return dimensions.sku_dim(Sources(spark, root).sku_info)
 
 
+@stored
+def dim_activity_full(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Promotion rules with their activity, type name and benefit text."""
+    src = Sources(spark, root)
+    return dimensions.activity_dim(src.activity_rule, src.base_dic)
+
+
+@stored
+def dim_coupon_full(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Coupons with type name, range name and benefit text."""
+    src = Sources(spark, root)
+    return dimensions.coupon_dim(src.coupon_info, src.base_dic)
+
+
+@stored
+def dim_promotion_pos_full(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Advertising slots with location and types."""
+    return dimensions.promotion_pos_dim(Sources(spark, root).promotion_pos)
+
+
+@stored
+def dim_promotion_refer_full(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Promotion referrers with their names."""
+    return dimensions.promotion_refer_dim(Sources(spark, root).promotion_refer)
+
+
+@stored
 def dim_user_zip(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Initial user history: current masked version of every user, valid from D."""
     src, d = _ctx(spark, root, as_of)
@@ -80,51 +119,61 @@ def dim_date(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 # ---------------------------------------------------------------- facts
 
 
+@stored
 def dwd_trade_order_detail_inc(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
     return facts.order_detail_facts(src.order_detail, src.order_info, d)
 
 
+@stored
 def dwd_trade_pay_detail_suc_inc(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
     return facts.payment_detail_facts(src.order_detail, src.order_info, src.payment_info, src.base_dic, d)
 
 
+@stored
 def dwd_trade_trade_flow_acc(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
     return facts.trade_flow_facts(src.order_info, src.payment_info, src.order_status_log, d)
 
 
+@stored
 def dwd_traffic_page_view_inc(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
     return facts.page_view_facts(src.z_log, d)
 
 
+@stored
 def dwd_user_login_inc(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
     return facts.login_facts(src.z_log, d)
 
 
+@stored
 def dwd_user_register_inc(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
     return facts.register_facts(src.user_info, _views_until(src, d), d)
 
 
+@stored
 def dwd_trade_cart_add_inc(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
     return facts.cart_add_facts(src.cart_info, d)
 
 
+@stored
 def dwd_trade_cart_full(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
     return facts.open_cart_facts(src.cart_info, d)
 
 
+@stored
 def dwd_interaction_favor_add_inc(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
     return facts.favor_add_facts(src.favor_info, d)
 
 
+@stored
 def dwd_tool_coupon_used_inc(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
     return facts.coupon_used_facts(src.coupon_use, d)
@@ -133,36 +182,43 @@ def dwd_tool_coupon_used_inc(spark: SparkSession, root: str, as_of=None) -> Data
 # ---------------------------------------------------------------- summaries
 
 
+@stored
 def dws_interaction_sku_favor_add_1d(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
     return summaries.sku_favor_add_1d(src.favor_info, src.sku_info, d)
 
 
+@stored
 def dws_tool_user_coupon_coupon_used_1d(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
     return summaries.user_coupon_used_1d(src.coupon_use, d)
 
 
+@stored
 def dws_trade_province_order_1d(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
     return summaries.province_order_1d(_lines(src, d, d, d), src.base_province, d)
 
 
+@stored
 def dws_trade_province_order_nd(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
     return summaries.province_order_nd(_lines(src, d, shift(d, -29), d), src.base_province, d)
 
 
+@stored
 def dws_trade_user_cart_add_1d(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
     return summaries.user_cart_add_1d(facts.cart_add_facts(src.cart_info, d))
 
 
+@stored
 def dws_trade_user_order_1d(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
     return summaries.user_order_1d(_lines(src, d, d, d), d)
 
 
+@stored
 def dws_trade_user_order_td(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
     return summaries.user_order_td(_lines(src, d))
@@ -171,30 +227,37 @@ def dws_trade_user_order_td(spark: SparkSession, root: str, as_of=None) -> DataF
 def dws_trade_user_order_td_incremental(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Lifetime order summary for D from the summary for D-1 and the lines loaded on D."""
     src, d = _ctx(spark, root, as_of)
-    previous = summaries.user_order_td(_lines(src, shift(d, -1)))
-    return summaries.user_order_td_incremental(previous, src.order_detail, src.order_info, d)
+    job, before = pipeline.JOBS_BY_NAME["dws_trade_user_order_td"], shift(d, -1)
+    wh = _warehouse(spark, root)
+    previous = wh.once(job, summaries.user_order_td(_lines(src, before)), before)
+    return wh.publish(job, summaries.user_order_td_incremental(previous, src.order_detail, src.order_info, d), d)
 
 
+@stored
 def dws_trade_user_payment_1d(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
     return summaries.user_payment_1d(src.payment_info, src.order_detail, d)
 
 
+@stored
 def dws_trade_user_sku_order_1d(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
     return summaries.user_sku_order_1d(_lines(src, d, d, d), src.sku_info, d)
 
 
+@stored
 def dws_trade_user_sku_order_nd(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
     return summaries.user_sku_order_nd(_lines(src, d, shift(d, -29), d), src.sku_info, d)
 
 
+@stored
 def dws_traffic_page_visitor_page_view_1d(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
     return summaries.page_visitor_1d(summaries.views_of_day(_views_until(src, d), d))
 
 
+@stored
 def dws_traffic_session_page_view_1d(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
     return summaries.session_1d(summaries.views_of_day(_views_until(src, d), d))
@@ -204,6 +267,7 @@ def _all_logins(src: Sources, d) -> DataFrame:
     return facts.logins(_views_until(src, d))
 
 
+@stored
 def dws_user_user_login_td(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
     return summaries.user_login_td(src.user_info, _all_logins(src, d), d)
@@ -213,23 +277,28 @@ def dws_user_user_login_td_incremental(spark: SparkSession, root: str, as_of=Non
     """Login summary for D from the summary for D-1, day D's users and day D's logins."""
     src, d = _ctx(spark, root, as_of)
     login_rows = _all_logins(src, d)
-    previous = summaries.user_login_td(src.user_info, login_rows, shift(d, -1))
-    return summaries.user_login_td_incremental(previous, src.user_info, login_rows, d)
+    job, before = pipeline.JOBS_BY_NAME["dws_user_user_login_td"], shift(d, -1)
+    wh = _warehouse(spark, root)
+    previous = wh.once(job, summaries.user_login_td(src.user_info, login_rows, before), before)
+    return wh.publish(job, summaries.user_login_td_incremental(previous, src.user_info, login_rows, d), d)
 
 
 # ---------------------------------------------------------------- reports
 
 
+@stored
 def ads_coupon_stats(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
     return reports.coupon_stats(summaries.coupon_redemptions(src.coupon_use, d), d)
 
 
+@stored
 def ads_new_order_user_stats(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
     return reports.new_order_user_stats(summaries.user_order_td(_lines(src, d)), d)
 
 
+@stored
 def ads_order_by_province(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
     lines = _lines(src, d, shift(d, -29), d)
@@ -238,6 +307,7 @@ def ads_order_by_province(spark: SparkSession, root: str, as_of=None) -> DataFra
     )
 
 
+@stored
 def ads_order_continuously_user_count(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
     return reports.order_continuously_user_count(_lines(src, d, shift(d, -6), d), d)
@@ -248,22 +318,26 @@ def _sku_layers(src: Sources, d):
     return summaries.user_sku_order_1d(lines, src.sku_info, d), summaries.user_sku_order_nd(lines, src.sku_info, d)
 
 
+@stored
 def ads_order_stats_by_cate(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
     return reports.order_stats_by_category(*_sku_layers(src, d), d)
 
 
+@stored
 def ads_order_stats_by_tm(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
     return reports.order_stats_by_brand(*_sku_layers(src, d), d)
 
 
+@stored
 def ads_order_to_pay_interval_avg(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
     flow = facts.trade_flow_facts(src.order_info, src.payment_info, src.order_status_log, d)
     return reports.order_to_pay_interval_avg(flow, d)
 
 
+@stored
 def ads_page_path(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
     views = facts.page_view_facts(src.z_log, d)
@@ -272,17 +346,20 @@ def ads_page_path(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return reports.page_path(views.where(F.col("date_id") == F.lit(d)), d)
 
 
+@stored
 def ads_repeat_purchase_by_tm(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
     nd = summaries.user_sku_order_nd(_lines(src, d, shift(d, -29), d), src.sku_info, d)
     return reports.repeat_purchase_by_brand(nd, d)
 
 
+@stored
 def ads_sku_cart_num_top3_by_cate(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
     return reports.sku_cart_num_top3_by_category(facts.open_cart_facts(src.cart_info, d), src.sku_info, d)
 
 
+@stored
 def ads_sku_favor_count_top3_by_tm(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
     return reports.sku_favor_count_top3_by_brand(summaries.sku_favor_add_1d(src.favor_info, src.sku_info, d), d)
@@ -299,11 +376,13 @@ def session_days(views: DataFrame, as_of, days: int = 30) -> DataFrame:
     return summaries.session_1d(recent, "date_id")
 
 
+@stored
 def ads_traffic_stats_by_channel(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
     return reports.traffic_stats_by_channel(session_days(_views_until(src, d), d), d)
 
 
+@stored
 def ads_user_action(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
     visitors = summaries.page_visitor_1d(summaries.views_of_day(_views_until(src, d), d))
@@ -313,6 +392,7 @@ def ads_user_action(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return reports.user_action(visitors, carts, orders, pays, d)
 
 
+@stored
 def ads_user_change(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
     login_rows = _all_logins(src, d)
@@ -321,11 +401,13 @@ def ads_user_change(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return reports.user_change(today, before, d)
 
 
+@stored
 def ads_user_retention(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
     return reports.user_retention(summaries.user_login_td(src.user_info, _all_logins(src, d), d), d)
 
 
+@stored
 def ads_user_stats(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
     return reports.user_stats(summaries.user_login_td(src.user_info, _all_logins(src, d), d), d)
@@ -349,9 +431,7 @@ def order_split_reconciliation(spark: SparkSession, root: str, as_of=None) -> Da
 
 
 def _warehouse(spark: SparkSession, root: str):
-    from mercato.plans.pipeline import Warehouse
-
-    return Warehouse(spark, root)
+    return pipeline.Warehouse(spark, root)
 
 
 def io_partition_scan(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -404,37 +484,27 @@ def io_report_history(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 def warehouse_daily_run(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Every warehouse table for D in dependency order; returns the run manifest."""
-    from mercato.plans.pipeline import daily_run
-
     src, d = _ctx(spark, root, as_of)
-    return daily_run(spark, root, d)
+    return pipeline.daily_run(spark, root, d)
 
 
 def warehouse_backfill(spark: SparkSession, root: str, as_of=None, days: int = 2) -> DataFrame:
     """The daily run for each of the ``days`` days ending D, oldest first; returns their manifests."""
-    from mercato.plans.pipeline import backfill
-
     src, d = _ctx(spark, root, as_of)
-    return backfill(spark, root, shift(d, -(days - 1)), d)
+    return pipeline.backfill(spark, root, shift(d, -(days - 1)), d)
 
 
 def orders_to_brand_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    from mercato.plans import pipeline
-
     src, d = _ctx(spark, root, as_of)
     return pipeline.orders_to_brand_report(spark, root, d)
 
 
 def log_to_channel_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    from mercato.plans import pipeline
-
     src, d = _ctx(spark, root, as_of)
     return pipeline.log_to_channel_report(spark, root, d)
 
 
 def users_to_lifecycle_reports(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    from mercato.plans import pipeline
-
     src, d = _ctx(spark, root, as_of)
     return pipeline.users_to_lifecycle_reports(spark, root, d)
 
@@ -442,14 +512,18 @@ def users_to_lifecycle_reports(spark: SparkSession, root: str, as_of=None) -> Da
 # ---------------------------------------------------------------- quality
 
 
+@stored
 def log_ingest_quarantine(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Log lines of load day D that cannot be used, with the reason."""
+    """Log lines of load day D that cannot be used, with the reason; the others go on to the page-view table."""
     from mercato.plans import quality
 
     src, d = _ctx(spark, root, as_of)
-    return quality.quarantine(src.z_log, d)[1]
+    usable, unusable = quality.quarantine(src.z_log, d)
+    _warehouse(spark, root).publish(pipeline.JOBS_BY_NAME["dwd_traffic_page_view_inc"], facts.page_view_facts(usable, d), d)
+    return unusable
 
 
+@stored
 def ods_quality_checks(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Row, null-key, repeated-row, repeated-key and late-row counts of every daily source table on D."""
     from mercato.plans import quality
@@ -462,16 +536,19 @@ def ods_quality_checks(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def dwd_trade_trade_flow_acc_merge(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Order milestones for D by folding day D into the snapshot table for D-1; returns the whole table."""
-    from mercato.plans import pipeline
+    """Order milestones for D by folding day D into the stored table for D-1; returns the whole table.
 
-    src, d = _ctx(spark, root, as_of)
-    wh = _warehouse(spark, root)
-    table = wh.path("dwd_trade_trade_flow_acc_merge")
-    previous = facts.trade_flow_facts(src.order_info, src.payment_info, src.order_status_log, shift(d, -1))
+    The table is built for D-1 first where it isn't stored for that day.
+    """
     from mercato.sources.storage import write_table
 
-    write_table(previous, table, partition_by="ds")
+    src, d = _ctx(spark, root, as_of)
+    wh = _warehouse(spark, root)
+    table = wh.whole_path("dwd_trade_trade_flow_acc_merge", d)
+    if wh.marked_day(table) not in (shift(d, -1), d):
+        before = facts.trade_flow_facts(src.order_info, src.payment_info, src.order_status_log, shift(d, -1))
+        write_table(before, table, partition_by="ds")
+        wh.mark_day(table, shift(d, -1))
     return pipeline.merge_trade_flow(spark, wh, table, d)
 
 

@@ -27,6 +27,7 @@ from mercato.plans import dimensions, facts, quality, reports, summaries
 from mercato.session import warehouse_dir
 from mercato.sources import clicklog
 from mercato.sources.storage import (
+    partition_dir,
     partition_exists,
     read_table,
     table_exists,
@@ -41,6 +42,9 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
+AS_OF = "_AS_OF_"
+
+
 @dataclass
 class Job:
     name: str
@@ -49,6 +53,10 @@ class Job:
     needs: tuple[str, ...] = field(default_factory=tuple)
 
 
+WHOLE = ("table", "flow")  # layouts whose every run replaces the whole table
+DAY_COLUMNS = {"facts": ["ds", "date_id"], "day": ["ds"], "report": ["dt"]}
+
+
 class Warehouse:
     """Warehouse tables for one set of source tables, under one folder."""
 
@@ -79,6 +87,48 @@ class Warehouse:
     def has_partition(self, name: str, day, column: str = "ds") -> bool:
         return partition_exists(self.spark, self.path(name), day, column)
 
+    # ------------------------------------------------------------ whole tables
+
+    def mark_day(self, table: str, day) -> None:
+        """Note in the folder ``table`` that it holds the table as of ``day``."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table, f"{AS_OF}{as_date(day).isoformat()}")
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(path, True).close()
+
+    def marked_day(self, table: str):
+        """The day that the whole table in this folder was last written for, or None."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        names = [f.getPath().getName() for f in fs.listStatus(path)] if fs.exists(path) else []
+        return max((as_date(n.removeprefix(AS_OF)) for n in names if n.startswith(AS_OF)), default=None)
+
+    def whole_path(self, name: str, day) -> str:
+        """Folder of a whole table as of ``day``: its own, unless that holds a later day already."""
+        newest = self.marked_day(self.path(name))
+        if newest is None or newest <= as_date(day):
+            return self.path(name)
+        return self.path(os.path.join("_earlier", as_date(day).isoformat(), name))
+
+    def written(self, job: Job, day) -> DataFrame:
+        """What ``job`` wrote for ``day``; it must have run in this process, which knows its schema."""
+        if job.layout in WHOLE:
+            table = folder = self.whole_path(job.name, day)
+        else:
+            table = self.path(job.name)
+            folder = partition_dir(table, day, DAY_COLUMNS[job.layout][0])
+        return self.spark.read.schema(self.schemas[job.name]).option("basePath", table).parquet(folder)
+
+    def publish(self, job: Job, rows: DataFrame, day) -> DataFrame:
+        """Write ``rows`` as the job's table for ``day`` and read them back."""
+        _write(self, job, rows, day)
+        return self.written(job, day).select(*rows.columns)
+
+    def once(self, job: Job, rows: DataFrame, day) -> DataFrame:
+        """The job's partition ``day`` as it is stored; if there is none, ``rows`` are written there first."""
+        if not self.has_partition(job.name, day, DAY_COLUMNS[job.layout][0]):
+            return self.publish(job, rows, day)
+        self.schemas[job.name] = _stored_schema(job, rows)
+        return self.written(job, day).select(*rows.columns)
+
     # ------------------------------------------------------------ manifest
 
     def completed(self, day) -> dict[str, int]:
@@ -216,6 +266,10 @@ def _session_days(r: Run) -> DataFrame:
 JOBS: list[Job] = [
     Job("dim_province_full", lambda r: dimensions.province_dim(r.src.base_province), "table"),
     Job("dim_sku_full", lambda r: dimensions.sku_dim(r.src.sku_info), "table"),
+    Job("dim_activity_full", lambda r: dimensions.activity_dim(r.src.activity_rule, r.src.base_dic), "table"),
+    Job("dim_coupon_full", lambda r: dimensions.coupon_dim(r.src.coupon_info, r.src.base_dic), "table"),
+    Job("dim_promotion_pos_full", lambda r: dimensions.promotion_pos_dim(r.src.promotion_pos), "table"),
+    Job("dim_promotion_refer_full", lambda r: dimensions.promotion_refer_dim(r.src.promotion_refer), "table"),
     Job("dim_user_zip", lambda r: dimensions.user_zip_initial(r.src.user_info, r.d), "table"),
     Job("dwd_trade_order_detail_inc", lambda r: facts.order_detail_facts(r.src.order_detail, r.src.order_info, r.d), "facts"),
     Job("dwd_trade_pay_detail_suc_inc", lambda r: facts.payment_detail_facts(
@@ -256,7 +310,8 @@ JOBS: list[Job] = [
     Job("ads_order_stats_by_tm", lambda r: reports.order_stats_by_brand(
         r.day("dws_trade_user_sku_order_1d"), r.day("dws_trade_user_sku_order_nd"), r.d), "report",
         ("dws_trade_user_sku_order_1d", "dws_trade_user_sku_order_nd")),
-    Job("ads_order_to_pay_interval_avg", lambda r: reports.order_to_pay_interval_avg(r.wh.read("dwd_trade_trade_flow_acc"), r.d),
+    Job("ads_order_to_pay_interval_avg", lambda r: reports.order_to_pay_interval_avg(
+        r.wh.written(JOBS_BY_NAME["dwd_trade_trade_flow_acc"], r.d), r.d),
         "report", ("dwd_trade_trade_flow_acc",)),
     Job("ads_page_path", lambda r: reports.page_path(
         r.day("dwd_traffic_page_view_inc").where(F.col("date_id") == day_lit(r.d)), r.d), "report", ("dwd_traffic_page_view_inc",)),
@@ -282,24 +337,28 @@ JOBS: list[Job] = [
 
 JOBS_BY_NAME = {j.name: j for j in JOBS}
 
-# Jobs the report chains run besides the warehouse layers.
+# Jobs besides the warehouse layers: those the report chains run, and the source checks.
 EXTRA_JOBS: dict[str, Job] = {
     "log_ingest_quarantine": Job("log_ingest_quarantine", lambda r: quality.quarantine(r.src.z_log, r.d)[1], "day"),
+    "ods_quality_checks": Job("ods_quality_checks", lambda r: quality.ods_quality_checks(
+        {n: r.src[n] for n in quality.CHECKED_TABLES}, r.d), "day"),
 }
 
 
+def _stored_schema(job: Job, rows: DataFrame) -> T.StructType:
+    """Schema of the job's table when read: the columns of ``rows`` with those that partition it last."""
+    days = DAY_COLUMNS.get(job.layout, [])
+    return T.StructType([f for f in rows.schema.fields if f.name not in days] + [T.StructField(c, T.DateType()) for c in days])
+
+
 def _write(wh: Warehouse, job: Job, df: DataFrame, day) -> int:
     """Write one job's output for ``day`` by its layout; returns the number of rows written.
 
     The count is an observed metric of the write itself, so it costs no
     second pass over the data.
     """
-    path = wh.path(job.name)
-    partition_cols = {"facts": ["ds", "date_id"], "day": ["ds"], "report": ["dt"], "flow": []}.get(job.layout, [])
-    schema = T.StructType([f for f in df.schema.fields if f.name not in partition_cols])
-    for c in partition_cols:
-        schema = schema.add(c, T.DateType())
-    wh.schemas[job.name] = schema
+    path = wh.whole_path(job.name, day) if job.layout in WHOLE else wh.path(job.name)
+    wh.schemas[job.name] = _stored_schema(job, df)
     if job.layout == "report":
         df = df.drop("dt").distinct()
     observed = Observation(f"{job.name}_rows")
@@ -312,16 +371,14 @@ def _write(wh: Warehouse, job: Job, df: DataFrame, day) -> int:
         write_partition(df, path, day, column="dt")
     else:
         write_partition(df, path, day, sub_partition="date_id" if job.layout == "facts" else None)
+    if job.layout in WHOLE:
+        wh.mark_day(path, day)
     return int(observed.get["rows"])
 
 
 def _remember_schema(wh: Warehouse, job: Job, run: Run) -> None:
     """Schema of a job's table, from its plan (no data is read), for tables written in an earlier process."""
-    partition_cols = {"facts": ["ds", "date_id"], "day": ["ds"], "report": ["dt"], "flow": []}.get(job.layout, [])
-    schema = T.StructType([f for f in job.build(run).schema.fields if f.name not in partition_cols])
-    for c in partition_cols:
-        schema = schema.add(c, T.DateType())
-    wh.schemas[job.name] = schema
+    wh.schemas[job.name] = _stored_schema(job, job.build(run))
 
 
 def run_jobs(wh: Warehouse, day, names: Iterable[str] | None = None) -> dict[str, int]:
@@ -333,9 +390,11 @@ def run_jobs(wh: Warehouse, day, names: Iterable[str] | None = None) -> dict[str
     for job in order:
         if job.name in done:
             continue
-        for need in job.needs:
-            if need not in wh.schemas:
-                _remember_schema(wh, JOBS_BY_NAME[need], run)
+        for need in (JOBS_BY_NAME[n] for n in job.needs):
+            if need.layout in WHOLE and wh.marked_day(wh.whole_path(need.name, day)) != as_date(day):
+                _write(wh, need, need.build(run), day)  # a later day has replaced the table since
+            elif need.name not in wh.schemas:
+                _remember_schema(wh, need, run)
         count = _write(wh, job, job.build(run), day)
         wh.record(day, job.name, count)
         done[job.name] = count
@@ -470,27 +529,36 @@ def users_to_lifecycle_reports(spark: SparkSession, root: str, day, target: str
 def merge_trade_flow(spark: SparkSession, wh: Warehouse, table: str, day) -> DataFrame:
     """Fold ``day`` into the order-milestone table at ``table`` (partitioned by finish day ``ds``).
 
-    Reads the table as it stands (the snapshot for the day before), writes
-    partition ``day`` (orders finished that day) and rewrites the open
-    partition 9999-12-31. An open order whose finish was logged late, on an
-    earlier day, belongs to that day's partition, as in a full rebuild; such
-    a partition is rewritten as its old rows plus those orders (replacing any
-    copy from an interrupted run), and every other partition is untouched.
-    Results are checkpointed before the table is overwritten, since they are
-    computed from it. Returns the whole table after the update.
+    The table must stand as of the day before, or of ``day`` for a rerun. Orders that ``day`` can change get their
+    rows anew; only the partitions in which a row appears, changes or leaves are rewritten, so late payments and
+    finishes correct earlier days and all other days stay as they are.
+
+    The new partitions are stored beside the table before any old one is replaced. After a stop in between, the next
+    run puts them in place first, so no partition is ever lost. Returns the whole table after the update.
     """
     day = as_date(day)
-    previous = read_table(spark, table)
-    finished, still_open = facts.trade_flow_merge(previous, wh.src.order_info, wh.src.payment_info,
-                                                  wh.src.order_status_log, day)
-    finished = finished.checkpoint(eager=True)
-    still_open = still_open.checkpoint(eager=True)
-    late_days = sorted(r[0] for r in finished.where(F.col("ds") != day_lit(day)).select("ds").distinct().collect())
-    for late in late_days:
-        fresh = finished.where(F.col("ds") == day_lit(late))
-        old = previous.where(F.col("ds") == day_lit(late)).join(fresh.select("order_id"), "order_id", "left_anti")
-        merged = old.unionByName(fresh).checkpoint(eager=True)
-        write_partition(merged, table, late, column="ds")
-    write_partition(finished.where(F.col("ds") == day_lit(day)), table, day, column="ds")
-    write_partition(still_open, table, facts.OPEN_END, column="ds")
-    return read_table(spark, table).select(*facts.FLOW_COLUMNS)
+    sources = (wh.src.order_info, wh.src.payment_info, wh.src.order_status_log)
+    schema = facts.trade_flow_facts(*sources, day).schema
+    pending = os.path.join(os.path.dirname(table), "_pending", os.path.basename(table), day.isoformat())
+
+    def put_in_place() -> None:
+        (spark.read.schema(schema).parquet(pending).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("ds").parquet(table))
+
+    if wh.marked_day(table) != day and table_exists(spark, os.path.join(pending, "_SUCCESS")):
+        put_in_place()
+    previous = spark.read.schema(schema).parquet(table).select(*facts.FLOW_COLUMNS)
+    ids = facts.orders_changed_on(previous, *sources, day).checkpoint()
+    fresh = facts.trade_flow_of(ids, *sources, day).checkpoint()
+    stale = facts.of_orders(previous, ids).checkpoint()
+    changed = stale.exceptAll(fresh).union(fresh.exceptAll(stale)).select("ds").distinct()
+    days = [r["ds"] for r in changed.collect()]  # at most one per day of the table
+    if days:
+        kept = facts.of_orders(previous.where(F.col("ds").isin(days)), ids, how="left_anti")
+        write_table(kept.union(fresh.where(F.col("ds").isin(days))), pending, partition_by="ds")
+        put_in_place()
+        for emptied in days:
+            if not table_exists(spark, partition_dir(pending, emptied)):
+                write_partition(fresh.limit(0), table, emptied)
+    wh.mark_day(table, day)
+    return spark.read.schema(schema).parquet(table).select(*facts.FLOW_COLUMNS)

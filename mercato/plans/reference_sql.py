@@ -92,6 +92,10 @@ def with_(*blocks: str) -> str:
 DIM_PROVINCE_FULL = """SELECT id, name AS province_name, area_code, iso_code, iso_3166_2, region_id, region_name
 FROM base_province"""
 
+DIM_PROMOTION_POS_FULL = "SELECT id, pos_location, pos_type, promotion_type, create_time, operate_time FROM promotion_pos"
+
+DIM_PROMOTION_REFER_FULL = "SELECT id, refer_name, create_time, operate_time FROM promotion_refer"
+
 DIM_SKU_FULL = """SELECT id, price, sku_name, sku_desc, weight, is_sale, spu_id, spu_name, category3_id, category3_name,
   category2_id, category2_name, category1_id, category1_name, tm_id, tm_name, create_time,
   CASE WHEN len(attrs) > 0 THEN list_sort(list_distinct(attrs)) END AS sku_attr_values,

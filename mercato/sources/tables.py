@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 from mercato.functions.dates import as_date
 
 # Fixed-size dimensions, without a load day.
-DIMENSION_TABLES = ("base_dic", "base_province", "sku_info")
+DIMENSION_TABLES = (
+    "base_dic", "base_province", "sku_info", "activity_rule", "coupon_info", "promotion_pos", "promotion_refer",
+)
 
 # Tables loaded daily; each row carries its load day in ``ds``.
 DAILY_TABLES = (
@@ -97,10 +100,9 @@ def loaded_on(df: DataFrame, day, column: str = "ds") -> DataFrame:
 
 def latest_common_load_day(spark: SparkSession, root: str) -> dt.date:
     """The latest day for which every daily source table has a load."""
-    latest = []
-    for name in DAILY_TABLES:
-        row = read_source(spark, root, name).agg(F.max("ds").alias("d")).collect()[0]
-        if row["d"] is None:
+    newest = [read_source(spark, root, n).agg(F.lit(n).alias("name"), F.max("ds").alias("day")) for n in DAILY_TABLES]
+    found = {r["name"]: r["day"] for r in reduce(DataFrame.union, newest).collect()}
+    for name, day in found.items():
+        if day is None:
             raise ValueError(f"source table {name} has no loads")
-        latest.append(row["d"])
-    return min(latest)
+    return min(found.values())

@@ -79,9 +79,9 @@ def test_activity_and_coupon_dims(spark):
     )
     ts = dt.datetime(2025, 6, 1)
     info = spark.createDataFrame([(10, "summer", "d", ts, ts, ts), (11, "autumn", "d", ts, ts, ts)],
-                                 "id long, activity_name string, activity_desc string, start_time timestamp_ntz, "
+                                 "activity_id long, activity_name string, activity_desc string, start_time timestamp_ntz, "
                                  "end_time timestamp_ntz, create_time timestamp_ntz")
-    out = {r["activity_rule_id"]: r for r in dimensions.activity_dim(rule, info, dic).collect()}
+    out = {r["activity_rule_id"]: r for r in dimensions.activity_dim(rule.join(info, "activity_id", "left"), dic).collect()}
     assert out[1]["benefit_rule"] == SPEND_REDUCE.format("100.0", "10.0")
     assert out[2]["benefit_rule"] == MULTI_ITEM_DISCOUNT.format(2, "9.5")
     assert out[3]["benefit_rule"] == FLAT_DISCOUNT.format("8.0")

@@ -17,6 +17,8 @@ from tests.helpers import data_dir, diff, duck, duck_rows, spark_rows
 
 CASES = {
     "dim_province_full": R.DIM_PROVINCE_FULL,
+    "dim_promotion_pos_full": R.DIM_PROMOTION_POS_FULL,
+    "dim_promotion_refer_full": R.DIM_PROMOTION_REFER_FULL,
     "dim_sku_full": R.DIM_SKU_FULL,
     "dim_user_zip": R.DIM_USER_ZIP,
     "dwd_trade_cart_add_inc": R.DWD_TRADE_CART_ADD_INC,
