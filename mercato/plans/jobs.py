@@ -330,6 +330,18 @@ def ads_order_stats_by_tm(spark: SparkSession, root: str, as_of=None) -> DataFra
     return reports.order_stats_by_brand(*_sku_layers(src, d), d)
 
 
+@stored
+def ads_order_stats_by_province_category(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    src, d = _ctx(spark, root, as_of)
+    return reports.order_stats_by_province_category(_lines(src, d, shift(d, -29), d), src.sku_info, src.base_province, d)
+
+
+@stored
+def promotions_to_subsidy_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    src, d = _ctx(spark, root, as_of)
+    return reports.subsidy_by_promotion(_lines(src, d, shift(d, -29), d), src.activity_rule, src.coupon_info, d)
+
+
 @stored
 def ads_order_to_pay_interval_avg(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)

@@ -337,11 +337,15 @@ JOBS: list[Job] = [
 
 JOBS_BY_NAME = {j.name: j for j in JOBS}
 
-# Jobs besides the warehouse layers: those the report chains run, and the source checks.
+# Jobs besides the warehouse layers: those the report chains run, source checks and further reports.
 EXTRA_JOBS: dict[str, Job] = {
     "log_ingest_quarantine": Job("log_ingest_quarantine", lambda r: quality.quarantine(r.src.z_log, r.d)[1], "day"),
     "ods_quality_checks": Job("ods_quality_checks", lambda r: quality.ods_quality_checks(
         {n: r.src[n] for n in quality.CHECKED_TABLES}, r.d), "day"),
+    "ads_order_stats_by_province_category": Job("ads_order_stats_by_province_category", lambda r: reports.order_stats_by_province_category(
+        r.lines30(), r.src.sku_info, r.src.base_province, r.d), "report"),
+    "promotions_to_subsidy_report": Job("promotions_to_subsidy_report", lambda r: reports.subsidy_by_promotion(
+        r.lines30(), r.src.activity_rule, r.src.coupon_info, r.d), "report"),
 }
 
 

@@ -223,6 +223,24 @@ DWS_TRADE_PROVINCE_ORDER_ND = with_(LINES) + f""", a AS (
   FROM lines WHERE date_id BETWEEN :as_of - 29 AND :as_of GROUP BY province_id)
 SELECT a.* EXCLUDE (province_id), a.province_id, {_PROV} FROM a LEFT JOIN base_province p ON p.id = a.province_id"""
 
+ADS_ORDER_STATS_BY_PROVINCE_CATEGORY = with_(LINES) + """SELECT :as_of AS dt, n AS recent_days, l.province_id, p.name AS province_name,
+  s.category1_id, s.category1_name, s.category2_id, s.category2_name, s.category3_id, s.category3_name,
+  count(DISTINCT order_id) FILTER (date_id > :as_of - n) AS order_count, count(DISTINCT user_id) FILTER (date_id > :as_of - n) AS order_user_count
+FROM lines l LEFT JOIN sku_info s ON s.id = l.sku_id LEFT JOIN base_province p ON p.id = l.province_id, (VALUES (1), (7), (30)) w(n)
+WHERE date_id BETWEEN :as_of - 29 AND :as_of GROUP BY ALL HAVING n > 1 OR order_count > 0"""
+
+PROMOTIONS_TO_SUBSIDY_REPORT = with_(LINES) + """, used AS (
+  SELECT 'activity' AS kind, activity_id AS id, activity AS reduce, * EXCLUDE (id) FROM lines
+  UNION ALL SELECT 'coupon', coupon_id, coupon, * EXCLUDE (id) FROM lines),
+names AS (SELECT 'activity' AS kind, activity_id AS id, min(activity_name) AS name FROM activity_rule GROUP BY ALL
+  UNION ALL SELECT 'coupon', id, min(coupon_name) FROM coupon_info GROUP BY ALL),
+stats AS (SELECT n, kind, id, count(DISTINCT order_id) AS orders, count(DISTINCT user_id) AS users, sum(original) AS original, sum(reduce) AS reduce
+  FROM used, (VALUES (1), (7), (30)) w(n) WHERE id IS NOT NULL AND date_id BETWEEN :as_of - n + 1 AND :as_of GROUP BY ALL)
+SELECT :as_of AS dt, n AS recent_days, kind AS promotion_kind, id AS promotion_id, name AS promotion_name, orders AS order_count,
+  users AS order_user_count, CAST(original AS DECIMAL(16,2)) AS original_amount, CAST(reduce AS DECIMAL(16,2)) AS reduce_amount,
+  CASE WHEN original <> 0 THEN CAST(CAST((reduce * 200 + original) * 100 AS BIGINT) // CAST(original * 200 AS BIGINT) / 100 AS DECIMAL(16,2)) END AS reduce_rate
+FROM stats LEFT JOIN names USING (kind, id)"""
+
 DWS_TRADE_USER_CART_ADD_1D = """WITH a AS (
   SELECT DISTINCT ON (id) * FROM cart_info WHERE ds = :as_of AND CAST(create_time AS DATE) = :as_of)
 SELECT user_id, count(*) AS cart_add_count_1d, CAST(sum(sku_num) AS BIGINT) AS cart_add_num_1d FROM a GROUP BY user_id"""

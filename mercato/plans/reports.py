@@ -293,3 +293,57 @@ def approx_category_buyers(sku_nd: DataFrame, rsd: float = APPROX_RSD) -> DataFr
         F.sum("order_count_30d").cast("long").alias("order_count"),
         F.approx_count_distinct("user_id", rsd).cast("long").alias("approx_user_count"),
     )
+
+
+def _orders_and_buyers(lines: DataFrame, keys: list[str], as_of, amounts: tuple[str, ...] = ()) -> DataFrame:
+    """Distinct orders, distinct buyers and summed ``amounts`` per ``keys`` over the last 1, 7 and 30 days.
+
+    Lines fold to orders, orders to buyers and buyers to groups, so a buyer or a group with very many lines is never
+    held by one task as rows.
+    """
+    windows = (1, 7, 30)
+    orders = lines.where(in_window("date_id", as_of, 30)).groupBy(*keys, "user_id", "order_id").agg(
+        *[F.max(in_window("date_id", as_of, n).cast("int")).alias(f"orders_{n}") for n in windows],
+        *[F.sum(F.when(in_window("date_id", as_of, n), F.col(a))).alias(f"{a}_{n}") for n in windows for a in amounts])
+    sums = [f"{a}_{n}" for n in windows for a in amounts]
+    buyers = orders.groupBy(*keys, "user_id").agg(
+        *[F.sum(f"orders_{n}").alias(f"orders_{n}") for n in windows],
+        *[F.max(f"orders_{n}").alias(f"buyers_{n}") for n in windows], *[F.sum(c).alias(c) for c in sums])
+    groups = buyers.groupBy(*keys).agg(
+        *[F.sum(f"orders_{n}").alias(f"orders_{n}") for n in windows],
+        *[F.coalesce(F.sum(F.when(F.col("user_id").isNotNull(), F.col(f"buyers_{n}"))), F.lit(0)).alias(f"buyers_{n}") for n in windows],
+        *[F.sum(c).alias(c) for c in sums])
+    return groups.select(*keys, F.inline(F.array(*[F.struct(
+        F.lit(n).alias("recent_days"), F.col(f"orders_{n}").alias("order_count"), F.col(f"buyers_{n}").alias("order_user_count"),
+        *[F.col(f"{a}_{n}").cast("decimal(16,2)").alias(a) for a in amounts]) for n in windows])))
+
+
+def order_stats_by_province_category(lines: DataFrame, sku_info: DataFrame, base_province: DataFrame, as_of) -> DataFrame:
+    """Orders and buyers per province and product category over the last 1, 7 and 30 days.
+
+    An order counts in every category it holds. Groups of the last 30 days have a 7-day row even if it is zero.
+    """
+    categories = [f"category{i}_{part}" for i in (1, 2, 3) for part in ("id", "name")]
+    skus = sku_info.select(F.col("id").alias("sku_id"), *categories)
+    stats = _orders_and_buyers(lines.join(skus, "sku_id", "left"), ["province_id", *categories], as_of)
+    names = base_province.select(F.col("id").alias("province_id"), F.col("name").alias("province_name"))
+    return _dt(stats.where("recent_days > 1 or order_count > 0").join(names, "province_id", "left").select(
+        "recent_days", "province_id", "province_name", *categories, "order_count", "order_user_count"), as_of)
+
+
+def subsidy_by_promotion(lines: DataFrame, activity_rule: DataFrame, coupon_info: DataFrame, as_of) -> DataFrame:
+    """What every activity and coupon sold and cost over the last 1, 7 and 30 days, with the share given away.
+
+    A line with both an activity and a coupon counts in both.
+    """
+    used = lines.select("user_id", "order_id", "date_id", F.col("split_original_amount").alias("original_amount"), F.inline(F.array(*[
+        F.struct(F.lit(kind).alias("promotion_kind"), F.col(f"{kind}_id").alias("promotion_id"),
+                 F.col(f"split_{kind}_amount").alias("reduce_amount")) for kind in ("activity", "coupon")])))
+    keys = ["promotion_kind", "promotion_id"]
+    stats = _orders_and_buyers(used.where("promotion_id is not null"), keys, as_of, ("original_amount", "reduce_amount"))
+    names = (activity_rule.select(F.lit("activity").alias("promotion_kind"), F.col("activity_id").alias("promotion_id"), F.col("activity_name").alias("name"))
+             .union(coupon_info.select(F.lit("coupon"), "id", "coupon_name")).groupBy(*keys).agg(F.min("name").alias("promotion_name")))
+    rate = rounded_rate(F.col("reduce_amount") * 100, F.col("original_amount") * 100)
+    return _dt(stats.where("order_count > 0").join(names, keys, "left").select(
+        "recent_days", "promotion_kind", "promotion_id", "promotion_name", "order_count", "order_user_count",
+        "original_amount", "reduce_amount", rate.alias("reduce_rate")), as_of)

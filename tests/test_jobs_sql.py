@@ -51,6 +51,8 @@ CASES = {
     "ads_order_by_province": R.ADS_ORDER_BY_PROVINCE,
     "ads_order_continuously_user_count": R.ADS_ORDER_CONTINUOUSLY_USER_COUNT,
     "ads_order_stats_by_cate": R.ADS_ORDER_STATS_BY_CATE,
+    "ads_order_stats_by_province_category": R.ADS_ORDER_STATS_BY_PROVINCE_CATEGORY,
+    "promotions_to_subsidy_report": R.PROMOTIONS_TO_SUBSIDY_REPORT,
     "ads_order_stats_by_tm": R.ADS_ORDER_STATS_BY_TM,
     "ads_order_to_pay_interval_avg": R.ADS_ORDER_TO_PAY_INTERVAL_AVG,
     "ads_page_path": R.ADS_PAGE_PATH,
