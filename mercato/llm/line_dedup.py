@@ -42,9 +42,10 @@ def line_digests(docs: DataFrame, fewest_words: int) -> DataFrame:
     return map_texts(keyed(docs), split, "_id long, _copy long, start int, end int, a long, b long")
 
 
-def remove_repeated_lines(docs: DataFrame, fewest_words: int = 5) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, fewest_words: int = 1) -> DataFrame:
     """``docs`` without repeated lines of ``fewest_words`` or more in ``text``, and with ``removed``: start, end and first_doc_id.
 
+    By default every line that isn't blank counts, as one word can be a whole line of text written without spaces.
     A removed line goes with its line break. Every row stays; a null text stays null. A null doc_id comes first, rows
     that share a doc_id are ordered by a hash of their text, and rows that share both count as one document. A column
     named removed is replaced.

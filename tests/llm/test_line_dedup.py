@@ -13,7 +13,7 @@ def plain(rows):
         at, kept, removed = 0, [], []
         for line in text.split("\n"):
             key = " ".join(line.lower().split())
-            if len(key.split()) >= 5 and key in seen:
+            if key and key in seen:
                 removed.append((at, at + len(line), seen[key]))
             else:
                 kept.append(line)
@@ -39,3 +39,10 @@ def test_odd_rows(corpus, prose):
     rows = sorted(((str(r.doc_id), r.text) for r in line_dedup.remove_repeated_lines(docs).collect()), key=str)
     assert rows == [("1", None), ("2", ""), ("3", ""), ("4", "rest"), ("4", "rest"), ("None", line)]
     assert line_dedup.remove_repeated_lines(corpus([])).count() == 0
+
+
+def test_short_lines_and_text_without_spaces(corpus):
+    chinese = "这一行文字没有空格但是很长所以算作一个词"  # made up for the test
+    docs = corpus([f"{chinese}\nAll rights reserved.\n\none", f"two\n\nall  rights reserved.\n{chinese}", "ONE\nthree"])
+    rows = sorted(line_dedup.remove_repeated_lines(docs).collect(), key=lambda r: r.doc_id)
+    assert [r.text for r in rows] == [f"{chinese}\nAll rights reserved.\n\none", "two\n\n", "three"]
