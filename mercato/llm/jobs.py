@@ -90,7 +90,7 @@ def text_fingerprints(spark: SparkSession, root: str) -> DataFrame:
 
 def license_notices(spark: SparkSession, root: str) -> DataFrame:
     """License notices in all documents, with their place and how much of the notice is there."""
-    return license_scan.find_notices(table(spark, root, "documents"), license_scan.NOTICES)
+    return license_scan.find_notices(table(spark, root, "documents"), license_scan.templates())
 
 
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
