@@ -1,11 +1,13 @@
-"""Word language model with interpolated modified Kneser-Ney smoothing, counted in Spark.
+"""Word language model of order three with interpolated modified Kneser-Ney smoothing, counted in Spark.
 
 The model is a folder of sorted hash arrays in the folder that all executors share. Workers map them into memory and
 look n-grams up by binary search, so a worker holds only the pages that it reads.
 
-Tasks count the word pairs of their texts first and send sorted arrays, not rows, dealt out by the pair's first word.
-The pairs of a very frequent first word are dealt out by both words, and its few totals are summed afterwards.
-A text ends with an end token, which counts as a word; its first word follows a mark for the start.
+Tasks count the word triples of their texts first and send sorted arrays, not rows, dealt out by the middle word. So all
+triples that share their first or their last two words meet. Those of a very frequent middle word are dealt out by the last
+two words, and the totals of their first two are summed afterwards. Triples count by how often they were seen, pairs by how
+many different words stand before them, and words by how many different words they follow.
+A text ends with an end token, which counts as a word; its first word follows two marks for the start.
 """
 
 from __future__ import annotations
@@ -24,15 +26,16 @@ from pyspark.sql import functions as F
 from mercato.llm.scratch import Scratch
 from mercato.llm.words import map_texts, mix, slices, words
 
-#: Of a word: its count, after how many different words it stands, and as a first word its tokens and its pairs seen once, twice and more often.
+#: Of a word: its count, after how many different words it stands, and as a pair's first word the sum of its pairs' counts and its pairs with a count of one, two and more.
 TOTALS = ["count", "preceded", "tokens", "once", "twice", "more"]
+SUMS = TOTALS[2:]
 START, END = np.uint64(1), np.uint64(2)
-HELD_WORDS = 4_000_000
-FREQUENT = 200  # a first word with more than one in so many of all tokens is dealt out by both words
+HELD_WORDS = 2_000_000
+FREQUENT = 200  # a middle word with more than one in so many of all tokens is dealt out together with the last
 
 
-def pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's predecessor and the token, for all texts in a row, and each text's number of tokens."""
+def triples(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The two tokens before each token and the token, for all texts in a row, and each text's number of tokens."""
     found = words(texts)
     counts = np.diff(found.first) + 1
     ends = np.cumsum(counts)
@@ -42,7 +45,9 @@ def pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     word[inner] = found.hashes
     before = np.roll(word, 1)
     before[ends - counts] = START
-    return before, word, counts
+    first = np.roll(before, 1)
+    first[ends - counts] = START
+    return first, before, word, counts
 
 
 def _sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -90,7 +95,7 @@ def _count_words(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for part in (p for b in batches for p in slices(b)):
-            word = pairs(part["text"])[1]
+            word = triples(part["text"])[2]
             held.append(_sums(word, np.ones(len(word), np.int64)))
             size += len(held[-1][0])
             if size > HELD_WORDS:
@@ -106,15 +111,14 @@ def _count_words(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _count_pairs(docs: DataFrame, shards: int, frequent: np.ndarray) -> DataFrame:
-    """(shard, before, word, count): sorted arrays of the pairs that a task has counted, as bytes."""
+def _count_triples(docs: DataFrame, shards: int, frequent: np.ndarray) -> DataFrame:
+    """(shard, ...): sorted arrays of the triples that a task has counted, as bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for part in (p for b in batches for p in slices(b)):
-            before, word, _ = pairs(part["text"])
-            held.append((before, word))
-            size += len(word)
+            held.append(triples(part["text"])[:3])
+            size += len(held[-1][0])
             if size > HELD_WORDS:
                 yield from out(held)
                 held, size = [], 0
@@ -122,31 +126,48 @@ def _count_pairs(docs: DataFrame, shards: int, frequent: np.ndarray) -> DataFram
             yield from out(held)
 
     def out(held: list) -> Iterator[pa.RecordBatch]:
-        before, word = (np.concatenate(x) for x in zip(*held))
+        columns = [np.concatenate(x) for x in zip(*held)]
         held.clear()
-        first, count = _distinct(before, word, np.ones(len(word), np.uint32))
-        before, word = before[first], word[first]
+        first, before, word, count = _distinct(*columns, np.ones(len(columns[0]), np.uint32))
         shard = shard_of(before, word, shards, frequent)
         order = np.argsort(shard, kind="stable")
         bounds = np.searchsorted(shard[order], np.arange(shards + 1))
         for s in np.flatnonzero(np.diff(bounds)):
             own = order[bounds[s] : bounds[s + 1]]
-            # each first word once, with its number of pairs; counts in one byte where they fit
-            heads, sizes = np.unique(before[own], return_counts=True)
-            counts = count[own]
-            counts = counts.astype(np.uint8) if counts.max() < 256 else counts
-            yield pa.record_batch([pa.array([s], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in (heads, sizes.astype(np.uint32), word[own], counts))],
-                                  ["shard", "heads", "sizes", "words", "counts"])
+            # the last two words once, with the number of their triples; counts in one byte where they fit
+            b, w = before[own], word[own]
+            heads = _changes(b, w)
+            sizes = np.diff(heads, append=len(own)).astype(np.uint32)
+            yield pa.record_batch([pa.array([s], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in (b[heads], w[heads], sizes, first[own], _small(count[own])))],
+                                  ["shard", "befores", "words", "sizes", "firsts", "counts"])
+
+    return docs.mapInArrow(run, "shard int, befores binary, words binary, sizes binary, firsts binary, counts binary")
+
+
+def _small(counts: np.ndarray) -> np.ndarray:
+    return counts.astype(np.uint8 if counts.max(initial=0) < 256 else np.uint32)
 
-    return docs.mapInArrow(run, "shard int, heads binary, sizes binary, words binary, counts binary")
 
+def _unsmall(raw: np.ndarray, n: int) -> np.ndarray:
+    """The ``n`` counts in the bytes that :func:`_small` made."""
+    return raw if len(raw) == n else raw.view(np.uint32)
 
-def _distinct(before: np.ndarray, word: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Places of the distinct pairs, sorted by first word, and the summed counts."""
-    order = np.lexsort((word, before))
-    b, w = before[order], word[order]
-    first = np.flatnonzero(np.append(True, (b[1:] != b[:-1]) | (w[1:] != w[:-1])))
-    return order[first], np.add.reduceat(count[order], first)
+
+def _changes(*columns: np.ndarray) -> np.ndarray:
+    """Places where a row of sorted columns differs from the one before."""
+    new = np.zeros(len(columns[0]), bool)
+    new[:1] = True
+    for x in columns:
+        new[1:] |= x[1:] != x[:-1]
+    return np.flatnonzero(new)
+
+
+def _distinct(first: np.ndarray, before: np.ndarray, word: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct triples, sorted by middle, last and first word, and their summed counts."""
+    order = np.lexsort((first, word, before))
+    first, before, word = first[order], before[order], word[order]
+    new = _changes(before, word, first)
+    return first[new], before[new], word[new], np.add.reduceat(count[order], new)
 
 
 def shard_of(before: np.ndarray, word: np.ndarray, shards: int, frequent: np.ndarray) -> np.ndarray:
@@ -154,10 +175,12 @@ def shard_of(before: np.ndarray, word: np.ndarray, shards: int, frequent: np.nda
     return (mix(key) % np.uint64(shards)).astype(np.int32)
 
 
-def _write_shards(counted: DataFrame, folder: str) -> DataFrame:
-    """Store every shard's pairs; returns partial sums: kind 0 of first words, 1 of second words, 2 of all pairs.
+def _write_shards(counted: DataFrame, folder: str, frequent: np.ndarray) -> DataFrame:
+    """Store every shard's triples and pairs; returns partial sums by kind.
 
-    The values are the tokens and the pairs seen once, twice and more often; of second words only the number of pairs.
+    Kind 0 is of pairs' first words and 3 of triples' first two words, if the second is frequent: the sum of the counts,
+    and how many are one, two and more. Kind 1 has the number of pairs of each last word. Kinds 2 and 4 have how many
+    triples and pairs have a count of 1 to 4.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,40 +191,58 @@ def _write_shards(counted: DataFrame, folder: str) -> DataFrame:
                     yield from out(shard, held)
                     held = []
                 shard = row["shard"]
-                own = np.frombuffer(row["words"], np.uint64)
-                before = np.repeat(np.frombuffer(row["heads"], np.uint64), np.frombuffer(row["sizes"], np.uint32))
-                counts = np.frombuffer(row["counts"], np.uint8 if len(row["counts"]) == len(own) else np.uint32)
-                held.append((before, own, counts.astype(np.int64)))
+                first, before, word = (np.frombuffer(row[n], np.uint64) for n in ("firsts", "befores", "words"))
+                sizes = np.frombuffer(row["sizes"], np.uint32)
+                counts = _unsmall(np.frombuffer(row["counts"], np.uint8), len(first))
+                held.append((first, np.repeat(before, sizes), np.repeat(word, sizes), counts.astype(np.uint32)))
         if held:
             yield from out(shard, held)
 
     def out(shard: int, held: list) -> Iterator[pa.RecordBatch]:
-        before, word, count = (np.concatenate(x) for x in zip(*held))
-        first, count = _distinct(before, word, count)
-        before, word = before[first], word[first]
-        key = _join(before, word)
-        order = np.argsort(key)
+        columns = [np.concatenate(x) for x in zip(*held)]
+        held.clear()
+        first, before, word, count = _distinct(*columns)
+        del columns
         attempt = TaskContext.get().taskAttemptId()
-        _save(folder, f"pairs-{shard}", key[order], attempt)
-        _save(folder, f"counts-{shard}", count[order].astype(np.float32), attempt)
-        seen = [(count == 1).astype(np.int64), (count == 2).astype(np.int64), (count > 2).astype(np.int64)]
-        heads = _sums(before, count, *seen)
-        yield table(0, *heads)
+
+        def save(name: str, key: np.ndarray, count: np.ndarray) -> None:
+            order = np.argsort(key)
+            _save(folder, f"{name}-{shard}", key[order], attempt)
+            _save(folder, f"{name}-counts-{shard}", _small(count[order]), attempt)
+
+        save("triples", _join(first, _join(before, word)), count)
+        yield classes(2, count)
+        often = np.isin(before, frequent)
+        yield table(3, *_sums(_join(first[often], before[often]), *spread(count[often])))
+        heads, *sums = _sums(_join(first[~often], before[~often]), *spread(count[~often]))
+        several = sums[0] > 1
+        _save(folder, f"heads-{shard}", heads[several], attempt)
+        _save(folder, f"heads-totals-{shard}", np.stack([x[several] for x in sums], 1), attempt)
+
+        new = _changes(before, word)
+        before, word, count = before[new], word[new], np.diff(new, append=len(before))
+        save("pairs", _join(before, word), count)
+        yield classes(4, count)
+        yield table(0, *_sums(before, *spread(count)))
         tails, n = _sums(word, np.ones(len(word), np.int64))
         yield table(1, tails, n, *[np.zeros(len(n), np.int64)] * 3)
-        # of all pairs, by how often they were seen: 1 to 4 times
-        yield table(2, np.arange(1, 5, dtype=np.uint64), np.bincount(np.minimum(count, 5), minlength=6)[1:5], *[np.zeros(4, np.int64)] * 3)
+
+    def spread(count: np.ndarray) -> list[np.ndarray]:
+        return [x.astype(np.int64) for x in (count, count == 1, count == 2, count > 2)]
+
+    def classes(kind: int, count: np.ndarray) -> pa.RecordBatch:
+        return table(kind, np.arange(1, 5, dtype=np.uint64), np.bincount(np.minimum(count, 5), minlength=6)[1:5], *[np.zeros(4, np.int64)] * 3)
 
     def table(kind: int, key: np.ndarray, *values: np.ndarray) -> pa.RecordBatch:
         return pa.record_batch([pa.array(np.full(len(key), kind, np.int32)), pa.array(key.view(np.int64)), *map(pa.array, values)],
-                               ["kind", "key", "tokens", "once", "twice", "more"])
+                               ["kind", "key", *SUMS])
 
     return (counted.repartition("shard").sortWithinPartitions("shard")
             .mapInArrow(run, "kind int, key long, tokens long, once long, twice long, more long"))
 
 
-def _write_words(rows: DataFrame, folder: str, shards: int) -> DataFrame:
-    """Store every word with TOTALS, and return how many words each task saw after 1 to 4 different words, and after more."""
+def _write_arrays(rows: DataFrame, folder: str, shards: int, name: str, columns: list[str]) -> DataFrame:
+    """Store ``columns`` by key, and return how many keys each task saw with 1 to 4, and with more, in the second column."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list] = {}
@@ -214,9 +255,9 @@ def _write_words(rows: DataFrame, folder: str, shards: int) -> DataFrame:
             key = own["key"].to_numpy().view(np.uint64)
             order = np.argsort(key)
             attempt = TaskContext.get().taskAttemptId()
-            _save(folder, f"words-{s}", key[order], attempt)
-            _save(folder, f"totals-{s}", np.stack([own[n].to_numpy()[order] for n in TOTALS], 1).astype(np.int64), attempt)
-            seen = np.bincount(np.minimum(own["preceded"].to_numpy(), 5), minlength=6)[1:]
+            _save(folder, f"{name}-{s}", key[order], attempt)
+            _save(folder, f"{name}-totals-{s}", np.stack([own[n].to_numpy()[order] for n in columns], 1).astype(np.int64), attempt)
+            seen = np.bincount(np.minimum(own[columns[1]].to_numpy(), 5), minlength=6)[1:]
             yield pa.record_batch([pa.array([1, 2, 3, 4, 5]), pa.array(seen)], ["preceded", "words"])
 
     return (rows.withColumn("shard", F.pmod("key", F.lit(shards)).cast("int")).repartition("shard")
@@ -241,6 +282,7 @@ class Model:
     tokens: int
     kinds: int
     pairs: int
+    triple_discounts: np.ndarray
     pair_discounts: np.ndarray
     word_discounts: np.ndarray
     spare: float  # what the discounts leave for all words alike
@@ -248,16 +290,33 @@ class Model:
     def totals(self, word: np.ndarray) -> np.ndarray:
         """TOTALS of each word, zeros for unknown ones."""
         found = np.zeros((len(word), len(TOTALS)), np.int64)
-        for own, at in self._find("words", word, word.view(np.int64) % self.shards):
-            found[own] = _load(self.folder, f"totals-{at[0]}", "i8").reshape(-1, len(TOTALS))[at[1]]
+        self._fill(found, "words", word, word.view(np.int64) % self.shards)
         return found
 
-    def counts(self, before: np.ndarray, word: np.ndarray) -> np.ndarray:
-        found = np.zeros(len(word), np.float32)
-        for own, at in self._find("pairs", _join(before, word), shard_of(before, word, self.shards, self.frequent)):
-            found[own] = _load(self.folder, f"counts-{at[0]}", "f4")[at[1]]
+    def heads(self, first: np.ndarray, before: np.ndarray) -> np.ndarray:
+        """SUMS over the triples that start with two words. Only those of several tokens are stored; other known pairs have one."""
+        found = np.zeros((len(first), len(SUMS)), np.int64)
+        start = (first == START) & (before == START) & (self.tokens > 0)
+        found[(start | (self.counts("pairs", _join(first, before), first, before) > 0)) & (before != END), :2] = 1
+        key, often = _join(first, before), np.isin(before, self.frequent)
+        for name, own in (("joint", np.flatnonzero(often)), ("heads", np.flatnonzero(~often))):
+            part = found[own]
+            shard = key[own].view(np.int64) % self.shards if name == "joint" else shard_of(before[own], before[own], self.shards, self.frequent)
+            self._fill(part, name, key[own], shard)
+            found[own] = part
         return found
 
+    def counts(self, name: str, key: np.ndarray, before: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Counts of the triples or pairs with these keys, which end with ``before`` and ``word``."""
+        found = np.zeros(len(key), np.int64)
+        for own, (s, at) in self._find(name, key, shard_of(before, word, self.shards, self.frequent)):
+            found[own] = _unsmall(_load(self.folder, f"{name}-counts-{s}", "u1"), len(_load(self.folder, f"{name}-{s}", "u8")))[at]
+        return found
+
+    def _fill(self, found: np.ndarray, name: str, key: np.ndarray, shard: np.ndarray) -> None:
+        for own, (s, at) in self._find(name, key, shard):
+            found[own] = _load(self.folder, f"{name}-totals-{s}", "i8").reshape(-1, found.shape[1])[at]
+
     def _find(self, name: str, key: np.ndarray, shard: np.ndarray) -> Iterator[tuple[np.ndarray, tuple[int, np.ndarray]]]:
         """Per shard: which keys are in its array, and where."""
         order = np.argsort(shard, kind="stable")
@@ -270,16 +329,20 @@ class Model:
                 here = keys[np.minimum(at, len(keys) - 1)] == key[own]
                 yield own[here], (int(s), at[here])
 
-    def log10(self, before: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """log10 of each token's probability after its predecessor, and how often training has the token."""
+    def log10(self, first: np.ndarray, before: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """log10 of each token's probability after the two before it, and how often training has the token."""
         kinds, each = np.unique(np.concatenate([before, word]), return_inverse=True)
         totals = self.totals(kinds)
         head, own = totals[each[: len(before)]], totals[each[len(before) :]]
         preceded = own[:, 1]
-        low = (np.maximum(preceded - self.word_discounts[np.minimum(preceded, 3)], 0) + self.spare / (self.kinds + 1)) / max(self.pairs, 1)
-        count = self.counts(before, word).astype(float)
-        high = np.maximum(count - self.pair_discounts[np.minimum(count, 3).astype(int)], 0) + head[:, 3:] @ self.pair_discounts[1:] * low
-        return np.log10(np.where(head[:, 2] > 0, high / np.maximum(head[:, 2], 1), low)), own[:, 0]
+        chance = (np.maximum(preceded - self.word_discounts[np.minimum(preceded, 3)], 0) + self.spare / (self.kinds + 1)) / max(self.pairs, 1)
+        pair = _join(before, word)
+        for name, key, sums, off in (("pairs", pair, head[:, 2:], self.pair_discounts),
+                                     ("triples", _join(first, pair), self.heads(first, before), self.triple_discounts)):
+            count = self.counts(name, key, before, word)
+            high = np.maximum(count - off[np.minimum(count, 3)], 0) + sums[:, 1:] @ off[1:] * chance
+            chance = np.where(sums[:, 0] > 0, high / np.maximum(sums[:, 0], 1), chance)
+        return np.log10(chance), own[:, 0]
 
 
 def train(docs: DataFrame, scratch: Scratch) -> Model:
@@ -292,18 +355,21 @@ def train(docs: DataFrame, scratch: Scratch) -> Model:
     frequent = np.append(np.array(frequent, np.int64).view(np.uint64), START)
     shards = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), tokens // HELD_WORDS + 1)
     folder = f"{scratch.folder}/model"
-    sums = scratch.keep(_write_shards(_count_pairs(docs, shards, frequent), folder), "pair-sums")
-    seen = {r.key: r.n for r in sums.where("kind = 2").groupBy("key").agg(F.sum("tokens").alias("n")).collect()}
+    sums = scratch.keep(_write_shards(_count_triples(docs, shards, frequent), folder, frequent), "pair-sums")
+    seen = {(r.kind, r.key): r.n for r in sums.where("kind in (2, 4)").groupBy("kind", "key").agg(F.sum("tokens").alias("n")).collect()}
+    joint = sums.where("kind = 3").groupBy("key").agg(*(F.sum(n).alias(n) for n in SUMS)).where("tokens > 1")
+    _write_arrays(joint, folder, shards, "joint", SUMS).agg(F.sum("words")).collect()
     zero = F.lit(0).cast("long")
     rows = vocabulary.select(F.col("word").alias("key"), "count", *(zero.alias(n) for n in TOTALS[1:]))
     rows = rows.union(sums.where("kind = 0").select("key", zero, zero, "tokens", "once", "twice", "more"))
     rows = rows.union(sums.where("kind = 1").select("key", zero, "tokens", zero, zero, zero, zero))
-    preceded = _write_words(rows.groupBy("key").agg(*(F.sum(n).alias(n) for n in TOTALS)), folder, shards)
+    preceded = _write_arrays(rows.groupBy("key").agg(*(F.sum(n).alias(n) for n in TOTALS)), folder, shards, "words", TOTALS)
     classes = {r.preceded: r.n for r in preceded.groupBy("preceded").agg(F.sum("words").alias("n")).collect()}
     classes = np.array([classes.get(i, 0) for i in range(1, 6)])
     off = discounts(classes[:4])
     n_pairs = sums.where("kind = 1").agg(F.coalesce(F.sum("tokens"), F.lit(0))).first()[0]
-    return Model(folder, shards, frequent, tokens, kinds, n_pairs, discounts(np.array([seen.get(i, 0) for i in range(1, 5)])), off,
+    return Model(folder, shards, frequent, tokens, kinds, n_pairs,
+                 *(discounts(np.array([seen.get((kind, i), 0) for i in range(1, 5)])) for kind in (2, 4)), off,
                  float(off[1] * classes[0] + off[2] * classes[1] + off[3] * classes[2:].sum()) or 1.0)
 
 
@@ -313,8 +379,8 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
     The base is the tokens' own frequency with 0.1 added to every count. Null and empty texts are the end token alone.
     """
     def run(part: pa.RecordBatch) -> pa.RecordBatch:
-        before, word, n = pairs(part["text"])
-        own, count = model.log10(before, word)
+        *tokens, n = triples(part["text"])
+        own, count = model.log10(*tokens)
         base = np.log10((count + 0.1) / (model.tokens + 0.1 * (model.kinds + 1)))
         first = np.cumsum(n) - n
         sums = (np.add.reduceat(x, first) for x in ((count > 0).astype(np.int64), base, own))

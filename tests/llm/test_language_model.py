@@ -17,12 +17,14 @@ from mercato.llm.words import words
 def plain(train, texts):
     """Scores by a plain implementation; words are compared in lower case."""
     tokens = lambda t: [*(t or "").lower().split(), "</s>"]
-    pairs = Counter(p for t in train for p in zip(["<s>", *tokens(t)], tokens(t)))
+    runs = lambda t: list(zip(["<s>", "<s>", *tokens(t)], ["<s>", *tokens(t)], tokens(t)))
+    triples = Counter(r for t in train for r in runs(t))
+    pairs = Counter((v, w) for _, v, w in triples)
     count = Counter(w for t in train for w in tokens(t))
     preceded = Counter(w for _, w in pairs)
     after = defaultdict(list)
-    for (h, _), c in pairs.items():
-        after[h].append(c)
+    for (*h, _), c in [*triples.items(), *pairs.items()]:
+        after[tuple(h)].append(c)
 
     def discount(counts):
         n = Counter(counts)
@@ -30,21 +32,21 @@ def plain(train, texts):
         d = [min(max(i - (i + 1) * y * n[i + 1] / n[i] if n[i] else i / 2, 0.1), i) for i in (1, 2, 3)]
         return lambda c: d[min(c, 3) - 1] if c else 0
 
-    high, low = discount(pairs.values()), discount(preceded.values())
+    top, high, low = (discount(c.values()) for c in (triples, pairs, preceded))
     spare = sum(low(c) for c in preceded.values())
 
-    def probability(h, w):
+    def probability(u, v, w):
         own = (preceded[w] - low(preceded[w]) + spare / (len(count) + 1)) / len(pairs)
-        if h not in after:
-            return own
-        c = pairs[h, w]
-        return (c - high(c) + sum(map(high, after[h])) * own) / sum(after[h])
+        for head, c, off in (((v,), pairs[v, w], high), ((u, v), triples[u, v, w], top)):
+            if head in after:
+                own = (c - off(c) + sum(map(off, after[head])) * own) / sum(after[head])
+        return own
 
     total = count.total()
     for t in texts:
         own = tokens(t)
         base = sum(math.log10((count[w] + 0.1) / (total + 0.1 * (len(count) + 1))) for w in own)
-        yield len(own), sum(count[w] > 0 for w in own), base, sum(math.log10(probability(h, w)) for h, w in zip(["<s>", *own], own))
+        yield len(own), sum(count[w] > 0 for w in own), base, sum(math.log10(probability(*r)) for r in runs(t))
 
 
 @pytest.mark.parametrize("held", [language_model.HELD_WORDS, 50])
@@ -63,8 +65,9 @@ def test_probabilities_sum_to_one(spark, corpus, prose):
     with Scratch(spark) as scratch:
         model = language_model.train(corpus(train), scratch)
         kinds = np.append(np.unique(words(pa.array(train)).hashes), [language_model.END, np.uint64(99)])
-        for head in (kinds[0], language_model.START, np.uint64(99)):
-            assert (10 ** model.log10(np.full(len(kinds), head), kinds)[0]).sum() == pytest.approx(1)
+        start, (first, before, _, _) = language_model.START, language_model.triples(pa.array(train))
+        for head in [(start, start), (start, before[1]), (first[9], before[9]), (np.uint64(99), kinds[0]), (kinds[0], np.uint64(99))]:
+            assert (10 ** model.log10(*(np.full(len(kinds), h) for h in head), kinds)[0]).sum() == pytest.approx(1)
 
 
 def test_empty_tables(spark, corpus):
