@@ -29,20 +29,40 @@ def with_fingerprint(docs: DataFrame, text: str, name: str) -> DataFrame:
             .drop("_words", "_runs", "_below"))
 
 
-def likeness(a: Column, b: Column) -> Column:
-    """Estimated Jaccard similarity of the shingle sets behind two fingerprints; 1 for two empty ones.
+def merge(*parts: Column) -> Column:
+    """The fingerprint of all shingles behind the given ones together: the same as if they had been hashed at once."""
+    hashes = F.sort_array(F.array_distinct(F.flatten(F.array(*parts))))
+    below = F.filter(hashes, lambda h: h < RANGE // SHARE)
+    return F.when(F.size(below) >= FEWEST, below).otherwise(F.slice(hashes, 1, FEWEST))
 
-    Both hold all hashes up to some bound; the estimate uses what both hold up to the smaller one.
-    """
+
+def _compared(a: Column, b: Column) -> tuple[Column, Column, Column]:
+    """How many hashes are shared, and how many each has, up to the smaller of the bounds to which both hold all."""
     def bound(x: Column) -> Column:
         return F.when(F.size(x) < FEWEST, F.lit(RANGE)).otherwise(F.greatest(F.lit(RANGE // SHARE - 1), F.element_at(x, -1)))
 
     both = F.least(bound(a), bound(b))
     shared = F.size(F.filter(F.array_intersect(a, b), lambda h: h <= both))
-    total = F.size(F.filter(a, lambda h: h <= both)) + F.size(F.filter(b, lambda h: h <= both)) - shared
+    return shared, F.size(F.filter(a, lambda h: h <= both)), F.size(F.filter(b, lambda h: h <= both))
+
+
+def likeness(a: Column, b: Column) -> Column:
+    """Estimated Jaccard similarity of the shingle sets behind two fingerprints; 1 for two empty ones."""
+    shared, own, other = _compared(a, b)
+    total = own + other - shared
     return F.when(total == 0, F.lit(1.0)).otherwise(shared / total)
 
 
+def containment(a: Column, b: Column) -> Column:
+    """Estimated share of the smaller text's shingles that the other text has too, however much longer that is.
+
+    1 if a text is empty; null if the smaller one is so short that none of its hashes can be compared.
+    """
+    shared, own, other = _compared(a, b)
+    fewer = F.least(own, other)
+    return F.when((F.size(a) == 0) | (F.size(b) == 0), F.lit(1.0)).when(fewer > 0, shared / fewer)
+
+
 def as_text(fingerprint: Column) -> Column:
     """The hashes as twelve hexadecimal digits each, in order."""
     return F.array_join(F.transform(fingerprint, lambda h: F.lower(F.lpad(F.hex(h), 12, "0"))), "")
@@ -51,8 +71,8 @@ def as_text(fingerprint: Column) -> Column:
 def compare_edited(docs: DataFrame) -> DataFrame:
     """Fingerprints of every text and of its edited text, whose last quarter is the start of the next document.
 
-    Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited and near_next, one row per
-    row of ``docs`` (doc_id, text). The next document has the next doc_id; the first one follows the last. Null texts
+    Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited and near_next (likeness),
+    within_edited and within_next (containment), one row per row of ``docs`` (doc_id, text). The next document has the next doc_id; the first one follows the last. Null texts
     are empty, a null doc_id comes first, and rows that share a doc_id are ordered by their text.
 
     Documents are dealt into ranges of ids, and the first of each range is also sent, as a guest, to the end of the
@@ -81,4 +101,5 @@ def compare_edited(docs: DataFrame) -> DataFrame:
     return rows.select(
         "doc_id", "n_chars", F.sha2("_edited", 256).alias("edited_sha256"), as_text(F.col("_own")).alias("fingerprint"),
         as_text(F.col("_other")).alias("edited_fingerprint"), likeness(F.col("_own"), F.col("_other")).alias("near_edited"),
-        likeness(F.col("_own"), F.col("_follower")).alias("near_next"))
+        likeness(F.col("_own"), F.col("_follower")).alias("near_next"),
+        containment(F.col("_own"), F.col("_other")).alias("within_edited"), containment(F.col("_own"), F.col("_follower")).alias("within_next"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import pytest
+from pyspark.sql import functions as F
 
 from mercato.llm import fingerprints
 from tests.llm.test_jaccard_join import shingles
@@ -51,3 +52,26 @@ def test_equal_texts_have_equal_fingerprints(corpus, prose):
     rows = fingerprints.compare_edited(corpus([prose(900, 1), "a b", prose(900, 1).upper(), prose(900, 2)])).collect()
     marks = {r.doc_id: r.fingerprint for r in rows}
     assert marks[0] == marks[2] != marks[3] and marks[1]
+
+
+def test_short_text_in_a_long_one(corpus, prose):
+    short = prose(100, 1)
+    rows = fingerprints.compare_edited(corpus([short, f"{prose(9000, 2)} {short} {prose(11000, 3)}", prose(100, 4), ""])).collect()
+    found = {r.doc_id: r for r in rows}
+    assert found[0].near_next < 0.05 and found[0].within_next == 1
+    assert found[1].within_next == 0 and found[2].within_next == found[3].within_next == 1
+    assert 0.5 < found[1].within_edited < 1
+
+
+def test_merged_parts_equal_the_whole(spark, prose):
+    rows = []
+    for n in (12, 70, 300, 900, 5000):
+        words = prose(n, n).split()
+        a, b = n // 10, n // 2
+        # parts share four words, so that no shingle is lost between them
+        rows.append([" ".join(w) for w in (words, words[: a + 4], words[a : b + 4], words[b:])])
+    docs = spark.createDataFrame(rows, "whole string, a string, b string, c string")
+    for name in docs.columns:
+        docs = fingerprints.with_fingerprint(docs, name, f"_{name}")
+    merged = fingerprints.merge(F.col("_a"), F.col("_b"), F.col("_c"))
+    assert all(r.merged == r._whole for r in docs.select("_whole", merged.alias("merged")).collect())
