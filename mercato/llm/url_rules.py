@@ -40,7 +40,7 @@ def tokens(host: Column, path: Column) -> Column:
 def mine(labelled: DataFrame, support: float, confidence: float) -> DataFrame:
     """(token, needs, verdict, confidence, support) from ``labelled`` (tokens, verdict), indexed by the rarest token.
 
-    A rule is left out if a part of its tokens predicts as well.
+    A rule is left out if a part of its tokens has a rule with the same verdict and at least its confidence.
     """
     label = F.concat(F.lit("verdict:"), "verdict")
     model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(
@@ -50,7 +50,11 @@ def mine(labelled: DataFrame, support: float, confidence: float) -> DataFrame:
     single = model.freqItemsets.where("size(items) = 1").select(F.col("items")[0].alias("token"), "freq")
     keyed = (rules.withColumn("token", F.explode("needs")).join(single, "token")
              .groupBy("needs", "verdict", "confidence", "support").agg(F.min_by("token", F.struct("freq", "token")).alias("token")))
-    return keyed.select("token", "needs", "verdict", "confidence", "support")
+    index = keyed.select("token", "needs", "verdict", "confidence", "support").checkpoint()
+    part = index.select("token", F.col("needs").alias("fewer"), "verdict", F.col("confidence").alias("reached"))
+    spare = (index.select(F.explode("needs").alias("token"), "needs", "verdict", "confidence").join(part, ["token", "verdict"])
+             .where((F.size("fewer") < F.size("needs")) & (F.col("reached") >= F.col("confidence")) & (F.size(F.array_except("fewer", "needs")) == 0)))
+    return index.join(spare.select("needs", "verdict").distinct(), ["needs", "verdict"], "left_anti").select(index.columns)
 
 
 def judge(pages: DataFrame, rules: dict[str, str], support: float = 0.01, confidence: float = 0.8, otherwise: str = "allow") -> DataFrame:

@@ -41,3 +41,10 @@ def test_nothing_to_learn_from(spark):
     pages = spark.createDataFrame([("http://a.com/x",)], "url string")
     assert [r.verdict for r in url_rules.judge(pages, URL_RULES).collect()] == ["allow"]
     assert url_rules.judge(pages.limit(0), URL_RULES).count() == 0
+
+
+def test_rules_that_add_nothing_are_left_out(spark):
+    rows = [(["a", "b", "c"], "block")] * 8 + [(["a", "d"], "block")] * 2 + [(["b"], "allow")] * 4 + [(["b", "c"], "allow")]
+    rules = url_rules.mine(spark.createDataFrame(rows, "tokens array<string>, verdict string"), 0.1, 0.6).collect()
+    # c alone is right in 8 of 9 cases, b in 8 of 13; b with c is no better than c
+    assert sorted((r.needs, r.verdict) for r in rules) == [([t], "block") for t in "abcd"]
