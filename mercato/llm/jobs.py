@@ -11,14 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercato.llm import (
+    byte_bpe,
     decontamination,
     fingerprints,
     jaccard_join,
     language_model,
     license_scan,
     line_dedup,
+    merkle,
     packing,
     quality,
+    resampling,
     substring_dedup,
     url_rules,
 )
@@ -110,3 +113,43 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
         return language_model.score(docs, model).select(
             "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
             "base_score", "score").checkpoint()
+
+
+#: How texts are cut into pieces for the byte-level vocabularies: English endings, words, numbers, signs and white space.
+PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def byte_tokenizer() -> str:
+    """The vocabulary for many languages in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), encoding="ascii") as file:
+        return file.read()
+
+
+def token_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's token ids and of the text that they decode to."""
+    vocabulary = byte_tokenizer()
+    ids = byte_bpe.encode(table(spark, root, "documents").select("doc_id", "text"), vocabulary, PIECES).drop("text")
+    return byte_bpe.decode(ids, vocabulary).select(
+        "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def benchmark_like_sample(spark: SparkSession, root: str) -> DataFrame:
+    """A tenth of the documents of 20 words or more, drawn by how much their words resemble the benchmark's."""
+    return resampling.resample(table(spark, root, "documents"), table(spark, root, "benchmark"), percent=10, longest=1,
+                               buckets=10_000, fewest_words=20, seed=2024)
+
+
+def manifest_proofs(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's proof against the root of the corpus, checked on rows half of which lost their line breaks.
+
+    Those are the rows whose id has an even CRC-32.
+    """
+    docs = table(spark, root, "documents")
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    damaged = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    rows = docs.select("source", "doc_id", merkle.record_digest(*fields).alias("leaf"),
+                       merkle.record_digest(*fields[:-1], damaged).alias("found"))
+    return merkle.prove(rows, "source", "doc_id", "leaf").select(
+        "doc_id", "leaf", "subroot", "root", merkle.digest(merkle.siblings("proof")).alias("proof_sha256"),
+        merkle.fold(F.col("found"), "proof").alias("folded_root")).withColumn("verified", F.col("folded_root") == F.col("root"))
