@@ -54,7 +54,7 @@ def table_checks(name: str, table: DataFrame, as_of) -> DataFrame:
     key = day.columns[0]
     columns = list(day.columns)
     if name == "z_log":
-        day = day.withColumn("_ts", F.from_json(F.col("log"), "ts BIGINT")["ts"])
+        day = clicklog.parse(day).withColumn("_ts", F.col("j.ts")).drop("j")
         event_day = F.to_date(local_time_from_epoch_ms("_ts"))
     elif name in EVENT_TIME:
         event_day = F.to_date(F.coalesce(*[F.col(c) for c in EVENT_TIME[name]]))

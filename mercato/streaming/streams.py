@@ -52,14 +52,11 @@ def _run(query) -> None:
 def page_view_stream(spark: SparkSession, log_path: str, sink: str, checkpoint: str, max_files: int | None = None) -> None:
     """Append page views of newly arrived log rows to ``sink`` (parquet, partitioned by date_id).
 
-    Rows equal in (log, ds) count once even across batches: the stream keeps a
-    de-duplication state keyed by the load day and a SHA-256 of the line (a
-    RocksDB state store keeps that state on disk at scale). Nothing is dropped
-    for lateness, since there is no watermark.
+    Rows equal in (log, ds) count once even across batches: the stream's state holds the load day and a 128-bit key of
+    each line, not its text. Nothing is dropped for lateness, since there is no watermark.
     """
-    raw = _stream(spark, log_path, max_files)
-    keyed = raw.withColumn("_key", F.sha2(F.col("log"), 256)).dropDuplicates(["ds", "_key"]).drop("_key")
-    views = clicklog.page_views(keyed)
+    lines = clicklog.page_views_of_lines(_stream(spark, log_path, max_files))
+    views = lines.dropDuplicates(["ds", *clicklog.LINE_KEY]).drop(*clicklog.LINE_KEY)
     query = (
         views.writeStream.format("parquet").option("checkpointLocation", checkpoint).partitionBy("date_id")
         .trigger(availableNow=True).start(sink)
