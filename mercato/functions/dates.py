@@ -61,6 +61,11 @@ def epoch_seconds(ts: str) -> Column:
     return F.expr(f"timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{ts}`)")
 
 
+def epoch_micros(ts: str) -> Column:
+    """Microseconds of the wall-clock ``timestamp_ntz`` column ``ts`` since 1970-01-01 00:00."""
+    return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{ts}`)")
+
+
 def minute_bucket(ts: str) -> Column:
     """Minutes since 1970 of the ``timestamp_ntz`` column ``ts``: a chunk key that grows with time."""
     return F.expr(f"timestampdiff(MINUTE, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{ts}`)")

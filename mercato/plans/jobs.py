@@ -16,9 +16,9 @@ from functools import wraps
 from pyspark.sql import DataFrame, SparkSession
 
 from mercato.functions.dates import as_date, shift
-from mercato.plans import dimensions, facts, pipeline, reports, summaries
+from mercato.plans import dimensions, facts, insights, pipeline, reports, summaries
 from mercato.sources import clicklog
-from mercato.sources.tables import Sources, latest_common_load_day, loaded_until
+from mercato.sources.tables import Sources, latest_common_load_day
 
 
 def resolve_day(spark: SparkSession, root: str, as_of=None):
@@ -50,7 +50,8 @@ def _lines(src: Sources, d, first_day=None, last_day=None) -> DataFrame:
 
 
 def _views_until(src: Sources, d) -> DataFrame:
-    return clicklog.page_views(loaded_until(src.z_log, d))
+    """Page views of all load days by ``d``; only days not stored yet are parsed."""
+    return pipeline.Run(pipeline.Warehouse(src.spark, src.root), d).views()
 
 
 # ---------------------------------------------------------------- dimensions
@@ -425,6 +426,25 @@ def ads_user_stats(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     return reports.user_stats(summaries.user_login_td(src.user_info, _all_logins(src, d), d), d)
 
 
+@stored
+def orders_to_channel_attribution(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    src, d = _ctx(spark, root, as_of)
+    return insights.orders_by_channel(src.order_info, _views_until(src, d), d)
+
+
+@stored
+def log_to_ad_slot_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    src, d = _ctx(spark, root, as_of)
+    run = pipeline.Run(_warehouse(spark, root), d)
+    return insights.ads_by_slot(run.from_log("dwd_traffic_ad_event_inc", insights.ad_events), src.promotion_pos, d)
+
+
+def skus_bought_together(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """SKU pairs bought in one order within the last 30 days."""
+    src, d = _ctx(spark, root, as_of)
+    return insights.skus_bought_together(_lines(src, d, shift(d, -29), d), src.sku_info)
+
+
 def user_longest_order_streak(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Each buyer's longest run of consecutive order days in the last 30 days."""
     src, d = _ctx(spark, root, as_of)

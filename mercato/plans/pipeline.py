@@ -23,7 +23,7 @@ from pyspark.errors import AnalysisException
 
 from mercato.functions.dates import as_date, day_lit, shift
 from mercato.operators.windows import in_window
-from mercato.plans import dimensions, facts, quality, reports, summaries
+from mercato.plans import dimensions, facts, insights, quality, reports, summaries
 from mercato.session import warehouse_dir
 from mercato.sources import clicklog
 from mercato.sources.storage import (
@@ -197,26 +197,32 @@ class Run:
         return self._lines30
 
     def views(self) -> DataFrame:
-        """Page views of every load day by D, with their load day ``ds``.
-
-        Load days whose page-view facts are already written (recorded in the
-        manifest) are read from that table, which is columnar and partitioned
-        by load and business day; only the other load days are parsed from
-        the raw JSON log. So a warehouse kept day by day parses each log line
-        once, instead of re-parsing its whole history for every lifetime
-        summary.
-        """
+        """Page views of every load day by D, with their load day ``ds``."""
         if self._views is None:
-            raw = loaded_until(self.src.z_log, self.d)
-            built = self.wh.recorded_days("dwd_traffic_page_view_inc", self.d)
-            if not built:
-                self._views = clicklog.page_views(raw)
-            else:
-                parsed = clicklog.page_views(raw.where(~F.col("ds").isin(built)))
-                stored = self.wh.read("dwd_traffic_page_view_inc").where(F.col("ds").isin(built))
-                self._views = stored.select(*parsed.columns).unionByName(parsed)
+            self._views = self.from_log("dwd_traffic_page_view_inc", clicklog.page_views)
         return self._views
 
+    def from_log(self, name: str, build: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Stored table ``name`` of everything that ``build`` finds in log lines loaded by D.
+
+        The table is partitioned by load day ``ds`` and business day ``date_id``. Load days not yet recorded in the
+        manifest are parsed in one pass and stored first, so each log line is parsed once, whichever jobs need it.
+        """
+        raw = loaded_until(self.src.z_log, self.d)
+        fresh = build(raw)
+        missing = {r["ds"] for r in raw.select("ds").distinct().collect()} - set(self.wh.recorded_days(name, self.d))
+        table = self.wh.path(name)
+        schema = T.StructType([f for f in fresh.schema if f.name not in ("ds", "date_id")]).add("ds", "date").add("date_id", "date")
+        if missing:
+            (build(raw.where(F.col("ds").isin(missing))).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("ds", "date_id").parquet(table))
+            stored = self.wh.spark.read.schema(schema).parquet(table).where(F.col("ds").isin(missing))
+            counts = dict(stored.groupBy("ds").count().collect())
+            self.wh.record_many([(d, name, counts.get(d, 0)) for d in sorted(missing)])
+        if not table_exists(self.wh.spark, table):
+            return fresh
+        return self.wh.spark.read.schema(schema).parquet(table).where(F.col("ds") <= day_lit(self.d)).select(*fresh.columns)
+
     def day(self, name: str, day=None, column: str = "ds") -> DataFrame:
         """Partition ``day`` (default D) of an already written table."""
         df = self.wh.read(name)
@@ -346,6 +352,10 @@ EXTRA_JOBS: dict[str, Job] = {
         r.lines30(), r.src.sku_info, r.src.base_province, r.d), "report"),
     "promotions_to_subsidy_report": Job("promotions_to_subsidy_report", lambda r: reports.subsidy_by_promotion(
         r.lines30(), r.src.activity_rule, r.src.coupon_info, r.d), "report"),
+    "orders_to_channel_attribution": Job("orders_to_channel_attribution", lambda r: insights.orders_by_channel(
+        r.src.order_info, r.views(), r.d), "report"),
+    "log_to_ad_slot_report": Job("log_to_ad_slot_report", lambda r: insights.ads_by_slot(
+        r.from_log("dwd_traffic_ad_event_inc", insights.ad_events), r.src.promotion_pos, r.d), "report"),
 }
 
 

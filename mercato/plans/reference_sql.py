@@ -541,3 +541,36 @@ def report_history(as_of, offsets=(-2, -1, 0)) -> str:
     """Stored history of the new-buyer report after running it for D plus each of ``offsets`` days."""
     parts = [render(ADS_NEW_ORDER_USER_STATS, as_of, o) for o in sorted(set(offsets))]
     return "\nUNION ALL\n".join(f"SELECT * FROM ({p})" for p in parts)
+
+
+ORDERS_TO_CHANNEL_ATTRIBUTION = with_(VIEWS_UNTIL) + """, seen AS (
+  SELECT user_id, view_time, min(channel) AS channel FROM views WHERE user_id IS NOT NULL GROUP BY ALL),
+orders AS (SELECT DISTINCT ON (id) id, CAST(user_id AS VARCHAR) AS user_id, create_time, total_amount FROM order_info
+  WHERE ds <= :as_of AND CAST(create_time AS DATE) BETWEEN :as_of - 29 AND :as_of),
+credited AS (SELECT o.*, s.channel FROM orders o ASOF LEFT JOIN seen s ON o.user_id = s.user_id AND o.create_time >= s.view_time)
+SELECT :as_of AS dt, n AS recent_days, channel, count(*) AS order_count, count(DISTINCT user_id) AS order_user_count,
+  CAST(sum(total_amount) AS DECIMAL(16,2)) AS order_total_amount
+FROM credited, (VALUES (1), (7), (30)) w(n) WHERE CAST(create_time AS DATE) > :as_of - n GROUP BY ALL"""
+
+SKUS_BOUGHT_TOGETHER = with_(LINES) + """, basket AS (
+  SELECT DISTINCT order_id, sku_id FROM lines WHERE date_id BETWEEN :as_of - 29 AND :as_of),
+each AS (SELECT sku_id, count(*) AS n FROM basket GROUP BY ALL),
+pairs AS (SELECT a.sku_id AS a, b.sku_id AS b, count(*) AS n FROM basket a JOIN basket b ON a.order_id = b.order_id AND a.sku_id < b.sku_id GROUP BY ALL)
+SELECT a AS sku_id_a, s.sku_name AS sku_name_a, b AS sku_id_b, t.sku_name AS sku_name_b, p.n AS order_count, p.n / x.n AS confidence_ab,
+  p.n / y.n AS confidence_ba, p.n * (SELECT count(DISTINCT order_id) FROM basket) / (x.n * y.n) AS lift
+FROM pairs p JOIN each x ON x.sku_id = a JOIN each y ON y.sku_id = b LEFT JOIN sku_info s ON s.id = a LEFT JOIN sku_info t ON t.id = b"""
+
+LOG_TO_AD_SLOT_REPORT = """WITH lines AS (
+  SELECT CAST(log AS JSON) AS j FROM (SELECT DISTINCT log, ds FROM z_log WHERE ds <= :as_of AND json_valid(log))),
+dated AS (SELECT j, j->>'$.common.mid' AS device, CAST(epoch_ms(CAST(j->'$.ts' AS BIGINT)) + INTERVAL 8 HOUR AS DATE) AS day
+  FROM lines WHERE json_type(j) = 'OBJECT' AND json_type(j, '$.ts') IN ('BIGINT', 'UBIGINT')),
+shown AS (SELECT day, device, unnest(CAST(j->'$.displays' AS JSON[])) AS d FROM dated WHERE json_type(j, '$.displays') = 'ARRAY'),
+events AS (
+  SELECT day, device, d->>'$.pos_id' AS pos_id, 1 AS display, 0 AS click FROM shown WHERE json_type(d, '$.pos_id') IN ('BIGINT', 'UBIGINT')
+  UNION ALL SELECT day, device, j->>'$.page.from_pos_id', 0, 1 FROM dated WHERE j->>'$.page.from_pos_id' <> '' AND json_type(j, '$.page') = 'OBJECT'),
+stats AS (SELECT n, pos_id, sum(display) AS displays, sum(click) AS clicks,
+    count(DISTINCT CASE WHEN display = 1 THEN device END) AS d1, count(DISTINCT CASE WHEN click = 1 THEN device END) AS d2
+  FROM events, (VALUES (1), (7), (30)) w(n) WHERE day BETWEEN :as_of - n + 1 AND :as_of GROUP BY ALL)
+SELECT :as_of AS dt, n AS recent_days, pos_id, pos_location, pos_type, promotion_type, CAST(displays AS BIGINT) AS display_count,
+  CAST(clicks AS BIGINT) AS click_count, d1 AS display_device_count, d2 AS click_device_count
+FROM stats LEFT JOIN promotion_pos p ON CAST(p.id AS VARCHAR) = pos_id"""

@@ -56,6 +56,9 @@ CASES = {
     "ads_order_stats_by_tm": R.ADS_ORDER_STATS_BY_TM,
     "ads_order_to_pay_interval_avg": R.ADS_ORDER_TO_PAY_INTERVAL_AVG,
     "ads_page_path": R.ADS_PAGE_PATH,
+    "orders_to_channel_attribution": R.ORDERS_TO_CHANNEL_ATTRIBUTION,
+    "skus_bought_together": R.SKUS_BOUGHT_TOGETHER,
+    "log_to_ad_slot_report": R.LOG_TO_AD_SLOT_REPORT,
     "ads_repeat_purchase_by_tm": R.ADS_REPEAT_PURCHASE_BY_TM,
     "ads_sku_cart_num_top3_by_cate": R.ADS_SKU_CART_NUM_TOP3_BY_CATE,
     "ads_sku_favor_count_top3_by_tm": R.ADS_SKU_FAVOR_COUNT_TOP3_BY_TM,
