@@ -35,6 +35,7 @@ from mercato.sources.storage import (
     write_table,
 )
 from mercato.sources.tables import Sources, loaded_until
+from mercato.sources.versions import current_version, read_whole, replace_table
 
 MANIFEST_SCHEMA = T.StructType(
     [T.StructField("table_name", T.StringType()), T.StructField("ds", T.DateType()),
@@ -90,13 +91,14 @@ class Warehouse:
     # ------------------------------------------------------------ whole tables
 
     def mark_day(self, table: str, day) -> None:
-        """Note in the folder ``table`` that it holds the table as of ``day``."""
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table, f"{AS_OF}{as_date(day).isoformat()}")
+        """Note in the folder ``table``, or in its newest version, that it holds the table as of ``day``."""
+        folder = current_version(self.spark, table)[1] or table
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, f"{AS_OF}{as_date(day).isoformat()}")
         path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(path, True).close()
 
     def marked_day(self, table: str):
         """The day that the whole table in this folder was last written for, or None."""
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(current_version(self.spark, table)[1] or table)
         fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         names = [f.getPath().getName() for f in fs.listStatus(path)] if fs.exists(path) else []
         return max((as_date(n.removeprefix(AS_OF)) for n in names if n.startswith(AS_OF)), default=None)
@@ -109,17 +111,25 @@ class Warehouse:
         return self.path(os.path.join("_earlier", as_date(day).isoformat(), name))
 
     def written(self, job: Job, day) -> DataFrame:
-        """What ``job`` wrote for ``day``; it must have run in this process, which knows its schema."""
+        """What ``job`` wrote for ``day``; tables by day must have been written in this process, which knows their schema."""
         if job.layout in WHOLE:
-            table = folder = self.whole_path(job.name, day)
-        else:
-            table = self.path(job.name)
-            folder = partition_dir(table, day, DAY_COLUMNS[job.layout][0])
+            return read_whole(self.spark, self.whole_path(job.name, day))
+        table = self.path(job.name)
+        folder = partition_dir(table, day, DAY_COLUMNS[job.layout][0])
         return self.spark.read.schema(self.schemas[job.name]).option("basePath", table).parquet(folder)
 
     def publish(self, job: Job, rows: DataFrame, day) -> DataFrame:
-        """Write ``rows`` as the job's table for ``day`` and read them back."""
-        _write(self, job, rows, day)
+        """Write ``rows`` as the job's table for ``day`` and read them back.
+
+        A job that a daily run has finished is open again until the new rows are there, so after a stop the next daily
+        run does it anew.
+        """
+        finished = table_exists(self.spark, self.entry(day, job.name))
+        if finished:
+            self.record(day, job.name, None)
+        count = _write(self, job, rows, day)
+        if finished:
+            self.record(day, job.name, count)
         return self.written(job, day).select(*rows.columns)
 
     def once(self, job: Job, rows: DataFrame, day) -> DataFrame:
@@ -132,19 +142,23 @@ class Warehouse:
     # ------------------------------------------------------------ manifest
 
     def completed(self, day) -> dict[str, int]:
-        """Jobs already recorded for ``day`` with their row counts."""
+        """Jobs finished for ``day`` with their row counts."""
         manifest = self.path("_manifest")
         folder = os.path.join(manifest, f"ds={as_date(day).isoformat()}")
         if not table_exists(self.spark, folder):
             return {}
         rows = self.spark.read.schema(MANIFEST_SCHEMA).option("basePath", manifest).parquet(folder)
-        return {r["table_name"]: r["row_count"] for r in rows.select("table_name", "row_count").collect()}
+        return {r["table_name"]: r["row_count"] for r in rows.select("table_name", "row_count").collect()
+                if r["row_count"] is not None}
+
+    def entry(self, day, name: str) -> str:
+        """Folder of a job's manifest entry for ``day``."""
+        return os.path.join(self.path("_manifest"), f"ds={as_date(day).isoformat()}", f"table_name={name}")
 
-    def record(self, day, name: str, count: int) -> None:
-        """Manifest entry for one finished job: its own folder ds=<day>/table_name=<job>."""
-        entry = self.spark.createDataFrame([(int(count),)], "row_count long")
-        folder = os.path.join(self.path("_manifest"), f"ds={as_date(day).isoformat()}", f"table_name={name}")
-        entry.coalesce(1).write.mode("overwrite").parquet(folder)
+    def record(self, day, name: str, count: int | None) -> None:
+        """Write the manifest entry of one job: its number of rows, or None while it is being done again."""
+        rows = self.spark.createDataFrame([(count,)], "row_count long")
+        rows.coalesce(1).write.mode("overwrite").parquet(self.entry(day, name))
 
     def record_many(self, entries: list[tuple]) -> None:
         """Manifest entries ``(day, job, count)`` in one write; each lands in its own folder as with :meth:`record`."""
@@ -161,13 +175,14 @@ class Warehouse:
         if not partition_exists_any(self.spark, manifest):
             return []
         m = read_table(self.spark, manifest)
-        rows = m.where((F.col("table_name") == name) & (F.col("ds") <= day_lit(until))).select("ds").distinct()
+        rows = m.where((F.col("table_name") == name) & F.col("row_count").isNotNull() & (F.col("ds") <= day_lit(until))).select("ds").distinct()
         return sorted(r[0] for r in rows.collect())
 
     def manifest(self, days: Iterable) -> DataFrame:
+        """Entries of the daily run's jobs for these days."""
         wanted = [as_date(d) for d in days]
         m = read_table(self.spark, self.path("_manifest"))
-        return m.where(F.col("ds").isin(wanted)).select("table_name", "ds", "row_count")
+        return m.where(F.col("ds").isin(wanted) & F.col("table_name").isin(list(JOBS_BY_NAME))).select("table_name", "ds", "row_count")
 
 
 def partition_exists_any(spark: SparkSession, table: str) -> bool:
@@ -313,6 +328,8 @@ JOBS: list[Job] = [
     Job("ads_order_stats_by_cate", lambda r: reports.order_stats_by_category(
         r.day("dws_trade_user_sku_order_1d"), r.day("dws_trade_user_sku_order_nd"), r.d), "report",
         ("dws_trade_user_sku_order_1d", "dws_trade_user_sku_order_nd")),
+    Job("ads_order_stats_by_province_category", lambda r: reports.order_stats_by_province_category(
+        r.lines30(), r.src.sku_info, r.src.base_province, r.d), "report"),
     Job("ads_order_stats_by_tm", lambda r: reports.order_stats_by_brand(
         r.day("dws_trade_user_sku_order_1d"), r.day("dws_trade_user_sku_order_nd"), r.d), "report",
         ("dws_trade_user_sku_order_1d", "dws_trade_user_sku_order_nd")),
@@ -348,8 +365,6 @@ EXTRA_JOBS: dict[str, Job] = {
     "log_ingest_quarantine": Job("log_ingest_quarantine", lambda r: quality.quarantine(r.src.z_log, r.d)[1], "day"),
     "ods_quality_checks": Job("ods_quality_checks", lambda r: quality.ods_quality_checks(
         {n: r.src[n] for n in quality.CHECKED_TABLES}, r.d), "day"),
-    "ads_order_stats_by_province_category": Job("ads_order_stats_by_province_category", lambda r: reports.order_stats_by_province_category(
-        r.lines30(), r.src.sku_info, r.src.base_province, r.d), "report"),
     "promotions_to_subsidy_report": Job("promotions_to_subsidy_report", lambda r: reports.subsidy_by_promotion(
         r.lines30(), r.src.activity_rule, r.src.coupon_info, r.d), "report"),
     "orders_to_channel_attribution": Job("orders_to_channel_attribution", lambda r: insights.orders_by_channel(
@@ -377,10 +392,8 @@ def _write(wh: Warehouse, job: Job, df: DataFrame, day) -> int:
         df = df.drop("dt").distinct()
     observed = Observation(f"{job.name}_rows")
     df = df.observe(observed, F.count(F.lit(1)).alias("rows"))
-    if job.layout == "table":
-        write_table(df, path)
-    elif job.layout == "flow":
-        write_table(df, path, partition_by="ds")
+    if job.layout in WHOLE:
+        replace_table(df, path, partition_by="ds" if job.layout == "flow" else None)
     elif job.layout == "report":
         write_partition(df, path, day, column="dt")
     else:

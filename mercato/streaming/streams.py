@@ -64,21 +64,31 @@ def page_view_stream(spark: SparkSession, log_path: str, sink: str, checkpoint:
     _run(query)
 
 
-def _rewrite_days(spark: SparkSession, updates: DataFrame, table: str, keys: list[str], day: str = "date_id") -> None:
+def _rewrite_days(updates: DataFrame, batch: int, table: str, keys: list[str], day: str = "date_id") -> None:
     """Replace rows of ``table`` with equal ``keys`` by ``updates``, rewriting only the days present in them.
 
-    One dynamic partition overwrite per call: the touched days' old rows minus
-    the updated keys, plus the updates, replace exactly those day folders.
+    The days' new rows (their old ones minus the updated keys, plus the updates) are first stored beside the table. If
+    the batch is replayed after a stop in which days may have been lost, they come from there and not from the table.
     """
-    updates = updates.checkpoint(eager=True)
-    if _has_rows_folder(spark, table):
-        days = [r[0] for r in updates.select(day).distinct().collect()]
-        old = read_table(spark, table).where(F.col(day).isin(days))
-        cond = [old[k].eqNullSafe(updates[k]) for k in keys]
-        merged = old.join(updates, cond, "left_anti").unionByName(updates).checkpoint(eager=True)
-    else:
+    spark = updates.sparkSession
+    pending = f"{table}_pending/{batch % 2}"
+    done = os.path.join(pending, f"_batch_{batch}")
+    if not table_exists(spark, done):
+        updates = updates.checkpoint(eager=True)
         merged = updates
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(table))
+        if _has_rows_folder(spark, table):
+            days = [r[0] for r in updates.select(day).distinct().collect()]
+            old = read_table(spark, table).where(F.col(day).isin(days))
+            cond = [old[k].eqNullSafe(updates[k]) for k in keys]
+            merged = old.join(updates, cond, "left_anti").unionByName(updates)
+        merged.write.mode("overwrite").parquet(pending)
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(done)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, True).close()
+    _put_in_place(spark.read.schema(updates.schema).parquet(pending), table, day)
+
+
+def _put_in_place(rows: DataFrame, table: str, day: str) -> None:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day).parquet(table)
 
 
 def _has_rows_folder(spark: SparkSession, table: str) -> bool:
@@ -108,7 +118,7 @@ def session_stats_stream(spark: SparkSession, page_view_table: str, sink: str, c
     )
     query = (
         totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda batch, _: _rewrite_days(spark, batch, sink, keys))
+        .foreachBatch(lambda rows, batch: _rewrite_days(rows, batch, sink, keys))
         .trigger(availableNow=True).start()
     )
     _run(query)
@@ -131,10 +141,10 @@ def order_revenue_stream(spark: SparkSession, order_detail_path: str, order_info
         "id", "order_id", "province_id", F.to_date("create_time").alias("date_id"), "split_total_amount"
     )
 
-    def upsert(batch: DataFrame, _epoch: int) -> None:
-        batch = batch.checkpoint(eager=True)
-        _rewrite_days(spark, batch, lines_table, ["id"])
-        days = [r[0] for r in batch.select("date_id").distinct().collect()]
+    def upsert(rows: DataFrame, batch: int) -> None:
+        rows = rows.checkpoint(eager=True)
+        _rewrite_days(rows, batch, lines_table, ["id"])
+        days = [r[0] for r in rows.select("date_id").distinct().collect()]
         if not days:
             return
         stored = read_table(spark, lines_table).where(F.col("date_id").isin(days))
@@ -142,7 +152,7 @@ def order_revenue_stream(spark: SparkSession, order_detail_path: str, order_info
             F.countDistinct("order_id").alias("order_count"),
             F.sum("split_total_amount").cast("decimal(16,2)").alias("order_total_amount"),
         )
-        _rewrite_days(spark, totals, sink, ["date_id", "province_id"])
+        _rewrite_days(totals, batch, sink, ["date_id", "province_id"])
 
     query = (
         lines.writeStream.option("checkpointLocation", checkpoint).foreachBatch(upsert)

@@ -9,9 +9,10 @@ import shutil
 import pytest
 
 from mercato.functions.dates import OPEN_END
-from mercato.plans import facts, jobs
+from mercato.plans import facts, jobs, pipeline
 from mercato.plans.pipeline import Warehouse, merge_trade_flow, run_jobs
 from mercato.sources.storage import read_table, write_table
+from mercato.sources.versions import current_version, read_whole
 from tests.helpers import data_dir, spark_rows
 
 DAY = dt.date(2025, 6, 30)
@@ -25,6 +26,7 @@ def test_job_writes_its_table(spark, name, folder):
     root = data_dir("sf0.001")
     rows = getattr(jobs, name)(spark, root, DAY)
     table = Warehouse(spark, root).path(name)
+    table = current_version(spark, table)[1] or table
     assert any(f.endswith(".parquet") for f in os.listdir(os.path.join(table, folder)))
     assert spark_rows(read_table(spark, table).where("true" if folder.startswith("ds=9") or not folder else
                                                      f"{folder[:2]} = '2025-06-30'").select(*rows.columns)) == spark_rows(rows)
@@ -41,16 +43,33 @@ def test_earlier_day_does_not_replace_a_newer_table(spark):
     newest = spark_rows(jobs.dim_user_zip(spark, root, DAY))
     earlier = jobs.dim_user_zip(spark, root, DAY - dt.timedelta(days=9))
     assert spark_rows(earlier) != newest
-    assert spark_rows(read_table(spark, Warehouse(spark, root).path("dim_user_zip"))) == newest
+    assert spark_rows(read_whole(spark, Warehouse(spark, root).path("dim_user_zip"))) == newest
 
 
 def test_finished_jobs_are_not_written_again(spark, scratch):
     root = data_dir("sf0.001")
     run_jobs(Warehouse(spark, root, scratch), DAY, ["dim_province_full"])
-    files = {f: os.stat(os.path.join(scratch, "dim_province_full", f)).st_mtime_ns for f in os.listdir(f"{scratch}/dim_province_full")}
+    folder = current_version(spark, f"{scratch}/dim_province_full")[1]
+    files = {f: os.stat(os.path.join(folder, f)).st_mtime_ns for f in os.listdir(folder)}
     done = run_jobs(Warehouse(spark, root, scratch), DAY, ["dim_province_full", "dim_sku_full"])
     assert set(done) == {"dim_province_full", "dim_sku_full"}
-    assert files == {f: os.stat(os.path.join(scratch, "dim_province_full", f)).st_mtime_ns for f in os.listdir(f"{scratch}/dim_province_full")}
+    assert current_version(spark, f"{scratch}/dim_province_full") == (1, folder)
+    assert files == {f: os.stat(os.path.join(folder, f)).st_mtime_ns for f in os.listdir(folder)}
+
+
+def test_a_stopped_rerun_is_done_again_by_the_next_run(spark, scratch, monkeypatch):
+    wh = Warehouse(spark, data_dir("sf0.001"), scratch)
+    job = pipeline.JOBS_BY_NAME["dwd_trade_cart_full"]
+    done = run_jobs(wh, DAY, [job.name])
+    rows = wh.written(job, DAY)
+    want = spark_rows(rows)
+    with monkeypatch.context() as m:
+        m.setattr(pipeline, "write_partition", lambda *_, **__: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            wh.publish(job, rows, DAY)
+    shutil.rmtree(os.path.join(scratch, job.name, f"ds={DAY}"))  # as if the stop came while the day was replaced
+    assert wh.completed(DAY) == {}
+    assert run_jobs(wh, DAY, [job.name]) == done and spark_rows(wh.written(job, DAY)) == want
 
 
 def _orders(spark, root):
