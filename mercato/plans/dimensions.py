@@ -7,11 +7,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from mercato.functions.dates import OPEN_END, as_date, day_lit
+from mercato.functions.dates import OPEN_END, as_date, day_lit, shift
 from mercato.functions.masking import mask_email, mask_name, mask_phone
 from mercato.functions.text import CASH_REDUCE, FLAT_DISCOUNT, MULTI_ITEM_DISCOUNT, SPEND_REDUCE, fill
 from mercato.operators.dedup import last_per_key, one_per_key
-from mercato.sources.tables import loaded_until
+from mercato.sources.tables import loaded_on, loaded_until
 
 USER_COLUMNS = [
     "id", "login_name", "nick_name", "name", "phone_num", "email", "user_level", "birthday", "gender",
@@ -102,6 +102,24 @@ def user_zip_merged(user_info: DataFrame, first_day, as_of) -> DataFrame:
     return mask_users(versions).select(*USER_COLUMNS, "start_date", "end_date")
 
 
+def user_zip_next(history: DataFrame, user_info: DataFrame, day) -> DataFrame:
+    """``history`` as of the day before ``day``, with the users merged that were loaded on ``day``.
+
+    A user's newest row of the day becomes the current version unless it is older than that, a null operate_time being
+    the oldest. Only the day's changes are joined to the history, which isn't shuffled while they are few.
+    """
+    changes = last_per_key(loaded_on(user_info, day), ["id"], ["operate_time"], USER_COLUMNS[1:])
+    oldest = F.lit(_OLDEST).cast("timestamp_ntz")
+    newest = changes.select("id", F.coalesce("operate_time", oldest).alias("_changed"))
+    compared = history.join(newest, "id", "left")
+    current = F.col("end_date") == F.lit(OPEN_END)
+    older = F.col("_changed") < F.coalesce("operate_time", oldest)
+    ends = F.when(current & F.col("_changed").isNotNull() & ~older, day_lit(shift(day, -1))).otherwise(F.col("end_date"))
+    opened = mask_users(changes.join(compared.where(current & older).select("id"), "id", "left_anti"))
+    return compared.select(*USER_COLUMNS, "start_date", ends.alias("end_date")).unionByName(
+        opened.select(*USER_COLUMNS, day_lit(day).alias("start_date"), F.lit(OPEN_END).alias("end_date")))
+
+
 def _names(base_dic: DataFrame, group: str, code: str) -> DataFrame:
     """Codes of one dictionary group as column ``code``, each once, with their names."""
     entries = base_dic.where(F.col("parent_code") == group)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from mercato.functions.dates import as_date, shift
 from mercato.plans import dimensions, facts, insights, pipeline, reports, summaries
 from mercato.sources import clicklog
+from mercato.sources.named import Database
 from mercato.sources.tables import Sources, latest_common_load_day
 
 
@@ -103,13 +104,35 @@ def dim_user_zip(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 
 def dim_user_zip_merge(spark: SparkSession, root: str, as_of=None, first_day=None) -> DataFrame:
-    """User history after merging each day's changes from the first load day (or ``first_day``) to D."""
+    """User history after merging D's changes into the stored history, which starts on the first load day or ``first_day``."""
     from pyspark.sql import functions as F
 
+    from mercato.plans.restatement import merge_user_history
+
     src, d = _ctx(spark, root, as_of)
     if first_day is None:
         first_day = src.user_info.agg(F.min("ds")).collect()[0][0]
-    return dimensions.user_zip_merged(src.user_info, first_day, d)
+    return merge_user_history(_warehouse(spark, root), first_day, d)
+
+
+def order_summaries_late_restatement(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Daily order summaries of earlier days, corrected by what was loaded on D; returns those per province."""
+    from mercato.plans.restatement import restate_order_summaries
+
+    src, d = _ctx(spark, root, as_of)
+    return restate_order_summaries(_warehouse(spark, root), d)
+
+
+def named_tables_to_province_report(spark: SparkSession, root: str, as_of=None, database: str | None = None) -> DataFrame:
+    """The province order report, from tables of a database to tables of that database.
+
+    Source tables under ``root`` are registered in the database first. By default it is named after the warehouse folder.
+    """
+    src, d = _ctx(spark, root, as_of)
+    wh = _warehouse(spark, root)
+    db = Database(spark, database or f"shop_{wh.target.rsplit('/', 1)[-1]}", wh.path("_database"))
+    db.register(root, ["order_detail", "order_info", "base_province"])
+    return pipeline.province_report_by_name(db, d)
 
 
 def dim_date(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -192,7 +215,7 @@ def dws_interaction_sku_favor_add_1d(spark: SparkSession, root: str, as_of=None)
 @stored
 def dws_tool_user_coupon_coupon_used_1d(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     src, d = _ctx(spark, root, as_of)
-    return summaries.user_coupon_used_1d(src.coupon_use, d)
+    return summaries.user_coupon_used_1d(src.coupon_use, dimensions.coupon_dim(src.coupon_info, src.base_dic), d)
 
 
 @stored

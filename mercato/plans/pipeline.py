@@ -26,6 +26,7 @@ from mercato.operators.windows import in_window
 from mercato.plans import dimensions, facts, insights, quality, reports, summaries
 from mercato.session import warehouse_dir
 from mercato.sources import clicklog
+from mercato.sources.named import Database
 from mercato.sources.storage import (
     partition_dir,
     partition_exists,
@@ -305,7 +306,8 @@ JOBS: list[Job] = [
     Job("dwd_interaction_favor_add_inc", lambda r: facts.favor_add_facts(r.src.favor_info, r.d), "facts"),
     Job("dwd_tool_coupon_used_inc", lambda r: facts.coupon_used_facts(r.src.coupon_use, r.d), "facts"),
     Job("dws_interaction_sku_favor_add_1d", lambda r: summaries.sku_favor_add_1d(r.src.favor_info, r.src.sku_info, r.d), "day"),
-    Job("dws_tool_user_coupon_coupon_used_1d", lambda r: summaries.user_coupon_used_1d(r.src.coupon_use, r.d), "day"),
+    Job("dws_tool_user_coupon_coupon_used_1d", lambda r: summaries.user_coupon_used_1d(
+        r.src.coupon_use, dimensions.coupon_dim(r.src.coupon_info, r.src.base_dic), r.d), "day"),
     Job("dws_trade_province_order_1d", lambda r: summaries.province_order_1d(r.lines30(), r.src.base_province, r.d), "day"),
     Job("dws_trade_province_order_nd", lambda r: summaries.province_order_nd(r.lines30(), r.src.base_province, r.d), "day"),
     Job("dws_trade_user_cart_add_1d", lambda r: summaries.user_cart_add_1d(
@@ -486,6 +488,22 @@ def orders_to_brand_report(spark: SparkSession, root: str, day, target: str | No
     return out.select("dt", "recent_days", "tm_id", "tm_name", "order_count", "order_user_count")
 
 
+def province_report_by_name(db: Database, day) -> DataFrame:
+    """Province dimension, order-line facts and province summaries for ``day``, then the report from the stored summaries.
+
+    Every job reads and writes tables of ``db`` by name. Returns the report's rows for ``day``.
+    """
+    lines, orders = db["order_detail"], db["order_info"]
+    db.put(dimensions.province_dim(db["base_province"]), "dim_province_full")
+    db.put(facts.order_detail_facts(lines, orders, day), "dwd_trade_order_detail_inc", day)
+    valid = facts.order_lines(lines, orders, day, shift(day, -29), day)
+    db.put(summaries.province_order_1d(valid, db["base_province"], day), "dws_trade_province_order_1d", day)
+    db.put(summaries.province_order_nd(valid, db["base_province"], day), "dws_trade_province_order_nd", day)
+    report = reports.order_by_province(db.day("dws_trade_province_order_1d", day), db.day("dws_trade_province_order_nd", day), day)
+    db.put(report, "ads_order_by_province", day, "dt")
+    return db["ads_order_by_province"].where(F.col("dt") == day_lit(day)).select(*report.columns)
+
+
 def _session_summaries(wh: Warehouse, day, days: list) -> None:
     """Session summaries of every day in ``days`` (each as of its own day) in one pass over the
     page views loaded by ``day``, written with one dynamic partition overwrite and recorded together."""

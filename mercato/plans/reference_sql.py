@@ -198,8 +198,12 @@ SELECT c.sku_id, {SKU_COLS}, c.favor_add_count FROM c LEFT JOIN sku_info s ON s.
 
 _REDEMPTIONS = """r AS (SELECT DISTINCT ON (id) * FROM coupon_use WHERE ds <= :as_of AND CAST(used_time AS DATE) = :as_of)"""
 
-DWS_TOOL_USER_COUPON_COUPON_USED_1D = with_(_REDEMPTIONS) + """SELECT user_id, coupon_id, count(*) AS used_count_1d
-FROM r GROUP BY user_id, coupon_id"""
+DWS_TOOL_USER_COUPON_COUPON_USED_1D = with_(_REDEMPTIONS) + """, used AS (
+  SELECT user_id, coupon_id, count(*) AS used_count_1d FROM r GROUP BY ALL)
+SELECT user_id, coupon_id, coupon_name, coupon_type, dic_name AS coupon_type_name, used_count_1d,
+  CASE coupon_type WHEN '3201' THEN '满' || condition_amount || '元减' || benefit_amount || '元'
+    WHEN '3202' THEN '满' || condition_num || '件打' || benefit_discount || ' 折' WHEN '3203' THEN '减' || benefit_amount || '元' END AS benefit_rule
+FROM used LEFT JOIN coupon_info c ON c.id = coupon_id LEFT JOIN base_dic b ON dic_code = coupon_type AND parent_code = '32'"""
 
 _PROV = "p.name AS province_name, p.area_code, p.iso_code, p.iso_3166_2"
 
@@ -574,3 +578,12 @@ stats AS (SELECT n, pos_id, sum(display) AS displays, sum(click) AS clicks,
 SELECT :as_of AS dt, n AS recent_days, pos_id, pos_location, pos_type, promotion_type, CAST(displays AS BIGINT) AS display_count,
   CAST(clicks AS BIGINT) AS click_count, d1 AS display_device_count, d2 AS click_device_count
 FROM stats LEFT JOIN promotion_pos p ON CAST(p.id AS VARCHAR) = pos_id"""
+
+
+ORDER_SUMMARIES_LATE_RESTATEMENT = with_(LINES) + """, touched AS (
+  SELECT DISTINCT CAST(l.create_time AS DATE) AS date_id FROM order_detail l JOIN order_info o ON o.id = l.order_id
+  WHERE l.ds <= :as_of AND o.ds <= :as_of AND :as_of IN (l.ds, o.ds) AND CAST(l.create_time AS DATE) < :as_of)
+SELECT date_id, province_id, """ + _PROV + """, count(DISTINCT order_id) AS order_count_1d,
+  CAST(sum(original) AS DECIMAL(16,2)) AS order_original_amount_1d, CAST(sum(activity) AS DECIMAL(16,2)) AS activity_reduce_amount_1d,
+  CAST(sum(coupon) AS DECIMAL(16,2)) AS coupon_reduce_amount_1d, CAST(sum(total) AS DECIMAL(16,2)) AS order_total_amount_1d
+FROM lines JOIN touched USING (date_id) LEFT JOIN base_province p ON p.id = province_id GROUP BY ALL"""

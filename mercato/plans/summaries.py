@@ -60,11 +60,11 @@ def coupon_redemptions(coupon_use: DataFrame, as_of) -> DataFrame:
     return one_per_key(loaded_until(coupon_use, as_of).where(on_day("used_time", as_of)), ["id"])
 
 
-def user_coupon_used_1d(coupon_use: DataFrame, as_of) -> DataFrame:
-    """Redemptions on ``as_of`` per user and coupon."""
-    return coupon_redemptions(coupon_use, as_of).groupBy("user_id", "coupon_id").agg(
-        F.count(F.lit(1)).alias("used_count_1d")
-    )
+def user_coupon_used_1d(coupon_use: DataFrame, coupons: DataFrame, as_of) -> DataFrame:
+    """Redemptions on ``as_of`` per user and coupon, with name, type and benefit text from the coupon dimension."""
+    used = coupon_redemptions(coupon_use, as_of).groupBy("user_id", "coupon_id").agg(F.count(F.lit(1)).alias("used_count_1d"))
+    known = coupons.select(F.col("id").alias("coupon_id"), "coupon_name", "coupon_type", "coupon_type_name", "benefit_rule")
+    return used.join(known, "coupon_id", "left").select("user_id", "coupon_id", *known.columns[1:], "used_count_1d")
 
 
 # ---------------------------------------------------------------- orders per province
@@ -92,11 +92,16 @@ def _order_measures(per_order: DataFrame, keys: list[str], name: str, suffix: st
 
 def province_order_1d(lines: DataFrame, base_province: DataFrame, as_of) -> DataFrame:
     """Distinct orders and the four amounts per province over lines of day ``as_of``."""
-    day = lines.where(F.col("date_id") == day_lit(as_of))
-    per_order = _per_order(day, ["province_id"], {"d": F.lit(True)})
-    agg = per_order.groupBy("province_id").agg(*_order_measures(per_order, ["province_id"], "d", "1d"))
+    return province_order_by_day(lines.where(F.col("date_id") == day_lit(as_of)), base_province).drop("date_id")
+
+
+def province_order_by_day(lines: DataFrame, base_province: DataFrame) -> DataFrame:
+    """The province measures of every day that ``lines`` has."""
+    keys = ["date_id", "province_id"]
+    per_order = _per_order(lines, keys, {"d": F.lit(True)})
+    agg = per_order.groupBy(*keys).agg(*_order_measures(per_order, keys, "d", "1d"))
     return agg.join(_province_attrs(base_province), "province_id", "left").select(
-        "province_id", *PROVINCE_ATTRS, "order_count_1d", "order_original_amount_1d", "activity_reduce_amount_1d",
+        *keys, *PROVINCE_ATTRS, "order_count_1d", "order_original_amount_1d", "activity_reduce_amount_1d",
         "coupon_reduce_amount_1d", "order_total_amount_1d",
     )
 
@@ -123,11 +128,15 @@ def province_order_nd(lines: DataFrame, base_province: DataFrame, as_of) -> Data
 
 def user_order_1d(lines: DataFrame, as_of) -> DataFrame:
     """Distinct orders, units and the four amounts per user over lines of day ``as_of``."""
-    day = lines.where(F.col("date_id") == day_lit(as_of))
-    per_order = day.groupBy("user_id", "order_id").agg(
+    return user_order_by_day(lines.where(F.col("date_id") == day_lit(as_of))).drop("date_id")
+
+
+def user_order_by_day(lines: DataFrame) -> DataFrame:
+    """The user measures of every day that ``lines`` has."""
+    per_order = lines.groupBy("date_id", "user_id", "order_id").agg(
         F.sum("sku_num").alias("_units"), *[_money_sum(a).alias(a) for a in AMOUNTS]
     )
-    return per_order.groupBy("user_id").agg(
+    return per_order.groupBy("date_id", "user_id").agg(
         F.count(F.lit(1)).alias("order_count_1d"),
         F.sum("_units").cast("long").alias("order_num_1d"),
         _money_sum("split_original_amount").alias("order_original_amount_1d"),
@@ -263,13 +272,18 @@ def _sku_measures(cond: Column | None, suffix: str) -> list[Column]:
 
 
 def user_sku_order_1d(lines: DataFrame, sku_info: DataFrame, as_of) -> DataFrame:
-    """Lines (not distinct orders), units and amounts per user and SKU on ``as_of``, with SKU attributes.
+    """Lines (not distinct orders), units and amounts per user and SKU on ``as_of``, with SKU attributes."""
+    return user_sku_order_by_day(lines.where(F.col("date_id") == day_lit(as_of)), sku_info).drop("date_id")
+
 
-    Aggregates first and joins the catalog after, so the join sees one row per pair.
+def user_sku_order_by_day(lines: DataFrame, sku_info: DataFrame) -> DataFrame:
+    """The user-SKU measures of every day that ``lines`` has.
+
+    Aggregates first and joins the catalog after, so the join sees one row per day and pair.
     """
-    day = lines.where(F.col("date_id") == day_lit(as_of))
-    agg = day.groupBy("user_id", "sku_id").agg(*_sku_measures(None, "1d"))
-    return agg.join(_sku_attrs(sku_info), "sku_id", "left").select("user_id", "sku_id", *SKU_ATTRS, *agg.columns[2:])
+    keys = ["date_id", "user_id", "sku_id"]
+    agg = lines.groupBy(*keys).agg(*_sku_measures(None, "1d"))
+    return agg.join(_sku_attrs(sku_info), "sku_id", "left").select(*keys, *SKU_ATTRS, *agg.columns[3:])
 
 
 def user_sku_order_nd(lines: DataFrame, sku_info: DataFrame, as_of) -> DataFrame:

@@ -56,6 +56,8 @@ CASES = {
     "ads_order_stats_by_tm": R.ADS_ORDER_STATS_BY_TM,
     "ads_order_to_pay_interval_avg": R.ADS_ORDER_TO_PAY_INTERVAL_AVG,
     "ads_page_path": R.ADS_PAGE_PATH,
+    "order_summaries_late_restatement": R.ORDER_SUMMARIES_LATE_RESTATEMENT,
+    "named_tables_to_province_report": R.ADS_ORDER_BY_PROVINCE,
     "orders_to_channel_attribution": R.ORDERS_TO_CHANNEL_ATTRIBUTION,
     "skus_bought_together": R.SKUS_BOUGHT_TOGETHER,
     "log_to_ad_slot_report": R.LOG_TO_AD_SLOT_REPORT,
