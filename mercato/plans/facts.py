@@ -98,8 +98,8 @@ def payment_detail_facts(
         F.col("payment_type").alias("payment_type_code"),
         "callback_time",
     )
-    lines = one_per_key(loaded_until(order_detail, as_of).drop("ds"), ["id"])
-    paid_lines = lines.join(pays, "order_id", "inner")
+    # there is one payment per order, so copies can be looked for among the paid lines alone
+    paid_lines = one_per_key(loaded_until(order_detail, as_of).drop("ds").join(pays, "order_id"), ["id"])
     provinces = order_headers(order_info, as_of, pays).select("order_id", "province_id")
     types = base_dic.where(F.col("parent_code") == PAYMENT_TYPE_GROUP).select(
         F.col("dic_code").alias("payment_type_code"), F.col("dic_name").alias("payment_type_name")

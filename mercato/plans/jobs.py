@@ -1,25 +1,26 @@
-"""Every warehouse table as a job of (spark, root, as_of): read the source tables
-under ``root``, compute the table for as-of day D, return the DataFrame.
+"""The warehouse's jobs as functions of (spark, root, as_of): read the source tables under ``root``, build one table for
+as-of day D, store it and return its rows.
 
-These jobs compute from the raw tables, so each one stands alone, and write
-their table for D into the warehouse (see :func:`stored`). The daily run in :mod:`mercato.plans.pipeline` chains the same functions but feeds them
-the tables already written for earlier layers and days.
-
-When ``as_of`` is omitted, D is the latest day for which every daily source
-table has a load.
+What a table is made of is defined in :mod:`mercato.plans.pipeline`. When ``as_of`` is omitted, D is the latest day for which
+every daily source table has a load.
 """
 
 from __future__ import annotations
 
-from functools import wraps
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from mercato.functions.dates import as_date, shift
-from mercato.plans import dimensions, facts, insights, pipeline, reports, summaries
+from mercato.plans import dimensions, facts, insights, pipeline, quality, reports, restatement
+from mercato.plans.summaries import SESSION_KEY
+from mercato.plans.warehouse import Warehouse
 from mercato.sources import clicklog
 from mercato.sources.named import Database
-from mercato.sources.tables import Sources, latest_common_load_day
+from mercato.sources.storage import read_partition, read_table, readback, replace_report_day, write_partition, write_table
+from mercato.sources.tables import Sources, latest_common_load_day, loaded_on, partition_scan, table_path
+from mercato.streaming import streams
 
 
 def resolve_day(spark: SparkSession, root: str, as_of=None):
@@ -27,18 +28,15 @@ def resolve_day(spark: SparkSession, root: str, as_of=None):
     return latest_common_load_day(spark, root) if as_of is None else as_date(as_of)
 
 
-def stored(build):
-    """A job that writes its table for day D into the warehouse and returns the rows as they are stored.
+def table_job(name: str) -> Callable[..., DataFrame]:
+    """The job that builds table ``name`` for D anew.
 
-    Dimensions and order milestones replace the whole table, reports their rows for D, all others partition D.
+    Summaries and reports read the stored tables of the layers below; those not finished for D are built first.
     """
-    job = {**pipeline.JOBS_BY_NAME, **pipeline.EXTRA_JOBS}[build.__name__]
-
-    @wraps(build)
     def run(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-        d = resolve_day(spark, root, as_of)
-        return pipeline.Warehouse(spark, root).publish(job, build(spark, root, d), d)
+        return pipeline.run_job(Warehouse(spark, root), name, resolve_day(spark, root, as_of))
 
+    run.__name__ = run.__qualname__ = name
     return run
 
 
@@ -50,89 +48,23 @@ def _lines(src: Sources, d, first_day=None, last_day=None) -> DataFrame:
     return facts.order_lines(src.order_detail, src.order_info, d, first_day, last_day)
 
 
-def _views_until(src: Sources, d) -> DataFrame:
-    """Page views of all load days by ``d``; only days not stored yet are parsed."""
-    return pipeline.Run(pipeline.Warehouse(src.spark, src.root), d).views()
-
-
 # ---------------------------------------------------------------- dimensions
 
-
-@stored
-def dim_province_full(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Province dimension with codes and region."""
-    return dimensions.province_dim(Sources(spark, root).base_province)
-
-
-@stored
-def dim_sku_full(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """SKU dimension with product, categories, brand and attribute sets."""
-    return dimensions.sku_dim(Sources(spark, root).sku_info)
-
-
-@stored
-def dim_activity_full(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Promotion rules with their activity, type name and benefit text."""
-    src = Sources(spark, root)
-    return dimensions.activity_dim(src.activity_rule, src.base_dic)
-
-
-@stored
-def dim_coupon_full(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Coupons with type name, range name and benefit text."""
-    src = Sources(spark, root)
-    return dimensions.coupon_dim(src.coupon_info, src.base_dic)
-
-
-@stored
-def dim_promotion_pos_full(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Advertising slots with location and types."""
-    return dimensions.promotion_pos_dim(Sources(spark, root).promotion_pos)
-
-
-@stored
-def dim_promotion_refer_full(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Promotion referrers with their names."""
-    return dimensions.promotion_refer_dim(Sources(spark, root).promotion_refer)
-
-
-@stored
-def dim_user_zip(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Initial user history: current masked version of every user, valid from D."""
-    src, d = _ctx(spark, root, as_of)
-    return dimensions.user_zip_initial(src.user_info, d)
+dim_province_full = table_job("dim_province_full")
+dim_sku_full = table_job("dim_sku_full")
+dim_activity_full = table_job("dim_activity_full")
+dim_coupon_full = table_job("dim_coupon_full")
+dim_promotion_pos_full = table_job("dim_promotion_pos_full")
+dim_promotion_refer_full = table_job("dim_promotion_refer_full")
+dim_user_zip = table_job("dim_user_zip")
 
 
 def dim_user_zip_merge(spark: SparkSession, root: str, as_of=None, first_day=None) -> DataFrame:
     """User history after merging D's changes into the stored history, which starts on the first load day or ``first_day``."""
-    from pyspark.sql import functions as F
-
-    from mercato.plans.restatement import merge_user_history
-
     src, d = _ctx(spark, root, as_of)
     if first_day is None:
         first_day = src.user_info.agg(F.min("ds")).collect()[0][0]
-    return merge_user_history(_warehouse(spark, root), first_day, d)
-
-
-def order_summaries_late_restatement(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Daily order summaries of earlier days, corrected by what was loaded on D; returns those per province."""
-    from mercato.plans.restatement import restate_order_summaries
-
-    src, d = _ctx(spark, root, as_of)
-    return restate_order_summaries(_warehouse(spark, root), d)
-
-
-def named_tables_to_province_report(spark: SparkSession, root: str, as_of=None, database: str | None = None) -> DataFrame:
-    """The province order report, from tables of a database to tables of that database.
-
-    Source tables under ``root`` are registered in the database first. By default it is named after the warehouse folder.
-    """
-    src, d = _ctx(spark, root, as_of)
-    wh = _warehouse(spark, root)
-    db = Database(spark, database or f"shop_{wh.target.rsplit('/', 1)[-1]}", wh.path("_database"))
-    db.register(root, ["order_detail", "order_info", "base_province"])
-    return pipeline.province_report_by_name(db, d)
+    return restatement.merge_user_history(Warehouse(spark, root), first_day, d)
 
 
 def dim_date(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -142,324 +74,80 @@ def dim_date(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 # ---------------------------------------------------------------- facts
 
-
-@stored
-def dwd_trade_order_detail_inc(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    return facts.order_detail_facts(src.order_detail, src.order_info, d)
-
-
-@stored
-def dwd_trade_pay_detail_suc_inc(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    return facts.payment_detail_facts(src.order_detail, src.order_info, src.payment_info, src.base_dic, d)
-
-
-@stored
-def dwd_trade_trade_flow_acc(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    return facts.trade_flow_facts(src.order_info, src.payment_info, src.order_status_log, d)
-
-
-@stored
-def dwd_traffic_page_view_inc(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    return facts.page_view_facts(src.z_log, d)
-
-
-@stored
-def dwd_user_login_inc(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    return facts.login_facts(src.z_log, d)
-
-
-@stored
-def dwd_user_register_inc(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    return facts.register_facts(src.user_info, _views_until(src, d), d)
-
-
-@stored
-def dwd_trade_cart_add_inc(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    return facts.cart_add_facts(src.cart_info, d)
-
-
-@stored
-def dwd_trade_cart_full(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    return facts.open_cart_facts(src.cart_info, d)
-
-
-@stored
-def dwd_interaction_favor_add_inc(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    return facts.favor_add_facts(src.favor_info, d)
-
-
-@stored
-def dwd_tool_coupon_used_inc(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    return facts.coupon_used_facts(src.coupon_use, d)
+dwd_trade_order_detail_inc = table_job("dwd_trade_order_detail_inc")
+dwd_trade_pay_detail_suc_inc = table_job("dwd_trade_pay_detail_suc_inc")
+dwd_trade_trade_flow_acc = table_job("dwd_trade_trade_flow_acc")
+dwd_traffic_page_view_inc = table_job("dwd_traffic_page_view_inc")
+dwd_user_login_inc = table_job("dwd_user_login_inc")
+dwd_user_register_inc = table_job("dwd_user_register_inc")
+dwd_trade_cart_add_inc = table_job("dwd_trade_cart_add_inc")
+dwd_trade_cart_full = table_job("dwd_trade_cart_full")
+dwd_interaction_favor_add_inc = table_job("dwd_interaction_favor_add_inc")
+dwd_tool_coupon_used_inc = table_job("dwd_tool_coupon_used_inc")
 
 
 # ---------------------------------------------------------------- summaries
 
-
-@stored
-def dws_interaction_sku_favor_add_1d(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    return summaries.sku_favor_add_1d(src.favor_info, src.sku_info, d)
+dws_interaction_sku_favor_add_1d = table_job("dws_interaction_sku_favor_add_1d")
+dws_tool_user_coupon_coupon_used_1d = table_job("dws_tool_user_coupon_coupon_used_1d")
+dws_trade_province_order_1d = table_job("dws_trade_province_order_1d")
+dws_trade_province_order_nd = table_job("dws_trade_province_order_nd")
+dws_trade_user_cart_add_1d = table_job("dws_trade_user_cart_add_1d")
+dws_trade_user_order_1d = table_job("dws_trade_user_order_1d")
+dws_trade_user_order_td = table_job("dws_trade_user_order_td")
+dws_trade_user_payment_1d = table_job("dws_trade_user_payment_1d")
+dws_trade_user_sku_order_1d = table_job("dws_trade_user_sku_order_1d")
+dws_trade_user_sku_order_nd = table_job("dws_trade_user_sku_order_nd")
+dws_traffic_page_visitor_page_view_1d = table_job("dws_traffic_page_visitor_page_view_1d")
+dws_traffic_session_page_view_1d = table_job("dws_traffic_session_page_view_1d")
+dws_user_user_login_td = table_job("dws_user_user_login_td")
 
 
-@stored
-def dws_tool_user_coupon_coupon_used_1d(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    return summaries.user_coupon_used_1d(src.coupon_use, dimensions.coupon_dim(src.coupon_info, src.base_dic), d)
-
-
-@stored
-def dws_trade_province_order_1d(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    return summaries.province_order_1d(_lines(src, d, d, d), src.base_province, d)
-
-
-@stored
-def dws_trade_province_order_nd(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    return summaries.province_order_nd(_lines(src, d, shift(d, -29), d), src.base_province, d)
-
-
-@stored
-def dws_trade_user_cart_add_1d(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    return summaries.user_cart_add_1d(facts.cart_add_facts(src.cart_info, d))
-
-
-@stored
-def dws_trade_user_order_1d(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    return summaries.user_order_1d(_lines(src, d, d, d), d)
-
-
-@stored
-def dws_trade_user_order_td(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    return summaries.user_order_td(_lines(src, d))
+def _from_the_day_before(spark: SparkSession, root: str, name: str, as_of) -> DataFrame:
+    """A lifetime summary for D from its table for D-1, which is built first where it isn't stored."""
+    wh, d = Warehouse(spark, root), resolve_day(spark, root, as_of)
+    pipeline.run_jobs(wh, shift(d, -1), [name])
+    return pipeline.run_job(wh, name, d)
 
 
 def dws_trade_user_order_td_incremental(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Lifetime order summary for D from the summary for D-1 and the lines loaded on D."""
-    src, d = _ctx(spark, root, as_of)
-    job, before = pipeline.JOBS_BY_NAME["dws_trade_user_order_td"], shift(d, -1)
-    wh = _warehouse(spark, root)
-    previous = wh.once(job, summaries.user_order_td(_lines(src, before)), before)
-    return wh.publish(job, summaries.user_order_td_incremental(previous, src.order_detail, src.order_info, d), d)
-
-
-@stored
-def dws_trade_user_payment_1d(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    return summaries.user_payment_1d(src.payment_info, src.order_detail, d)
-
-
-@stored
-def dws_trade_user_sku_order_1d(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    return summaries.user_sku_order_1d(_lines(src, d, d, d), src.sku_info, d)
-
-
-@stored
-def dws_trade_user_sku_order_nd(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    return summaries.user_sku_order_nd(_lines(src, d, shift(d, -29), d), src.sku_info, d)
-
-
-@stored
-def dws_traffic_page_visitor_page_view_1d(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    return summaries.page_visitor_1d(summaries.views_of_day(_views_until(src, d), d))
-
-
-@stored
-def dws_traffic_session_page_view_1d(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    return summaries.session_1d(summaries.views_of_day(_views_until(src, d), d))
-
-
-def _all_logins(src: Sources, d) -> DataFrame:
-    return facts.logins(_views_until(src, d))
-
-
-@stored
-def dws_user_user_login_td(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    return summaries.user_login_td(src.user_info, _all_logins(src, d), d)
+    return _from_the_day_before(spark, root, "dws_trade_user_order_td", as_of)
 
 
 def dws_user_user_login_td_incremental(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Login summary for D from the summary for D-1, day D's users and day D's logins."""
-    src, d = _ctx(spark, root, as_of)
-    login_rows = _all_logins(src, d)
-    job, before = pipeline.JOBS_BY_NAME["dws_user_user_login_td"], shift(d, -1)
-    wh = _warehouse(spark, root)
-    previous = wh.once(job, summaries.user_login_td(src.user_info, login_rows, before), before)
-    return wh.publish(job, summaries.user_login_td_incremental(previous, src.user_info, login_rows, d), d)
-
-
-# ---------------------------------------------------------------- reports
-
-
-@stored
-def ads_coupon_stats(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    return reports.coupon_stats(summaries.coupon_redemptions(src.coupon_use, d), d)
-
-
-@stored
-def ads_new_order_user_stats(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    return reports.new_order_user_stats(summaries.user_order_td(_lines(src, d)), d)
-
-
-@stored
-def ads_order_by_province(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    lines = _lines(src, d, shift(d, -29), d)
-    return reports.order_by_province(
-        summaries.province_order_1d(lines, src.base_province, d), summaries.province_order_nd(lines, src.base_province, d), d
-    )
-
-
-@stored
-def ads_order_continuously_user_count(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    return reports.order_continuously_user_count(_lines(src, d, shift(d, -6), d), d)
-
-
-def _sku_layers(src: Sources, d):
-    lines = _lines(src, d, shift(d, -29), d)
-    return summaries.user_sku_order_1d(lines, src.sku_info, d), summaries.user_sku_order_nd(lines, src.sku_info, d)
-
-
-@stored
-def ads_order_stats_by_cate(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    return reports.order_stats_by_category(*_sku_layers(src, d), d)
+    return _from_the_day_before(spark, root, "dws_user_user_login_td", as_of)
 
 
-@stored
-def ads_order_stats_by_tm(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    return reports.order_stats_by_brand(*_sku_layers(src, d), d)
-
-
-@stored
-def ads_order_stats_by_province_category(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    return reports.order_stats_by_province_category(_lines(src, d, shift(d, -29), d), src.sku_info, src.base_province, d)
-
-
-@stored
-def promotions_to_subsidy_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    return reports.subsidy_by_promotion(_lines(src, d, shift(d, -29), d), src.activity_rule, src.coupon_info, d)
-
-
-@stored
-def ads_order_to_pay_interval_avg(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    flow = facts.trade_flow_facts(src.order_info, src.payment_info, src.order_status_log, d)
-    return reports.order_to_pay_interval_avg(flow, d)
-
-
-@stored
-def ads_page_path(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    views = facts.page_view_facts(src.z_log, d)
-    from pyspark.sql import functions as F
-
-    return reports.page_path(views.where(F.col("date_id") == F.lit(d)), d)
-
-
-@stored
-def ads_repeat_purchase_by_tm(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    nd = summaries.user_sku_order_nd(_lines(src, d, shift(d, -29), d), src.sku_info, d)
-    return reports.repeat_purchase_by_brand(nd, d)
-
-
-@stored
-def ads_sku_cart_num_top3_by_cate(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    return reports.sku_cart_num_top3_by_category(facts.open_cart_facts(src.cart_info, d), src.sku_info, d)
-
-
-@stored
-def ads_sku_favor_count_top3_by_tm(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    return reports.sku_favor_count_top3_by_brand(summaries.sku_favor_add_1d(src.favor_info, src.sku_info, d), d)
-
-
-def session_days(views: DataFrame, as_of, days: int = 30) -> DataFrame:
-    """Session rows per local day over the last ``days`` days, each day as its own summary saw it
-    (views loaded by that day)."""
-    from pyspark.sql import functions as F
-
-    from mercato.operators.windows import in_window
-
-    recent = views.where(in_window("date_id", as_of, days) & (F.col("ds") <= F.col("date_id")))
-    return summaries.session_1d(recent, "date_id")
-
-
-@stored
-def ads_traffic_stats_by_channel(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    return reports.traffic_stats_by_channel(session_days(_views_until(src, d), d), d)
-
-
-@stored
-def ads_user_action(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    visitors = summaries.page_visitor_1d(summaries.views_of_day(_views_until(src, d), d))
-    carts = summaries.user_cart_add_1d(facts.cart_add_facts(src.cart_info, d))
-    orders = summaries.user_order_1d(_lines(src, d, d, d), d)
-    pays = summaries.user_payment_1d(src.payment_info, src.order_detail, d)
-    return reports.user_action(visitors, carts, orders, pays, d)
-
-
-@stored
-def ads_user_change(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    login_rows = _all_logins(src, d)
-    today = summaries.user_login_td(src.user_info, login_rows, d)
-    before = summaries.user_login_td(src.user_info, login_rows, shift(d, -1))
-    return reports.user_change(today, before, d)
-
-
-@stored
-def ads_user_retention(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    return reports.user_retention(summaries.user_login_td(src.user_info, _all_logins(src, d), d), d)
-
-
-@stored
-def ads_user_stats(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+def order_summaries_late_restatement(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Daily order summaries of earlier days, corrected by what was loaded on D; returns those per province."""
     src, d = _ctx(spark, root, as_of)
-    return reports.user_stats(summaries.user_login_td(src.user_info, _all_logins(src, d), d), d)
+    return restatement.restate_order_summaries(Warehouse(spark, root), d)
 
 
-@stored
-def orders_to_channel_attribution(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    return insights.orders_by_channel(src.order_info, _views_until(src, d), d)
-
+# ---------------------------------------------------------------- reports
 
-@stored
-def log_to_ad_slot_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    src, d = _ctx(spark, root, as_of)
-    run = pipeline.Run(_warehouse(spark, root), d)
-    return insights.ads_by_slot(run.from_log("dwd_traffic_ad_event_inc", insights.ad_events), src.promotion_pos, d)
+ads_coupon_stats = table_job("ads_coupon_stats")
+ads_new_order_user_stats = table_job("ads_new_order_user_stats")
+ads_order_by_province = table_job("ads_order_by_province")
+ads_order_continuously_user_count = table_job("ads_order_continuously_user_count")
+ads_order_stats_by_cate = table_job("ads_order_stats_by_cate")
+ads_order_stats_by_province_category = table_job("ads_order_stats_by_province_category")
+ads_order_stats_by_tm = table_job("ads_order_stats_by_tm")
+ads_order_to_pay_interval_avg = table_job("ads_order_to_pay_interval_avg")
+ads_page_path = table_job("ads_page_path")
+ads_repeat_purchase_by_tm = table_job("ads_repeat_purchase_by_tm")
+ads_sku_cart_num_top3_by_cate = table_job("ads_sku_cart_num_top3_by_cate")
+ads_sku_favor_count_top3_by_tm = table_job("ads_sku_favor_count_top3_by_tm")
+ads_traffic_stats_by_channel = table_job("ads_traffic_stats_by_channel")
+ads_user_action = table_job("ads_user_action")
+ads_user_change = table_job("ads_user_change")
+ads_user_retention = table_job("ads_user_retention")
+ads_user_stats = table_job("ads_user_stats")
+promotions_to_subsidy_report = table_job("promotions_to_subsidy_report")
+orders_to_channel_attribution = table_job("orders_to_channel_attribution")
+log_to_ad_slot_report = table_job("log_to_ad_slot_report")
 
 
 def skus_bought_together(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -476,42 +164,41 @@ def user_longest_order_streak(spark: SparkSession, root: str, as_of=None) -> Dat
 
 def order_split_reconciliation(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Orders created on D whose header total differs from the sum of their lines."""
-    from mercato.plans import quality
-
     src, d = _ctx(spark, root, as_of)
     return quality.order_split_reconciliation(src.order_info, src.order_detail, d)
 
 
-# ---------------------------------------------------------------- storage
+def named_tables_to_province_report(spark: SparkSession, root: str, as_of=None, database: str | None = None) -> DataFrame:
+    """The province order report, from tables of a database to tables of that database.
+
+    Source tables under ``root`` are registered in the database first. By default it is named after the warehouse folder.
+    """
+    src, d = _ctx(spark, root, as_of)
+    wh = Warehouse(spark, root)
+    db = Database(spark, database or f"shop_{wh.target.rsplit('/', 1)[-1]}", wh.path("_database"))
+    db.register(root, ["order_detail", "order_info", "base_province"])
+    return pipeline.province_report_by_name(db, d)
 
 
-def _warehouse(spark: SparkSession, root: str):
-    return pipeline.Warehouse(spark, root)
+# ---------------------------------------------------------------- storage
 
 
 def io_partition_scan(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Order lines loaded in the last seven days [D-6, D], repeats kept."""
-    from mercato.sources.tables import partition_scan
-
     src, d = _ctx(spark, root, as_of)
     return partition_scan(src.order_detail, (shift(d, -6), d))
 
 
 def io_partition_readback(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Load check: the first five order lines of load day D by id."""
-    from mercato.sources.storage import readback
-
     src, d = _ctx(spark, root, as_of)
     return readback(src.order_detail, d)
 
 
 def io_partition_write(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Write day D's order lines as partition D of a warehouse table (twice, as a rerun would), then read it back."""
-    from mercato.sources.storage import read_partition, write_partition
-    from mercato.sources.tables import loaded_on
-
     src, d = _ctx(spark, root, as_of)
-    target = _warehouse(spark, root).path("io_partition_write")
+    target = Warehouse(spark, root).path("io_partition_write")
     rows = loaded_on(src.order_detail, d)
     write_partition(rows, target, d)
     write_partition(rows, target, d)
@@ -520,16 +207,14 @@ def io_partition_write(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 def io_report_history(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """History of the new-buyer report after runs for D-2, D-1 and D, with D-1 run a second time."""
-    from mercato.sources.storage import read_table, replace_report_day
-
     src, d = _ctx(spark, root, as_of)
-    target = _warehouse(spark, root).path("io_report_history")
+    wh, lifetime = Warehouse(spark, root), "dws_trade_user_order_td"
+    target = wh.path("io_report_history")
     run_days = [shift(d, -2), shift(d, -1), d, shift(d, -1)]
     for day in run_days:
-        report = reports.new_order_user_stats(summaries.user_order_td(_lines(src, day)), day)
+        pipeline.run_jobs(wh, day, [lifetime])
+        report = reports.new_order_user_stats(pipeline.Run(wh, day).day(lifetime), day)
         replace_report_day(report.drop("dt"), target, day, column="dt")
-    from pyspark.sql import functions as F
-
     history = read_table(spark, target).where(F.col("dt").isin(sorted(set(run_days))))
     return history.select("dt", "recent_days", "new_order_user_count")
 
@@ -567,24 +252,15 @@ def users_to_lifecycle_reports(spark: SparkSession, root: str, as_of=None) -> Da
 # ---------------------------------------------------------------- quality
 
 
-@stored
 def log_ingest_quarantine(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Log lines of load day D that cannot be used, with the reason; the others go on to the page-view table."""
-    from mercato.plans import quality
-
     src, d = _ctx(spark, root, as_of)
-    usable, unusable = quality.quarantine(src.z_log, d)
-    _warehouse(spark, root).publish(pipeline.JOBS_BY_NAME["dwd_traffic_page_view_inc"], facts.page_view_facts(usable, d), d)
-    return unusable
+    wh, (usable, _) = Warehouse(spark, root), quality.quarantine(src.z_log, d)
+    wh.write(pipeline.JOBS_BY_NAME["dwd_traffic_page_view_inc"], facts.page_view_facts(usable, d), d)
+    return pipeline.run_job(wh, "log_ingest_quarantine", d)
 
 
-@stored
-def ods_quality_checks(spark: SparkSession, root: str, as_of=None) -> DataFrame:
-    """Row, null-key, repeated-row, repeated-key and late-row counts of every daily source table on D."""
-    from mercato.plans import quality
-
-    src, d = _ctx(spark, root, as_of)
-    return quality.ods_quality_checks({n: src[n] for n in quality.CHECKED_TABLES}, d)
+ods_quality_checks = table_job("ods_quality_checks")
 
 
 # ---------------------------------------------------------------- incremental and merge variants
@@ -595,10 +271,8 @@ def dwd_trade_trade_flow_acc_merge(spark: SparkSession, root: str, as_of=None) -
 
     The table is built for D-1 first where it isn't stored for that day.
     """
-    from mercato.sources.storage import write_table
-
     src, d = _ctx(spark, root, as_of)
-    wh = _warehouse(spark, root)
+    wh = Warehouse(spark, root)
     table = wh.whole_path("dwd_trade_trade_flow_acc_merge", d)
     if wh.marked_day(table) not in (shift(d, -1), d):
         before = facts.trade_flow_facts(src.order_info, src.payment_info, src.order_status_log, shift(d, -1))
@@ -611,16 +285,12 @@ def dwd_trade_trade_flow_acc_merge(spark: SparkSession, root: str, as_of=None) -
 
 
 def _stream_paths(spark: SparkSession, root: str, name: str):
-    wh = _warehouse(spark, root)
+    wh = Warehouse(spark, root)
     return wh.path(f"{name}"), wh.path(f"_checkpoints/{name}")
 
 
 def page_view_stream(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Page views of the whole log, parsed by a restartable stream; returns the page-view table."""
-    from mercato.sources.storage import read_table
-    from mercato.sources.tables import table_path
-    from mercato.streaming import streams
-
     sink, checkpoint = _stream_paths(spark, root, "page_view_stream")
     streams.page_view_stream(spark, table_path(root, "z_log"), sink, checkpoint)
     return read_table(spark, sink).select(*clicklog.PAGE_VIEW_COLUMNS)
@@ -628,24 +298,15 @@ def page_view_stream(spark: SparkSession, root: str, as_of=None) -> DataFrame:
 
 def session_stats_stream(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Per-day session totals kept current from the page-view stream; returns the totals table."""
-    from mercato.sources.storage import read_table
-    from mercato.streaming import streams
-
     page_view_stream(spark, root)
     views, _ = _stream_paths(spark, root, "page_view_stream")
     sink, checkpoint = _stream_paths(spark, root, "session_stats_stream")
     streams.session_stats_stream(spark, views, sink, checkpoint)
-    from mercato.plans.summaries import SESSION_KEY
-
     return read_table(spark, sink).select("date_id", *SESSION_KEY, "during_time", "page_count")
 
 
 def order_revenue_stream(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Daily order counts and revenue per province kept current as order lines stream in."""
-    from mercato.sources.storage import read_table
-    from mercato.sources.tables import table_path
-    from mercato.streaming import streams
-
     src = Sources(spark, root)
     sink, checkpoint = _stream_paths(spark, root, "order_revenue_stream")
     streams.order_revenue_stream(spark, table_path(root, "order_detail"), src.order_info, sink, checkpoint)
@@ -657,8 +318,8 @@ def order_revenue_stream(spark: SparkSession, root: str, as_of=None) -> DataFram
 
 def approx_channel_devices(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Estimated distinct devices per channel over the last 1, 7 and 30 days."""
-    src, d = _ctx(spark, root, as_of)
-    return reports.approx_channel_devices(session_days(_views_until(src, d), d), d)
+    d = resolve_day(spark, root, as_of)
+    return reports.approx_channel_devices(pipeline.session_days(pipeline.Run(Warehouse(spark, root), d)), d)
 
 
 def approx_order_to_pay_quantiles(spark: SparkSession, root: str, as_of=None) -> DataFrame:
@@ -670,6 +331,6 @@ def approx_order_to_pay_quantiles(spark: SparkSession, root: str, as_of=None) ->
 
 def approx_category_buyers_30d(spark: SparkSession, root: str, as_of=None) -> DataFrame:
     """Exact order lines and estimated distinct buyers per three-level category over the last 30 days."""
-    src, d = _ctx(spark, root, as_of)
-    nd = summaries.user_sku_order_nd(_lines(src, d, shift(d, -29), d), src.sku_info, d)
-    return reports.approx_category_buyers(nd)
+    wh, d, trailing = Warehouse(spark, root), resolve_day(spark, root, as_of), "dws_trade_user_sku_order_nd"
+    pipeline.run_jobs(wh, d, [trailing])
+    return reports.approx_category_buyers(pipeline.Run(wh, d).day(trailing))

@@ -1,216 +1,46 @@
 """Warehouse runs: every layer for one as-of day in dependency order, backfills over
 a range of days, and the end-to-end report chains.
 
-Each job writes its own table under the warehouse folder. Tables of one day
-are replaced by partition, so a rerun rewrites identical data, and after
-every job a manifest entry (table, day, row count) is written: a restart skips
-the jobs already recorded for that day and finishes the rest. Reports and
-summaries downstream read the tables written upstream instead of recomputing
-them, which also cuts the lineage between layers.
+Each table is defined once, in :data:`JOBS`. Reports and summaries read the tables written upstream instead of computing
+them again. A restart skips the jobs already finished for a day and does the rest.
 """
 
 from __future__ import annotations
 
-import hashlib
 import os
 from collections.abc import Callable, Iterable
-from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from mercato.functions.dates import as_date, day_lit, shift
 from mercato.operators.windows import in_window
 from mercato.plans import dimensions, facts, insights, quality, reports, summaries
-from mercato.session import warehouse_dir
+from mercato.plans.warehouse import DAY_COLUMNS, WHOLE, Job, Warehouse
 from mercato.sources import clicklog
 from mercato.sources.named import Database
-from mercato.sources.storage import (
-    partition_dir,
-    partition_exists,
-    read_table,
-    table_exists,
-    write_partition,
-    write_table,
-)
-from mercato.sources.tables import Sources, loaded_until
-from mercato.sources.versions import current_version, read_whole, replace_table
-
-MANIFEST_SCHEMA = T.StructType(
-    [T.StructField("table_name", T.StringType()), T.StructField("ds", T.DateType()),
-     T.StructField("row_count", T.LongType())]
-)
-
-
-AS_OF = "_AS_OF_"
-
-
-@dataclass
-class Job:
-    name: str
-    build: Callable[["Run"], DataFrame]
-    layout: str  # "table" (whole table), "day" (partition ds=D), "facts" (ds=D/date_id=...), "report" (dt=D), "flow"
-    needs: tuple[str, ...] = field(default_factory=tuple)
-
-
-WHOLE = ("table", "flow")  # layouts whose every run replaces the whole table
-DAY_COLUMNS = {"facts": ["ds", "date_id"], "day": ["ds"], "report": ["dt"]}
-
-
-class Warehouse:
-    """Warehouse tables for one set of source tables, under one folder."""
-
-    def __init__(self, spark: SparkSession, root: str, target: str | None = None):
-        self.spark = spark
-        self.src = Sources(spark, root)
-        if target is None:
-            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(root)
-            source = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
-            tag = hashlib.sha1(source.encode()).hexdigest()[:12]
-            target = os.path.join(warehouse_dir(spark), tag)
-        self.target = target
-        self.schemas: dict[str, T.StructType] = {}
-
-    def path(self, name: str) -> str:
-        return os.path.join(self.target, name)
-
-    def read(self, name: str) -> DataFrame:
-        """A written table; a table whose written days are all empty reads as no rows of its job's schema."""
-        try:
-            return read_table(self.spark, self.path(name))
-        except AnalysisException:
-            schema = self.schemas.get(name)
-            if schema is None or not table_exists(self.spark, self.path(name)):
-                raise
-            return self.spark.createDataFrame([], schema)
-
-    def has_partition(self, name: str, day, column: str = "ds") -> bool:
-        return partition_exists(self.spark, self.path(name), day, column)
-
-    # ------------------------------------------------------------ whole tables
-
-    def mark_day(self, table: str, day) -> None:
-        """Note in the folder ``table``, or in its newest version, that it holds the table as of ``day``."""
-        folder = current_version(self.spark, table)[1] or table
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, f"{AS_OF}{as_date(day).isoformat()}")
-        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(path, True).close()
-
-    def marked_day(self, table: str):
-        """The day that the whole table in this folder was last written for, or None."""
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(current_version(self.spark, table)[1] or table)
-        fs = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        names = [f.getPath().getName() for f in fs.listStatus(path)] if fs.exists(path) else []
-        return max((as_date(n.removeprefix(AS_OF)) for n in names if n.startswith(AS_OF)), default=None)
-
-    def whole_path(self, name: str, day) -> str:
-        """Folder of a whole table as of ``day``: its own, unless that holds a later day already."""
-        newest = self.marked_day(self.path(name))
-        if newest is None or newest <= as_date(day):
-            return self.path(name)
-        return self.path(os.path.join("_earlier", as_date(day).isoformat(), name))
-
-    def written(self, job: Job, day) -> DataFrame:
-        """What ``job`` wrote for ``day``; tables by day must have been written in this process, which knows their schema."""
-        if job.layout in WHOLE:
-            return read_whole(self.spark, self.whole_path(job.name, day))
-        table = self.path(job.name)
-        folder = partition_dir(table, day, DAY_COLUMNS[job.layout][0])
-        return self.spark.read.schema(self.schemas[job.name]).option("basePath", table).parquet(folder)
-
-    def publish(self, job: Job, rows: DataFrame, day) -> DataFrame:
-        """Write ``rows`` as the job's table for ``day`` and read them back.
-
-        A job that a daily run has finished is open again until the new rows are there, so after a stop the next daily
-        run does it anew.
-        """
-        finished = table_exists(self.spark, self.entry(day, job.name))
-        if finished:
-            self.record(day, job.name, None)
-        count = _write(self, job, rows, day)
-        if finished:
-            self.record(day, job.name, count)
-        return self.written(job, day).select(*rows.columns)
-
-    def once(self, job: Job, rows: DataFrame, day) -> DataFrame:
-        """The job's partition ``day`` as it is stored; if there is none, ``rows`` are written there first."""
-        if not self.has_partition(job.name, day, DAY_COLUMNS[job.layout][0]):
-            return self.publish(job, rows, day)
-        self.schemas[job.name] = _stored_schema(job, rows)
-        return self.written(job, day).select(*rows.columns)
-
-    # ------------------------------------------------------------ manifest
-
-    def completed(self, day) -> dict[str, int]:
-        """Jobs finished for ``day`` with their row counts."""
-        manifest = self.path("_manifest")
-        folder = os.path.join(manifest, f"ds={as_date(day).isoformat()}")
-        if not table_exists(self.spark, folder):
-            return {}
-        rows = self.spark.read.schema(MANIFEST_SCHEMA).option("basePath", manifest).parquet(folder)
-        return {r["table_name"]: r["row_count"] for r in rows.select("table_name", "row_count").collect()
-                if r["row_count"] is not None}
-
-    def entry(self, day, name: str) -> str:
-        """Folder of a job's manifest entry for ``day``."""
-        return os.path.join(self.path("_manifest"), f"ds={as_date(day).isoformat()}", f"table_name={name}")
-
-    def record(self, day, name: str, count: int | None) -> None:
-        """Write the manifest entry of one job: its number of rows, or None while it is being done again."""
-        rows = self.spark.createDataFrame([(count,)], "row_count long")
-        rows.coalesce(1).write.mode("overwrite").parquet(self.entry(day, name))
-
-    def record_many(self, entries: list[tuple]) -> None:
-        """Manifest entries ``(day, job, count)`` in one write; each lands in its own folder as with :meth:`record`."""
-        if not entries:
-            return
-        rows = [(as_date(d), n, int(c)) for d, n, c in entries]
-        df = self.spark.createDataFrame(rows, "ds date, table_name string, row_count long")
-        (df.coalesce(1).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("ds", "table_name").parquet(self.path("_manifest")))
-
-    def recorded_days(self, name: str, until) -> list:
-        """Days up to ``until`` for which job ``name`` is recorded as completed."""
-        manifest = self.path("_manifest")
-        if not partition_exists_any(self.spark, manifest):
-            return []
-        m = read_table(self.spark, manifest)
-        rows = m.where((F.col("table_name") == name) & F.col("row_count").isNotNull() & (F.col("ds") <= day_lit(until))).select("ds").distinct()
-        return sorted(r[0] for r in rows.collect())
-
-    def manifest(self, days: Iterable) -> DataFrame:
-        """Entries of the daily run's jobs for these days."""
-        wanted = [as_date(d) for d in days]
-        m = read_table(self.spark, self.path("_manifest"))
-        return m.where(F.col("ds").isin(wanted) & F.col("table_name").isin(list(JOBS_BY_NAME))).select("table_name", "ds", "row_count")
-
-
-def partition_exists_any(spark: SparkSession, table: str) -> bool:
-    """The table folder exists and holds at least one partition folder."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return False
-    return any(st.isDirectory() and "=" in st.getPath().getName() for st in fs.listStatus(path))
+from mercato.sources.storage import partition_dir, table_exists, write_partition, write_table
+from mercato.sources.tables import loaded_until
 
 
 class Run:
-    """One as-of day: shared inputs for the jobs, built once and checkpointed."""
+    """What the jobs of one as-of day read: source tables, stored tables, and order lines that several jobs share."""
 
-    def __init__(self, wh: Warehouse, day):
+    def __init__(self, wh: Warehouse, day, shared: bool = False):
         self.wh = wh
         self.src = wh.src
         self.d = as_date(day)
-        self._lines30 = None
+        self.shared = shared
+        self._lines = None
         self._views = None
 
-    def lines30(self) -> DataFrame:
-        """Valid order lines of [D-29, D] as of D, checkpointed once for all order summaries."""
-        if self._lines30 is None:
-            self._lines30 = facts.order_lines(self.src.order_detail, self.src.order_info, self.d, shift(self.d, -29), self.d).checkpoint()
-        return self._lines30
+    def lines(self, days: int) -> DataFrame:
+        """Valid order lines of the last ``days`` days as of D. A run of many jobs reads them from a checkpoint of 30 days."""
+        if not self.shared:
+            return facts.order_lines(self.src.order_detail, self.src.order_info, self.d, shift(self.d, 1 - days), self.d)
+        if self._lines is None:
+            self._lines = facts.order_lines(self.src.order_detail, self.src.order_info, self.d, shift(self.d, -29), self.d).checkpoint()
+        return self._lines.where(in_window("date_id", self.d, days))
 
     def views(self) -> DataFrame:
         """Page views of every load day by D, with their load day ``ds``."""
@@ -227,22 +57,16 @@ class Run:
         raw = loaded_until(self.src.z_log, self.d)
         fresh = build(raw)
         missing = {r["ds"] for r in raw.select("ds").distinct().collect()} - set(self.wh.recorded_days(name, self.d))
-        table = self.wh.path(name)
-        schema = T.StructType([f for f in fresh.schema if f.name not in ("ds", "date_id")]).add("ds", "date").add("date_id", "date")
         if missing:
-            (build(raw.where(F.col("ds").isin(missing))).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("ds", "date_id").parquet(table))
-            stored = self.wh.spark.read.schema(schema).parquet(table).where(F.col("ds").isin(missing))
-            counts = dict(stored.groupBy("ds").count().collect())
-            self.wh.record_many([(d, name, counts.get(d, 0)) for d in sorted(missing)])
-        if not table_exists(self.wh.spark, table):
-            return fresh
-        return self.wh.spark.read.schema(schema).parquet(table).where(F.col("ds") <= day_lit(self.d)).select(*fresh.columns)
+            self.wh.write_days(Job(name, lambda run: fresh, "facts"), build(raw.where(F.col("ds").isin(missing))), missing)
+        days = self.wh.recorded_days(name, self.d)
+        return self.wh.read(name, days[-1]).where(F.col("ds") <= day_lit(self.d)).select(*fresh.columns) if days else fresh
 
-    def day(self, name: str, day=None, column: str = "ds") -> DataFrame:
-        """Partition ``day`` (default D) of an already written table."""
-        df = self.wh.read(name)
-        return df.where(F.col(column) == day_lit(day or self.d)).drop(column)
+    def day(self, name: str, day=None) -> DataFrame:
+        """Rows of a stored table for ``day`` (default D), without the column of that day."""
+        job = JOBS_BY_NAME[name]
+        rows = self.wh.written(job, day or self.d)
+        return rows if job.layout in WHOLE else rows.drop(DAY_COLUMNS[job.layout][0])
 
 
 def _logins_all(r: Run) -> DataFrame:
@@ -257,7 +81,7 @@ def _login_td_today(r: Run) -> DataFrame:
     """Lifetime login summary for D: from the stored table for D-1 plus day D's users and logins when that
     table exists, else from all logins."""
     prev = shift(r.d, -1)
-    if r.wh.has_partition("dws_user_user_login_td", prev):
+    if r.wh.is_finished("dws_user_user_login_td", prev):
         previous = r.day("dws_user_user_login_td", prev)
         return summaries.user_login_td_incremental(previous, r.src.user_info, _logins_all(r), r.d)
     return _login_td(r, r.d)
@@ -266,20 +90,20 @@ def _login_td_today(r: Run) -> DataFrame:
 def _login_td_before(r: Run) -> DataFrame:
     """Lifetime login summary for D-1, read from its stored partition when there is one."""
     prev = shift(r.d, -1)
-    if r.wh.has_partition("dws_user_user_login_td", prev):
+    if r.wh.is_finished("dws_user_user_login_td", prev):
         return r.day("dws_user_user_login_td", prev)
     return _login_td(r, prev)
 
 
 def _user_order_td(r: Run) -> DataFrame:
     prev = shift(r.d, -1)
-    if r.wh.has_partition("dws_trade_user_order_td", prev):
+    if r.wh.is_finished("dws_trade_user_order_td", prev):
         previous = r.day("dws_trade_user_order_td", prev)
         return summaries.user_order_td_incremental(previous, r.src.order_detail, r.src.order_info, r.d)
     return summaries.user_order_td(facts.order_lines(r.src.order_detail, r.src.order_info, r.d))
 
 
-def _session_days(r: Run) -> DataFrame:
+def session_days(r: Run) -> DataFrame:
     views = r.views()
     recent = views.where(in_window("date_id", r.d, 30) & (F.col("ds") <= F.col("date_id")))
     return summaries.session_1d(recent, "date_id")
@@ -299,7 +123,8 @@ JOBS: list[Job] = [
     Job("dwd_trade_trade_flow_acc", lambda r: facts.trade_flow_facts(
         r.src.order_info, r.src.payment_info, r.src.order_status_log, r.d), "flow"),
     Job("dwd_traffic_page_view_inc", lambda r: facts.page_view_facts(r.src.z_log, r.d), "facts"),
-    Job("dwd_user_login_inc", lambda r: facts.login_facts(r.src.z_log, r.d), "facts"),
+    Job("dwd_user_login_inc", lambda r: facts.logins(r.day("dwd_traffic_page_view_inc").withColumn("ds", day_lit(r.d))).drop("ds"), "facts",
+        ("dwd_traffic_page_view_inc",)),
     Job("dwd_user_register_inc", lambda r: facts.register_facts(r.src.user_info, r.views(), r.d), "facts"),
     Job("dwd_trade_cart_add_inc", lambda r: facts.cart_add_facts(r.src.cart_info, r.d), "facts"),
     Job("dwd_trade_cart_full", lambda r: facts.open_cart_facts(r.src.cart_info, r.d), "day"),
@@ -308,15 +133,15 @@ JOBS: list[Job] = [
     Job("dws_interaction_sku_favor_add_1d", lambda r: summaries.sku_favor_add_1d(r.src.favor_info, r.src.sku_info, r.d), "day"),
     Job("dws_tool_user_coupon_coupon_used_1d", lambda r: summaries.user_coupon_used_1d(
         r.src.coupon_use, dimensions.coupon_dim(r.src.coupon_info, r.src.base_dic), r.d), "day"),
-    Job("dws_trade_province_order_1d", lambda r: summaries.province_order_1d(r.lines30(), r.src.base_province, r.d), "day"),
-    Job("dws_trade_province_order_nd", lambda r: summaries.province_order_nd(r.lines30(), r.src.base_province, r.d), "day"),
+    Job("dws_trade_province_order_1d", lambda r: summaries.province_order_1d(r.lines(1), r.src.base_province, r.d), "day"),
+    Job("dws_trade_province_order_nd", lambda r: summaries.province_order_nd(r.lines(30), r.src.base_province, r.d), "day"),
     Job("dws_trade_user_cart_add_1d", lambda r: summaries.user_cart_add_1d(
-        r.wh.read("dwd_trade_cart_add_inc").where(F.col("ds") == day_lit(r.d)).drop("ds")), "day", ("dwd_trade_cart_add_inc",)),
-    Job("dws_trade_user_order_1d", lambda r: summaries.user_order_1d(r.lines30(), r.d), "day"),
+        r.day("dwd_trade_cart_add_inc")), "day", ("dwd_trade_cart_add_inc",)),
+    Job("dws_trade_user_order_1d", lambda r: summaries.user_order_1d(r.lines(1), r.d), "day"),
     Job("dws_trade_user_order_td", _user_order_td, "day"),
     Job("dws_trade_user_payment_1d", lambda r: summaries.user_payment_1d(r.src.payment_info, r.src.order_detail, r.d), "day"),
-    Job("dws_trade_user_sku_order_1d", lambda r: summaries.user_sku_order_1d(r.lines30(), r.src.sku_info, r.d), "day"),
-    Job("dws_trade_user_sku_order_nd", lambda r: summaries.user_sku_order_nd(r.lines30(), r.src.sku_info, r.d), "day"),
+    Job("dws_trade_user_sku_order_1d", lambda r: summaries.user_sku_order_1d(r.lines(1), r.src.sku_info, r.d), "day"),
+    Job("dws_trade_user_sku_order_nd", lambda r: summaries.user_sku_order_nd(r.lines(30), r.src.sku_info, r.d), "day"),
     Job("dws_traffic_page_visitor_page_view_1d", lambda r: summaries.page_visitor_1d(summaries.views_of_day(r.views(), r.d)), "day"),
     Job("dws_traffic_session_page_view_1d", lambda r: summaries.session_1d(summaries.views_of_day(r.views(), r.d)), "day"),
     Job("dws_user_user_login_td", _login_td_today, "day"),
@@ -326,17 +151,17 @@ JOBS: list[Job] = [
     Job("ads_order_by_province", lambda r: reports.order_by_province(
         r.day("dws_trade_province_order_1d"), r.day("dws_trade_province_order_nd"), r.d), "report",
         ("dws_trade_province_order_1d", "dws_trade_province_order_nd")),
-    Job("ads_order_continuously_user_count", lambda r: reports.order_continuously_user_count(r.lines30(), r.d), "report"),
+    Job("ads_order_continuously_user_count", lambda r: reports.order_continuously_user_count(r.lines(7), r.d), "report"),
     Job("ads_order_stats_by_cate", lambda r: reports.order_stats_by_category(
         r.day("dws_trade_user_sku_order_1d"), r.day("dws_trade_user_sku_order_nd"), r.d), "report",
         ("dws_trade_user_sku_order_1d", "dws_trade_user_sku_order_nd")),
     Job("ads_order_stats_by_province_category", lambda r: reports.order_stats_by_province_category(
-        r.lines30(), r.src.sku_info, r.src.base_province, r.d), "report"),
+        r.lines(30), r.src.sku_info, r.src.base_province, r.d), "report"),
     Job("ads_order_stats_by_tm", lambda r: reports.order_stats_by_brand(
         r.day("dws_trade_user_sku_order_1d"), r.day("dws_trade_user_sku_order_nd"), r.d), "report",
         ("dws_trade_user_sku_order_1d", "dws_trade_user_sku_order_nd")),
     Job("ads_order_to_pay_interval_avg", lambda r: reports.order_to_pay_interval_avg(
-        r.wh.written(JOBS_BY_NAME["dwd_trade_trade_flow_acc"], r.d), r.d),
+        r.day("dwd_trade_trade_flow_acc"), r.d),
         "report", ("dwd_trade_trade_flow_acc",)),
     Job("ads_page_path", lambda r: reports.page_path(
         r.day("dwd_traffic_page_view_inc").where(F.col("date_id") == day_lit(r.d)), r.d), "report", ("dwd_traffic_page_view_inc",)),
@@ -346,7 +171,7 @@ JOBS: list[Job] = [
         r.day("dwd_trade_cart_full"), r.src.sku_info, r.d), "report", ("dwd_trade_cart_full",)),
     Job("ads_sku_favor_count_top3_by_tm", lambda r: reports.sku_favor_count_top3_by_brand(
         r.day("dws_interaction_sku_favor_add_1d"), r.d), "report", ("dws_interaction_sku_favor_add_1d",)),
-    Job("ads_traffic_stats_by_channel", lambda r: reports.traffic_stats_by_channel(_session_days(r), r.d), "report"),
+    Job("ads_traffic_stats_by_channel", lambda r: reports.traffic_stats_by_channel(session_days(r), r.d), "report"),
     Job("ads_user_action", lambda r: reports.user_action(
         r.day("dws_traffic_page_visitor_page_view_1d"), r.day("dws_trade_user_cart_add_1d"), r.day("dws_trade_user_order_1d"),
         r.day("dws_trade_user_payment_1d"), r.d), "report",
@@ -362,79 +187,65 @@ JOBS: list[Job] = [
 
 JOBS_BY_NAME = {j.name: j for j in JOBS}
 
-# Jobs besides the warehouse layers: those the report chains run, source checks and further reports.
+# Jobs outside the daily run: those the report chains run, source checks and further reports.
 EXTRA_JOBS: dict[str, Job] = {
     "log_ingest_quarantine": Job("log_ingest_quarantine", lambda r: quality.quarantine(r.src.z_log, r.d)[1], "day"),
     "ods_quality_checks": Job("ods_quality_checks", lambda r: quality.ods_quality_checks(
         {n: r.src[n] for n in quality.CHECKED_TABLES}, r.d), "day"),
     "promotions_to_subsidy_report": Job("promotions_to_subsidy_report", lambda r: reports.subsidy_by_promotion(
-        r.lines30(), r.src.activity_rule, r.src.coupon_info, r.d), "report"),
+        r.lines(30), r.src.activity_rule, r.src.coupon_info, r.d), "report"),
     "orders_to_channel_attribution": Job("orders_to_channel_attribution", lambda r: insights.orders_by_channel(
         r.src.order_info, r.views(), r.d), "report"),
     "log_to_ad_slot_report": Job("log_to_ad_slot_report", lambda r: insights.ads_by_slot(
         r.from_log("dwd_traffic_ad_event_inc", insights.ad_events), r.src.promotion_pos, r.d), "report"),
 }
 
-
-def _stored_schema(job: Job, rows: DataFrame) -> T.StructType:
-    """Schema of the job's table when read: the columns of ``rows`` with those that partition it last."""
-    days = DAY_COLUMNS.get(job.layout, [])
-    return T.StructType([f for f in rows.schema.fields if f.name not in days] + [T.StructField(c, T.DateType()) for c in days])
+ALL_JOBS = EXTRA_JOBS | JOBS_BY_NAME
 
 
-def _write(wh: Warehouse, job: Job, df: DataFrame, day) -> int:
-    """Write one job's output for ``day`` by its layout; returns the number of rows written.
-
-    The count is an observed metric of the write itself, so it costs no
-    second pass over the data.
-    """
-    path = wh.whole_path(job.name, day) if job.layout in WHOLE else wh.path(job.name)
-    wh.schemas[job.name] = _stored_schema(job, df)
-    if job.layout == "report":
-        df = df.drop("dt").distinct()
-    observed = Observation(f"{job.name}_rows")
-    df = df.observe(observed, F.count(F.lit(1)).alias("rows"))
-    if job.layout in WHOLE:
-        replace_table(df, path, partition_by="ds" if job.layout == "flow" else None)
-    elif job.layout == "report":
-        write_partition(df, path, day, column="dt")
-    else:
-        write_partition(df, path, day, sub_partition="date_id" if job.layout == "facts" else None)
-    if job.layout in WHOLE:
-        wh.mark_day(path, day)
-    return int(observed.get["rows"])
-
-
-def _remember_schema(wh: Warehouse, job: Job, run: Run) -> None:
-    """Schema of a job's table, from its plan (no data is read), for tables written in an earlier process."""
-    wh.schemas[job.name] = _stored_schema(job, job.build(run))
+def _with_inputs(names: Iterable[str]) -> set[str]:
+    """These jobs and all whose tables they read, directly or not."""
+    found, left = set(), list(names)
+    while left:
+        name = left.pop()
+        if name not in found:
+            found.add(name)
+            left += ALL_JOBS[name].needs
+    return found
 
 
 def run_jobs(wh: Warehouse, day, names: Iterable[str] | None = None) -> dict[str, int]:
-    """Run the named jobs (default: all) for ``day`` in dependency order; skip those already recorded."""
-    wanted = set(names) if names is not None else set(JOBS_BY_NAME)
-    order = [EXTRA_JOBS[n] for n in EXTRA_JOBS if n in wanted] + [j for j in JOBS if j.name in wanted]
+    """Run the named jobs (default: all of the daily run) and their inputs for ``day``, in dependency order.
+
+    Finished jobs are skipped. Returns the row counts of all jobs finished for the day.
+    """
+    wanted = _with_inputs(JOBS_BY_NAME if names is None else names)
     done = wh.completed(day)
-    run = Run(wh, day)
-    for job in order:
-        if job.name in done:
-            continue
-        for need in (JOBS_BY_NAME[n] for n in job.needs):
+    todo = [job for name, job in ALL_JOBS.items() if name in wanted and name not in done]
+    run = Run(wh, day, shared=len(todo) > 1)
+    for job in todo:
+        for need in (ALL_JOBS[n] for n in job.needs):
             if need.layout in WHOLE and wh.marked_day(wh.whole_path(need.name, day)) != as_date(day):
-                _write(wh, need, need.build(run), day)  # a later day has replaced the table since
-            elif need.name not in wh.schemas:
-                _remember_schema(wh, need, run)
-        count = _write(wh, job, job.build(run), day)
-        wh.record(day, job.name, count)
-        done[job.name] = count
+                wh.write(need, need.build(run), day)  # a later day has replaced the table since
+        done[job.name] = wh.write(job, job.build(run), day)
     return done
 
 
+def run_job(wh: Warehouse, name: str, day) -> DataFrame:
+    """Build one table for ``day`` anew, from stored inputs that are built first where they are missing; returns its rows."""
+    job = ALL_JOBS[name]
+    if job.needs:
+        run_jobs(wh, day, job.needs)
+    rows = job.build(Run(wh, day))
+    wh.write(job, rows, day)
+    return wh.written(job, day).select(*rows.columns)
+
+
 def daily_run(spark: SparkSession, root: str, day, target: str | None = None) -> DataFrame:
     """Every dimension, fact, summary and report table for ``day``; returns the run manifest."""
     wh = Warehouse(spark, root, target)
     run_jobs(wh, day)
-    return wh.manifest([day])
+    return wh.manifest([day], JOBS_BY_NAME)
 
 
 def backfill(spark: SparkSession, root: str, first_day, last_day, target: str | None = None) -> DataFrame:
@@ -447,7 +258,7 @@ def backfill(spark: SparkSession, root: str, first_day, last_day, target: str |
         run_jobs(wh, d)
         days.append(d)
         d = shift(d, 1)
-    return wh.manifest(days)
+    return wh.manifest(days, JOBS_BY_NAME)
 
 
 def _days(first, last):
@@ -484,7 +295,7 @@ def orders_to_brand_report(spark: SparkSession, root: str, day, target: str | No
     names = ["dwd_trade_order_detail_inc", "dws_trade_user_sku_order_1d", "dws_trade_user_sku_order_nd"]
     _each_day(spark, _days(shift(day, -29), day), lambda d: run_jobs(wh, d, names))
     run_jobs(wh, day, ["ads_order_stats_by_tm"])
-    out = wh.read("ads_order_stats_by_tm").where(F.col("dt") == day_lit(day))
+    out = wh.written(JOBS_BY_NAME["ads_order_stats_by_tm"], day)
     return out.select("dt", "recent_days", "tm_id", "tm_name", "order_count", "order_user_count")
 
 
@@ -504,48 +315,30 @@ def province_report_by_name(db: Database, day) -> DataFrame:
     return db["ads_order_by_province"].where(F.col("dt") == day_lit(day)).select(*report.columns)
 
 
-def _session_summaries(wh: Warehouse, day, days: list) -> None:
-    """Session summaries of every day in ``days`` (each as of its own day) in one pass over the
-    page views loaded by ``day``, written with one dynamic partition overwrite and recorded together."""
-    if not days:
-        return
-    run = Run(wh, day)
-    wanted = [as_date(d) for d in days]
-    views = run.views().where(F.col("date_id").isin(wanted) & (F.col("ds") <= F.col("date_id")))
-    rows = summaries.session_1d(views, "date_id").withColumnRenamed("date_id", "ds")
-    table = wh.path("dws_traffic_session_page_view_1d")
-    wh.schemas["dws_traffic_session_page_view_1d"] = T.StructType(
-        [f for f in rows.schema.fields if f.name != "ds"]).add("ds", T.DateType())
-    per_day = rows.checkpoint(eager=True)
-    counts = {r["ds"]: r["n"] for r in per_day.groupBy("ds").agg(F.count(F.lit(1)).alias("n")).collect()}
-    present = [d for d in wanted if counts.get(d)]
-    (per_day.where(F.col("ds").isin(present)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("ds").parquet(table))
-    for d in wanted:
-        if not counts.get(d):
-            write_partition(per_day.where(F.lit(False)), table, d)
-    wh.record_many([(d, "dws_traffic_session_page_view_1d", counts.get(d, 0)) for d in wanted])
-
-
 def log_to_channel_report(spark: SparkSession, root: str, day, target: str | None = None) -> DataFrame:
     """Quarantine and page views for each load day of [D-29, D], session summaries per day, then the channel report.
 
-    Load days build concurrently; the 30 days of session summaries are one
-    aggregate over the parsed log, split by day on write.
+    Days not stored yet are built together, one pass for each of the three tables.
     """
     wh = Warehouse(spark, root, target)
-    days = list(_days(shift(day, -29), day))
-    _each_day(spark, days, lambda d: run_jobs(wh, d, ["log_ingest_quarantine", "dwd_traffic_page_view_inc"]))
-    missing = [d for d in days if "dws_traffic_session_page_view_1d" not in wh.completed(d)]
-    _session_summaries(wh, day, missing)
-    if "ads_traffic_stats_by_channel" not in wh.completed(day):
-        sessions = wh.read("dws_traffic_session_page_view_1d").where(in_window("ds", day, 30)).withColumnRenamed("ds", "date_id")
-        report = reports.traffic_stats_by_channel(sessions, day)
-        job = Job("ads_traffic_stats_by_channel", lambda r: report, "report")
-        wh.record(day, job.name, _write(wh, job, report, day))
-    out = wh.read("ads_traffic_stats_by_channel").where(F.col("dt") == day_lit(day))
-    return out.select("dt", "recent_days", "channel", "uv_count", "avg_duration_sec", "avg_page_count", "sv_count",
-                      "bounce_rate")
+    days = set(_days(shift(day, -29), day))
+
+    def missing(name: str) -> set:
+        return days - set(wh.recorded_days(name, day))
+
+    if lacking := missing("log_ingest_quarantine"):
+        lines = wh.src.z_log.where(F.col("ds").isin(lacking))
+        wh.write_days(EXTRA_JOBS["log_ingest_quarantine"], quality.unusable_lines(lines), lacking)
+    sessions = JOBS_BY_NAME["dws_traffic_session_page_view_1d"]
+    if lacking := missing(sessions.name):
+        views = Run(wh, day).views().where(F.col("date_id").isin(lacking) & (F.col("ds") <= F.col("date_id")))
+        wh.write_days(sessions, summaries.session_1d(views, "date_id").withColumnRenamed("date_id", "ds"), lacking)
+    report = JOBS_BY_NAME["ads_traffic_stats_by_channel"]
+    if not wh.is_finished(report.name, day):
+        recent = wh.read(sessions.name, day).where(in_window("ds", day, 30)).withColumnRenamed("ds", "date_id")
+        wh.write(report, reports.traffic_stats_by_channel(recent, day), day)
+    return wh.written(report, day).select("dt", "recent_days", "channel", "uv_count", "avg_duration_sec", "avg_page_count", "sv_count",
+                                          "bounce_rate")
 
 
 def users_to_lifecycle_reports(spark: SparkSession, root: str, day, target: str | None = None) -> DataFrame:
@@ -556,9 +349,9 @@ def users_to_lifecycle_reports(spark: SparkSession, root: str, day, target: str
     wh = Warehouse(spark, root, target)
     run_jobs(wh, day, ["dim_user_zip", "dwd_user_login_inc", "dws_user_user_login_td", "ads_user_change",
                        "ads_user_retention", "ads_user_stats"])
-    change = wh.read("ads_user_change").where(F.col("dt") == day_lit(day))
-    retention = wh.read("ads_user_retention").where(F.col("dt") == day_lit(day))
-    stats = wh.read("ads_user_stats").where(F.col("dt") == day_lit(day))
+    change = wh.written(JOBS_BY_NAME["ads_user_change"], day)
+    retention = wh.written(JOBS_BY_NAME["ads_user_retention"], day)
+    stats = wh.written(JOBS_BY_NAME["ads_user_stats"], day)
 
     def long(df, report, key, metrics):
         return df.select("dt", F.explode(F.array(*[

@@ -20,10 +20,17 @@ def quarantine(z_log: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
     Usable rows keep ``log`` and ``ds`` unchanged; every input row lands in
     exactly one of the two outputs (repeats kept).
     """
-    parsed = clicklog.parse(loaded_on(z_log, as_of).select("log", "ds")).withColumn("reason", clicklog.quarantine_reason())
-    usable = parsed.where(F.col("reason").isNull()).select("log", "ds")
-    bad = parsed.where(F.col("reason").isNotNull()).select("ds", "log", "reason")
-    return usable, bad
+    day = loaded_on(z_log, as_of)
+    return _with_reason(day).where(F.col("reason").isNull()).select("log", "ds"), unusable_lines(day)
+
+
+def _with_reason(log: DataFrame) -> DataFrame:
+    return clicklog.parse(log.select("log", "ds")).withColumn("reason", clicklog.quarantine_reason())
+
+
+def unusable_lines(log: DataFrame) -> DataFrame:
+    """(ds, log, reason) of all log lines that can't be used."""
+    return _with_reason(log).where(F.col("reason").isNotNull()).select("ds", "log", "reason")
 
 
 # event time of each table for the late-row check
@@ -89,8 +96,9 @@ def order_split_reconciliation(order_info: DataFrame, order_detail: DataFrame, a
     orders = one_per_key(
         loaded_until(order_info, as_of).where(on_day("create_time", as_of)).select("id", "total_amount"), ["id"]
     )
-    lines = one_per_key(loaded_until(order_detail, as_of).select("id", "order_id", "split_total_amount"), ["id"])
-    sums = lines.join(orders.select(F.col("id").alias("order_id")), "order_id", "left_semi").groupBy("order_id").agg(
+    lines = loaded_until(order_detail, as_of).select("id", "order_id", "split_total_amount").join(
+        orders.select(F.col("id").alias("order_id")), "order_id", "left_semi")
+    sums = one_per_key(lines, ["id"]).groupBy("order_id").agg(
         F.sum("split_total_amount").alias("_lines")
     )
     joined = orders.join(sums, orders["id"] == sums["order_id"], "left")

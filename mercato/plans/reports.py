@@ -11,8 +11,7 @@ from mercato.operators.combine import side_by_side
 from mercato.operators.ranking import top_k_with_ties
 from mercato.operators.sequences import number_and_next
 from mercato.operators.streaks import day_runs
-from mercato.operators.windows import REPORT_WINDOWS, expand_windows, in_window, unpivot_windows
-from mercato.plans.summaries import SESSION_KEY
+from mercato.operators.windows import expand_windows, in_window, unpivot_windows
 
 
 def _dt(df: DataFrame, as_of) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.dates import as_date, day_lit, shift
 from mercato.plans import dimensions, facts, summaries
-from mercato.plans.pipeline import Warehouse
+from mercato.plans.warehouse import Warehouse
 from mercato.sources.storage import partition_dir, partition_exists, write_partition
 from mercato.sources.tables import Sources, loaded_on, loaded_until
 

@@ -235,10 +235,8 @@ def user_payment_1d(payment_info: DataFrame, order_detail: DataFrame, as_of) ->
     pays = facts.first_payments(payment_info, as_of).where(on_day("callback_time", as_of)).select(
         "order_id", F.col("user_id").alias("payer_id")
     )
-    lines = one_per_key(loaded_until(order_detail, as_of).drop("ds"), ["id"]).select(
-        "id", "order_id", "sku_num", "split_total_amount"
-    )
-    paid = lines.join(pays, "order_id", "inner")
+    lines = loaded_until(order_detail, as_of).select("id", "order_id", "sku_num", "split_total_amount")
+    paid = one_per_key(lines.join(pays, "order_id"), ["id"])  # one payment per order: no line is doubled
     per_order = paid.groupBy("payer_id", "order_id").agg(
         F.sum("sku_num").alias("_units"), _money_sum("split_total_amount").alias("_amount")
     )

@@ -18,6 +18,28 @@ DEFAULT_FORMAT = "parquet"
 DEFAULT_COMPRESSION = "snappy"
 
 
+def hadoop_path(spark: SparkSession, *parts: str):
+    """A path in whatever store it lies in, and its file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(*parts))
+    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_text(spark: SparkSession, file: str, text: str) -> None:
+    """Create or replace a small file."""
+    path, fs = hadoop_path(spark, file)
+    out = fs.create(path, True)
+    out.write(bytearray(text.encode()))
+    out.close()
+
+
+def read_text(spark: SparkSession, file: str) -> str:
+    path, fs = hadoop_path(spark, file)
+    stream = fs.open(path)
+    text = bytes(stream.readAllBytes()).decode()
+    stream.close()
+    return text
+
+
 def partition_dir(table: str, day, column: str = "ds") -> str:
     return os.path.join(table, f"{column}={as_date(day).isoformat()}")
 
@@ -58,9 +80,7 @@ def write_table(df: DataFrame, table: str, partition_by: str | None = None, fmt:
 
 
 def table_exists(spark: SparkSession, table: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(table)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    path, fs = hadoop_path(spark, table)
     return bool(fs.exists(path))
 
 

@@ -13,29 +13,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from mercato.sources.storage import hadoop_path, read_text, write_text
+
 SLOTS = ("slot_a", "slot_b")
 MARKER = "_version_"
 SCHEMA = "_schema.json"
 
 
-def _path(spark: SparkSession, *parts: str):
-    """A path and its file system."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(os.path.join(*parts))
-    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-
-def _create(spark: SparkSession, folder: str, name: str, text: str = "") -> None:
-    path, fs = _path(spark, folder, name)
-    out = fs.create(path, True)
-    out.write(bytearray(text.encode()))
-    out.close()
-
-
 def current_version(spark: SparkSession, table: str) -> tuple[int, str | None]:
     """Number and folder of the newest complete version; (0, None) where there is none."""
     found = [(0, None)]
     for slot in SLOTS:
-        path, fs = _path(spark, table, slot)
+        path, fs = hadoop_path(spark, table, slot)
         for file in fs.listStatus(path) if fs.exists(path) else []:
             name = file.getPath().getName()
             if name.startswith(MARKER):
@@ -53,18 +42,14 @@ def replace_table(rows: DataFrame, table: str, partition_by: str | None = None)
     target = next(path for path in (os.path.join(table, slot) for slot in SLOTS) if path != folder)
     writer = rows.write.mode("overwrite")
     (writer.partitionBy(partition_by) if partition_by else writer).parquet(target)
-    _create(spark, target, SCHEMA, rows.schema.json())
-    _create(spark, target, f"{MARKER}{number + 1}")
+    write_text(spark, os.path.join(target, SCHEMA), rows.schema.json())
+    write_text(spark, os.path.join(target, f"{MARKER}{number + 1}"), "")
     return read_version(spark, target)
 
 
 def read_version(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of one version, in the column order in which they were written."""
-    path, fs = _path(spark, folder, SCHEMA)
-    stream = fs.open(path)
-    text = bytes(stream.readAllBytes()).decode()
-    stream.close()
-    schema = T.StructType.fromJson(json.loads(text))
+    schema = T.StructType.fromJson(json.loads(read_text(spark, os.path.join(folder, SCHEMA))))
     return spark.read.schema(schema).parquet(folder).select(*(f"`{name}`" for name in schema.names))
 
 

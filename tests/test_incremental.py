@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from mercato.functions.dates import OPEN_END
-from mercato.plans import facts, jobs
-from mercato.plans.pipeline import Warehouse, merge_trade_flow
+from mercato.plans import facts, jobs, summaries
+from mercato.plans.pipeline import merge_trade_flow
+from mercato.plans.warehouse import Warehouse
 from mercato.sources.storage import read_table, write_table
-from mercato.sources.tables import Sources
+from mercato.sources import clicklog
+from mercato.sources.tables import Sources, loaded_until
 from tests.helpers import data_dir, diff, spark_rows
 
 
@@ -50,7 +52,9 @@ def test_trade_flow_merge_equals_rebuild(spark, scratch, scale, day):
 @pytest.mark.parametrize("day", [dt.date(2025, 6, 20), dt.date(2025, 6, 29)])
 def test_lifetime_summaries_incremental(spark, scale, day):
     root = data_dir(scale)
-    for full, inc in ((jobs.dws_trade_user_order_td, jobs.dws_trade_user_order_td_incremental),
-                      (jobs.dws_user_user_login_td, jobs.dws_user_user_login_td_incremental)):
-        a, b = spark_rows(inc(spark, root, day)), spark_rows(full(spark, root, day))
+    src = Sources(spark, root)
+    logins = facts.logins(clicklog.page_views(loaded_until(src.z_log, day)))
+    for full, inc in ((summaries.user_order_td(facts.order_lines(src.order_detail, src.order_info, day)), jobs.dws_trade_user_order_td_incremental),
+                      (summaries.user_login_td(src.user_info, logins, day), jobs.dws_user_user_login_td_incremental)):
+        a, b = spark_rows(inc(spark, root, day)), spark_rows(full)
         assert a == b, diff(a, b)

@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from mercato.plans import jobs, pipeline
 from mercato.sources.storage import read_table
@@ -79,10 +80,12 @@ def test_finished_jobs_are_found_again_and_a_missing_table_raises(spark, tables_
     root = os.path.join(tables_dir, "sf0.001")
     first = pipeline.Warehouse(spark, root, scratch)
     assert first.completed("2025-06-30") == {}
-    first.record("2025-06-30", "dim_province_full", 34)
-    first.record("2025-06-30", "dim_sku_full", 7)
+    first.record("2025-06-30", "dim_province_full", 34, T.StructType())
+    first.record("2025-06-30", "dim_sku_full", 7, T.StructType())
+    first.record("2025-06-30", "lost", 1, T.StructType().add("id", "long"))
+    first.record("2025-06-30", "ads_user_stats", 3, T.StructType())
+    first.reopen("ads_user_stats", "2025-06-30")
     again = pipeline.Warehouse(spark, root, scratch)
-    assert again.completed("2025-06-30") == {"dim_province_full": 34, "dim_sku_full": 7}
-    again.schemas["lost"] = pipeline.MANIFEST_SCHEMA
+    assert again.completed("2025-06-30") == {"dim_province_full": 34, "dim_sku_full": 7, "lost": 1}
     with pytest.raises(AnalysisException):
-        again.read("lost")
+        again.read("lost", "2025-06-30")

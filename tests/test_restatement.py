@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.dates import shift
 from mercato.plans import dimensions, facts, summaries
-from mercato.plans.pipeline import Warehouse
+from mercato.plans.warehouse import Warehouse
 from mercato.plans.restatement import merge_user_history, restate_order_summaries
 from tests.helpers import data_dir, diff, spark_rows
 

@@ -9,8 +9,9 @@ import shutil
 import pytest
 
 from mercato.functions.dates import OPEN_END
-from mercato.plans import facts, jobs, pipeline
-from mercato.plans.pipeline import Warehouse, merge_trade_flow, run_jobs
+from mercato.plans import facts, jobs, pipeline, warehouse
+from mercato.plans.pipeline import merge_trade_flow, run_jobs
+from mercato.plans.warehouse import Warehouse
 from mercato.sources.storage import read_table, write_table
 from mercato.sources.versions import current_version, read_whole
 from tests.helpers import data_dir, spark_rows
@@ -64,9 +65,9 @@ def test_a_stopped_rerun_is_done_again_by_the_next_run(spark, scratch, monkeypat
     rows = wh.written(job, DAY)
     want = spark_rows(rows)
     with monkeypatch.context() as m:
-        m.setattr(pipeline, "write_partition", lambda *_, **__: 1 / 0)
+        m.setattr(warehouse, "write_partition", lambda *_, **__: 1 / 0)
         with pytest.raises(ZeroDivisionError):
-            wh.publish(job, rows, DAY)
+            wh.write(job, rows, DAY)
     shutil.rmtree(os.path.join(scratch, job.name, f"ds={DAY}"))  # as if the stop came while the day was replaced
     assert wh.completed(DAY) == {}
     assert run_jobs(wh, DAY, [job.name]) == done and spark_rows(wh.written(job, DAY)) == want

@@ -36,19 +36,19 @@ def test_a_stop_keeps_the_old_table(spark, scratch, monkeypatch, step, before):
     table = f"{scratch}/t"
     for i in range(before):
         versions.replace_table(rows(spark, i), table)
-    create, parquet = versions._create, DataFrameWriter.parquet
+    write_text, parquet = versions.write_text, DataFrameWriter.parquet
 
-    def stop(session, folder, name, text=""):
-        if name.startswith(step):
+    def stop(session, file, text):
+        if step in file:
             raise RuntimeError("stopped")
-        create(session, folder, name, text)
+        write_text(session, file, text)
 
     def stop_write(self, path, *more, **how):
         parquet(self, path, *more, **how)
         raise RuntimeError("stopped")
 
     with monkeypatch.context() as m:
-        m.setattr(versions, "_create", stop)
+        m.setattr(versions, "write_text", stop)
         if step == "write":
             m.setattr(DataFrameWriter, "parquet", stop_write)
         with pytest.raises(RuntimeError, match="stopped"):
