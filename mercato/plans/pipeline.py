@@ -197,7 +197,7 @@ EXTRA_JOBS: dict[str, Job] = {
     "orders_to_channel_attribution": Job("orders_to_channel_attribution", lambda r: insights.orders_by_channel(
         r.src.order_info, r.views(), r.d), "report"),
     "log_to_ad_slot_report": Job("log_to_ad_slot_report", lambda r: insights.ads_by_slot(
-        r.from_log("dwd_traffic_ad_event_inc", insights.ad_events), r.src.promotion_pos, r.d), "report"),
+        r.from_log("dwd_traffic_ad_slot_inc", insights.ad_events), r.src.promotion_pos, r.d), "report"),
 }
 
 ALL_JOBS = EXTRA_JOBS | JOBS_BY_NAME

@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from mercato.functions.dates import as_date
 from mercato.session import warehouse_dir
 from mercato.sources.storage import hadoop_path, partition_dir, partition_exists, read_text, write_partition, write_text
-from mercato.sources.tables import Sources
+from mercato.sources.tables import SOURCE_TABLES, Sources, table_path
 from mercato.sources.versions import current_version, read_whole, replace_table
 
 AS_OF = "_AS_OF_"
@@ -59,6 +59,7 @@ class Warehouse:
             tag = hashlib.sha1(fs.makeQualified(path).toString().encode()).hexdigest()[:12]
             target = os.path.join(warehouse_dir(spark), tag)
         self.target = target
+        self._replaced: int | None = None
 
     def path(self, name: str) -> str:
         return os.path.join(self.target, name)
@@ -98,7 +99,7 @@ class Warehouse:
         counts = dict(stored.groupBy("ds").count().collect())
         for day in days:
             if day not in counts:
-                write_partition(rows.limit(0), self.path(job.name), day)
+                write_partition(rows.limit(0), self.path(job.name), day, sub_partition="date_id" if job.layout == "facts" else None)
             self.record(day, job.name, counts.get(day, 0), schema)
 
     def written(self, job: Job, day) -> DataFrame:
@@ -157,7 +158,7 @@ class Warehouse:
         """Days up to ``until`` for which job ``name`` is finished."""
         path, fs = hadoop_path(self.spark, self.path("_manifest"), name)
         files = fs.listStatus(path) if fs.exists(path) else []
-        days = (as_date(f.getPath().getName()) for f in files if f.getLen() and not f.getPath().getName().startswith("."))
+        days = (as_date(f.getPath().getName()) for f in files if not f.getPath().getName().startswith(".") and self._counts(f))
         return sorted(d for d in days if d <= as_date(until))
 
     def completed(self, day) -> dict[str, int]:
@@ -168,7 +169,18 @@ class Warehouse:
 
     def is_finished(self, name: str, day) -> bool:
         path, fs = hadoop_path(self.spark, self._file(name, day))
-        return bool(fs.exists(path) and fs.getFileStatus(path).getLen())
+        return bool(fs.exists(path) and self._counts(fs.getFileStatus(path)))
+
+    def _counts(self, entry) -> bool:
+        """The manifest file isn't empty, nor older than a source table.
+
+        That goes for tables stored as one file, which is replaced as a whole. A folder only gets new load days.
+        """
+        if self._replaced is None:
+            found = [hadoop_path(self.spark, table_path(self.root, name)) for name in SOURCE_TABLES]
+            states = [fs.getFileStatus(path) for path, fs in found if fs.exists(path)]
+            self._replaced = max((s.getModificationTime() for s in states if s.isFile()), default=0)
+        return entry.getLen() > 0 and entry.getModificationTime() >= self._replaced
 
     def manifest(self, days: Iterable, names: Iterable[str]) -> DataFrame:
         """(table_name, ds, row_count) of these jobs, as far as they are finished for these days."""

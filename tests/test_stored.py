@@ -58,6 +58,18 @@ def test_finished_jobs_are_not_written_again(spark, scratch):
     assert files == {f: os.stat(os.path.join(folder, f)).st_mtime_ns for f in os.listdir(folder)}
 
 
+def test_replaced_source_files_make_stored_tables_void(spark, scratch):
+    root = os.path.join(scratch, "sources")
+    shutil.copytree(data_dir("sf0.001"), root)
+    wh = Warehouse(spark, root, os.path.join(scratch, "wh"))
+    run_jobs(wh, DAY, ["dwd_trade_cart_full"])
+    assert wh.recorded_days("dwd_trade_cart_full", DAY) == [DAY]
+    later = os.stat(os.path.join(scratch, "wh", "_manifest", "dwd_trade_cart_full", str(DAY))).st_mtime + 5
+    os.utime(os.path.join(root, "cart_info.parquet"), (later, later))
+    again = Warehouse(spark, root, wh.target)
+    assert again.completed(DAY) == {} and again.recorded_days("dwd_trade_cart_full", DAY) == []
+
+
 def test_a_stopped_rerun_is_done_again_by_the_next_run(spark, scratch, monkeypatch):
     wh = Warehouse(spark, data_dir("sf0.001"), scratch)
     job = pipeline.JOBS_BY_NAME["dwd_trade_cart_full"]
