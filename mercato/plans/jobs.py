@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions.dates import as_date, shift
-from mercato.plans import dimensions, facts, insights, pipeline, quality, reports, restatement
+from mercato.plans import customers, dimensions, facts, insights, pipeline, quality, reports, restatement
 from mercato.plans.summaries import SESSION_KEY
 from mercato.plans.warehouse import Warehouse
 from mercato.sources import clicklog
@@ -148,6 +148,15 @@ ads_user_stats = table_job("ads_user_stats")
 promotions_to_subsidy_report = table_job("promotions_to_subsidy_report")
 orders_to_channel_attribution = table_job("orders_to_channel_attribution")
 log_to_ad_slot_report = table_job("log_to_ad_slot_report")
+users_to_profile_table = table_job("users_to_profile_table")
+carts_to_abandonment_report = table_job("carts_to_abandonment_report")
+payments_to_settlement_report = table_job("payments_to_settlement_report")
+orders_to_cohort_value_report = table_job("orders_to_cohort_value_report")
+
+
+def log_to_identity_groups(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """Users and devices that belong together, from all page views loaded by D."""
+    return customers.identity_groups(pipeline.Run(Warehouse(spark, root), resolve_day(spark, root, as_of)).views())
 
 
 def skus_bought_together(spark: SparkSession, root: str, as_of=None) -> DataFrame:

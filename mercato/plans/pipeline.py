@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from mercato.functions.dates import as_date, day_lit, shift
 from mercato.operators.windows import in_window
-from mercato.plans import dimensions, facts, insights, quality, reports, summaries
+from mercato.plans import customers, dimensions, facts, insights, quality, reports, summaries
 from mercato.plans.warehouse import DAY_COLUMNS, WHOLE, Job, Warehouse
 from mercato.sources import clicklog
 from mercato.sources.named import Database
@@ -196,6 +196,15 @@ EXTRA_JOBS: dict[str, Job] = {
         r.lines(30), r.src.activity_rule, r.src.coupon_info, r.d), "report"),
     "orders_to_channel_attribution": Job("orders_to_channel_attribution", lambda r: insights.orders_by_channel(
         r.src.order_info, r.views(), r.d), "report"),
+    "users_to_profile_table": Job("users_to_profile_table", lambda r: customers.user_profiles(
+        r.day("dws_user_user_login_td"), r.day("dim_user_zip"), r.day("dws_trade_user_order_td"), r.day("dwd_trade_cart_full"), r.src.favor_info,
+        r.src.coupon_use, r.d), "day", ("dws_user_user_login_td", "dim_user_zip", "dws_trade_user_order_td", "dwd_trade_cart_full")),
+    "carts_to_abandonment_report": Job("carts_to_abandonment_report", lambda r: reports.cart_abandonment(
+        r.src.cart_info, r.src.sku_info, r.d), "report"),
+    "payments_to_settlement_report": Job("payments_to_settlement_report", lambda r: reports.payment_settlement(
+        r.src.payment_info, r.src.base_dic, r.d), "report"),
+    "orders_to_cohort_value_report": Job("orders_to_cohort_value_report", lambda r: customers.cohort_value(
+        facts.order_lines(r.src.order_detail, r.src.order_info, r.d), r.d), "report"),
     "log_to_ad_slot_report": Job("log_to_ad_slot_report", lambda r: insights.ads_by_slot(
         r.from_log("dwd_traffic_ad_slot_inc", insights.ad_events), r.src.promotion_pos, r.d), "report"),
 }

@@ -587,3 +587,51 @@ SELECT date_id, province_id, """ + _PROV + """, count(DISTINCT order_id) AS orde
   CAST(sum(original) AS DECIMAL(16,2)) AS order_original_amount_1d, CAST(sum(activity) AS DECIMAL(16,2)) AS activity_reduce_amount_1d,
   CAST(sum(coupon) AS DECIMAL(16,2)) AS coupon_reduce_amount_1d, CAST(sum(total) AS DECIMAL(16,2)) AS order_total_amount_1d
 FROM lines JOIN touched USING (date_id) LEFT JOIN base_province p ON p.id = province_id GROUP BY ALL"""
+
+
+USERS_TO_PROFILE_TABLE = f"""WITH logins AS ({DWS_USER_USER_LOGIN_TD}), users AS ({DIM_USER_ZIP}), orders AS ({DWS_TRADE_USER_ORDER_TD}),
+carts AS (SELECT user_id, sum(sku_num) AS n FROM ({DWD_TRADE_CART_FULL}) GROUP BY ALL),
+favours AS (SELECT user_id, count(DISTINCT id) AS n FROM favor_info
+  WHERE ds <= :as_of AND (cancel_time IS NULL OR CAST(cancel_time AS DATE) > :as_of) GROUP BY ALL),
+coupons AS (SELECT user_id, count(DISTINCT id) AS n FROM coupon_use WHERE ds <= :as_of AND CAST(expire_time AS DATE) > :as_of
+  AND id NOT IN (SELECT id FROM coupon_use WHERE ds <= :as_of AND used_time IS NOT NULL) GROUP BY ALL)
+SELECT l.*, u.user_level, u.gender, o.order_date_first, o.order_date_last, coalesce(o.order_count_td, 0) AS order_count_td,
+  CAST(coalesce(o.total_amount_td, 0) AS DECIMAL(16,2)) AS total_amount_td, CAST(coalesce(carts.n, 0) AS BIGINT) AS open_cart_num,
+  coalesce(favours.n, 0) AS favor_count, coalesce(coupons.n, 0) AS unused_coupon_count
+FROM logins l LEFT JOIN users u ON u.id = l.user_id LEFT JOIN orders o USING (user_id) LEFT JOIN carts USING (user_id)
+LEFT JOIN favours USING (user_id) LEFT JOIN coupons USING (user_id)"""
+
+CARTS_TO_ABANDONMENT_REPORT = """WITH last AS (
+  SELECT DISTINCT ON (id) *, cart_price * sku_num AS amount FROM cart_info WHERE ds <= :as_of ORDER BY id, ds DESC),
+judged AS (SELECT *, CASE WHEN is_ordered = '1' THEN 'ordered' WHEN ds = (SELECT max(ds) FROM cart_info WHERE ds <= :as_of) THEN 'open'
+  ELSE 'removed' END AS outcome FROM last)
+SELECT :as_of AS dt, category1_id, category1_name, category2_id, category2_name, category3_id, category3_name, count(*) AS entry_count,
+  count(*) FILTER (outcome = 'ordered') AS ordered_count, count(*) FILTER (outcome = 'removed') AS removed_count,
+  count(*) FILTER (outcome = 'open') AS open_count,
+  CAST(coalesce(sum(amount) FILTER (outcome = 'ordered'), 0) AS DECIMAL(16,2)) AS ordered_amount,
+  CAST(coalesce(sum(amount) FILTER (outcome = 'removed'), 0) AS DECIMAL(16,2)) AS removed_amount,
+  CAST(coalesce(sum(amount) FILTER (outcome = 'open'), 0) AS DECIMAL(16,2)) AS open_amount
+FROM judged LEFT JOIN sku_info s ON s.id = sku_id GROUP BY ALL"""
+
+PAYMENTS_TO_SETTLEMENT_REPORT = f"""WITH p AS (SELECT DISTINCT ON (id) * FROM payment_info WHERE ds <= :as_of),
+ranked AS (SELECT *, CAST(create_time AS DATE) AS day, payment_status = '1602' AS paid,
+  row_number() OVER (PARTITION BY order_id, payment_status ORDER BY callback_time NULLS LAST, id) > 1 AND payment_status = '1602' AS again FROM p),
+stats AS (SELECT n AS recent_days, payment_type, count(*) AS attempt_count, count(*) FILTER (paid) AS paid_count,
+    coalesce(sum(total_amount) FILTER (paid), 0) AS paid_amount, count(*) FILTER (again) AS repeat_count,
+    coalesce(sum(total_amount) FILTER (again), 0) AS repeat_amount
+  FROM ranked, (VALUES (1), (7), (30)) w(n) WHERE day BETWEEN :as_of - n + 1 AND :as_of GROUP BY ALL)
+SELECT :as_of AS dt, recent_days, payment_type, dic_name AS payment_type_name, attempt_count, paid_count, {rate("paid_count", "attempt_count")} AS paid_rate,
+  CAST(paid_amount AS DECIMAL(16,2)) AS paid_amount, repeat_count, CAST(repeat_amount AS DECIMAL(16,2)) AS repeat_amount
+FROM stats LEFT JOIN base_dic ON dic_code = payment_type AND parent_code = '11'"""
+
+ORDERS_TO_COHORT_VALUE_REPORT = with_(LINES) + """, bought AS (
+  SELECT *, CAST(date_trunc('week', date_id) AS DATE) AS week, CAST(date_trunc('week', min(date_id) OVER (PARTITION BY user_id)) AS DATE) AS cohort_week
+  FROM lines WHERE date_id <= :as_of),
+cohorts AS (SELECT cohort_week, count(DISTINCT user_id) AS size FROM bought GROUP BY ALL),
+weeks AS (SELECT cohort_week, size, CAST(unnest(generate_series(CAST(cohort_week AS TIMESTAMP), CAST(:as_of AS TIMESTAMP), INTERVAL 7 DAY)) AS DATE) AS week FROM cohorts),
+stats AS (SELECT w.cohort_week, w.week, size, count(DISTINCT user_id) AS users, count(DISTINCT order_id) AS orders, coalesce(sum(total), 0) AS amount
+  FROM weeks w LEFT JOIN bought b ON b.cohort_week = w.cohort_week AND b.week = w.week GROUP BY ALL),
+summed AS (SELECT *, sum(amount) OVER (PARTITION BY cohort_week ORDER BY week) AS td FROM stats)
+SELECT :as_of AS dt, cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS week_number, size AS cohort_user_count, users AS order_user_count,
+  orders AS order_count, CAST(amount AS DECIMAL(16,2)) AS order_total_amount, CAST(td AS DECIMAL(16,2)) AS total_amount_td,
+  CAST((CAST(td * 200 AS BIGINT) + size) // (2 * size) / 100 AS DECIMAL(16,2)) AS amount_per_user FROM summed"""

@@ -5,13 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from mercato.functions.dates import day_lit, epoch_seconds, minute_bucket, shift
+from mercato.functions.dates import day_lit, epoch_seconds, minute_bucket, on_day, shift
 from mercato.functions.ratios import rounded_rate, truncated_div
 from mercato.operators.combine import side_by_side
+from mercato.operators.dedup import last_per_key, one_per_key
 from mercato.operators.ranking import top_k_with_ties
 from mercato.operators.sequences import number_and_next
 from mercato.operators.streaks import day_runs
 from mercato.operators.windows import expand_windows, in_window, unpivot_windows
+from mercato.plans.facts import PAID, PAYMENT_TYPE_GROUP, first_payments
+from mercato.sources.tables import loaded_until
 
 
 def _dt(df: DataFrame, as_of) -> DataFrame:
@@ -346,3 +349,46 @@ def subsidy_by_promotion(lines: DataFrame, activity_rule: DataFrame, coupon_info
     return _dt(stats.where("order_count > 0").join(names, keys, "left").select(
         "recent_days", "promotion_kind", "promotion_id", "promotion_name", "order_count", "order_user_count",
         "original_amount", "reduce_amount", rate.alias("reduce_rate")), as_of)
+
+
+def cart_abandonment(cart_info: DataFrame, sku_info: DataFrame, as_of) -> DataFrame:
+    """What became of everything put into carts, with its value, per three-level category.
+
+    An entry is judged by its latest snapshot: ordered, still open if that is the latest snapshot of all, else removed.
+    """
+    carts = loaded_until(cart_info, as_of)
+    newest = carts.agg(F.max("ds")).first()[0]
+    entries = last_per_key(carts, ["id"], ["ds"], ["sku_id", "ds", "is_ordered", "cart_price", "sku_num"])
+    outcome = F.when(F.col("is_ordered") == "1", "ordered").when(F.col("ds") == F.lit(newest), "open").otherwise("removed")
+    amount = F.col("cart_price") * F.col("sku_num")
+    kinds = ("ordered", "removed", "open")
+    per_sku = entries.groupBy("sku_id").agg(  # before the catalog is joined
+        F.count(F.lit(1)).alias("entry_count"), *[F.count_if(outcome == k).alias(f"{k}_count") for k in kinds],
+        *[F.sum(F.when(outcome == k, amount).otherwise(0)).alias(f"{k}_amount") for k in kinds])
+    groups = [c for pair in zip(CATEGORY, CATEGORY_NAMES) for c in pair]
+    stats = per_sku.join(sku_info.select(F.col("id").alias("sku_id"), *groups), "sku_id", "left").groupBy(*groups).agg(
+        F.sum("entry_count").alias("entry_count"), *[F.sum(f"{k}_count").alias(f"{k}_count") for k in kinds],
+        *[F.sum(f"{k}_amount").cast("decimal(16,2)").alias(f"{k}_amount") for k in kinds])
+    return _dt(stats, as_of)
+
+
+def payment_settlement(payment_info: DataFrame, base_dic: DataFrame, as_of) -> DataFrame:
+    """Attempts, success rate, money received and repeated payments per payment type over the last 1, 7 and 30 days.
+
+    An order's earliest paid row settles it, whenever that was; all its other paid rows are repeats, to be returned.
+    """
+    recent = loaded_until(payment_info, as_of).where(on_day("create_time", shift(as_of, -29), as_of))
+    recent = one_per_key(recent.select("id", "order_id", "payment_type", "payment_status", "total_amount", F.to_date("create_time").alias("date_id")), ["id"])
+    settling = first_payments(payment_info, as_of).select("order_id", F.col("id").alias("settled_by"))
+    paid = F.col("payment_status") == PAID
+    repeat = paid & (F.col("id") != F.col("settled_by"))
+    counts = {"attempt_count": F.lit(True), "paid_count": paid, "repeat_count": repeat}
+    amounts = {"paid_amount": paid, "repeat_amount": repeat}
+    per_day = recent.join(settling, "order_id", "left").groupBy("date_id", "payment_type").agg(
+        *[F.count_if(c).alias(n) for n, c in counts.items()], *[F.sum(F.when(c, F.col("total_amount")).otherwise(0)).alias(n) for n, c in amounts.items()])
+    stats = expand_windows(per_day, "date_id", as_of).groupBy("recent_days", "payment_type").agg(
+        *[F.sum(n).alias(n) for n in counts], *[F.sum(n).cast("decimal(16,2)").alias(n) for n in amounts])
+    names = base_dic.where(F.col("parent_code") == PAYMENT_TYPE_GROUP).select(F.col("dic_code").alias("payment_type"), F.col("dic_name").alias("payment_type_name"))
+    return _dt(stats.join(one_per_key(names, ["payment_type"]), "payment_type", "left").select(
+        "recent_days", "payment_type", "payment_type_name", "attempt_count", "paid_count", rounded_rate("paid_count", "attempt_count").alias("paid_rate"),
+        "paid_amount", "repeat_count", "repeat_amount"), as_of)

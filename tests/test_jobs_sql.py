@@ -56,6 +56,10 @@ CASES = {
     "ads_order_stats_by_tm": R.ADS_ORDER_STATS_BY_TM,
     "ads_order_to_pay_interval_avg": R.ADS_ORDER_TO_PAY_INTERVAL_AVG,
     "ads_page_path": R.ADS_PAGE_PATH,
+    "users_to_profile_table": R.USERS_TO_PROFILE_TABLE,
+    "carts_to_abandonment_report": R.CARTS_TO_ABANDONMENT_REPORT,
+    "payments_to_settlement_report": R.PAYMENTS_TO_SETTLEMENT_REPORT,
+    "orders_to_cohort_value_report": R.ORDERS_TO_COHORT_VALUE_REPORT,
     "order_summaries_late_restatement": R.ORDER_SUMMARIES_LATE_RESTATEMENT,
     "named_tables_to_province_report": R.ADS_ORDER_BY_PROVINCE,
     "orders_to_channel_attribution": R.ORDERS_TO_CHANNEL_ATTRIBUTION,
