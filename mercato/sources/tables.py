@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mercato.functions.dates import as_date
+from mercato.sources.storage import hadoop_path
 
 # Fixed-size dimensions, without a load day.
 DIMENSION_TABLES = (
@@ -98,10 +99,22 @@ def loaded_on(df: DataFrame, day, column: str = "ds") -> DataFrame:
     return df.where(F.col(column) == F.lit(as_date(day)))
 
 
+_NEWEST: dict[tuple, dt.date] = {}  # by path, time of last change and size
+
+
 def latest_common_load_day(spark: SparkSession, root: str) -> dt.date:
-    """The latest day for which every daily source table has a load."""
-    newest = [read_source(spark, root, n).agg(F.lit(n).alias("name"), F.max("ds").alias("day")) for n in DAILY_TABLES]
-    found = {r["name"]: r["day"] for r in reduce(DataFrame.union, newest).collect()}
+    """The latest day for which every daily source table has a load. Tables are looked at again only after a change."""
+    found, changed = {}, {}
+    for name in DAILY_TABLES:
+        path, fs = hadoop_path(spark, table_path(root, name))
+        state = fs.getFileStatus(path)
+        # stores without times for folders give 0: nothing is remembered for them
+        changed[name] = (state.getPath().toString(), state.getModificationTime(), state.getLen())
+        if state.getModificationTime() and changed[name] in _NEWEST:
+            found[name] = _NEWEST[changed[name]]
+    newest = [read_source(spark, root, n).agg(F.lit(n).alias("name"), F.max("ds").alias("day")) for n in DAILY_TABLES if n not in found]
+    for row in reduce(DataFrame.union, newest).collect() if newest else []:
+        found[row["name"]] = _NEWEST[changed[row["name"]]] = row["day"]
     for name, day in found.items():
         if day is None:
             raise ValueError(f"source table {name} has no loads")
