@@ -7,6 +7,8 @@ old day gives the same answer however much data has arrived since.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,6 +79,31 @@ def order_detail_facts(order_detail: DataFrame, order_info: DataFrame, as_of) ->
     return _line_measures(joined).select(*LINE_COLUMNS)
 
 
+def order_lines_by_load(order_detail: DataFrame, order_info: DataFrame, days: Iterable) -> DataFrame:
+    """The rows of :func:`order_detail_facts` for several load days at once, with their load day ``ds``."""
+    lines = one_per_key(order_detail.where(F.col("ds").isin(list(days))), ["ds", "id"])
+    joined = lines.join(_first_loads(order_info, lines), "order_id", "left")
+    seen = F.col("order_ds") <= F.col("ds")  # an order loaded later wasn't known on the line's load day
+    for column in ("user_id", "province_id"):
+        joined = joined.withColumn(column, F.when(seen, F.col(column)))
+    return _line_measures(joined).select(*LINE_COLUMNS, "ds")
+
+
+def order_lines_since(order_detail: DataFrame, order_info: DataFrame, first_day, last_day) -> DataFrame:
+    """Valid order lines of [``first_day``, ``last_day``], with ``known_from``, the day by which both line and order were loaded."""
+    lines = loaded_until(order_detail, last_day).where(on_day("create_time", first_day, last_day))
+    lines = first_per_key(lines, ["id"], ["ds"], [c for c in lines.columns if c != "id"])
+    joined = lines.join(_first_loads(loaded_until(order_info, last_day), lines), "order_id")
+    return _line_measures(joined).select(*LINE_COLUMNS, F.greatest("ds", "order_ds").alias("known_from"))
+
+
+def _first_loads(order_info: DataFrame, needed: DataFrame) -> DataFrame:
+    """order_id, user_id and province_id of the needed orders, with the day of their first load."""
+    headers = order_info.select(F.col("id").alias("order_id"), "user_id", "province_id", F.col("ds").alias("order_ds"))
+    headers = headers.join(needed.select("order_id"), "order_id", "left_semi")
+    return first_per_key(headers, ["order_id"], ["order_ds"], ["user_id", "province_id", "order_ds"])
+
+
 def first_payments(payment_info: DataFrame, as_of) -> DataFrame:
     """Each order's payment as of ``as_of``: its earliest paid row (callback_time, then id) loaded by then."""
     paid = loaded_until(payment_info, as_of).where(F.col("payment_status") == PAID)

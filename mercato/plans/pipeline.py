@@ -277,32 +277,27 @@ def _days(first, last):
         d = shift(d, 1)
 
 
-def _each_day(spark: SparkSession, days: Iterable, work: Callable) -> None:
-    """Run ``work(day)`` for independent days on a small pool of driver threads.
-
-    Each day is its own set of Spark jobs; running a few at once keeps the
-    executors busy while one day's small stages finish. The pool size is
-    ``mercato.parallel.days`` (default 4). The first failure is raised after
-    the running days end; finished days stay recorded, so a rerun resumes.
-    """
-    from concurrent.futures import ThreadPoolExecutor
-
-    workers = max(1, int(spark.conf.get("mercato.parallel.days", "4")))
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        for future in [pool.submit(work, d) for d in days]:
-            future.result()
-
-
 def orders_to_brand_report(spark: SparkSession, root: str, day, target: str | None = None) -> DataFrame:
     """SKU dimension, then order-line facts and user-SKU summaries for each day of [D-29, D], then the brand report.
 
-    The per-day tables of different days are independent (each day reads the
-    sources as loaded by then), so the days build concurrently.
+    Days not stored yet are built together, one pass for each table, each day from what was loaded by then.
     """
     wh = Warehouse(spark, root, target)
     run_jobs(wh, day, ["dim_sku_full"])
-    names = ["dwd_trade_order_detail_inc", "dws_trade_user_sku_order_1d", "dws_trade_user_sku_order_nd"]
-    _each_day(spark, _days(shift(day, -29), day), lambda d: run_jobs(wh, d, names))
+    src, days = wh.src, set(_days(shift(day, -29), day))
+
+    def build(name: str, rows: Callable[[set], DataFrame]) -> None:
+        if missing := days - set(wh.recorded_days(name, day)):
+            wh.write_days(JOBS_BY_NAME[name], rows(missing), missing)
+
+    def lines(missing: set, before: int) -> DataFrame:
+        return facts.order_lines_since(src.order_detail, src.order_info, shift(min(missing), -before), max(missing))
+
+    build("dwd_trade_order_detail_inc", lambda missing: facts.order_lines_by_load(src.order_detail, src.order_info, missing))
+    build("dws_trade_user_sku_order_1d", lambda missing: summaries.user_sku_order_by_day(
+        lines(missing, 0).where(F.col("date_id").isin(missing) & (F.col("known_from") <= F.col("date_id"))), src.sku_info)
+        .withColumnRenamed("date_id", "ds"))
+    build("dws_trade_user_sku_order_nd", lambda missing: summaries.user_sku_order_nd_by_day(lines(missing, 29), src.sku_info, missing))
     run_jobs(wh, day, ["ads_order_stats_by_tm"])
     out = wh.written(JOBS_BY_NAME["ads_order_stats_by_tm"], day)
     return out.select("dt", "recent_days", "tm_id", "tm_name", "order_count", "order_user_count")

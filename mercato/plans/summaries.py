@@ -7,6 +7,8 @@ which avoids Spark's row-multiplying Expand for several distinct aggregates.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -293,6 +295,24 @@ def user_sku_order_nd(lines: DataFrame, sku_info: DataFrame, as_of) -> DataFrame
     return agg.join(_sku_attrs(sku_info), "sku_id", "left").select("user_id", "sku_id", *SKU_ATTRS, *agg.columns[2:])
 
 
+def user_sku_order_nd_by_day(lines: DataFrame, sku_info: DataFrame, days: Iterable) -> DataFrame:
+    """:func:`user_sku_order_nd` for several days at once, each as of its own day ``ds``.
+
+    ``lines`` have ``known_from``, the day from which they count. They are summed up by day before being copied into the
+    windows that hold them.
+    """
+    keys, wanted = ["user_id", "sku_id"], F.array(*[day_lit(d) for d in sorted(days)])
+    daily = lines.groupBy(*keys, "date_id", "known_from").agg(*_sku_measures(None, "1d"))
+    measures = daily.columns[4:]
+    held = F.filter(wanted, lambda d: (d >= F.greatest("date_id", "known_from")) & (d < F.date_add("date_id", 30)))
+    copied = daily.withColumn("ds", F.explode(held))
+    week = F.col("date_id") > F.date_sub("ds", 7)
+    sums = [F.sum(F.when(c, F.col(m)).otherwise(0)).cast(daily.schema[m].dataType).alias(m.replace("_1d", s))
+            for c, s in ((week, "_7d"), (F.lit(True), "_30d")) for m in measures]
+    agg = copied.groupBy("ds", *keys).agg(*sums)
+    return agg.join(_sku_attrs(sku_info), "sku_id", "left").select(*keys, *SKU_ATTRS, *agg.columns[3:], "ds")
+
+
 # ---------------------------------------------------------------- traffic
 
 

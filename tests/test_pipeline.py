@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from mercato.plans import jobs, pipeline
+from mercato.plans.warehouse import Warehouse
 from mercato.sources.storage import read_table
 from tests.helpers import data_dir, diff, spark_rows
 
@@ -25,7 +26,7 @@ def test_daily_run_restart_and_rerun(spark, scratch):
     target = os.path.join(scratch, "wh")
     # a stopped run: only the first few jobs finished
     first = [j.name for j in pipeline.JOBS[:5]]
-    pipeline.run_jobs(pipeline.Warehouse(spark, root, target), day, first)
+    pipeline.run_jobs(Warehouse(spark, root, target), day, first)
     manifest = _manifest(pipeline.daily_run(spark, root, day, target))
     assert {m[0] for m in manifest} == set(pipeline.JOBS_BY_NAME)
     for name, ds, count in manifest:
@@ -36,13 +37,22 @@ def test_daily_run_restart_and_rerun(spark, scratch):
     assert spark_rows(read_table(spark, os.path.join(target, "ads_order_by_province"))) == report
 
 
-def test_report_chains_equal_direct_reports(spark, scratch):
-    root = data_dir("sf0.001")
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_report_chains_equal_direct_reports(spark, scratch, scale):
+    root = data_dir(scale)
     day = jobs.resolve_day(spark, root)
     target = os.path.join(scratch, "wh")
     brand = spark_rows(pipeline.orders_to_brand_report(spark, root, day, target))
     a, b = brand, spark_rows(jobs.ads_order_stats_by_tm(spark, root, day))
     assert a == b, diff(a, b)
+    # days built together equal those built one by one
+    together, single = Warehouse(spark, root, target), Warehouse(spark, root, os.path.join(scratch, "single"))
+    for name in ("dwd_trade_order_detail_inc", "dws_trade_user_sku_order_1d", "dws_trade_user_sku_order_nd"):
+        for d in (day, day - dt.timedelta(days=3), day - dt.timedelta(days=29)):
+            job = pipeline.JOBS_BY_NAME[name]
+            direct = pipeline.run_job(single, name, d)
+            a, b = spark_rows(together.written(job, d).select(*direct.columns)), spark_rows(direct)
+            assert a == b, (name, d, diff(a, b))
     channel = pipeline.log_to_channel_report(spark, root, day, target)
     a, b = spark_rows(channel), spark_rows(jobs.ads_traffic_stats_by_channel(spark, root, day))
     assert a == b, diff(a, b)
@@ -78,14 +88,14 @@ def test_backfill_days_see_only_their_loads(spark, scratch, scale):
 
 def test_finished_jobs_are_found_again_and_a_missing_table_raises(spark, tables_dir, scratch):
     root = os.path.join(tables_dir, "sf0.001")
-    first = pipeline.Warehouse(spark, root, scratch)
+    first = Warehouse(spark, root, scratch)
     assert first.completed("2025-06-30") == {}
     first.record("2025-06-30", "dim_province_full", 34, T.StructType())
     first.record("2025-06-30", "dim_sku_full", 7, T.StructType())
     first.record("2025-06-30", "lost", 1, T.StructType().add("id", "long"))
     first.record("2025-06-30", "ads_user_stats", 3, T.StructType())
     first.reopen("ads_user_stats", "2025-06-30")
-    again = pipeline.Warehouse(spark, root, scratch)
+    again = Warehouse(spark, root, scratch)
     assert again.completed("2025-06-30") == {"dim_province_full": 34, "dim_sku_full": 7, "lost": 1}
     with pytest.raises(AnalysisException):
         again.read("lost", "2025-06-30")
