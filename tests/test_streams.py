@@ -7,10 +7,12 @@ delivered twice, in different files, as a redelivering producer would.
 from __future__ import annotations
 
 import os
+import shutil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from mercato.plans import reference_sql as R
 from mercato.sources import clicklog
@@ -76,3 +78,28 @@ def test_order_revenue_stream_survives_restart(spark, scratch):
     got = _stored(spark, sink)
     a, b = spark_rows(got), duck_rows(duck(root), R.ORDER_REVENUE_STREAM, got.columns)
     assert a == b, diff(a, b)
+
+
+def test_a_stop_while_days_are_replaced_loses_nothing(spark, scratch, monkeypatch):
+    root = data_dir("odd")
+    lines_dir = os.path.join(scratch, "order_detail")
+    os.makedirs(lines_dir)
+    sink, ck = os.path.join(scratch, "revenue"), os.path.join(scratch, "revenue_ck")
+    orders = read_source(spark, root, "order_info")
+    _deliver(table_path(root, "order_detail"), lines_dir, [0, 1])
+    streams.order_revenue_stream(spark, lines_dir, orders, sink, ck)
+    _deliver(table_path(root, "order_detail"), lines_dir, [2, 3])
+
+    def stop(rows, table, day):
+        for folder in [f for f in os.listdir(table) if f.startswith(f"{day}=")][:5]:
+            shutil.rmtree(os.path.join(table, folder))  # removed, but not replaced yet
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(streams, "_put_in_place", stop)
+        with pytest.raises(Exception, match="stopped"):
+            streams.order_revenue_stream(spark, lines_dir, orders, sink, ck)
+    streams.order_revenue_stream(spark, lines_dir, orders, sink, ck)
+    got = _stored(spark, sink)
+    a, b = spark_rows(got), duck_rows(duck(root), R.ORDER_REVENUE_STREAM, got.columns)
+    assert a == b, diff(a, b)
