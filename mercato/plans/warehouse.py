@@ -89,11 +89,14 @@ class Warehouse:
         return count
 
     def write_days(self, job: Job, rows: DataFrame, days: Iterable) -> None:
-        """Write the partitions ``days`` of a table by day in one pass; ``rows`` have the day in ``ds``."""
+        """Write the partitions ``days`` of a table by day in one pass; ``rows`` have the day in ``ds``.
+
+        Rows of a day are brought together first, large days in several parts, so that few files are written.
+        """
         days, schema = sorted(days), job.schema(rows)
         for day in days:
             self.reopen(job.name, day)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*DAY_COLUMNS[job.layout])
+        (rows.hint("rebalance", *DAY_COLUMNS[job.layout]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*DAY_COLUMNS[job.layout])
          .parquet(self.path(job.name)))
         stored = self.spark.read.schema(schema).parquet(self.path(job.name)).where(F.col("ds").isin(days))
         counts = dict(stored.groupBy("ds").count().collect())
