@@ -13,6 +13,7 @@ Pieces then take the places planned for their length, in an order numbered in pa
 from __future__ import annotations
 
 import os
+import string
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,51 +28,98 @@ from mercato.llm.scratch import Scratch
 from mercato.llm.words import map_texts, words
 
 KNOWN_WORDS = 500_000
-ENCODED_WORDS = 4096  # encoded at once: the tokenizer's own results take far more memory than the ids in them
+JOINED_WORDS = 64  # encoded at once: the tokenizer's own results take far more memory than the ids in them
+MARK = "½"  # stands between words that are encoded together
 
 
 # ------------------------------------------------------------------ tokens
 
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places start, start + 1 and so on of every run, one run after another."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
+
+
 class WordTokens:
-    """Token ids of words, each distinct word encoded once.
+    """Token ids of words, each distinct word encoded once while it is remembered.
 
-    Fits tokenizers that lower-case, drop white space and never join what it separates.
+    Fits tokenizers that lower-case, drop white space and never join what it separates, nor a letter with a sign such as a
+    comma beside it. So words are parted there, and those with and without a comma are the same. Apostrophes and the signs of
+    special tokens part nothing.
+    New words are encoded many at once with MARK between them, whose id shows where each word ends. Words that hold MARK,
+    or all if the tokenizer has no id for it or joins it with what stands beside it, are encoded one by one.
     """
 
     def __init__(self, model: str):
-        self.encode = Tokenizer.from_str(model).encode_batch_fast
-        self.forget()
+        tokenizer = Tokenizer.from_str(model)
+        self.encode = tokenizer.encode_batch_fast
+        special = "".join(token.content for token in tokenizer.get_added_tokens_decoder().values())
+        self.kinds = np.zeros(256, np.uint8)
+        self.kinds[[ord(c) for c in string.ascii_letters]] = 1
+        self.kinds[[ord(c) for c in string.punctuation if c not in special + "'"]] = 2
+        self.mark, trial = None, ["a", ".", "5", "'s", "é"]
+        mark, joined, *apart = (e.ids for e in self.encode([MARK, MARK.join(trial), *trial], add_special_tokens=False))
+        if len(mark) == 1 and joined == sum((mark + ids for ids in apart), [])[1:]:
+            self.mark = mark[0]
+        self.known, self.uses = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+        self.at, self.sizes, self.pool = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def forget(self) -> None:
-        self.known, self.at = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.sizes, self.pool = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        """Keep the quarter of the words that was used most, and its ids."""
+        kept = np.sort(np.argsort(-self.uses, kind="stable")[: KNOWN_WORDS // 4])
+        self.known, self.uses, self.sizes = self.known[kept], self.uses[kept], self.sizes[kept]
+        self.pool = self.pool[_runs(self.at[kept], self.sizes)]
+        self.at = np.cumsum(self.sizes) - self.sizes
+
+    def _apart(self, raw: np.ndarray) -> np.ndarray:
+        """Whether each byte is a letter after a sign or a sign after a letter."""
+        kinds = self.kinds[raw]
+        return np.append(False, kinds[1:] + kinds[:-1] == 3)[: len(raw)]
+
+    def _learn(self, kinds: np.ndarray, spelt: list[str]) -> None:
+        alone = np.array([self.mark is None or MARK in word for word in spelt])
+        order = np.argsort(alone, kind="stable")
+        ids, sizes = [], []
+        for at in range(0, len(order), JOINED_WORDS):
+            part = order[at : at + JOINED_WORDS]
+            joined = [spelt[i] for i in part[~alone[part]]]
+            if joined:
+                found = np.array(self.encode([MARK.join([*joined, ""])], add_special_tokens=False)[0].ids, np.uint32)
+                sizes.append(np.diff(np.flatnonzero(found == self.mark), prepend=-1) - 1)
+                ids.append(found[found != self.mark])
+            for i in part[alone[part]]:
+                found = np.array(self.encode([spelt[i]], add_special_tokens=False)[0].ids, np.uint32)
+                sizes.append([len(found)])
+                ids.append(found)
+        size, start = np.zeros(len(order), np.int64), np.zeros(len(order), np.int64)
+        size[order] = np.concatenate(sizes)
+        start[order] = len(self.pool) + np.cumsum(size[order]) - size[order]
+        place = np.searchsorted(self.known, kinds)
+        self.pool = np.concatenate([self.pool, *ids])
+        self.known, self.uses = np.insert(self.known, place, kinds), np.insert(self.uses, place, 0)
+        self.at, self.sizes = np.insert(self.at, place, start), np.insert(self.sizes, place, size)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and each text's number of them."""
-        found = words(texts)
-        kinds, first, each = np.unique(found.hashes, return_index=True, return_inverse=True)
+        found = words(texts, self._apart)
+        if not len(found.hashes):
+            return np.zeros(0, np.uint32), np.zeros(len(texts), np.int64)
+        kinds, first, each, uses = np.unique(found.hashes, return_index=True, return_inverse=True, return_counts=True)
         if len(self.known) > KNOWN_WORDS:
             self.forget()
-        new = ~np.isin(kinds, self.known, assume_unique=True)
+        place = np.searchsorted(self.known, kinds)
+        new = np.ones(len(kinds), bool)
+        inside = place < len(self.known)
+        new[inside] = self.known[place[inside]] != kinds[inside]
         if new.any():
             raw = found.raw.tobytes()
-            spelt = [raw[found.starts[i] : found.ends[i]].decode() for i in first[new]]
-            ids = [e.ids for i in range(0, len(spelt), ENCODED_WORDS)
-                   for e in self.encode(spelt[i : i + ENCODED_WORDS], add_special_tokens=False)]
-            sizes = np.array([len(i) for i in ids])
-            at = len(self.pool) + np.cumsum(sizes) - sizes
-            self.pool = np.concatenate([self.pool, np.array([t for i in ids for t in i], np.uint32)])
-            known = np.concatenate([self.known, kinds[new]])
-            order = np.argsort(known, kind="stable")  # merges two sorted runs
-            self.known, self.at = known[order], np.concatenate([self.at, at])[order]
-            self.sizes = np.concatenate([self.sizes, sizes])[order]
-        place = np.searchsorted(self.known, kinds)[each]
+            self._learn(kinds[new], [raw[found.starts[i] : found.ends[i]].decode() for i in first[new]])
+            place = np.searchsorted(self.known, kinds)
+        self.uses[place] += uses
+        place = place[each]
         sizes = self.sizes[place]
-        ends = np.cumsum(sizes)
-        total = int(ends[-1]) if len(ends) else 0
-        flat = self.pool[np.arange(total) + np.repeat(self.at[place] - (ends - sizes), sizes)]
-        bounds = np.concatenate([[0], ends])[found.first]
-        return flat, np.diff(bounds)
+        bounds = np.concatenate([[0], np.cumsum(sizes)])[found.first]
+        return self.pool[_runs(self.at[place], sizes)], np.diff(bounds)
 
 
 @lru_cache(maxsize=1)

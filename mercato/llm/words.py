@@ -111,20 +111,28 @@ class Words:
         return hashes, texts
 
 
-def words(texts: pa.Array) -> Words:
-    """All words of the texts with their hashes and places."""
+def words(texts: pa.Array, apart: Callable[[np.ndarray], np.ndarray] | None = None) -> Words:
+    """All words of the texts with their hashes and places.
+
+    ``apart`` tells of all bytes whether a word begins there too, although no white space stands before.
+    """
     raw, at = text_bytes(texts)
     n = len(raw)
     solid = (raw != 32) & ((raw < 9) | (raw > 13))
     begins = np.ones(n, bool)
     begins[1:] = ~solid[:-1]
     begins[at[:-1][at[:-1] < n]] = True
+    if apart is not None:
+        more = apart(raw)
+        begins |= more
     starts = np.flatnonzero(begins & solid)
     if not len(starts):
         return Words(np.zeros(0, np.uint64), starts, starts, np.zeros(len(at), np.int64), raw, at)
     stops = np.zeros(n, bool)
     stops[:-1] = ~solid[1:]
     stops[-1] = True
+    if apart is not None:
+        stops[:-1] |= more[1:]
     inner = at[1:-1]
     stops[inner[(inner > 0)] - 1] = True
     ends = np.flatnonzero(stops & solid) + 1

@@ -7,6 +7,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -46,6 +47,20 @@ def test_odd_rows(corpus, prose):
                   (4, prose(9000, 1)), (4, prose(9000, 1))], length="clash", offset="clash"), 64)
 
 
+def test_words_are_encoded_as_in_their_text(monkeypatch):
+    """Signs, apostrophes, digits, special tokens and the separator within words; most words are forgotten at times."""
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 40)
+    pick = np.random.default_rng(5)
+    parts = ["a", "It", "'s", "'", "\"", ",", "...", "½", "7", "é", "\u0301", "<|endoftext|>", "<|", "中文", "don't", " ", "\n", "-", "_"]
+    texts = ["".join(pick.choice(parts, n)) for n in pick.integers(0, 60, 400)]
+    tokens, plain = packing.WordTokens(word_tokenizer()), Tokenizer.from_str(word_tokenizer())
+    for at in range(0, 400, 20):
+        ids, sizes = tokens(pa.array(texts[at : at + 20]))
+        expected = [e.ids for e in plain.encode_batch(texts[at : at + 20], add_special_tokens=False)]
+        assert [len(e) for e in expected] == sizes.tolist()
+        assert sum(expected, []) == ids.tolist()
+
+
 def test_empty_table(corpus):
     assert packing.pack(corpus([]), word_tokenizer()).count() == 0
 
