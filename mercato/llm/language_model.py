@@ -1,7 +1,8 @@
 """Word language model of order three with interpolated modified Kneser-Ney smoothing, counted in Spark.
 
 The model is a folder of sorted hash arrays in the folder that all executors share. Workers map them into memory and
-look n-grams up by binary search, so a worker holds only the pages that it reads.
+look n-grams up by binary search, so a worker holds only the pages that it reads. Arrays are kept short: of a hash only the
+bits that tell an n-gram from the others near it are stored, and of most counts one byte.
 
 Tasks count the word triples of their texts first and send sorted arrays, not rows, dealt out by the middle word. So all
 triples that share their first or their last two words meet. Those of a very frequent middle word are dealt out by the last
@@ -31,6 +32,8 @@ TOTALS = ["count", "preceded", "tokens", "once", "twice", "more"]
 SUMS = TOTALS[2:]
 START, END = np.uint64(1), np.uint64(2)
 HELD_WORDS = 2_000_000
+OUTER_BYTES = 5
+SCORED_BYTES = 1 << 20  # of texts scored at once: every shard is searched once for all of them
 FREQUENT = 200  # a middle word with more than one in so many of all tokens is dealt out together with the last
 
 
@@ -62,6 +65,11 @@ def _join(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(0x9E3779B97F4A7C15) + word)
 
 
+def _outer(word: np.ndarray) -> np.ndarray:
+    """The OUTER_BYTES of a triple's first word that tell it from others before the same two words."""
+    return word & np.uint64((1 << 8 * OUTER_BYTES) - 1)
+
+
 # ------------------------------------------------------------------ files
 
 def _store(folder: str) -> tuple[fs.FileSystem, str]:
@@ -77,12 +85,68 @@ def _save(folder: str, name: str, array: np.ndarray, attempt: int) -> None:
     system.move(f"{path}/.{name}-{attempt}", f"{path}/{name}")
 
 
+def _save_keys(folder: str, name: str, keys: np.ndarray, attempt: int) -> None:
+    """Write sorted 64-bit keys in about four bytes each.
+
+    They are dealt into slots of some 16 by their highest bits, and the 32 bits after those are stored, after the number of
+    bits and the slots' bounds. So one in 2^27 unknown keys is taken for a known one, however many there are.
+    """
+    bits = max(len(keys).bit_length() - 5, 0)
+    slot, rest = _split_key(keys, bits)
+    bounds = np.searchsorted(slot, np.arange(2**bits + 1, dtype=np.uint64))
+    _save(folder, name, np.concatenate([np.asarray(x, np.uint32) for x in ([bits], bounds, rest)]), attempt)
+
+
+def _split_key(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    high = keys >> np.uint64(32 - bits)
+    return high >> np.uint64(32), high & np.uint64(0xFFFFFFFF)
+
+
+def _find_keys(folder: str, name: str, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which ``keys`` are among the saved ones, and the places of those."""
+    saved = _load(folder, name, "u4")
+    if not len(saved):
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    bits = int(saved[0])
+    bounds, rests = saved[1 : 2**bits + 2], saved[2**bits + 2 :]
+    slot, rest = _split_key(keys, bits)
+    slot = slot.astype(np.int64)
+    low, end = bounds[slot].astype(np.int64), bounds[slot + 1].astype(np.int64)
+    last, high = max(len(rests) - 1, 0), end
+    for _ in range(int((end - low).max(initial=0)).bit_length()):
+        middle = (low + high) >> 1
+        after = (rests[np.minimum(middle, last)] < rest) & (low < high)
+        low, high = np.where(after, middle + 1, low), np.where(after, high, middle)
+    here = np.flatnonzero(low < end)
+    here = here[rests[low[here]] == rest[here]]
+    return here, low[here]
+
+
+def _save_numbers(folder: str, name: str, numbers: np.ndarray, attempt: int) -> None:
+    """Write numbers in one byte each; those of 255 or more follow in a file of their own, with their places."""
+    flat = numbers.reshape(-1)
+    large = np.flatnonzero(flat >= 255)
+    _save(folder, name, np.minimum(flat, 255).astype(np.uint8), attempt)
+    _save(folder, f"{name}-large", np.stack([large, flat[large]]).astype(np.int64), attempt)
+
+
+def _numbers(folder: str, name: str, at: np.ndarray) -> np.ndarray:
+    found = _load(folder, name, "u1")[at].astype(np.int64)
+    large = found == 255
+    if large.any():
+        places, values = _load(folder, f"{name}-large", "i8").reshape(2, -1)
+        found[large] = values[np.searchsorted(places, at[large])]
+    return found
+
+
 @lru_cache(maxsize=100_000)
 def _load(folder: str, name: str, kind: str) -> np.ndarray:
-    """The array mapped into memory where the folder can be, else read."""
+    """The array mapped into memory where the folder can be, else read; empty without a file."""
     system, path = _store(folder)
+    if not system.get_file_info(f"{path}/{name}").size:  # a shard without any rows has no file
+        return np.zeros(0, kind)
     if isinstance(system, fs.LocalFileSystem):
-        return np.memmap(f"{path}/{name}", kind, "r") if system.get_file_info(f"{path}/{name}").size else np.zeros(0, kind)
+        return np.memmap(f"{path}/{name}", kind, "r")
     with system.open_input_file(f"{path}/{name}") as file:
         return np.frombuffer(file.read_buffer(), kind)
 
@@ -134,23 +198,27 @@ def _count_triples(docs: DataFrame, shards: int, frequent: np.ndarray) -> DataFr
         bounds = np.searchsorted(shard[order], np.arange(shards + 1))
         for s in np.flatnonzero(np.diff(bounds)):
             own = order[bounds[s] : bounds[s + 1]]
-            # the last two words once, with the number of their triples; counts in one byte where they fit
+            # the last two words once, with the number of their triples
             b, w = before[own], word[own]
             heads = _changes(b, w)
-            sizes = np.diff(heads, append=len(own)).astype(np.uint32)
-            yield pa.record_batch([pa.array([s], pa.int32()), *(pa.array([x.tobytes()], pa.binary()) for x in (b[heads], w[heads], sizes, first[own], _small(count[own])))],
+            outer = first[own].astype("<u8").view(np.uint8).reshape(-1, 8)[:, :OUTER_BYTES]
+            yield pa.record_batch([pa.array([s], pa.int32()), *(pa.array([x], pa.binary()) for x in (
+                b[heads].tobytes(), w[heads].tobytes(), _small(np.diff(heads, append=len(own))), outer.tobytes(), _small(count[own])))],
                                   ["shard", "befores", "words", "sizes", "firsts", "counts"])
 
     return docs.mapInArrow(run, "shard int, befores binary, words binary, sizes binary, firsts binary, counts binary")
 
 
-def _small(counts: np.ndarray) -> np.ndarray:
-    return counts.astype(np.uint8 if counts.max(initial=0) < 256 else np.uint32)
+def _small(counts: np.ndarray) -> bytes:
+    """One byte for each count, then four for each of 255 or more."""
+    return np.minimum(counts, 255).astype(np.uint8).tobytes() + counts[counts >= 255].astype(np.uint32).tobytes()
 
 
-def _unsmall(raw: np.ndarray, n: int) -> np.ndarray:
+def _unsmall(raw: bytes, n: int) -> np.ndarray:
     """The ``n`` counts in the bytes that :func:`_small` made."""
-    return raw if len(raw) == n else raw.view(np.uint32)
+    found = np.frombuffer(raw, np.uint8, n).astype(np.uint32)
+    found[found == 255] = np.frombuffer(raw, np.uint32, offset=n)
+    return found
 
 
 def _changes(*columns: np.ndarray) -> np.ndarray:
@@ -191,10 +259,11 @@ def _write_shards(counted: DataFrame, folder: str, frequent: np.ndarray) -> Data
                     yield from out(shard, held)
                     held = []
                 shard = row["shard"]
-                first, before, word = (np.frombuffer(row[n], np.uint64) for n in ("firsts", "befores", "words"))
-                sizes = np.frombuffer(row["sizes"], np.uint32)
-                counts = _unsmall(np.frombuffer(row["counts"], np.uint8), len(first))
-                held.append((first, np.repeat(before, sizes), np.repeat(word, sizes), counts.astype(np.uint32)))
+                before, word = (np.frombuffer(row[n], np.uint64) for n in ("befores", "words"))
+                outer = np.frombuffer(row["firsts"], np.uint8).reshape(-1, OUTER_BYTES)
+                first = np.pad(outer, ((0, 0), (0, 8 - OUTER_BYTES))).view("<u8").reshape(-1)
+                sizes = _unsmall(row["sizes"], len(before))
+                held.append((first, np.repeat(before, sizes), np.repeat(word, sizes), _unsmall(row["counts"], len(first))))
         if held:
             yield from out(shard, held)
 
@@ -207,8 +276,8 @@ def _write_shards(counted: DataFrame, folder: str, frequent: np.ndarray) -> Data
 
         def save(name: str, key: np.ndarray, count: np.ndarray) -> None:
             order = np.argsort(key)
-            _save(folder, f"{name}-{shard}", key[order], attempt)
-            _save(folder, f"{name}-counts-{shard}", _small(count[order]), attempt)
+            _save_keys(folder, f"{name}-{shard}", key[order], attempt)
+            _save_numbers(folder, f"{name}-totals-{shard}", count[order], attempt)
 
         save("triples", _join(first, _join(before, word)), count)
         yield classes(2, count)
@@ -216,8 +285,8 @@ def _write_shards(counted: DataFrame, folder: str, frequent: np.ndarray) -> Data
         yield table(3, *_sums(_join(first[often], before[often]), *spread(count[often])))
         heads, *sums = _sums(_join(first[~often], before[~often]), *spread(count[~often]))
         several = sums[0] > 1
-        _save(folder, f"heads-{shard}", heads[several], attempt)
-        _save(folder, f"heads-totals-{shard}", np.stack([x[several] for x in sums], 1), attempt)
+        _save_keys(folder, f"heads-{shard}", heads[several], attempt)
+        _save_numbers(folder, f"heads-totals-{shard}", np.stack([x[several] for x in sums], 1), attempt)
 
         new = _changes(before, word)
         before, word, count = before[new], word[new], np.diff(new, append=len(before))
@@ -255,8 +324,8 @@ def _write_arrays(rows: DataFrame, folder: str, shards: int, name: str, columns:
             key = own["key"].to_numpy().view(np.uint64)
             order = np.argsort(key)
             attempt = TaskContext.get().taskAttemptId()
-            _save(folder, f"{name}-{s}", key[order], attempt)
-            _save(folder, f"{name}-totals-{s}", np.stack([own[n].to_numpy()[order] for n in columns], 1).astype(np.int64), attempt)
+            _save_keys(folder, f"{name}-{s}", key[order], attempt)
+            _save_numbers(folder, f"{name}-totals-{s}", np.stack([own[n].to_numpy()[order] for n in columns], 1), attempt)
             seen = np.bincount(np.minimum(own[columns[1]].to_numpy(), 5), minlength=6)[1:]
             yield pa.record_batch([pa.array([1, 2, 3, 4, 5]), pa.array(seen)], ["preceded", "words"])
 
@@ -298,7 +367,7 @@ class Model:
         found = np.zeros((len(first), len(SUMS)), np.int64)
         start = (first == START) & (before == START) & (self.tokens > 0)
         found[(start | (self.counts("pairs", _join(first, before), first, before) > 0)) & (before != END), :2] = 1
-        key, often = _join(first, before), np.isin(before, self.frequent)
+        key, often = _join(_outer(first), before), np.isin(before, self.frequent)
         for name, own in (("joint", np.flatnonzero(often)), ("heads", np.flatnonzero(~often))):
             part = found[own]
             shard = key[own].view(np.int64) % self.shards if name == "joint" else shard_of(before[own], before[own], self.shards, self.frequent)
@@ -308,26 +377,19 @@ class Model:
 
     def counts(self, name: str, key: np.ndarray, before: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Counts of the triples or pairs with these keys, which end with ``before`` and ``word``."""
-        found = np.zeros(len(key), np.int64)
-        for own, (s, at) in self._find(name, key, shard_of(before, word, self.shards, self.frequent)):
-            found[own] = _unsmall(_load(self.folder, f"{name}-counts-{s}", "u1"), len(_load(self.folder, f"{name}-{s}", "u8")))[at]
-        return found
+        found = np.zeros((len(key), 1), np.int64)
+        self._fill(found, name, key, shard_of(before, word, self.shards, self.frequent))
+        return found[:, 0]
 
     def _fill(self, found: np.ndarray, name: str, key: np.ndarray, shard: np.ndarray) -> None:
-        for own, (s, at) in self._find(name, key, shard):
-            found[own] = _load(self.folder, f"{name}-totals-{s}", "i8").reshape(-1, found.shape[1])[at]
-
-    def _find(self, name: str, key: np.ndarray, shard: np.ndarray) -> Iterator[tuple[np.ndarray, tuple[int, np.ndarray]]]:
-        """Per shard: which keys are in its array, and where."""
+        """Set the rows of ``found`` whose keys are in their shard's array."""
         order = np.argsort(shard, kind="stable")
         bounds = np.searchsorted(shard[order], np.arange(self.shards + 1))
+        width = found.shape[1]
         for s in np.flatnonzero(np.diff(bounds)):
             own = order[bounds[s] : bounds[s + 1]]
-            keys = _load(self.folder, f"{name}-{s}", "u8")
-            if len(keys):
-                at = np.searchsorted(keys, key[own])
-                here = keys[np.minimum(at, len(keys) - 1)] == key[own]
-                yield own[here], (int(s), at[here])
+            here, at = _find_keys(self.folder, f"{name}-{s}", key[own])
+            found[own[here]] = _numbers(self.folder, f"{name}-totals-{s}", at[:, None] * width + np.arange(width))
 
     def log10(self, first: np.ndarray, before: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """log10 of each token's probability after the two before it, and how often training has the token."""
@@ -338,7 +400,7 @@ class Model:
         chance = (np.maximum(preceded - self.word_discounts[np.minimum(preceded, 3)], 0) + self.spare / (self.kinds + 1)) / max(self.pairs, 1)
         pair = _join(before, word)
         for name, key, sums, off in (("pairs", pair, head[:, 2:], self.pair_discounts),
-                                     ("triples", _join(first, pair), self.heads(first, before), self.triple_discounts)):
+                                     ("triples", _join(_outer(first), pair), self.heads(first, before), self.triple_discounts)):
             count = self.counts(name, key, before, word)
             high = np.maximum(count - off[np.minimum(count, 3)], 0) + sums[:, 1:] @ off[1:] * chance
             chance = np.where(sums[:, 0] > 0, high / np.maximum(sums[:, 0], 1), chance)
@@ -348,14 +410,14 @@ class Model:
 def train(docs: DataFrame, scratch: Scratch) -> Model:
     """Count the texts of ``docs`` and store the model in ``scratch``, where it lasts as long as that."""
     docs = docs.select("text")
-    vocabulary = scratch.keep(_count_words(docs), "word-counts")
+    vocabulary = scratch.keep(_count_words(docs), "word-counts", free=True)
     tokens, kinds = vocabulary.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
     # at most FREQUENT words can pass this
     frequent = [r.word for r in vocabulary.where(F.col("count") > tokens / FREQUENT).select("word").collect()]
     frequent = np.append(np.array(frequent, np.int64).view(np.uint64), START)
     shards = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), tokens // HELD_WORDS + 1)
     folder = f"{scratch.folder}/model"
-    sums = scratch.keep(_write_shards(_count_triples(docs, shards, frequent), folder, frequent), "pair-sums")
+    sums = scratch.keep(_write_shards(_count_triples(docs, shards, frequent), folder, frequent), "pair-sums", free=True)
     seen = {(r.kind, r.key): r.n for r in sums.where("kind in (2, 4)").groupBy("kind", "key").agg(F.sum("tokens").alias("n")).collect()}
     joint = sums.where("kind = 3").groupBy("key").agg(*(F.sum(n).alias(n) for n in SUMS)).where("tokens > 1")
     _write_arrays(joint, folder, shards, "joint", SUMS).agg(F.sum("words")).collect()
@@ -387,4 +449,4 @@ def score(docs: DataFrame, model: Model) -> DataFrame:
         return pa.record_batch([part["doc_id"], pa.array(n), *map(pa.array, sums)], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     return map_texts(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), run,
-                     "doc_id long, n_tokens long, n_known long, base_score double, score double")
+                     "doc_id long, n_tokens long, n_known long, base_score double, score double", SCORED_BYTES)

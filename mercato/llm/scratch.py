@@ -18,6 +18,7 @@ NULL_ID = -(2**63)
 WIDTH = 32768  # bits of one block of Spark's bitmap functions
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = str(4 << 20)
+FREE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class Scratch:
@@ -40,9 +41,17 @@ class Scratch:
         path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folder)
         path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
-    def keep(self, rows: DataFrame, name: str) -> DataFrame:
-        """Write ``rows`` and read them back: later steps start from files that survive a lost executor."""
-        rows.write.parquet(f"{self.folder}/{name}")
+    def keep(self, rows: DataFrame, name: str, free: bool = False) -> DataFrame:
+        """Write ``rows`` and read them back: later steps start from files that survive a lost executor.
+
+        With ``free`` Spark deletes what it shuffled for them as soon as they are written, not at some later time.
+        """
+        before = self.spark.conf.get(FREE_SETTING)
+        self.spark.conf.set(FREE_SETTING, str(free or before == "true").lower())
+        try:
+            rows.write.parquet(f"{self.folder}/{name}")
+        finally:
+            self.spark.conf.set(FREE_SETTING, before)
         return self.spark.read.schema(rows.schema).parquet(f"{self.folder}/{name}")
 
 

@@ -76,3 +76,17 @@ def test_empty_tables(spark, corpus):
         rows = language_model.score(corpus([(None, "a b"), (1, None), (1, None)]), model).collect()
         assert len(rows) == 3 and all(r.n_known == 0 and math.isfinite(r.score) for r in rows)
         assert language_model.score(corpus([]), model).count() == 0
+
+
+@pytest.mark.parametrize("n", [0, 1, 31, 5000])
+def test_stored_keys_and_numbers_are_found_again(tmp_path, n):
+    pick = np.random.default_rng(n)
+    keys = np.unique(pick.integers(0, 2**64, n, np.uint64))
+    numbers = pick.choice([0, 1, 254, 255, 256, 2**40], (len(keys), 3))
+    language_model._save_keys(str(tmp_path), "keys", keys, 0)
+    language_model._save_numbers(str(tmp_path), "numbers", numbers, 0)
+    asked = np.concatenate([pick.integers(0, 2**64, 1000, np.uint64), pick.permutation(keys)])
+    here, at = language_model._find_keys(str(tmp_path), "keys", asked)
+    assert here.tolist() == list(range(1000, len(asked)))
+    assert (keys[at] == asked[here]).all()
+    assert (language_model._numbers(str(tmp_path), "numbers", at[:, None] * 3 + np.arange(3)) == numbers[at]).all()
