@@ -363,11 +363,22 @@ def near_duplicates(docs: DataFrame, k: int = 5, percent: int = 75) -> DataFrame
 def one_of_each(docs: DataFrame, k: int = 5, percent: int = 75) -> DataFrame:
     """``docs`` with one row of each group of near duplicates, the one with the smallest doc_id.
 
-    Of rows that share a doc_id one stays as well. Rows with a null doc_id all stay.
+    Texts that share a doc_id are documents of their own, so none is lost with another; of rows that share both one stays.
+    Rows with a null doc_id all stay. Other columns may have any names.
     """
-    groups = near_duplicates(docs, k, percent).where("doc_id is not null")
+    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    shared = (rows.where("doc_id is not null").groupBy(F.col("doc_id").alias("_id")).count()
+              .where("count > 1").select("_id").checkpoint())
+    if not shared.isEmpty():
+        several, single = split_by(rows, shared)
+        own = F.xxhash64("doc_id", "row.text").bitwiseAND(F.lit(2**62 - 1)) + F.lit(2**62)  # after all usual ids
+        several = several.join(shared, F.col("doc_id") == F.col("_id"), "left").select(
+            F.when(F.col("_id").isNull(), F.col("doc_id")).otherwise(own).alias("doc_id"), "row")
+        rows = several.union(single)
+    groups = near_duplicates(rows.select("doc_id", "row.text"), k, percent).where("doc_id is not null")
     losers = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("_id")).distinct()
     repeated = groups.groupBy(F.col("doc_id").alias("_id")).count().where("count > 1").select("_id")
-    touched, rest = split_by(docs, losers.union(repeated))
+    touched, rest = split_by(rows, losers.union(repeated))
     left = touched.join(losers, F.col("doc_id") == F.col("_id"), "left_anti")
-    return rest.union(left.where("doc_id is null")).union(left.where("doc_id is not null").dropDuplicates(["doc_id"]))
+    kept = rest.union(left.where("doc_id is null")).union(left.where("doc_id is not null").dropDuplicates(["doc_id"]))
+    return kept.select("row.*")

@@ -97,3 +97,10 @@ def test_tree_finds_every_pair_that_may_overlap(n):
     overlap = np.minimum(counts[:, None], counts[None]).sum(2)
     union = sizes[:, None] + sizes[None] - overlap
     assert {(a, b) for a, b in np.argwhere(100 * overlap >= 75 * union)} <= set(zip(q.tolist(), p.tolist()))
+
+
+def test_texts_that_share_an_id_are_kept_apart(corpus, prose):
+    rows = [(1, prose(80, 1)), (9, prose(80, 2)), (9, prose(80, 3)), (9, prose(80, 3)), (9, prose(80, 1) + " end"), (None, prose(80, 1))]
+    kept = jaccard_join.one_of_each(corpus(rows, _id="clash", _slot="clash", row="clash"))
+    assert sorted(((r.doc_id or 0, r.text) for r in kept.collect())) == sorted([(0, prose(80, 1)), *rows[:3]])
+    assert {"_id", "_slot", "row"} < set(kept.columns)

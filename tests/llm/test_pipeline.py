@@ -27,6 +27,6 @@ def test_stages_keep_columns_and_clean_documents(spark, corpus, tables_dir, pros
     docs = docs.unionByName(corpus(rows), allowMissingColumns=True)
     near, cut, clean = (f for _, f in corpus_pipeline.STAGES[1:4])
     one = near(spark, docs, root)
-    assert sorted(r.doc_id for r in one.collect()) == [0, 1, 3, 4, 6]
+    assert sorted(r.doc_id for r in one.collect()) == [0, 1, 2, 3, 4, 6]
     assert one.columns == cut(spark, docs, root).columns == docs.columns
     assert sorted(r.doc_id for r in clean(spark, docs, root).collect()) == [0, 1, 2, 3, 4, 5, 7, 7]
