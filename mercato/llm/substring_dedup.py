@@ -14,7 +14,7 @@ identifier of depth 32 in it, so equal strings have equal anchors, and consecuti
    starts, which are compared in the same way by the bytes that all eight strings share.
 3. What is left open then is compared start by start, by the identifiers of full depth.
 
-Between these steps only a bitmap of the open stretches goes back to the texts, which stay where they are.
+Between these steps every text is joined with its own open stretches, so what a task holds doesn't grow with the corpus.
 """
 
 from __future__ import annotations
@@ -24,13 +24,12 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from mercato.llm.scratch import FILTER_BITS, Scratch, attach, bitmap, is_set, keyed
+from mercato.llm.scratch import Scratch, attach, keyed
 from mercato.llm.words import map_texts, mix, text_bytes
 
 DEPTH = 32
@@ -53,18 +52,17 @@ def buckets(raw: np.ndarray, depths: list[int]) -> list[np.ndarray]:
     return [found[d] for d in depths]
 
 
-def _stretches(texts: pa.Array, length: int, cuts: list[tuple[int, Callable]] = ()) -> dict[str, np.ndarray]:
+def _stretches(texts: pa.Array, length: int, block: int = 0, runs: pa.ListArray | None = None) -> dict[str, np.ndarray]:
     """Runs of starts whose strings of ``length`` bytes have the same anchor.
 
-    Each of ``cuts`` is a number of starts and a function of (row, start) that picks runs. Those are cut into blocks of
-    as many starts, counted from the anchor, and ``anchor`` is then the identifier of the bytes that all strings of a
-    whole block share.
+    With ``runs``, every text's [start, count] of such runs, only those are taken. They are cut into blocks of ``block``
+    starts, counted from the anchor, and ``anchor`` is then the identifier of the bytes that all strings of a whole block share.
     """
     raw, at = text_bytes(texts)
     n = len(raw) - length + 1
     if n < 1:
         return {k: np.zeros(0, np.int64) for k in ("row", "start", "count", "anchor", "content")}
-    anchor, core, full = buckets(raw, [DEPTH, length - (cuts[-1][0] if cuts else 1) + 1, length])
+    anchor, core, full = buckets(raw, [DEPTH, length - max(block, 1) + 1, length])
     low = (anchor >> PLACE_BITS << PLACE_BITS) | np.arange(len(anchor), dtype=np.uint64)
     width, span = length - DEPTH + 1, 1
     while 2 * span <= width:
@@ -73,36 +71,29 @@ def _stretches(texts: pa.Array, length: int, cuts: list[tuple[int, Callable]] =
         low = np.minimum(low[: span - width], low[width - span :])
     place = (low & ((np.uint64(1) << PLACE_BITS) - np.uint64(1))).astype(np.int64)
     row = np.repeat(np.arange(len(at) - 1), np.diff(at))[:n]
-    good = np.arange(n) + length <= at[row + 1]
-    new = np.ones(n, bool)
-    new[1:] = (place[1:] != place[:-1]) | (row[1:] != row[:-1]) | (good[1:] != good[:-1])
-    first = np.flatnonzero(new)
-    last = np.append(first[1:], n) - 1
-    first, last = first[good[first]], last[good[first]]
-    key = anchor[place[first]]
-    for block, chosen in cuts:
-        picked = chosen(row[first], first - at[row[first]])
-        first, last = first[picked], last[picked]
-        count = last - first + 1
+    if runs is None:
+        good = np.arange(n) + length <= at[row + 1]
+        new = np.ones(n, bool)
+        new[1:] = (place[1:] != place[:-1]) | (row[1:] != row[:-1]) | (good[1:] != good[:-1])
+        first = np.flatnonzero(new)
+        last = np.append(first[1:], n) - 1
+        first, last = first[good[first]], last[good[first]]
+        key = anchor[place[first]]
+    else:
+        start, count = (runs.flatten().field(c).to_numpy() for c in ("start", "count"))
+        first = np.repeat(at[:-1], runs.value_lengths().to_numpy()) + start
         each = np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())
         part = (place[each] - each) // block
         new = np.ones(len(each), bool)
         new[1:] = (part[1:] != part[:-1]) | (np.diff(each) != 1) | (place[each[1:]] != place[each[:-1]])
         begin = np.flatnonzero(new)
         first, last = each[begin], each[np.append(begin[1:], len(each))[: len(begin)] - 1]
-    if cuts:
         key = core[place[first] - (place[first] - first) // block * block]
     content = mix(full[first] * np.uint64(0xD1342543DE82EF95) + full[last]) ^ mix(((last - first) * 256 + place[first] - first).astype(np.uint64))
     return {"row": row[first], "start": first - at[row[first]], "count": last - first + 1,
             "anchor": key.view(np.int64), "content": content.view(np.int64)}
 
 
-def _slot(ids: np.ndarray, copies: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The place in a bitmap of a stretch or block."""
-    key = mix(ids.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + copies.view(np.uint64)) + starts.astype(np.uint64)
-    return (mix(key) % np.uint64(FILTER_BITS)).astype(np.int64)
-
-
 def _mark_repeats(rows: DataFrame, whole: str, part: str) -> DataFrame:
     """Rows equal to an earlier one in both columns (``open`` false); rows that share only ``whole`` (``open`` true).
 
@@ -154,14 +145,13 @@ def _mark_repeats(rows: DataFrame, whole: str, part: str) -> DataFrame:
                 held = batch.slice(pending[0], 1)
             keys = (a[-1], b[-1])
 
-    schema = "_id long, _copy long, start int, count int, open boolean, slot long"
+    schema = "_id long, _copy long, start int, count int, open boolean"
     return rows.repartition(whole).sortWithinPartitions(whole, part, "_id", "_copy", "start").mapInArrow(run, schema)
 
 
 def _flagged(batch: pa.RecordBatch, flags: np.ndarray) -> pa.RecordBatch:
     names = ["_id", "_copy", "start", "count"]
-    slots = _slot(*(batch[n].to_numpy() for n in names[:3]))
-    return pa.record_batch([*(batch[n] for n in names), pa.array(flags), pa.array(slots)], [*names, "open", "slot"])
+    return pa.record_batch([*(batch[n] for n in names), pa.array(flags)], [*names, "open"])
 
 
 def repeated_starts(docs: DataFrame, length: int = 100) -> DataFrame:
@@ -176,29 +166,26 @@ def repeated_starts(docs: DataFrame, length: int = 100) -> DataFrame:
     keys = keyed(docs)
     schema = "_id long, _copy long, start int, count int, anchor long, content long"
 
-    def stretches(cuts: list[tuple[int, Broadcast]]) -> DataFrame:
+    def stretches(texts: DataFrame, block: int) -> DataFrame:
         def cut(part: pa.RecordBatch) -> pa.RecordBatch:
-            ids, copies = part["_id"].to_numpy(), part["_copy"].to_numpy()
-
-            def among(bits: Broadcast) -> Callable:
-                return lambda row, start: is_set(bits.value, _slot(ids[row], copies[row], start))
-
-            found = _stretches(part["text"], length, [(size, among(bits)) for size, bits in cuts])
+            found = _stretches(part["text"], length, block, part["_runs"] if block else None)
             row = pa.array(found["row"])
             return pa.record_batch([part["_id"].take(row), part["_copy"].take(row), pa.array(found["start"].astype(np.int32)),
                                     pa.array(found["count"].astype(np.int32)), pa.array(found["anchor"]), pa.array(found["content"])],
                                    ["_id", "_copy", "start", "count", "anchor", "content"])
 
-        return map_texts(keys, cut, schema)
+        return map_texts(texts, cut, schema)
+
+    def by_text(runs: DataFrame, name: str) -> DataFrame:
+        return runs.groupBy("_id", "_copy").agg(F.collect_list(F.struct("start", "count")).alias(name))
 
     with Scratch(docs.sparkSession) as scratch:
-        found, cuts = [], []
-        for size in (*BLOCKS, None):
-            marked = scratch.keep(_mark_repeats(stretches(cuts), "anchor", "content"), f"step-{len(cuts)}")
+        found, texts = [], keys
+        for block in (0, *BLOCKS):
+            marked = scratch.keep(_mark_repeats(stretches(texts, block), "anchor", "content"), f"step-{block}", free=True)
             found.append(marked.where("not open").select("_id", "_copy", "start", "count"))
-            if size:
-                cuts = [*cuts, (size, docs.sparkSession.sparkContext.broadcast(bitmap(marked.where("open").select("slot"))))]
-        return reduce(DataFrame.union, found).groupBy("_id", "_copy").agg(F.collect_list(F.struct("start", "count")).alias("ranges")).checkpoint()
+            texts = keys.join(by_text(marked.where("open"), "_runs"), ["_id", "_copy"])
+        return by_text(reduce(DataFrame.union, found), "ranges").checkpoint()
 
 
 def map_repeats(docs: DataFrame, compute: Callable[[bytes, np.ndarray], tuple], schema: T.StructType, length: int = 100) -> DataFrame:

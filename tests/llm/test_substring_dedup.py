@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 
 from mercato.llm import substring_dedup
@@ -52,3 +53,14 @@ def test_odd_rows(corpus, prose):
 
 def test_empty_table(corpus):
     assert found(corpus([]), 100) == []
+
+
+def test_later_steps_take_only_what_is_open(prose):
+    texts = pa.array([prose(100, 1), prose(100, 2), prose(100, 3)])
+    open_runs = [[], [{"start": 40, "count": 20}, {"start": 7, "count": 1}], [{"start": 0, "count": 3}]]
+    runs = pa.array(open_runs, pa.list_(pa.struct([("start", pa.int32()), ("count", pa.int32())])))
+    for block in (8, 1):
+        found = substring_dedup._stretches(texts, 100, block, runs)
+        starts = [(r, s + i) for r, s, n in zip(found["row"], found["start"], found["count"]) for i in range(n)]
+        assert max(found["count"]) <= block
+        assert sorted(starts) == [(1, 7), *((1, s) for s in range(40, 60)), (2, 0), (2, 1), (2, 2)]
