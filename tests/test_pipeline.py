@@ -10,7 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from mercato.plans import jobs, pipeline
+from mercato.plans import facts, jobs, pipeline, summaries
 from mercato.plans.warehouse import Warehouse
 from mercato.sources.storage import read_table
 from tests.helpers import data_dir, diff, spark_rows
@@ -99,3 +99,21 @@ def test_finished_jobs_are_found_again_and_a_missing_table_raises(spark, tables_
     assert again.completed("2025-06-30") == {"dim_province_full": 34, "dim_sku_full": 7, "lost": 1}
     with pytest.raises(AnalysisException):
         again.read("lost", "2025-06-30")
+
+
+def test_windows_of_many_days_are_not_shuffled(spark):
+    day = dt.date(2025, 6, 30)
+    src = Warehouse(spark, data_dir("sf0.001")).src
+    lines = facts.order_lines_since(src.order_detail, src.order_info, day - dt.timedelta(days=58), day)
+    rows = summaries.user_sku_order_nd_by_day(lines, src.sku_info, {day - dt.timedelta(days=i) for i in range(30)})
+    above, copied, _ = rows._jdf.queryExecution().executedPlan().toString().partition("Generate")
+    assert copied and "Exchange" not in above
+
+
+def test_report_of_an_earlier_day_after_a_later_one(spark, scratch):
+    root, name = data_dir("sf0.001"), "ads_order_to_pay_interval_avg"
+    day = jobs.resolve_day(spark, root)
+    wh = Warehouse(spark, root, os.path.join(scratch, "wh"))
+    before = spark_rows(pipeline.run_job(wh, name, day - dt.timedelta(days=1)))
+    pipeline.run_job(wh, name, day)
+    assert spark_rows(pipeline.run_job(wh, name, day - dt.timedelta(days=1))) == before
