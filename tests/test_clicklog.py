@@ -41,3 +41,11 @@ def test_lines_are_parsed_once_and_their_text_stays_out_of_the_shuffle(spark, ta
     assert plan.count("from_json") == 1
     exchange = next(line for line in views._jdf.queryExecution().executedPlan().toString().splitlines() if "Exchange" in line)
     assert "page_id" in exchange and "log#" not in exchange
+
+
+def test_page_views_in_parts_are_shuffled_once(spark, tables_dir):
+    log = spark.read.parquet(f"{tables_dir}/sf0.001/z_log.parquet")
+    whole, parts = clicklog.page_views(log), clicklog.page_views(log.union(log), parts=3)
+    assert parts.columns == whole.columns
+    assert parts.exceptAll(whole).isEmpty() and whole.exceptAll(parts).isEmpty()
+    assert parts._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
