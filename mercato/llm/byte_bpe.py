@@ -1,8 +1,9 @@
 """Byte-level BPE: texts to token ids and back, by a vocabulary of byte strings with merge ranks.
 
 A text is cut by a split pattern, and each piece is merged by itself: while two neighbouring parts together are in the
-vocabulary, those of the lowest rank are joined, the leftmost first. Which rank is next is read off a two-level bitmap,
-so a piece takes time in line with its length, even where a whole text without spaces is one piece.
+vocabulary, those of the lowest rank are joined, the leftmost first. Short pieces are merged many at once, as rows of a
+matrix. For long ones, which rank is next is read off a two-level bitmap, so a piece takes time in line with its length,
+even where a whole text without spaces is one piece.
 
 Ids are kept packed, as little-endian unsigned 32-bit integers in one binary value per text.
 """
@@ -23,6 +24,9 @@ from mercato.llm.columns import with_computed
 
 LOW_BITS = 8  # ranks that share all but these bits share a bitmap
 KNOWN_PIECES = 200_000  # and as many that were known before
+SHORT_BYTES = 64  # longer pieces are merged one merge at a time
+SHORT_PIECES = 20_000  # merged at once
+NO_RANK = 1 << 32
 
 
 def read_ranks(vocabulary: str) -> dict[bytes, int]:
@@ -118,25 +122,78 @@ def merge(pieces: list[bytes], ranks: dict[bytes, int]) -> list[list[int]]:
     return found
 
 
+class ShortPieces:
+    """Merges many short pieces at once: each step joins one pair of parts in every piece that still has one to join."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        pairs = [(ranks[a] << 32 | ranks[b], rank) for token, rank in ranks.items() for i in range(1, len(token))
+                 if (a := token[:i]) in ranks and (b := token[i:]) in ranks]
+        self.pairs, self.joined = np.array([*sorted(pairs), (2**63 - 1, NO_RANK)], np.int64).T.copy()
+        self.single = np.array([ranks[bytes([i])] for i in range(256)], np.int64)
+
+    def _rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Ranks of two neighbouring parts together, NO_RANK where the vocabulary lacks them."""
+        pair = left << 32 | right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.joined[at], NO_RANK)
+
+    def __call__(self, pieces: list[bytes]) -> list[bytes]:
+        """Packed ids of each piece. No piece is empty.
+
+        All rows of the matrix have the same number of parts. It falls by one with every step, and pieces of so many bytes
+        join then.
+        """
+        of_size: dict[int, list[int]] = {}
+        for i, piece in enumerate(pieces):
+            of_size.setdefault(len(piece), []).append(i)
+        found = [b""] * len(pieces)
+        width = max(of_size, default=0)
+        own, parts, ranks = np.zeros(0, np.int64), np.zeros((0, width), np.int64), np.zeros((0, max(width - 1, 0)), np.int64)
+        for width in range(width, 0, -1):
+            if new := of_size.get(width):
+                fresh = self.single[np.frombuffer(b"".join([pieces[i] for i in new]), np.uint8)].reshape(-1, width)
+                own, parts = np.append(own, new), np.concatenate([parts, fresh])
+                ranks = np.concatenate([ranks, self._rank(fresh[:, :-1], fresh[:, 1:])])
+            at = ranks.argmin(1) if width > 1 else np.zeros(len(own), np.int64)
+            lowest = ranks[np.arange(len(own)), at] if width > 1 else np.full(len(own), NO_RANK)
+            done = lowest == NO_RANK
+            packed = parts[done].astype("<u4").tobytes()
+            for k, i in enumerate(own[done].tolist()):
+                found[i] = packed[4 * width * k : 4 * width * (k + 1)]
+            if width == 1:
+                break
+            own, at, lowest = own[~done], at[~done], lowest[~done]
+            parts = parts[~done][np.arange(width) != at[:, None] + 1].reshape(len(own), width - 1)
+            ranks = ranks[~done][np.arange(width - 1) != at[:, None]].reshape(len(own), width - 2)
+            parts[np.arange(len(own)), at] = lowest
+            for rows, left in ((np.flatnonzero(at > 0), at - 1), (np.flatnonzero(at < width - 2), at)):
+                ranks[rows, left[rows]] = self._rank(parts[rows, left[rows]], parts[rows, left[rows] + 1])
+        return found
+
+
 class Encoder:
     """Packed ids of texts. Pieces met of late aren't merged again; their number is bounded."""
 
     def __init__(self, vocabulary: str, pattern: str):
         self.ranks, self.cut = read_ranks(vocabulary), regex.compile(pattern).findall
+        self.merge_short = ShortPieces(self.ranks)
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         cuts = [self.cut(text or "") for text in texts]
-        apart = []
+        short, long = [], []
         for piece in set().union(*cuts).difference(self.known):
             if piece in self.older:
                 self.known[piece] = self.older[piece]
             elif (raw := piece.encode()) in self.ranks:
                 self.known[piece] = pack("<I", self.ranks[raw])
             else:
-                apart.append((piece, raw))
-        for (piece, _), ids in zip(apart, merge([raw for _, raw in apart], self.ranks)):
+                (short if len(raw) <= SHORT_BYTES else long).append((piece, raw))
+        for at in range(0, len(short), SHORT_PIECES):
+            part = short[at : at + SHORT_PIECES]
+            self.known.update(zip([piece for piece, _ in part], self.merge_short([raw for _, raw in part])))
+        for (piece, _), ids in zip(long, merge([raw for _, raw in long], self.ranks)):
             self.known[piece] = pack(f"<{len(ids)}I", *ids)
         found = [b"".join(map(self.known.__getitem__, cut)) for cut in cuts]
         if len(self.known) > KNOWN_PIECES:

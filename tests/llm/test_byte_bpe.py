@@ -65,3 +65,12 @@ def test_every_document_has_the_library_s_digests(spark, tables_dir, library):
         ids = library.encode_ordinary(texts[r.doc_id])
         assert (r.n_tokens, r.ids_sha256) == (len(ids), hashlib.sha256(np.array(ids, "<u4").tobytes()).hexdigest())
         assert r.decoded_sha256 == hashlib.sha256(texts[r.doc_id].encode()).hexdigest()
+
+
+def test_short_pieces_merged_together_equal_those_merged_alone():
+    pick = random.Random(5)
+    ranks = byte_bpe.read_ranks(jobs.byte_tokenizer())
+    pieces = ["".join(pick.choice("aabeinrst é的") for _ in range(pick.randrange(1, 30))).encode() for _ in range(2000)]
+    packed = byte_bpe.ShortPieces(ranks)(pieces)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in packed] == [byte_bpe.merge([piece], ranks)[0] for piece in pieces]
+    assert byte_bpe.ShortPieces(ranks)([]) == []
