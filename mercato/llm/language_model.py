@@ -6,7 +6,8 @@ bits that tell an n-gram from the others near it are stored, and of most counts
 
 Tasks count the word triples of their texts first and send sorted arrays, not rows, dealt out by the middle word. So all
 triples that share their first or their last two words meet. Those of a very frequent middle word are dealt out by the last
-two words, and the totals of their first two are summed afterwards. Triples count by how often they were seen, pairs by how
+two words, and the totals of their first two are summed afterwards. The triples are counted and stored in PASSES parts, each
+with its own pass over the texts, as what is shuffled for one part is deleted before the next. Triples count by how often they were seen, pairs by how
 many different words stand before them, and words by how many different words they follow.
 A text ends with an end token, which counts as a word; its first word follows two marks for the start.
 """
@@ -15,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,7 @@ SUMS = TOTALS[2:]
 START, END = np.uint64(1), np.uint64(2)
 HELD_WORDS = 2_000_000
 OUTER_BYTES = 5
+PASSES = 2
 SCORED_BYTES = 1 << 20  # of texts scored at once: every shard is searched once for all of them
 FREQUENT = 200  # a middle word with more than one in so many of all tokens is dealt out together with the last
 
@@ -53,9 +55,32 @@ def triples(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     return first, before, word, counts
 
 
+def _order(keys: np.ndarray) -> np.ndarray:
+    """The stable order of 64-bit keys.
+
+    Their high bits are sorted with their places in the low ones, which is several times faster than to sort places by
+    keys. Keys that differ in the low bits only can come out wrong, and then they are sorted the usual way.
+    """
+    if not len(keys):
+        return np.zeros(0, np.int64)
+    low = np.uint64((1 << len(keys).bit_length()) - 1)
+    high = (keys << np.uint64(64 - max(int(keys.max()).bit_length(), 1))) & ~low
+    order = (np.sort(high | np.arange(len(keys), dtype=np.uint64)) & low).astype(np.int64)
+    found = keys[order]
+    return np.argsort(keys, kind="stable") if (found[1:] < found[:-1]).any() else order
+
+
+def _by_shard(shard: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard that occurs, with the places of its rows."""
+    order = np.argsort(shard.astype(np.uint16) if shards <= 1 << 16 else shard, kind="stable")  # short numbers sort faster
+    ends = np.cumsum(np.bincount(shard, minlength=shards))
+    for s in np.flatnonzero(np.diff(ends, prepend=0)):
+        yield int(s), order[ends[s - 1] if s else 0 : ends[s]]
+
+
 def _sums(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
     """Distinct keys in order, and the sum of each value over them."""
-    order = np.argsort(keys, kind="stable")
+    order = _order(keys)
     keys = keys[order]
     first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
     return keys[first], *(np.add.reduceat(v[order], first) if len(first) else v for v in values)
@@ -146,7 +171,7 @@ def _load(folder: str, name: str, kind: str) -> np.ndarray:
     if not system.get_file_info(f"{path}/{name}").size:  # a shard without any rows has no file
         return np.zeros(0, kind)
     if isinstance(system, fs.LocalFileSystem):
-        return np.memmap(f"{path}/{name}", kind, "r")
+        return np.asarray(np.memmap(f"{path}/{name}", kind, "r"))
     with system.open_input_file(f"{path}/{name}") as file:
         return np.frombuffer(file.read_buffer(), kind)
 
@@ -175,13 +200,15 @@ def _count_words(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _count_triples(docs: DataFrame, shards: int, frequent: np.ndarray) -> DataFrame:
-    """(shard, ...): sorted arrays of the triples that a task has counted, as bytes."""
+def _count_triples(docs: DataFrame, shards: int, frequent: np.ndarray, turn: int) -> DataFrame:
+    """(shard, ...): sorted arrays of the triples that a task has counted, as bytes; only of every PASSES-th shard from ``turn``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for part in (p for b in batches for p in slices(b)):
-            held.append(triples(part["text"])[:3])
+            found = triples(part["text"])[:3]
+            own = np.flatnonzero(shard_of(*found[1:], shards, frequent) % PASSES == turn)
+            held.append([x[own] for x in found])
             size += len(held[-1][0])
             if size > HELD_WORDS:
                 yield from out(held)
@@ -193,11 +220,7 @@ def _count_triples(docs: DataFrame, shards: int, frequent: np.ndarray) -> DataFr
         columns = [np.concatenate(x) for x in zip(*held)]
         held.clear()
         first, before, word, count = _distinct(*columns, np.ones(len(columns[0]), np.uint32))
-        shard = shard_of(before, word, shards, frequent)
-        order = np.argsort(shard, kind="stable")
-        bounds = np.searchsorted(shard[order], np.arange(shards + 1))
-        for s in np.flatnonzero(np.diff(bounds)):
-            own = order[bounds[s] : bounds[s + 1]]
+        for s, own in _by_shard(shard_of(before, word, shards, frequent), shards):
             # the last two words once, with the number of their triples
             b, w = before[own], word[own]
             heads = _changes(b, w)
@@ -232,7 +255,9 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
 
 def _distinct(first: np.ndarray, before: np.ndarray, word: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, ...]:
     """The distinct triples, sorted by middle, last and first word, and their summed counts."""
-    order = np.lexsort((first, word, before))
+    order = _order(first)
+    for column in (word, before):
+        order = order[_order(column[order])]
     first, before, word = first[order], before[order], word[order]
     new = _changes(before, word, first)
     return first[new], before[new], word[new], np.add.reduceat(count[order], new)
@@ -275,7 +300,7 @@ def _write_shards(counted: DataFrame, folder: str, frequent: np.ndarray) -> Data
         attempt = TaskContext.get().taskAttemptId()
 
         def save(name: str, key: np.ndarray, count: np.ndarray) -> None:
-            order = np.argsort(key)
+            order = _order(key)
             _save_keys(folder, f"{name}-{shard}", key[order], attempt)
             _save_numbers(folder, f"{name}-totals-{shard}", count[order], attempt)
 
@@ -362,11 +387,11 @@ class Model:
         self._fill(found, "words", word, word.view(np.int64) % self.shards)
         return found
 
-    def heads(self, first: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """SUMS over the triples that start with two words. Only those of several tokens are stored; other known pairs have one."""
+    def heads(self, first: np.ndarray, before: np.ndarray, known: np.ndarray) -> np.ndarray:
+        """SUMS over the triples that start with two words. Only those of several tokens are stored; other ``known`` pairs have one."""
         found = np.zeros((len(first), len(SUMS)), np.int64)
         start = (first == START) & (before == START) & (self.tokens > 0)
-        found[(start | (self.counts("pairs", _join(first, before), first, before) > 0)) & (before != END), :2] = 1
+        found[(start | known) & (before != END), :2] = 1
         key, often = _join(_outer(first), before), np.isin(before, self.frequent)
         for name, own in (("joint", np.flatnonzero(often)), ("heads", np.flatnonzero(~often))):
             part = found[own]
@@ -383,11 +408,8 @@ class Model:
 
     def _fill(self, found: np.ndarray, name: str, key: np.ndarray, shard: np.ndarray) -> None:
         """Set the rows of ``found`` whose keys are in their shard's array."""
-        order = np.argsort(shard, kind="stable")
-        bounds = np.searchsorted(shard[order], np.arange(self.shards + 1))
         width = found.shape[1]
-        for s in np.flatnonzero(np.diff(bounds)):
-            own = order[bounds[s] : bounds[s + 1]]
+        for s, own in _by_shard(shard, self.shards):
             here, at = _find_keys(self.folder, f"{name}-{s}", key[own])
             found[own[here]] = _numbers(self.folder, f"{name}-totals-{s}", at[:, None] * width + np.arange(width))
 
@@ -399,9 +421,13 @@ class Model:
         preceded = own[:, 1]
         chance = (np.maximum(preceded - self.word_discounts[np.minimum(preceded, 3)], 0) + self.spare / (self.kinds + 1)) / max(self.pairs, 1)
         pair = _join(before, word)
-        for name, key, sums, off in (("pairs", pair, head[:, 2:], self.pair_discounts),
-                                     ("triples", _join(_outer(first), pair), self.heads(first, before), self.triple_discounts)):
-            count = self.counts(name, key, before, word)
+        pairs = self.counts("pairs", pair, before, word)
+        # in running text a token's first two words are the pair of the token before it
+        known = np.append(False, pairs[:-1] > 0)[: len(pairs)]
+        other = np.flatnonzero(np.append(True, (first[1:] != before[:-1]) | (before[1:] != word[:-1]))[: len(pairs)])
+        known[other] = self.counts("pairs", _join(first[other], before[other]), first[other], before[other]) > 0
+        triple = self.counts("triples", _join(_outer(first), pair), before, word)
+        for count, sums, off in ((pairs, head[:, 2:], self.pair_discounts), (triple, self.heads(first, before, known), self.triple_discounts)):
             high = np.maximum(count - off[np.minimum(count, 3)], 0) + sums[:, 1:] @ off[1:] * chance
             chance = np.where(sums[:, 0] > 0, high / np.maximum(sums[:, 0], 1), chance)
         return np.log10(chance), own[:, 0]
@@ -417,7 +443,9 @@ def train(docs: DataFrame, scratch: Scratch) -> Model:
     frequent = np.append(np.array(frequent, np.int64).view(np.uint64), START)
     shards = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), tokens // HELD_WORDS + 1)
     folder = f"{scratch.folder}/model"
-    sums = scratch.keep(_write_shards(_count_triples(docs, shards, frequent), folder, frequent), "pair-sums", free=True)
+    parts = [scratch.keep(_write_shards(_count_triples(docs, shards, frequent, turn), folder, frequent), f"pair-sums-{turn}", free=True)
+             for turn in range(PASSES)]
+    sums = reduce(DataFrame.union, parts)
     seen = {(r.kind, r.key): r.n for r in sums.where("kind in (2, 4)").groupBy("kind", "key").agg(F.sum("tokens").alias("n")).collect()}
     joint = sums.where("kind = 3").groupBy("key").agg(*(F.sum(n).alias(n) for n in SUMS)).where("tokens > 1")
     _write_arrays(joint, folder, shards, "joint", SUMS).agg(F.sum("words")).collect()

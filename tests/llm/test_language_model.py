@@ -90,3 +90,17 @@ def test_stored_keys_and_numbers_are_found_again(tmp_path, n):
     assert here.tolist() == list(range(1000, len(asked)))
     assert (keys[at] == asked[here]).all()
     assert (language_model._numbers(str(tmp_path), "numbers", at[:, None] * 3 + np.arange(3)) == numbers[at]).all()
+
+
+@pytest.mark.parametrize("top", [3, 2**40, 2**64 - 1])
+def test_order_of_keys_is_the_stable_one(top):
+    pick = np.random.default_rng(0)
+    for n in (0, 1, 2, 5000):
+        keys = np.append(pick.integers(0, top, n, np.uint64), pick.integers(0, 5, n, np.uint64))  # some differ in low bits only
+        assert (language_model._order(keys) == np.argsort(keys, kind="stable")).all()
+
+
+def test_every_triple_is_counted_in_one_pass_and_no_pass_shuffles_all(corpus, prose):
+    docs, shards, frequent = corpus([prose(500, i) for i in range(20)]), 8, np.array([language_model.START])
+    passes = [{r.shard for r in language_model._count_triples(docs, shards, frequent, turn).collect()} for turn in range(language_model.PASSES)]
+    assert len(passes) > 1 and sorted(s for found in passes for s in found) == list(range(shards))
