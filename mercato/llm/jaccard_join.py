@@ -44,9 +44,9 @@ def shingle_sets(texts: pa.Array, k: int, late: np.ndarray | None = None) -> tup
     keys = hashes >> np.uint64(1)
     if late is not None:
         keys |= late[keys & np.uint64(COUNTERS - 1)].astype(np.uint64) << np.uint64(63)
-    order = np.argsort(keys)
-    order = order[np.argsort(owner[order], kind="stable")]
-    keys, owner = keys[order], owner[order]
+    ends = np.cumsum(np.bincount(owner, minlength=len(texts))).tolist()
+    for start, end in zip([0, *ends], ends):
+        keys[start:end].sort()
     new = np.ones(len(keys), bool)
     new[1:] = (keys[1:] != keys[:-1]) | (owner[1:] != owner[:-1])
     return keys[new], owner[new], np.bincount(owner[new], minlength=len(texts))
@@ -62,7 +62,7 @@ def _profiles(docs: DataFrame, k: int) -> DataFrame:
         for batch in batches:
             for part in slices(batch):
                 keys, owner, n = shingle_sets(part["text"], k)
-                hits += np.bincount((keys & np.uint64(COUNTERS - 1)).astype(np.int64), minlength=COUNTERS)
+                np.add.at(hits, (keys & np.uint64(COUNTERS - 1)).astype(np.int64), 1)
                 a, b = np.zeros(len(n), np.uint64), np.zeros(len(n), np.uint64)
                 first = (np.cumsum(n) - n)[n > 0]
                 if len(first):
