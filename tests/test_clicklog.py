@@ -49,3 +49,10 @@ def test_page_views_in_parts_are_shuffled_once(spark, tables_dir):
     assert parts.columns == whole.columns
     assert parts.exceptAll(whole).isEmpty() and whole.exceptAll(parts).isEmpty()
     assert parts._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_page_views_are_shuffled_with_one_hash(spark):
+    views = clicklog.page_views(spark.createDataFrame([(LINE, DAY), (LINE, DAY), (LINE + " ", DAY)], "log string, ds date"), parts=2)
+    plan = views._jdf.queryExecution().executedPlan().toString()
+    assert clicklog.LINE_KEY[0] in plan and clicklog.LINE_KEY[1] not in plan
+    assert views.count() == 2
