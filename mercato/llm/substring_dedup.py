@@ -15,6 +15,7 @@ identifier of depth 32 in it, so equal strings have equal anchors, and consecuti
 3. What is left open then is compared start by start, by the identifiers of full depth.
 
 Between these steps every text is joined with its own open stretches, so what a task holds doesn't grow with the corpus.
+The same search works on other units than bytes, such as the words of a text.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ from mercato.llm.words import map_texts, mix, text_bytes
 
 DEPTH = 32
 BLOCKS = (8, 1)
+Units = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]  # the units of all texts in a row, and where each text starts
 PLACE_BITS = np.uint64(28)
 
 
@@ -52,13 +54,14 @@ def buckets(raw: np.ndarray, depths: list[int]) -> list[np.ndarray]:
     return [found[d] for d in depths]
 
 
-def _stretches(texts: pa.Array, length: int, block: int = 0, runs: pa.ListArray | None = None) -> dict[str, np.ndarray]:
-    """Runs of starts whose strings of ``length`` bytes have the same anchor.
+def _stretches(texts: pa.Array, length: int, block: int = 0, runs: pa.ListArray | None = None,
+               units: Units = text_bytes) -> dict[str, np.ndarray]:
+    """Runs of starts whose strings of ``length`` bytes, or other ``units``, have the same anchor.
 
     With ``runs``, every text's [start, count] of such runs, only those are taken. They are cut into blocks of ``block``
     starts, counted from the anchor, and ``anchor`` is then the identifier of the bytes that all strings of a whole block share.
     """
-    raw, at = text_bytes(texts)
+    raw, at = units(texts)
     n = len(raw) - length + 1
     if n < 1:
         return {k: np.zeros(0, np.int64) for k in ("row", "start", "count", "anchor", "content")}
@@ -97,7 +100,8 @@ def _stretches(texts: pa.Array, length: int, block: int = 0, runs: pa.ListArray
 def _mark_repeats(rows: DataFrame, whole: str, part: str) -> DataFrame:
     """Rows equal to an earlier one in both columns (``open`` false); rows that share only ``whole`` (``open`` true).
 
-    Rows alone with their ``whole`` are left out. The last row whose fate is open is all that is held in memory.
+    Rows alone with their ``whole`` are left out. ``first`` is the _id of the earliest row equal in both columns.
+    The last row whose fate is open is all that is held in memory.
     """
 
     def once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,7 +118,7 @@ def _mark_repeats(rows: DataFrame, whole: str, part: str) -> DataFrame:
                 yield batch.filter(pa.array(new))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, keys, mixed = None, None, False
+        held, keys, mixed, origin = None, None, False, None
         for batch in once(batches):
             a, b = batch[whole].to_numpy(), batch[part].to_numpy()
             again, shared = np.zeros(len(a), bool), np.zeros(len(a), bool)
@@ -124,6 +128,12 @@ def _mark_repeats(rows: DataFrame, whole: str, part: str) -> DataFrame:
             turn[1:] = same & (b[1:] != b[:-1])
             if keys is not None and a[0] == keys[0]:
                 again[0], turn[0] = b[0] == keys[1], b[0] != keys[1]
+            place = np.maximum.accumulate(np.where(again, 0, np.arange(len(a))))
+            first = batch["_id"].to_numpy()[place]
+            if again[0]:
+                first[place == 0] = origin
+            origin = first[-1]
+            batch = batch.append_column("first", pa.array(first))
             group = np.cumsum(np.concatenate([[0], ~same]))
             turns = np.bincount(group, weights=turn) > 0
             shared = turns[group]
@@ -145,17 +155,19 @@ def _mark_repeats(rows: DataFrame, whole: str, part: str) -> DataFrame:
                 held = batch.slice(pending[0], 1)
             keys = (a[-1], b[-1])
 
-    schema = "_id long, _copy long, start int, count int, open boolean"
+    schema = "_id long, _copy long, start int, count int, first long, open boolean"
     return rows.repartition(whole).sortWithinPartitions(whole, part, "_id", "_copy", "start").mapInArrow(run, schema)
 
 
 def _flagged(batch: pa.RecordBatch, flags: np.ndarray) -> pa.RecordBatch:
-    names = ["_id", "_copy", "start", "count"]
+    names = ["_id", "_copy", "start", "count", "first"]
     return pa.record_batch([*(batch[n] for n in names), pa.array(flags)], [*names, "open"])
 
 
-def repeated_starts(docs: DataFrame, length: int = 100) -> DataFrame:
-    """(_id, _copy, ranges): where strings of ``length`` bytes start that also start earlier, as [start, count].
+def repeated_starts(docs: DataFrame, length: int = 100, units: Units = text_bytes, origins: bool = False) -> DataFrame:
+    """(_id, _copy, ranges): where strings of ``length`` bytes, or other ``units``, start that also start earlier.
+
+    Each range is [start, count], with ``origins`` also the _id of an earlier text that holds these strings, or of the text itself.
 
     Earlier means a smaller doc_id, or the same text at an earlier start. A null doc_id comes first. Rows that
     share a doc_id but not their text are ordered by a hash of it; rows that share both are one document.
@@ -168,7 +180,7 @@ def repeated_starts(docs: DataFrame, length: int = 100) -> DataFrame:
 
     def stretches(texts: DataFrame, block: int) -> DataFrame:
         def cut(part: pa.RecordBatch) -> pa.RecordBatch:
-            found = _stretches(part["text"], length, block, part["_runs"] if block else None)
+            found = _stretches(part["text"], length, block, part["_runs"] if block else None, units)
             row = pa.array(found["row"])
             return pa.record_batch([part["_id"].take(row), part["_copy"].take(row), pa.array(found["start"].astype(np.int32)),
                                     pa.array(found["count"].astype(np.int32)), pa.array(found["anchor"]), pa.array(found["content"])],
@@ -176,16 +188,18 @@ def repeated_starts(docs: DataFrame, length: int = 100) -> DataFrame:
 
         return map_texts(texts, cut, schema)
 
-    def by_text(runs: DataFrame, name: str) -> DataFrame:
-        return runs.groupBy("_id", "_copy").agg(F.collect_list(F.struct("start", "count")).alias(name))
+    def by_text(runs: DataFrame, name: str, *columns: str) -> DataFrame:
+        return runs.groupBy("_id", "_copy").agg(F.collect_list(F.struct("start", "count", *columns)).alias(name))
 
+    more = ["first"] if origins else []
     with Scratch(docs.sparkSession) as scratch:
         found, texts = [], keys
         for block in (0, *BLOCKS):
-            marked = scratch.keep(_mark_repeats(stretches(texts, block), "anchor", "content"), f"step-{block}", free=True)
-            found.append(marked.where("not open").select("_id", "_copy", "start", "count"))
+            marked = _mark_repeats(stretches(texts, block), "anchor", "content").select("_id", "_copy", "start", "count", *more, "open")
+            marked = scratch.keep(marked, f"step-{block}", free=True)
+            found.append(marked.where("not open").drop("open"))
             texts = keys.join(by_text(marked.where("open"), "_runs"), ["_id", "_copy"])
-        return by_text(reduce(DataFrame.union, found), "ranges").checkpoint()
+        return by_text(reduce(DataFrame.union, found), "ranges", *more).checkpoint()
 
 
 def map_repeats(docs: DataFrame, compute: Callable[[bytes, np.ndarray], tuple], schema: T.StructType, length: int = 100) -> DataFrame:

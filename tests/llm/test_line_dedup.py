@@ -46,3 +46,41 @@ def test_short_lines_and_text_without_spaces(corpus):
     docs = corpus([f"{chinese}\nAll rights reserved.\n\none", f"two\n\nall  rights reserved.\n{chinese}", "ONE\nthree"])
     rows = sorted(line_dedup.remove_repeated_lines(docs).collect(), key=lambda r: r.doc_id)
     assert [r.text for r in rows] == [f"{chinese}\nAll rights reserved.\n\none", "two\n\n", "three"]
+
+
+def test_passages_across_and_within_lines(corpus, prose):
+    passage, short = prose(60, 1), prose(45, 2)
+    broken = passage.replace(" ", "\n", 20)  # the same words, other lines
+    chinese = "".join(chr(0x4E00 + i) for i in range(70))  # made up for the test
+    texts = [f"{prose(30, 3)} {passage} {short}", f"É {prose(9, 4)} {passage.upper()} end", f"Yes.\n{broken}\nlast", f"Yes.\n{short}",
+             f"一{chinese}", f"二 {chinese} é"]
+    found = {r.doc_id: r for r in line_dedup.remove_repeated_lines(corpus(texts), fewest_words=50, passage=50).collect()}
+    assert [found[i].text for i in range(6)] == [texts[0], f"É {prose(9, 4)}  end", "Yes.\n\nlast", texts[3], texts[4], "二  é"]
+    for i, first in ((1, 0), (2, 0), (5, 4)):
+        [(start, end, origin)] = found[i].removed
+        assert (texts[i][:start] + texts[i][end:], origin) == (found[i].text, first)
+    assert not any(found[i].removed for i in (0, 3, 4))
+
+
+def test_passages_equal_plain_scan(corpus, prose):
+    pick, length = random.Random(5), 40
+    pool = [prose(90, i) for i in range(6)]
+    texts = []
+    for i in range(60):
+        parts = [prose(pick.randrange(30), 100 + i)]
+        for _ in range(pick.randrange(4)):
+            words = pick.choice(pool).split()
+            at = pick.randrange(50)
+            parts += [" ".join(words[at : at + pick.randrange(20, 90)]), prose(pick.randrange(5), pick.randrange(10**6))]
+        texts.append(" ".join(p for p in parts if p))
+    seen, left = set(), []
+    for text in texts:
+        words = text.split()
+        gone = set()
+        for at in range(len(words) - length + 1):
+            run = tuple(words[at : at + length])
+            gone |= set(range(at, at + length)) if run in seen else set()
+            seen.add(run)
+        left.append([w for i, w in enumerate(words) if i not in gone])
+    found = line_dedup.remove_repeated_lines(corpus(texts), fewest_words=10**6, passage=length).orderBy("doc_id").collect()
+    assert [r.text.split() for r in found] == left
