@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 from mercato.llm import quality
 
@@ -35,3 +36,13 @@ def test_no_labels_and_no_documents(spark, corpus):
     labels = spark.createDataFrame([], "doc_id long, quality int")
     assert [r.score for r in quality.score(corpus(["a b c"]), quality.fit(corpus(["a b c"]), labels)).collect()] == [0.5]
     assert quality.score(corpus([]), quality.fit(corpus([]), labels)).count() == 0
+
+
+def test_learning_holds_term_counts_once(spark):
+    docs = spark.range(3000).selectExpr("id doc_id", "sha2(string(id), 256) text", "int(id % 2) quality")
+    tracemalloc.start()
+    model = quality.fit(docs, docs)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(model.labels) == 3000
+    assert peak < 4.5 * 3000 * quality.TERMS * 4
